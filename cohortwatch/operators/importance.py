@@ -1,0 +1,96 @@
+"""Permutation importance: how much a model's ROC area falls when one feature is shuffled."""
+
+import math
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from cohortwatch.defaults import SEED
+from cohortwatch.functions.draws import Draws
+from cohortwatch.operators.metrics import areas, estimated_areas
+from cohortwatch.runtime import checkpoint
+from cohortwatch.schema import FEATURES
+
+# Expected number of students in one ring of a shuffle.
+RING_ROWS = 2000
+
+# Least and greatest number of histogram bins per shuffled copy.
+MIN_BINS, MAX_BINS = 1024, 65536
+
+
+def shuffle_importance(
+    holdout: DataFrame,
+    score: Callable[[DataFrame], DataFrame],
+    features: Sequence[str] = FEATURES,
+    repeats: int = 15,
+    seed: int = SEED,
+) -> DataFrame:
+    """One row per feature with ``n``, the exact ``baseline_auc`` and ``importance``.
+
+    ``score`` adds ``risk`` to rows with the raw features, so any model can be examined.
+    ``importance`` is the mean fall of the area over ``repeats`` shuffles and may be negative.
+    Both are null unless the holdout has both classes.
+
+    The shuffled copies add up to ``len(features) * repeats`` times the holdout. They are scored
+    as they are made and reduced to histograms in the same task, so they are never stored or
+    sorted. Each histogram's area is proven to be within ``2 / bins`` of the exact one, and the
+    bins grow with the root of ``n``, in step with the shrinking noise of the shuffles.
+    """
+    rows = checkpoint(holdout.select("student_id", "dropout", *features))
+    scored = checkpoint(score(rows).select("student_id", "dropout", "risk"))
+    baseline = areas(scored).first()
+    n = baseline.n or 0
+    facts = [
+        F.lit(n).cast("long").alias("n"),
+        F.lit(baseline.roc_auc).cast("double").alias("baseline_auc"),
+    ]
+    if baseline.roc_auc is None:
+        names = rows.sparkSession.range(1).select(F.explode(F.lit(list(features))).alias("feature"))
+        return names.select("feature", *facts, F.lit(None).cast("double").alias("importance"))
+
+    # The untouched rows go through the same histogram, as the copy without a feature. A feature
+    # that the model ignores then comes out as 0, free of any error from binning.
+    copies = score(shuffled_copies(rows, features, repeats, math.ceil(n / RING_ROWS), seed))
+    with_untouched = copies.select("feature", "repeat", *scored.columns).unionByName(
+        scored, allowMissingColumns=True
+    )
+    bins = min(max(10 * math.isqrt(n), MIN_BINS), MAX_BINS)
+    measured = estimated_areas(with_untouched, ["feature", "repeat"], {"roc_auc": 2 / bins}, bins)
+    untouched = measured.where(F.col("feature").isNull()).first().roc_auc
+    return (
+        measured.where(F.col("feature").isNotNull())
+        .groupBy("feature")
+        .agg(*facts, F.avg(untouched - F.col("roc_auc")).alias("importance"))
+    )
+
+
+def shuffled_copies(
+    rows: DataFrame, features: Sequence[str], repeats: int, rings: int, seed: int = SEED
+) -> DataFrame:
+    """A copy of ``rows`` per ``feature`` and ``repeat``, in which that feature alone is permuted.
+
+    Each repeat seats all students at random around ``rings`` rings, and everyone takes the value
+    of their neighbour. Every value is used exactly once and is equally likely to reach any other
+    student of the whole table, yet a task only ever looks at one ring.
+    """
+    seat = Draws(F.col("student_id"), seed).bits(F.col("repeat"))
+    ring = F.col("repeat").cast("long") * rings + F.pmod("_seat", F.lit(rings))
+    around = Window.partitionBy("_ring").orderBy("_seat", "student_id")
+    values = F.struct(*features)
+    neighbour = F.coalesce(F.lead(values).over(around), F.first(values).over(around))
+    swapped = {
+        name: F.when(F.col("feature") == name, F.col("_neighbour")[name]).otherwise(F.col(name))
+        for name in features
+    }
+    return (
+        rows.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+        .withColumn("_seat", seat)
+        .withColumn("_ring", ring)
+        # Ranges keep the rings of a repeat together, so that a task fills few histograms.
+        .repartitionByRange("_ring")
+        .withColumn("_neighbour", neighbour)
+        .withColumn("feature", F.explode(F.lit(list(features))))
+        .withColumns(swapped)
+        .drop("_seat", "_ring", "_neighbour")
+    )

@@ -1,0 +1,90 @@
+"""Made-up students whose retention follows known factors, for demonstrations and load tests."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cohortwatch.defaults import SEED
+from cohortwatch.functions.draws import Draws
+from cohortwatch.functions.numeric import clamp, logistic, round_scaled
+from cohortwatch.functions.propensity import staying_log_odds
+from cohortwatch.operators.quality import VALID_CODES, VALID_RANGES
+from cohortwatch.schema import LABEL, STUDENTS, conform
+
+# The made-up college: its first student id, its entry years and its majors.
+FIRST_ID = 100_000
+ENTRY_YEARS = (2021, 2022, 2023)
+MAJORS = (
+    "Biology",
+    "Business",
+    "Communications",
+    "Computer Science",
+    "Education",
+    "Engineering",
+    "Nursing",
+    "Psychology",
+)
+
+# How its students are distributed. Normal features are given as (mean, standard deviation).
+NORMAL_FEATURES = {
+    "age": (19.5, 3.0),
+    "hs_gpa": (3.3, 0.45),
+    "unmet_need_usd": (6000, 4000),
+    "distance_from_home_mi": (120, 200),
+}
+FIRST_GEN_SHARE = 0.34
+CREDIT_LOAD_SHARES = (0.18, 0.12, 0.40, 0.20, 0.10)
+
+# How logins, first-term GPA and the outcome follow from those features.
+TYPICAL_LOGINS, LOGINS_PER_GRADE_POINT = 6, 4
+GPA_PER_SCHOOL_GRADE_POINT, GPA_PER_LOGIN, GPA_NOISE = 0.55, 0.0225, (0.7, 0.45)
+LOG_ODDS_NOISE = (0.0, 0.6)
+
+
+def generate_cohort(spark: SparkSession, n: int = 4000, seed: int = SEED) -> DataFrame:
+    """``n`` made-up students. The same seed gives the same students on any cluster."""
+    draws = Draws(F.col("id"), seed)
+    enrolment = spark.range(FIRST_ID, FIRST_ID + n).select(
+        F.col("id").alias("student_id"),
+        draws.choice("entry_cohort", ENTRY_YEARS).alias("entry_cohort"),
+        draws.choice("major", MAJORS).alias("major"),
+    )
+    return make_up_records(enrolment, seed)
+
+
+def make_up_records(enrolment: DataFrame, seed: int = SEED) -> DataFrame:
+    """Keep each student's id, entry year and major, and make up everything personal.
+
+    Applied to the real cohort, this gives developers a stand-in with its true size and skew but
+    without anyone's grades, finances or outcome.
+    """
+    draws = Draws(F.col("student_id"), seed)
+    background = {name: draws.normal(name, *shape) for name, shape in NORMAL_FEATURES.items()}
+    background["distance_from_home_mi"] = F.abs(background["distance_from_home_mi"])
+    background["first_gen"] = draws.bernoulli("first_gen", FIRST_GEN_SHARE)
+    background["credits_attempted"] = draws.choice(
+        "credits_attempted", VALID_CODES["credits_attempted"], CREDIT_LOAD_SHARES
+    )
+    in_range = {name: clamp(F.col(name), *VALID_RANGES[name]) for name in NORMAL_FEATURES}
+
+    above_average = F.col("hs_gpa") - NORMAL_FEATURES["hs_gpa"][0]
+    mean_logins = clamp(TYPICAL_LOGINS + LOGINS_PER_GRADE_POINT * above_average, 1)
+    first_term_gpa = (
+        GPA_PER_SCHOOL_GRADE_POINT * F.col("hs_gpa")
+        + GPA_PER_LOGIN * F.col("weekly_lms_logins")
+        + draws.normal("first_term_gpa", *GPA_NOISE)
+    )
+    chance_of_staying = logistic(staying_log_odds() + draws.normal("luck", *LOG_ODDS_NOISE))
+    as_recorded = {
+        name: round_scaled(F.col(name), 2 if name.endswith("gpa") else 0)
+        for name in (*NORMAL_FEATURES, "first_term_gpa")
+    }
+    students = (
+        enrolment.select("student_id", "entry_cohort", "major")
+        .withColumns(background)
+        .withColumns(in_range)
+        .withColumn("weekly_lms_logins", draws.poisson("weekly_lms_logins", mean_logins))
+        .withColumn("first_term_gpa", clamp(first_term_gpa, *VALID_RANGES["first_term_gpa"]))
+        .withColumn(LABEL, draws.bernoulli(LABEL, chance_of_staying))
+        .withColumns(as_recorded)
+    )
+    return conform(students, STUDENTS)
