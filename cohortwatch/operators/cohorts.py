@@ -73,7 +73,7 @@ class ClassSizes:
     def balanced_weight(self) -> Column:
         """A row weight under which each class adds up to half of the students."""
         class_size = F.when(F.col(LABEL) == 1, self.retained).otherwise(self.dropouts)
-        return self.total / (2.0 * class_size)
+        return F.try_divide(F.lit(self.total / 2), class_size)
 
 
 def with_fold(students: DataFrame, folds: int = 4, seed: int = SEED) -> DataFrame:

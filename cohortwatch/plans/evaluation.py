@@ -3,28 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwatch.defaults import AREA_DECIMALS, HOLDOUT_YEAR
+from cohortwatch.defaults import AREA_DECIMALS
 from cohortwatch.operators.bootstrap import auc_interval
 from cohortwatch.operators.calibration import fit_sigmoids
-from cohortwatch.operators.cohorts import with_known_outcome
 from cohortwatch.operators.metrics import areas, estimated_areas, roc_points
-from cohortwatch.operators.score_log import PER_MODEL, scores_of
+from cohortwatch.operators.score_log import PER_MODEL
 from cohortwatch.operators.summary import best_first, flatten_summary, summarise
+from cohortwatch.plans.inputs import holdout_scores
 from cohortwatch.runtime import checkpoint, new_folder
 from cohortwatch.sources.summary_json import read_summary, write_summary
-from cohortwatch.sources.tables import read_table
 
 # The errors that routine monitoring can live with.
 MONITORING_TOLERANCES = {"roc_auc": 0.002, "pr_auc_dropout": 0.01}
 
 
-def holdout_scores(spark: SparkSession, data_dir: str, *facts: str) -> DataFrame:
-    """The logged scores of holdout students with a known outcome, with ``dropout`` and ``facts``."""
-    students = read_table(spark, data_dir, "students")
-    holdout = with_known_outcome(students.where(F.col("entry_cohort") == HOLDOUT_YEAR))
-    return scores_of(read_table(spark, data_dir, "model_scores"), holdout, "dropout", *facts)
-
-
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure exactly how well each model's risks separate dropouts from retained students."""
     return areas(holdout_scores(spark, data_dir), PER_MODEL, AREA_DECIMALS).drop("pr_auc_dropout")

@@ -6,7 +6,7 @@ Each reads its feed as a stream, stops at the end and returns the stored result.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwatch.plans.scoring import saved_model
+from cohortwatch.plans.inputs import saved_model
 from cohortwatch.runtime import new_folder
 from cohortwatch.sources.tables import read_table, stream_table
 from cohortwatch.streaming.requests import DailyRiskMonitor, LatestRiskTable, RequestScorer

@@ -9,7 +9,7 @@ from cohortwatch.operators import budgets
 from cohortwatch.operators.score_log import PER_MODEL, scores_of, usable_scores
 from cohortwatch.operators.short_list import ADVISOR_FACTS, short_list
 from cohortwatch.operators.summary import fairness_group
-from cohortwatch.plans.evaluation import holdout_scores
+from cohortwatch.plans.inputs import holdout_scores
 from cohortwatch.runtime import checkpoint, new_folder
 from cohortwatch.sources.csv_files import write_csv
 from cohortwatch.sources.tables import read_table

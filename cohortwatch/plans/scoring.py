@@ -7,11 +7,12 @@ from cohortwatch.functions.display import percent_text
 from cohortwatch.functions.numeric import logistic
 from cohortwatch.functions.propensity import staying_log_odds
 from cohortwatch.models.linear import LinearModel
-from cohortwatch.models.store import RiskModel, load_model
+from cohortwatch.models.store import load_model
 from cohortwatch.operators.budgets import on_list, rank_by_risk
 from cohortwatch.operators.cohorts import holdout_set
 from cohortwatch.operators.importance import shuffle_importance
 from cohortwatch.operators.quality import fill_features
+from cohortwatch.plans.inputs import distinct_requests, saved_model
 from cohortwatch.runtime import new_folder
 from cohortwatch.schema import FEATURES, LABEL
 from cohortwatch.sources.csv_files import write_csv
@@ -21,11 +22,6 @@ from cohortwatch.sources.tables import read_table, table_path
 REASONS_SHOWN = 3
 
 
-def saved_model(spark: SparkSession, data_dir: str) -> RiskModel:
-    """The model in use, which the warehouse holds as ``model_terms``."""
-    return load_model(spark, table_path(data_dir, "model_terms"))
-
-
 def score_students(students: DataFrame, model_path: str) -> DataFrame:
     """Add ``risk`` and ``risk_text`` under the model saved at ``model_path``.
 
@@ -35,11 +31,6 @@ def score_students(students: DataFrame, model_path: str) -> DataFrame:
     return scored.withColumn("risk_text", percent_text(F.col("risk")))
 
 
-def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scoring request once, however often it was delivered."""
-    return read_table(spark, data_dir, "scoring_requests").drop("requested_at").distinct()
-
-
 def scoring_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete each request with the default of every absent feature, and count those."""
     filled = fill_features(distinct_requests(spark, data_dir))

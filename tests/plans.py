@@ -1,0 +1,20 @@
+"""Looking at how Spark runs a DataFrame."""
+
+from contextlib import redirect_stdout
+from io import StringIO
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def physical_plan(df: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
+def task_sizes(df: DataFrame) -> list[int]:
+    """The number of rows that each task of the last stage produces."""
+    tasks = df.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return tasks.value_counts().field("counts").to_pylist()
