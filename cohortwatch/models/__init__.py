@@ -1,6 +1 @@
-"""Dropout risk models.
-
-Every model has a ``score`` method that adds ``risk``, one minus its probability of staying, to
-rows with the nine raw features. It carries its own preprocessing, needs no labels and shuffles
-nothing, so it works on a table or a stream alike.
-"""
+"""Dropout risk models: fitting, tuning, comparing, examining and saving them."""

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cohortwatch.runtime import collect_at_most, run_together
-from cohortwatch.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from cohortwatch.operators.cohorts import ClassSizes
+from cohortwatch.runtime import collect_at_most
+from cohortwatch.schema import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 
-# A model holds numbers for each of its terms, and every task holds the model.
+# A model has a term per category and every task holds the model, so categories have to be few.
 MAX_TERMS = 20_000
 
 
@@ -36,32 +38,6 @@ class Term:
         return (F.col(self.feature).cast("double") - self.center) / self.spread
 
 
-def numeric_terms(train: DataFrame) -> list[Term]:
-    """A term per numeric feature with its mean and population deviation, or 1 if it is constant.
-
-    Spark ML's scaler divides by the sample deviation and turns a constant column into zeros for
-    any later value too, so the moments are taken here.
-    """
-    moments = train.agg(
-        *(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in NUMERIC_FEATURES)
-    ).first()
-    return [
-        Term(name, center=mean, spread=deviation or 1.0)
-        for name, (mean, deviation) in zip(NUMERIC_FEATURES, moments, strict=True)
-    ]
-
-
-def category_terms(train: DataFrame) -> list[Term]:
-    """A term per distinct value of each categorical feature: texts by code point, codes by number."""
-    seen = train.select(*CATEGORICAL_FEATURES).distinct()
-    combinations = collect_at_most(seen, MAX_TERMS, "combinations of categories")
-    return [
-        Term(name, str(value))
-        for name in CATEGORICAL_FEATURES
-        for value in sorted({row[name] for row in combinations})
-    ]
-
-
 class FeatureSpace:
     """The terms learned from a training set, in the order of their slots in the feature vector."""
 
@@ -73,48 +49,101 @@ class FeatureSpace:
             for name in CATEGORICAL_FEATURES
         }
 
-    @classmethod
-    def fit(cls, train: DataFrame) -> FeatureSpace:
-        """Learn scales and categories from training rows, which must have no null feature."""
-        numeric, categorical = run_together(
-            train.sparkSession, [lambda: numeric_terms(train), lambda: category_terms(train)]
-        )
-        return cls(numeric + categorical)
-
     def category_index(self, feature: str) -> Column:
         """The zero-based position of a row's category among the known ones; null if it is new."""
-        known = F.lit(self.categories[feature]).cast("array<string>")
-        position = F.array_position(known, F.col(feature).cast("string")).cast("int")
-        return F.nullif(position, F.lit(0)) - 1
-
-    def entries(self) -> Column:
-        """The occupied slots of a row's vector, as an array of (``slot``, ``term``, ``value``)."""
-        occupied = [(F.lit(slot), term.standardised()) for slot, term in enumerate(self.numeric)]
+        known = self.categories[feature]
+        index_of = F.map_from_arrays(F.lit(known), F.lit(list(range(len(known)))))
+        return index_of.cast("map<string,int>")[F.col(feature).cast("string")]
+
+    def inputs(self) -> dict[str, Column]:
+        """Each feature as one number: its standard score, or the index of its category."""
+        scores = {term.feature: term.standardised() for term in self.numeric}
+        return scores | {name: self.category_index(name) for name in self.categories}
+
+    def vector(self, inputs: Mapping[str, Column]) -> Column:
+        """The vector that Spark ML takes. A new category leaves all its indicators at zero."""
+        blocks = [F.array([inputs[term.feature] for term in self.numeric])]
+        for name, known in self.categories.items():
+            one_hot = F.array_insert(_zeros(len(known) - 1), inputs[name] + 1, F.lit(1.0))
+            blocks.append(F.coalesce(one_hot, _zeros(len(known))))
+        return array_to_vector(F.concat(*blocks))
+
+    def entries(self, df: DataFrame, key: str) -> DataFrame:
+        """The vectors of ``df`` as rows of ``key``, ``slot``, ``term`` and ``value``.
+
+        Indicators that are zero get no row.
+        """
+        inputs = self.inputs()
+        occupied = [(F.lit(slot), F.col(term.feature)) for slot, term in enumerate(self.numeric)]
         first_slot = len(self.numeric)
-        for feature, known in self.categories.items():
-            occupied.append((first_slot + self.category_index(feature), F.lit(1.0)))
+        for name, known in self.categories.items():
+            occupied.append((first_slot + F.col(name), F.lit(1.0)))
             first_slot += len(known)
+        slots, values = (F.array(*columns) for columns in zip(*occupied, strict=True))
         names = F.lit([term.name for term in self.terms])
-        entries = [
-            F.struct(slot.alias("slot"), F.get(names, slot).alias("term"), value.alias("value"))
-            for slot, value in occupied
-        ]
-        return F.filter(F.array(*entries), lambda entry: entry["slot"].isNotNull())
-
-    def with_vector(self, df: DataFrame) -> DataFrame:
-        """Add ``features``, the sparse vector that Spark ML takes. New categories give zeros."""
-        widths = {name: len(known) for name, known in self.categories.items()}
-        numbers = {f"_z_{term.name}": term.standardised() for term in self.numeric}
-        # New categories take the index after the known ones, which the encoder drops as the last.
-        new_indices = {f"_index_{name}": F.lit(width) for name, width in widths.items()}
-        indices = {
-            f"_index_{name}": F.coalesce(self.category_index(name), F.lit(width))
-            for name, width in widths.items()
-        }
-        indicators = [f"_is_{name}" for name in widths]
-        encoder = OneHotEncoder(inputCols=list(indices), outputCols=indicators, dropLast=True).fit(
-            df.sparkSession.range(1, numPartitions=1).withColumns(new_indices)
+        return (
+            df.withColumns(inputs)
+            .select(key, slots.alias("slots"), values.alias("values"))
+            .select(key, "values", F.posexplode("slots").alias("index", "slot"))
+            .where(F.col("slot").isNotNull())
+            .withColumns({"term": F.get(names, "slot"), "value": F.get("values", "index")})
+            .select(key, "slot", "term", "value")
         )
-        assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
-        encoded = encoder.transform(df.withColumns(numbers | indices))
-        return assembler.transform(encoded).drop(*numbers, *indices, *indicators)
+
+
+def _zeros(count: int) -> Column:
+    return F.array_repeat(F.lit(0.0), count)
+
+
+@dataclass(frozen=True)
+class TrainingProfile:
+    """All that preprocessing learns from a training set."""
+
+    space: FeatureSpace
+    classes: ClassSizes
+
+    @classmethod
+    def of(cls, train: DataFrame) -> TrainingProfile:
+        """Learn scales, categories and class sizes from complete students, in a single pass.
+
+        Numbers are scaled by their population deviation, or by 1 if they are constant. Categories
+        are ordered by code point, and codes by number. Spark ML's own scaler and indexer differ on
+        each of these points, and would take a pass each.
+        """
+        per_combination = train.groupBy(*CATEGORICAL_FEATURES).agg(
+            F.count("*").alias("n"),
+            F.sum(LABEL).alias("retained"),
+            *map(_moments, NUMERIC_FEATURES),
+        )
+        groups = collect_at_most(per_combination, MAX_TERMS, "combinations of categories")
+        terms = [_numeric_term(name, groups) for name in NUMERIC_FEATURES]
+        for name in CATEGORICAL_FEATURES:
+            terms += [Term(name, str(value)) for value in sorted({row[name] for row in groups})]
+        retained = sum(group.retained for group in groups)
+        dropouts = sum(group.n for group in groups) - retained
+        return cls(FeatureSpace(terms), ClassSizes(dropouts, retained))
+
+    def example_columns(self) -> list[Column]:
+        """What Spark ML learns from: ``features``, the label and a balanced ``weight``."""
+        features = self.space.vector(self.space.inputs()).alias("features")
+        return [features, F.col(LABEL), self.classes.balanced_weight().alias("weight")]
+
+
+def _moments(name: str) -> Column:
+    statistics = {"mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+    return F.struct([of(name).alias(field) for field, of in statistics.items()]).alias(name)
+
+
+def _numeric_term(name: str, groups: Sequence[Row]) -> Term:
+    """Pool the groups' moments of one feature.
+
+    The extremes decide whether it is constant, because rounding can leave a trace of variance.
+    """
+    extremes = {value for group in groups for value in (group[name].low, group[name].high)}
+    if len(extremes) <= 1:
+        return Term(name, center=min(map(float, extremes), default=None))
+    n = sum(group.n for group in groups)
+    parts = [(group.n / n, group[name]) for group in groups]
+    mean = math.fsum(share * own.mean for share, own in parts)
+    variance = math.fsum(share * (own.variance + (own.mean - mean) ** 2) for share, own in parts)
+    return Term(name, center=mean, spread=math.sqrt(variance))

@@ -1,28 +1,40 @@
-"""The class-weighted random forest, grown by Spark ML on all training rows."""
+"""The class-weighted random forest. Spark ML grows every tree on all training rows.
+
+The trees of a forest are independent, so it is grown as several *groves*, each one Spark ML fit.
+Spark ML caches a few numbers per row and tree while it fits, which for 500 trees at once would be
+a hundred times the size of the data; a grove bounds that. And when the rows are too few to occupy
+the cluster, growing several groves side by side does.
+"""
 
 from __future__ import annotations
 
 import math
+import random
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.defaults import SEED
-from cohortwatch.models.features import FeatureSpace
-from cohortwatch.operators.cohorts import ClassSizes
-from cohortwatch.runtime import checkpoint
+from cohortwatch.models.base import RiskModel
+from cohortwatch.models.features import FeatureSpace, TrainingProfile
+from cohortwatch.runtime import checkpoint, run_together
 from cohortwatch.schema import FEATURES, LABEL
 
 # How deep a tree without a depth of its own may grow. Truly unlimited trees would grow with the
 # training set, and every scoring task has to hold the whole forest.
 DEPTH_LIMIT = 12
 
-# Each task gathers statistics for all open nodes, which only pays from some number of rows on. It
-# also caches a few numbers per row and tree, which limits the rows that it can take.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 1500, 100_000
+# A forest is split into at least this many groves, and into more if they would exceed this size.
+MIN_GROVES, MAX_GROVE_TREES = 4, 50
+
+# Rows per training task. Each task gathers statistics for every open node, so it needs many.
+TASK_ROWS = 60_000
 
 
 @dataclass(frozen=True)
@@ -38,22 +50,36 @@ class ForestSettings:
         """The depth at which trees really stop."""
         return DEPTH_LIMIT if self.max_depth is None else self.max_depth
 
+    @property
+    def grove_sizes(self) -> list[int]:
+        """The trees, shared out evenly among the groves."""
+        groves = max(min(MIN_GROVES, self.n_trees), math.ceil(self.n_trees / MAX_GROVE_TREES))
+        return [len(range(grove, self.n_trees, groves)) for grove in range(groves)]
+
 
 UNTUNED = ForestSettings()
 
 
 @dataclass(frozen=True)
-class ForestModel:
-    """Fitted trees together with the feature space that they were grown in."""
+class ForestModel(RiskModel):
+    """Fitted groves together with the feature space that they were grown in."""
 
     space: FeatureSpace
-    trees: RandomForestClassificationModel
+    groves: PipelineModel
 
-    def score(self, df: DataFrame) -> DataFrame:
-        """Add ``risk``, one minus the forest's probability of staying."""
-        voted = self.trees.transform(self.space.with_vector(df))
-        risk = 1 - vector_to_array(F.col("probability"))[1]
-        return voted.withColumn("risk", risk).drop("features", "probability")
+    @property
+    def n_trees(self) -> int:
+        """The trees of all groves."""
+        return sum(grove.getNumTrees for grove in self.groves.stages)
+
+    def inputs(self) -> dict[str, Column]:
+        return self.space.inputs()
+
+    def with_risk(self, df: DataFrame, inputs: Mapping[str, Column]) -> DataFrame:
+        votes = [grove.getRawPredictionCol() for grove in self.groves.stages]
+        for_staying = sum(vector_to_array(F.col(name))[1] for name in votes)
+        voted = self.groves.transform(df.withColumn("features", self.space.vector(inputs)))
+        return voted.withColumn("risk", 1 - for_staying / self.n_trees).drop("features", *votes)
 
 
 @dataclass(frozen=True)
@@ -62,46 +88,56 @@ class ForestData:
 
     space: FeatureSpace
     examples: DataFrame
+    tasks: int
 
     @classmethod
-    def prepare(cls, train: DataFrame, fits_at_once: int = 1) -> ForestData:
-        """Encode and weight complete students, in as many parts as one fit has cores.
+    def prepare(cls, train: DataFrame) -> ForestData:
+        """Encode and weight complete students.
 
-        Spark ML draws each tree's sample by partition and position. Laying the rows out by id
-        and checkpointing them gives the same forest for any file layout and after any retry.
+        Spark ML draws each tree's sample by partition and position. Laying the rows out by id and
+        checkpointing them gives the same forest on any cluster and after any retry.
         """
-        classes = ClassSizes.count(train).require_both()
-        space = FeatureSpace.fit(train)
-        cores = train.sparkSession.sparkContext.defaultParallelism // fits_at_once
-        parts = max(
-            min(cores, classes.total // MIN_TASK_ROWS), math.ceil(classes.total / MAX_TASK_ROWS)
-        )
-        laid_out = (
+        profile = TrainingProfile.of(train)
+        classes, space = profile.classes.require_both(), profile.space
+        tasks = math.ceil(classes.total / TASK_ROWS)
+        examples = (
             train.select("student_id", *FEATURES, LABEL)
-            .repartition(parts, "student_id")
+            .repartition(tasks, "student_id")
             .sortWithinPartitions("student_id")
+            .select(profile.example_columns())
         )
-        weight = classes.balanced_weight().alias("weight")
-        return cls(space, checkpoint(space.with_vector(laid_out).select("features", LABEL, weight)))
+        return cls(space, checkpoint(examples), tasks)
 
-    def grow(self, settings: ForestSettings = UNTUNED, seed: int = SEED) -> ForestModel:
+    def grow(
+        self, settings: ForestSettings = UNTUNED, seed: int = SEED, most_at_once: int = 8
+    ) -> ForestModel:
         """Grow Gini trees that each weigh the square root of the inputs at every split."""
-        estimator = RandomForestClassifier(
-            labelCol=LABEL,
-            weightCol="weight",
-            rawPredictionCol="",
-            predictionCol="",
-            numTrees=settings.n_trees,
-            maxDepth=settings.depth,
-            minInstancesPerNode=settings.min_leaf,
-            impurity="gini",
-            featureSubsetStrategy="sqrt",
-            seed=seed,
-            # Remembering each row's node spares a walk down every tree at every level.
-            cacheNodeIds=True,
-            checkpointInterval=25,
-        )
-        return ForestModel(self.space, estimator.fit(self.examples))
+        spark = self.examples.sparkSession
+        seeds = random.Random(seed)
+        estimators = [
+            RandomForestClassifier(
+                labelCol=LABEL,
+                weightCol="weight",
+                rawPredictionCol=f"_votes_{grove}",
+                probabilityCol=f"_probability_{grove}",
+                predictionCol=f"_prediction_{grove}",
+                numTrees=size,
+                maxDepth=settings.depth,
+                minInstancesPerNode=settings.min_leaf,
+                impurity="gini",
+                featureSubsetStrategy="sqrt",
+                seed=seeds.getrandbits(31),
+                # Remembering each row's node spares a walk down every tree at every level.
+                cacheNodeIds=True,
+                checkpointInterval=25,
+            )
+            for grove, size in enumerate(settings.grove_sizes)
+        ]
+        to_fill_cores = math.ceil(2 * spark.sparkContext.defaultParallelism / self.tasks)
+        fits = [partial(estimator.fit, self.examples) for estimator in estimators]
+        groves = run_together(spark, fits, min(to_fill_cores, most_at_once))
+        votes_only = [grove.setProbabilityCol("").setPredictionCol("") for grove in groves]
+        return ForestModel(self.space, PipelineModel(votes_only))
 
 
 def fit_forest(

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.numeric import logistic
-from cohortwatch.models.features import FeatureSpace, Term
-from cohortwatch.operators.cohorts import ClassSizes
+from cohortwatch.models.base import RiskModel
+from cohortwatch.models.features import Term, TrainingProfile
 from cohortwatch.schema import CATEGORICAL_FEATURES, FEATURES, LABEL
 
 INTERCEPT = Term("intercept")
@@ -24,34 +24,43 @@ _HEADROOM = 2.0**-64
 
 
 @dataclass(frozen=True)
-class LinearModel:
+class LinearModel(RiskModel):
     """A weight per term. The weighted terms add up to the log-odds of staying."""
 
     weights: Mapping[Term, float]
 
-    def score(self, df: DataFrame) -> DataFrame:
-        """Add ``risk``, one minus the probability of staying."""
-        effects = [self._effect(name, _HEADROOM) for name in (INTERCEPT.feature, *FEATURES)]
-        return df.withColumn("risk", logistic(-sum(effects) / _HEADROOM))
+    def inputs(self) -> dict[str, Column]:
+        return {name: self._effect(name, _HEADROOM) for name in FEATURES}
 
-    def reasons(self, count: int) -> Column:
-        """The ``count`` features that raise a row's risk most, as (``feature``, ``contribution``).
+    def with_risk(self, df: DataFrame, inputs: Mapping[str, Column]) -> DataFrame:
+        staying = sum(inputs.values(), self._effect(INTERCEPT.feature, _HEADROOM)) / _HEADROOM
+        return df.withColumn("risk", logistic(-staying))
 
-        A contribution is what the feature adds to the log-odds of dropping out. Features that add
-        nothing or lower the risk are left out, and equal contributions come in name order.
+    def reasons(self, df: DataFrame, key: str, count: int) -> DataFrame:
+        """Per ``key``, the ``count`` features that raise the risk most, by ``reason_rank``.
+
+        A ``contribution`` is what the ``feature`` adds to the log-odds of dropping out. Features
+        that add nothing or lower the risk are left out, and equal ones come in name order.
         """
-        effects = F.array(
-            *(F.struct(self._effect(name).alias("effect"), F.lit(name).alias("name")) for name in FEATURES)
-        )
-        most_harmful = F.slice(F.sort_array(effects), 1, count)
-        return F.transform(
-            F.filter(most_harmful, lambda one: one["effect"] < 0),
-            lambda one: F.struct(one["name"].alias("feature"), (-one["effect"]).alias("contribution")),
+        effects = [
+            F.struct(self._effect(name).alias("effect"), F.lit(name).alias("feature"))
+            for name in FEATURES
+        ]
+        most_harmful = F.slice(F.sort_array(F.array(*effects)), 1, count)
+        return (
+            df.select(key, F.posexplode(most_harmful).alias("index", "reason"))
+            .where(F.col("reason.effect") < 0)
+            .select(
+                key,
+                (F.col("index") + 1).alias("reason_rank"),
+                "reason.feature",
+                (-F.col("reason.effect")).alias("contribution"),
+            )
         )
 
     def _effect(self, feature: str, scale: float = 1.0) -> Column:
         """What one feature adds to the log-odds of staying, times ``scale``."""
-        own = {term: scale * weight for term, weight in self.weights.items() if term.feature == feature}
+        own = {term: scale * self.weights[term] for term in self.weights if term.feature == feature}
         if feature == INTERCEPT.feature or not own:
             return F.lit(float(sum(own.values())))
         if feature in CATEGORICAL_FEATURES:
@@ -68,19 +77,17 @@ def fit_logistic(train: DataFrame) -> LinearModel:
     It minimises the summed weighted log-loss plus half the sum of squared weights, leaving out the
     intercept. Spark ML averages the loss instead, hence a penalty of one over the rows.
     """
-    classes = ClassSizes.count(train).require_both()
-    space = FeatureSpace.fit(train)
+    profile = TrainingProfile.of(train)
     estimator = LogisticRegression(
         labelCol=LABEL,
         weightCol="weight",
-        regParam=1 / classes.total,
+        regParam=1 / profile.classes.require_both().total,
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    weight = classes.balanced_weight().alias("weight")
-    fitted = estimator.fit(space.with_vector(train).select("features", LABEL, weight))
-    weights = dict(zip(space.terms, fitted.coefficients.toArray().tolist(), strict=True))
+    fitted = estimator.fit(train.select(profile.example_columns()))
+    weights = dict(zip(profile.space.terms, fitted.coefficients.toArray().tolist(), strict=True))
     return LinearModel(_centred({INTERCEPT: fitted.intercept, **weights}))
 
 

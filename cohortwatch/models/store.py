@@ -5,19 +5,18 @@ that table alone, with a ``weight`` column. A forest has a ``slot`` column inste
 lie in Spark ML's format in a subfolder that readers of the table pass over.
 """
 
-from dataclasses import asdict
+from dataclasses import asdict, fields
 
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from cohortwatch.models.base import RiskModel
 from cohortwatch.models.features import MAX_TERMS, FeatureSpace, Term
 from cohortwatch.models.forest import ForestModel
 from cohortwatch.models.linear import LinearModel
 from cohortwatch.runtime import collect_at_most, small_frame
 from cohortwatch.schema import require_columns
 
-RiskModel = LinearModel | ForestModel
-
 _TERM_COLUMNS = "term STRING, feature STRING, category STRING, center DOUBLE, spread DOUBLE"
 _TREES = "_trees"
 
@@ -41,7 +40,7 @@ def save_model(spark: SparkSession, model: RiskModel, folder: str) -> str:
     path = f"{folder}/model"
     terms_table(spark, model).coalesce(1).write.parquet(path, mode="overwrite")
     if isinstance(model, ForestModel):
-        model.trees.write().save(f"{path}/{_TREES}")
+        model.groves.save(f"{path}/{_TREES}")
     return path
 
 
@@ -49,12 +48,12 @@ def load_model(spark: SparkSession, path: str) -> RiskModel:
     """Load a model saved by :func:`save_model`, or any table of weighted terms."""
     table = spark.read.parquet(path)
     linear = "slot" not in table.columns
-    require_columns(table, ["feature", "category", "center", "spread", "weight" if linear else "slot"])
+    require_columns(table, [*(field.name for field in fields(Term)), "weight" if linear else "slot"])
     rows = collect_at_most(table, 2 * MAX_TERMS, "model terms")
     if linear:
         return LinearModel({_term(row): row.weight for row in rows})
     space = FeatureSpace(_term(row) for row in sorted(rows, key=lambda row: row.slot))
-    return ForestModel(space, RandomForestClassificationModel.load(f"{path}/{_TREES}"))
+    return ForestModel(space, PipelineModel.load(f"{path}/{_TREES}"))
 
 
 def _term(row: Row) -> Term:

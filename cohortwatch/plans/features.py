@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwatch.models.features import FeatureSpace, category_terms, numeric_terms
+from cohortwatch.models.features import TrainingProfile
 from cohortwatch.operators.cohorts import ClassSizes, training_set, with_fold, with_split
 from cohortwatch.operators.drift import drift
 from cohortwatch.operators.quantiles import quantiles, sketched_quantiles
@@ -48,7 +48,7 @@ def cohort_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise the numeric features of both sets with the moments of the training set."""
     students = read_table(spark, data_dir, "students")
-    terms = numeric_terms(training_set(students))
+    terms = TrainingProfile.of(training_set(students)).space.numeric
     scaled = [term.standardised().alias(f"z_{term.name}") for term in terms]
     return with_split(students).select("student_id", "split", *scaled)
 
@@ -56,7 +56,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which indicator a student's major and first-gen code set; none if unseen in training."""
     students = read_table(spark, data_dir, "students")
-    space = FeatureSpace(category_terms(training_set(students)))
+    space = TrainingProfile.of(training_set(students)).space
     encoded = []
     for name, known in space.categories.items():
         encoded.append(space.category_index(name).alias(f"{name}_slot"))
@@ -67,8 +67,8 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the models' input matrix, with a row per student and occupied slot."""
     students = read_table(spark, data_dir, "students")
-    space = FeatureSpace.fit(training_set(students))
-    return with_split(students).select("student_id", F.inline(space.entries()))
+    space = TrainingProfile.of(training_set(students)).space
+    return space.entries(with_split(students), "student_id")
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

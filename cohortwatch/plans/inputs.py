@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwatch.defaults import HOLDOUT_YEAR
-from cohortwatch.models.store import RiskModel, load_model
+from cohortwatch.models.base import RiskModel
+from cohortwatch.models.store import load_model
 from cohortwatch.operators.cohorts import with_known_outcome
 from cohortwatch.operators.score_log import scores_of
 from cohortwatch.sources.tables import read_table, table_path

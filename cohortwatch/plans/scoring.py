@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from cohortwatch.functions.display import percent_text
 from cohortwatch.functions.numeric import logistic
 from cohortwatch.functions.propensity import staying_log_odds
+from cohortwatch.models.importance import shuffle_importance
 from cohortwatch.models.linear import LinearModel
 from cohortwatch.models.store import load_model
 from cohortwatch.operators.budgets import on_list, rank_by_risk
 from cohortwatch.operators.cohorts import holdout_set
-from cohortwatch.operators.importance import shuffle_importance
 from cohortwatch.operators.quality import fill_features
 from cohortwatch.plans.inputs import distinct_requests, saved_model
 from cohortwatch.runtime import new_folder
@@ -48,11 +48,8 @@ def risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     model = saved_model(spark, data_dir)
     if not isinstance(model, LinearModel):
         raise ValueError("reasons can be read only from a linear model")
-    return (
-        fill_features(distinct_requests(spark, data_dir))
-        .select("request_id", F.posexplode(model.reasons(REASONS_SHOWN)).alias("index", "reason"))
-        .select("request_id", (F.col("index") + 1).alias("reason_rank"), "reason.*")
-    )
+    requests = fill_features(distinct_requests(spark, data_dir))
+    return model.reasons(requests, "request_id", REASONS_SHOWN)
 
 
 def current_cohort_outreach(
@@ -75,7 +72,7 @@ def current_cohort_outreach(
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much the saved model's holdout ROC area falls when a feature is shuffled."""
     holdout = holdout_set(read_table(spark, data_dir, "students"))
-    return shuffle_importance(holdout, saved_model(spark, data_dir).score)
+    return shuffle_importance(holdout, saved_model(spark, data_dir))
 
 
 def propensity_score(spark: SparkSession, data_dir: str) -> DataFrame:

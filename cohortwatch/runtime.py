@@ -52,6 +52,15 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def spread_over_cores(scan: DataFrame) -> DataFrame:
+    """Deal a scan of a few small files out to all cores, ahead of work that is heavy per row.
+
+    A scan with enough partitions of its own is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+
+
 def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a result that is small by nature. More than ``limit`` rows is an error, never a cut."""
     rows = df.limit(limit + 1).collect()

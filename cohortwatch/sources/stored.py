@@ -1,13 +1,13 @@
 """Tables that change over time, kept as plain Parquet folders.
 
-Both kinds assume one writer at a time. Any write may be stopped and run again, and readers never
-see a half-written version. Superseded versions are left in place for readers that are still at
-work on them; expire them with the storage's own retention rules.
+Each assumes one writer at a time, and any write may be stopped and run again. Superseded versions
+are left in place for readers that are still at work on them.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortwatch.operators.ordering import latest_per_key
@@ -100,3 +100,40 @@ class KeyedTable:
 
     def _changes_path(self, version: int) -> str:
         return f"{self.path}/changes/{version:010d}"
+
+
+class Ledger:
+    """An append-only table that takes each ``key`` once, however late it is offered again.
+
+    The table is its own record of the keys seen. Streaming state would be a second copy of them
+    that grows for ever on the executors and has to be rebuilt whenever one is lost.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str) -> None:
+        self.spark, self.path, self.schema, self.key = spark, path, schema, key
+
+    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store the rows whose keys no earlier batch had, and return them as stored.
+
+        Only the batch's range of keys is read back. Where keys rise over time, Parquet's own
+        statistics thereby skip all but the recent past.
+        """
+        key = F.col(self.key)
+        fresh = conform(rows, self.schema).dropDuplicates([self.key])
+        if Folder(self.spark, self.path).exists():
+            low, high = rows.agg(F.min(key), F.max(key)).first()
+            earlier = self._stored().where((F.col("batch") < batch_id) & key.between(low, high))
+            # Spark can broadcast a small batch to find its repeats, but not in an anti join.
+            repeats = earlier.select(key).join(fresh, self.key, "left_semi")
+            fresh = fresh.join(repeats, self.key, "left_anti")
+        own_folder = f"{self.path}/batch={batch_id}"
+        fresh.write.parquet(own_folder, mode="overwrite")
+        return self.spark.read.schema(self.schema).parquet(own_folder)
+
+    def read(self) -> DataFrame:
+        """All rows stored so far."""
+        return self._stored().drop("batch")
+
+    def _stored(self) -> DataFrame:
+        paths = [self.path] if Folder(self.spark, self.path).exists() else []
+        return self.spark.read.schema(f"{self.schema.toDDL()}, batch BIGINT").parquet(*paths)

@@ -1,20 +1,10 @@
 """What all streaming jobs share: starting, resuming and catching up."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-# State that grows with the feed belongs on the executors' disks rather than in their memory.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 class StreamJob(ABC):
     """Keeps a result in ``folder`` current from a stream."""
@@ -41,30 +31,15 @@ class StreamJob(ABC):
         arrived so far and stops.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.prepare(stream)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/position")
+            .writeStream.option("checkpointLocation", f"{self.folder}/position")
             .trigger(**trigger)
             .foreachBatch(self.apply)
+            .start()
         )
-        with _unless_set(stream.sparkSession, _STATE_SETTINGS):
-            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in everything that has arrived since the last run and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not chosen, just long enough for a stream to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,37 +1,22 @@
 """Jobs on the stream of scoring requests."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortwatch.models.store import RiskModel
+from cohortwatch.models.base import RiskModel
 from cohortwatch.operators.quality import fill_features
-from cohortwatch.sources.folders import Folder
-from cohortwatch.sources.stored import KeyedTable, VersionedTable
+from cohortwatch.sources.stored import KeyedTable, Ledger, VersionedTable
 from cohortwatch.streaming.job import StreamJob
 
 _SCORES = "request_id BIGINT, student_id BIGINT, requested_at TIMESTAMP, risk DOUBLE"
 _LATEST = "student_id BIGINT, request_id BIGINT, requested_at TIMESTAMP, risk DOUBLE"
+_COUNTED = "request_id BIGINT, request_day DATE, first_gen INT, n_defaulted INT, risk DOUBLE"
 _DAILY = "request_day DATE, first_gen INT, n_requests BIGINT, n_incomplete BIGINT, risk_sum DOUBLE"
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """Each ``key`` once, in the batch in which it first arrives. Repeats must be equal rows.
-
-    ``dropDuplicates`` on a stream shuffles every copy, so a caller stuck in a retry loop would
-    swamp one task. An aggregate merges copies before the shuffle. Its state remembers the time of
-    the batch that first brought each key, and a replayed batch is given its original time.
-    """
-    values = [F.max(name).alias(name) for name in stream.columns if name != key]
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(key)
-        .agg(*values, F.min("_batch_time").alias("_first"), F.max("_batch_time").alias("_last"))
-        .where(F.col("_first") == F.col("_last"))
-        .select(*stream.columns)
-    )
-
-
 class _RequestJob(StreamJob):
     """A job that scores requests with a saved model."""
 
@@ -47,37 +32,37 @@ class RequestScorer(_RequestJob):
     """Appends the score of each request to a table, exactly once."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        scores = self._scored(stream).select(StructType.fromDDL(_SCORES).names)
-        return first_deliveries(scores, "request_id")
+        return self._scored(stream).select(self._scores.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{self.folder}/scores/batch={batch_id}", mode="overwrite")
+        self._scores.append(batch_id, batch)
 
     def result(self) -> DataFrame:
-        paths = [f"{self.folder}/scores"] if Folder(self.spark, self.folder).has("scores") else []
-        return self.spark.read.schema(_SCORES).parquet(*paths).drop("batch")
+        return self._scores.read()
+
+    @cached_property
+    def _scores(self) -> Ledger:
+        path, schema = f"{self.folder}/scores", StructType.fromDDL(_SCORES)
+        return Ledger(self.spark, path, schema, "request_id")
 
 
 class LatestRiskTable(_RequestJob):
     """Holds the risk of each student's most recent request, by the caller's clock."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self._scored(stream.dropna(subset=["student_id", "requested_at"]))
+        attributable = stream.dropna(subset=["student_id", "requested_at"])
+        return self._scored(attributable).select(self._latest.schema.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._table().merge(batch)
+        self._latest.merge(batch)
 
     def result(self) -> DataFrame:
-        return self._table().read()
-
-    def _table(self) -> KeyedTable:
-        return KeyedTable(
-            self.spark,
-            f"{self.folder}/latest_risk",
-            StructType.fromDDL(_LATEST),
-            key="student_id",
-            order=["requested_at", "request_id"],
-        )
+        return self._latest.read()
+
+    @cached_property
+    def _latest(self) -> KeyedTable:
+        path, schema = f"{self.folder}/latest_risk", StructType.fromDDL(_LATEST)
+        return KeyedTable(self.spark, path, schema, "student_id", ["requested_at", "request_id"])
 
 
 class DailyRiskMonitor(_RequestJob):
@@ -88,26 +73,37 @@ class DailyRiskMonitor(_RequestJob):
     """
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        tallies = self._scored(stream.dropna(subset=["requested_at"])).select(
-            "request_id",
-            _utc_day(F.col("requested_at")).alias("request_day"),
-            "first_gen",
-            (F.col("n_defaulted") > 0).cast("int").alias("n_incomplete"),
-            F.col("risk").alias("risk_sum"),
+        return (
+            self._scored(stream.dropna(subset=["requested_at"]))
+            .withColumn("request_day", _utc_day(F.col("requested_at")))
+            .select(self._counted.schema.names)
         )
-        counted_once = first_deliveries(tallies, "request_id")
-        return counted_once.drop("request_id").withColumn("n_requests", F.lit(1))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self._days()
-        sums = [F.sum(name).alias(name) for name in ("n_requests", "n_incomplete", "risk_sum")]
-        so_far = batch.unionByName(days.read(before=batch_id))
-        days.write(batch_id, so_far.groupBy("request_day", "first_gen").agg(*sums))
+        tallies = {
+            "n_requests": F.lit(1),
+            "n_incomplete": (F.col("n_defaulted") > 0).cast("int"),
+            "risk_sum": F.col("risk"),
+        }
+        counted_before = self._days.read(before=batch_id)
+        new = self._counted.append(batch_id, batch).withColumns(tallies)
+        totals = (
+            counted_before.union(new.select(counted_before.columns))
+            .groupBy("request_day", "first_gen")
+            .agg(*(F.sum(name).alias(name) for name in tallies))
+        )
+        self._days.write(batch_id, totals)
 
     def result(self) -> DataFrame:
         mean_risk = F.col("risk_sum") / F.col("n_requests")
-        return self._days().read().withColumn("mean_risk", mean_risk).drop("risk_sum")
+        return self._days.read().withColumn("mean_risk", mean_risk).drop("risk_sum")
+
+    @cached_property
+    def _counted(self) -> Ledger:
+        path, schema = f"{self.folder}/counted", StructType.fromDDL(_COUNTED)
+        return Ledger(self.spark, path, schema, "request_id")
 
+    @cached_property
     def _days(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/days", StructType.fromDDL(_DAILY))
 

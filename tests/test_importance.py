@@ -3,10 +3,12 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
+from cohortwatch.models.features import Term
+from cohortwatch.models.forest import ForestSettings, fit_forest
+from cohortwatch.models.importance import shuffle_importance, shuffled_copies
+from cohortwatch.models.linear import LinearModel
 from cohortwatch.operators.cohorts import holdout_set
-from cohortwatch.operators.importance import shuffle_importance, shuffled_copies
 from cohortwatch.plans import scoring, training
 from cohortwatch.schema import CATEGORICAL_FEATURES, FEATURES
 from tests.brute_force import complete_students, pair_share
@@ -17,8 +19,8 @@ def test_each_copy_permutes_one_feature_across_the_whole_table(spark):
     rows = spark.range(2000).selectExpr("id AS student_id", "id AS a", "id AS b")
     copies = shuffled_copies(rows, ["a", "b"], repeats=3, rings=20).toPandas()
     permutations = set()
-    for (feature, _), copy in copies.sort_values("student_id").groupby(["feature", "repeat"]):
-        other = "b" if feature == "a" else "a"
+    for (shuffled, _), copy in copies.sort_values("student_id").groupby(["shuffled", "repeat"]):
+        feature, other = ("a", "b") if shuffled == 0 else ("b", "a")
         assert copy[other].tolist() == sorted(copy[feature]) == list(range(2000))
         assert abs(copy[feature].corr(copy.student_id)) < 0.1
         permutations.add((feature, *copy[feature]))
@@ -46,21 +48,23 @@ def test_importances_agree_with_shuffling_in_memory(spark, sample):
     assert found["distance_from_home_mi"].importance == 0
 
 
-def test_risks_in_a_narrow_range_are_measured_as_well_as_any(spark):
+@pytest.mark.parametrize(
+    "fit",
+    [lambda _: LinearModel({Term("age"): -1e-12}), lambda rows: fit_forest(rows, ForestSettings(8))],
+    ids=["risks in a narrow range", "forest"],
+)
+def test_the_only_feature_that_matters_gets_all_the_importance(spark, fit):
     students = [student(n, age=n, retained_to_year2=int(n < 150)) for n in range(200)]
-    found = shuffle_importance(
-        holdout_set(students_frame(spark, students)),
-        lambda rows: rows.withColumn("risk", F.col("age") * 1e-12),
-        features=["age", "major"],
-    )
+    holdout = holdout_set(students_frame(spark, students))
+    found = shuffle_importance(holdout, fit(holdout))
     importances = {row.feature: row.importance for row in found.collect()}
-    assert importances == {"age": pytest.approx(0.5, abs=0.04), "major": 0}
+    assert importances == dict.fromkeys(FEATURES, 0) | {"age": pytest.approx(0.5, abs=0.04)}
 
 
 @pytest.mark.parametrize("n", [0, 2])
 def test_importance_is_null_without_both_outcomes(spark, n):
     holdout = holdout_set(students_frame(spark, map(student, range(n))))
-    found = shuffle_importance(holdout, lambda rows: rows.withColumn("risk", F.lit(0.5)))
+    found = shuffle_importance(holdout, LinearModel({}))
     assert found.collect() == [(feature, n, None, None) for feature in FEATURES]
 
 

@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from cohortwatch.models.contest import FOREST, LOGISTIC, Contest
 from cohortwatch.models.forest import DEPTH_LIMIT, ForestData, ForestSettings, fit_forest
@@ -82,6 +81,16 @@ def test_the_forest_does_not_depend_on_the_layout_of_its_input(students, fitted)
     assert risks(fit_forest(relaid, SMALL_FOREST), holdout) == risks(fitted[FOREST], holdout)
 
 
+def test_the_forests_risk_is_the_mean_over_all_its_distinct_trees(students, fitted):
+    forest = fitted[FOREST]
+    trees = [tree for grove in forest.groves.stages for tree in grove.trees]
+    assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == SMALL_FOREST.n_trees
+    vector = forest.space.vector(forest.inputs())
+    for features, risk in forest.score(holdout_set(students)).select(vector, "risk").head(5):
+        staying = np.mean([tree.predictProbability(features)[1] for tree in trees])
+        assert risk == pytest.approx(1 - staying)
+
+
 def test_the_search_draws_distinct_settings():
     drawn = draw_settings()
     assert len(set(drawn)) == 8
@@ -92,9 +101,9 @@ def test_the_search_draws_distinct_settings():
 
 def test_a_fold_is_scored_by_a_forest_grown_on_the_others(students):
     train = training_set(students)
-    search = search_forest(train, [SMALL_FOREST], fits_at_once=2)
+    search = search_forest(train, [SMALL_FOREST])
     dealt = with_fold(train)
-    forest = ForestData.prepare(dealt.where("fold != 2"), fits_at_once=2).grow(SMALL_FOREST)
+    forest = ForestData.prepare(dealt.where("fold != 2")).grow(SMALL_FOREST)
     scored = forest.score(dealt.where("fold = 2")).toPandas()
     assert search.best.fold_areas[2] == pytest.approx(pair_share(scored.risk, scored.dropout))
     assert search.best.mean_roc_auc == pytest.approx(sum(search.best.fold_areas) / 4)
@@ -167,9 +176,9 @@ def test_absent_feature_columns_take_their_defaults(spark, tmp_path):
 def test_reasons_leave_out_what_does_not_raise_the_risk(spark, tmp_path):
     model = load_model(spark, f"{build_warehouse(tmp_path)}/model_terms.parquet")
     students = [student(1, major="Law", age=60), student(2, first_gen=1, first_term_gpa=2.6)]
-    reasons = students_frame(spark, students).select("student_id", F.inline(model.reasons(3)))
-    assert [row[:2] for row in tuples(reasons)] == [
-        (2, "first_gen"),
-        (2, "major"),
-        (2, "first_term_gpa"),
+    reasons = model.reasons(students_frame(spark, students), "student_id", 3)
+    assert [row[:3] for row in tuples(reasons)] == [
+        (2, 1, "first_gen"),
+        (2, 2, "major"),
+        (2, 3, "first_term_gpa"),
     ]

@@ -67,7 +67,6 @@ def test_a_running_job_takes_in_files_as_they_arrive(spark, tmp_path):
     finally:
         query.stop()
     assert tuples(job.result().select("request_id"), "request_id") == [(1,), (2,)]
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_days_are_utc_days_in_any_session(spark, tmp_path):
