@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ from cohortwatch.schema import FEATURES, LABEL
 DEPTH_LIMIT = 12
 
 # A forest is split into at least this many groves, and into more if they would exceed this size.
-MIN_GROVES, MAX_GROVE_TREES = 4, 50
+MIN_GROVES, MAX_GROVE_TREES = 4, 125
 
 # Rows per training task. Each task gathers statistics for every open node, so it needs many.
 TASK_ROWS = 60_000
@@ -60,6 +60,19 @@ class ForestSettings:
 UNTUNED = ForestSettings()
 
 
+class _Grove(RandomForestClassificationModel):
+    """Wraps its trees in Python objects on demand. PySpark does so for each tree of each fit."""
+
+    @property
+    def trees(self) -> list:
+        return super().trees
+
+
+class _GroveClassifier(RandomForestClassifier):
+    def _create_model(self, java_model: object) -> _Grove:
+        return _Grove(java_model)
+
+
 @dataclass(frozen=True)
 class ForestModel(RiskModel):
     """Fitted groves together with the feature space that they were grown in."""
@@ -115,7 +128,7 @@ class ForestData:
         spark = self.examples.sparkSession
         seeds = random.Random(seed)
         estimators = [
-            RandomForestClassifier(
+            _GroveClassifier(
                 labelCol=LABEL,
                 weightCol="weight",
                 rawPredictionCol=f"_votes_{grove}",

@@ -17,6 +17,7 @@ from cohortwatch.defaults import SEED
 from cohortwatch.functions.numeric import whole_quotient
 from cohortwatch.operators.metrics import outcomes_by_risk
 from cohortwatch.operators.ordering import sort_rows
+from cohortwatch.runtime import checkpoint
 
 # Distinct risks resampled at a time. A task holds this many counts times the number of resamples.
 BLOCK_RISKS = 8192
@@ -34,7 +35,7 @@ def auc_interval(
     The bounds are percentiles of the area over the resamples, leaving out any that lack a class.
     The result depends on the rows and the seed, not on how they are partitioned.
     """
-    blocks = _resample_blocks(outcomes_by_risk(scored, by), by, resamples, seed)
+    blocks = checkpoint(_resample_blocks(outcomes_by_risk(scored, by), by, resamples, seed))
     per_resample = [*by, "resample"]
     dropouts, retained = F.col("dropouts").cast("double"), F.col("retained")
     pairs_won = F.col("pairs_won") + retained * (F.col("cum_dropouts") - dropouts)
@@ -101,5 +102,5 @@ def _resample_blocks(counts: DataFrame, by: Sequence[str], resamples: int, seed:
     totals = StructType.fromDDL("resample int, dropouts long, retained long, pairs_won double")
     schema = StructType([*(blocks.schema[key] for key in keys), *totals])
     # The work per byte is high, so the tasks are set by the cores rather than by the data's size.
-    tasks = 4 * counts.sparkSession.sparkContext.defaultParallelism
+    tasks = 2 * counts.sparkSession.sparkContext.defaultParallelism
     return blocks.repartition(tasks, *keys).groupBy(*keys).applyInPandas(resample, schema)

@@ -16,12 +16,15 @@ from cohortwatch.functions.numeric import at_least_one, exact_ratio, round_half_
 from cohortwatch.functions.segments import tile_of_rank
 from cohortwatch.operators.lookup import attach, hash_salt
 from cohortwatch.operators.ordering import sort_rows
-from cohortwatch.operators.quantiles import SKETCH_ACCURACY, quantiles
+from cohortwatch.operators.quantiles import quantiles
 from cohortwatch.runtime import checkpoint, collect_at_most
 
 # Comparing lists gives a row per pair of models, so their number has to be modest.
 MAX_COMPARED_MODELS = 200
 
+# An estimated threshold is off by at most one in this many ranks.
+THRESHOLD_ACCURACY = 10_000
+
 
 def riskiest_first() -> list[Column]:
     """The order of every outreach list. The id settles ties, so reruns list the same students."""
@@ -193,7 +196,7 @@ def sketched_thresholds(
     scored = checkpoint(scored)
     levels = [1.0 - share for share in budgets]
     cutoffs = scored.groupBy(*by).agg(
-        F.percentile_approx("risk", levels, SKETCH_ACCURACY).alias("cutoffs")
+        F.percentile_approx("risk", levels, THRESHOLD_ACCURACY).alias("cutoffs")
     )
     per_budget = [
         F.struct(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch.functions.numeric import clamp, exact_ratio, round_half_even
 from cohortwatch.operators.lookup import attach, hash_salt
-from cohortwatch.operators.ordering import sort_rows
+from cohortwatch.operators.ordering import OrderedRows, sort_rows
 from cohortwatch.runtime import checkpoint
 
 # Counts of pairs grow with the square of the rows and outgrow 64 bits at a few billion students.
@@ -32,10 +32,9 @@ def _outcome_counts() -> list[Column]:
     return [F.count_if(dropout == 1).alias("dropouts"), F.count_if(dropout == 0).alias("retained")]
 
 
-def _from_the_top(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add running and overall totals of both outcomes, from the highest risk down."""
-    ordered = sort_rows(counts, [F.desc("risk")], by)
-    return ordered.with_running_totals(dropouts="dropouts", retained="retained").frame()
+def _from_the_top(counts: OrderedRows) -> DataFrame:
+    """Add running and overall totals of both outcomes to counts in order of falling risk."""
+    return counts.with_running_totals(dropouts="dropouts", retained="retained").frame()
 
 
 def _area_aggregates(decimals: int | None = None) -> list[Column]:
@@ -68,7 +67,7 @@ def areas(scored: DataFrame, by: Sequence[str] = (), decimals: int | None = None
     dropouts, of the precision of the list that ends at their risk; it is null without dropouts.
     With ``decimals`` both are rounded, halves to even.
     """
-    totals = _from_the_top(outcomes_by_risk(scored, by), by)
+    totals = _from_the_top(sort_rows(outcomes_by_risk(scored, by), [F.desc("risk")], by))
     return totals.groupBy(*by).agg(*_area_aggregates(decimals))
 
 
@@ -83,15 +82,13 @@ def estimated_areas(
     That happens when its risks crowd into a few bins or lie outside [0, 1].
     """
     risk = F.col("risk")
-    histogram = (
-        scored.groupBy(*by, F.floor(clamp(risk, 0.0, 1.0) * bins).alias("bin"))
-        .agg(*_outcome_counts(), (F.min(risk) < F.max(risk)).alias("blurred"))
-        .withColumnRenamed("bin", "risk")
+    histogram = scored.groupBy(*by, F.floor(clamp(risk, 0.0, 1.0) * bins).alias("bin")).agg(
+        *_outcome_counts(), (F.min(risk) < F.max(risk)).alias("blurred")
     )
     bounds = _error_bounds()
     too_rough = F.array([bounds[area] > tolerance for area, tolerance in tolerances.items()])
     estimates = checkpoint(
-        _from_the_top(histogram, by)
+        _from_the_top(OrderedRows(histogram, [F.desc("bin")], by))
         .groupBy(*by)
         .agg(*_area_aggregates(), F.array_max(too_rough).eqNullSafe(True).alias("too_rough"))
     )

@@ -21,7 +21,7 @@ _SLICE = "_slice"
 _POSITION = "_position"
 
 
-def sort_rows(df: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> SortedRows:
+def sort_rows(df: DataFrame, order: Sequence[Column | str], by: Sequence[str] = ()) -> OrderedRows:
     """Sort each ``by`` group of ``df``. ``order`` must leave no ties within a group.
 
     Spark samples the slice boundaries anew whenever it plans a range partitioning. The sorted
@@ -32,83 +32,117 @@ def sort_rows(df: DataFrame, order: Sequence[Column | str], by: Sequence[str] =
         .sortWithinPartitions(*by, *order)
         .withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()})
     )
-    return SortedRows(rows, tuple(by), max(1, rows.rdd.getNumPartitions()))
+    slices = rows.rdd.getNumPartitions()
+    if slices <= 1:
+        # Spark has measured the rows and found that they fit one task.
+        return OrderedRows(rows, [_POSITION], [_SLICE, *by])
+    return _SlicedRows(rows, [_POSITION], by, slices)
 
 
 @dataclass(frozen=True)
-class SortedRows:
-    """Rows that :func:`sort_rows` has sorted. Methods add columns without sorting again."""
+class OrderedRows:
+    """Rows in an order, to which the methods add columns.
+
+    This class uses plain windows, so create it directly only for groups of a bounded size. For
+    all others use :func:`sort_rows`.
+    """
 
     rows: DataFrame
-    by: tuple[str, ...]
-    slices: int
+    order: Sequence[Column | str]
+    by: Sequence[str]
 
     def frame(self) -> DataFrame:
         """The rows with the columns added so far."""
         return self.rows.drop(_SLICE, _POSITION)
 
-    def with_rank(self, rank: str = "rank", size: str = "n") -> SortedRows:
-        """Number each group's rows from 1 and add the group's size. No row is shuffled."""
-        count = F.count("*")
-        edges = self._per_slice(
-            (self._before_slice(count) - F.min(_POSITION) + 1).alias(rank),
-            self._whole_group(count).alias(size),
-        )
-        rows = attach(self.rows, edges, self._keys)
-        return replace(self, rows=rows.withColumn(rank, F.col(rank) + F.col(_POSITION)))
-
-    def with_running_totals(self, **amounts: Column | str) -> SortedRows:
+    def with_rank(self, rank: str = "rank", size: str = "n") -> OrderedRows:
+        """Number each group's rows from 1 and add the group's size."""
+        window = self._window
+        added = {rank: F.row_number().over(window).cast("long"), size: _overall(F.lit(1), window)}
+        return replace(self, rows=self.rows.withColumns(added))
+
+    def with_running_totals(self, **amounts: Column | str) -> OrderedRows:
         """Sum each amount up to the row, as ``cum_NAME``, and over the group, as ``total_NAME``."""
-        carried, completed = [], {}
-        so_far = self._within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        added = {}
         for name, amount in amounts.items():
-            carried.append(self._before_slice(F.sum(amount)).alias(f"cum_{name}"))
-            carried.append(self._whole_group(F.sum(amount)).alias(f"total_{name}"))
-            completed[f"cum_{name}"] = F.col(f"cum_{name}") + F.sum(amount).over(so_far)
-        rows = attach(self._rows_by_slice, self._per_slice(*carried), self._keys)
-        return replace(self, rows=rows.withColumns(completed))
+            added[f"cum_{name}"] = _so_far(amount, self._window)
+            added[f"total_{name}"] = _overall(amount, self._window)
+        return replace(self, rows=self.rows.withColumns(added))
 
-    def with_next(self, *names: str) -> SortedRows:
+    def with_next(self, *names: str) -> OrderedRows:
         """Add the next row's value of non-null columns as ``next_NAME``; null on the last row."""
-        carried, completed = [], {}
-        for name in names:
-            opens_next_slice = F.lead(F.min_by(name, _POSITION)).over(self._across_slices)
-            carried.append(opens_next_slice.alias(f"next_{name}"))
-            within_slice = F.lead(name).over(self._within_slice)
-            completed[f"next_{name}"] = F.coalesce(within_slice, F.col(f"next_{name}"))
-        rows = attach(self._rows_by_slice, self._per_slice(*carried), self._keys)
-        return replace(self, rows=rows.withColumns(completed))
+        added = {f"next_{name}": F.lead(name).over(self._window) for name in names}
+        return replace(self, rows=self.rows.withColumns(added))
 
     @property
-    def _keys(self) -> list[str]:
-        return [_SLICE, *self.by]
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.by).orderBy(*self.order)
 
-    @property
-    def _rows_by_slice(self) -> DataFrame:
-        """One slice per task. Hashing slice numbers would give some tasks several, others none."""
-        return self.rows.repartitionById(self.slices, _SLICE)
+
+@dataclass(frozen=True)
+class _SlicedRows(OrderedRows):
+    """Sorted rows whose groups may span several slices."""
+
+    slices: int
+
+    def with_rank(self, rank: str = "rank", size: str = "n") -> OrderedRows:
+        # Positions are consecutive within a slice, so ranks need no window and no shuffle.
+        count = F.count("*")
+        carried = {
+            rank: self._before_slice(count) - F.min(_POSITION) + 1,
+            size: _overall(count, self._across_slices),
+        }
+        return self._add(self.rows, carried, {rank: F.col(rank) + F.col(_POSITION)})
+
+    def with_running_totals(self, **amounts: Column | str) -> OrderedRows:
+        carried, completed = {}, {}
+        for name, amount in amounts.items():
+            carried[f"cum_{name}"] = self._before_slice(F.sum(amount))
+            carried[f"total_{name}"] = _overall(F.sum(amount), self._across_slices)
+            completed[f"cum_{name}"] = F.col(f"cum_{name}") + _so_far(amount, self._window)
+        return self._add(self._one_slice_per_task, carried, completed)
+
+    def with_next(self, *names: str) -> OrderedRows:
+        carried, completed = {}, {}
+        for name in names:
+            following = f"next_{name}"
+            carried[following] = F.lead(F.min_by(name, _POSITION)).over(self._across_slices)
+            completed[following] = F.coalesce(F.lead(name).over(self._window), following)
+        return self._add(self._one_slice_per_task, carried, completed)
+
+    def _add(
+        self, rows: DataFrame, carried: dict[str, Column], completed: dict[str, Column]
+    ) -> OrderedRows:
+        """Hand each slice its ``carried`` aggregates and derive the ``completed`` columns."""
+        keys = [_SLICE, *self.by]
+        per_slice = self.rows.groupBy(keys).agg(*(c.alias(name) for name, c in carried.items()))
+        return replace(self, rows=attach(rows, per_slice, keys).withColumns(completed))
 
     @property
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self._keys).orderBy(_POSITION)
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(_SLICE, *self.by).orderBy(*self.order)
 
     @property
     def _across_slices(self) -> WindowSpec:
-        """A window over the per-slice table, where a group has one row per slice."""
+        """A window over the per-slice table, where a group has only one row per slice."""
         return Window.partitionBy(*self.by).orderBy(_SLICE)
 
-    def _per_slice(self, *summaries: Column) -> DataFrame:
-        return self.rows.groupBy(*self._keys).agg(*summaries)
+    @property
+    def _one_slice_per_task(self) -> DataFrame:
+        """Hashing the slice numbers, as a window would, gives some tasks several and others none."""
+        return self.rows.repartitionById(self.slices, _SLICE)
 
     def _before_slice(self, subtotal: Column) -> Column:
-        earlier = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(subtotal).over(earlier), F.lit(0))
-
-    def _whole_group(self, subtotal: Column) -> Column:
-        every = self._across_slices.rowsBetween(
-            Window.unboundedPreceding, Window.unboundedFollowing
-        )
-        return F.sum(subtotal).over(every)
+        return _so_far(subtotal, self._across_slices) - subtotal
+
+
+def _so_far(amount: Column | str, window: WindowSpec) -> Column:
+    return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _overall(amount: Column | str, window: WindowSpec) -> Column:
+    everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(amount).over(everything)
 
 
 def first_rows(

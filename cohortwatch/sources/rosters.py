@@ -69,7 +69,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
         salt=whole_quotient(F.col("line_no"), LINES_PER_RUN),
     )
     texts = {
-        _text(name): F.nullif(F.get("fields", F.col("positions")[index]), F.lit(""))
+        _text(name): F.get("fields", F.get("positions", index))
         for index, name in enumerate(STUDENTS.names)
     }
     values = {f.name: strict_cast(F.col(_text(f.name)), f.dataType) for f in STUDENTS}
@@ -108,9 +108,9 @@ def _first_fault() -> Column:
         .when(~F.col("header_ok"), "header_mismatch")
         .when(F.col("fields").isNull(), "broken_quoting")
         .when(F.size("fields") != F.col("width"), "wrong_field_count")
-        .when(F.col(_text("student_id")).isNull(), "missing_student_id")
+        .when(F.col(_text("student_id")) == "", "missing_student_id")
     )
     for name in STUDENTS.names:
-        unreadable = F.col(_text(name)).isNotNull() & F.col(name).isNull()
+        unreadable = (F.col(_text(name)) != "") & F.col(name).isNull()
         fault = fault.when(unreadable, f"malformed_{name}")
     return fault.when(~F.col(LABEL).isin(0, 1), "invalid_label")
