@@ -105,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     for training in add("run", _run, "cohort", "output"), add("train", _train, "cohort", "output"):
         training.add_argument("--holdout-year", type=int, default=HOLDOUT_YEAR)
         training.add_argument(
-            "--no-tune", dest="tune", action="store_false", help="skip the search for forest settings"
+            "--no-tune", dest="tune", action="store_false", help="take the forest untuned"
         )
 
     add("reports", _reports, "cohort", "output").add_argument(

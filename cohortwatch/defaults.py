@@ -1,6 +1,6 @@
 """The programme's standing choices. Functions that use one also accept it as an argument."""
 
-# Models learn from the entry years before this one and are judged on this one.
+# Models learn from the entry years before this one and are tested on this one.
 HOLDOUT_YEAR = 2023
 
 # Seeds every random choice: folds, forests, search settings, shuffles and resamples.

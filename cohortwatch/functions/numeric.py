@@ -1,5 +1,7 @@
 """Arithmetic with stated behaviour for nulls, zero denominators and exact halves."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,6 +48,12 @@ def clamp(value: Column, low: float, high: float | None = None) -> Column:
     return (raised if high is None else raised.when(value > high, high)).otherwise(value)
 
 
+def interpolate(value_at: Callable[[Column], Column], position: Column) -> Column:
+    """The value at a fractional position. Between equal neighbours it is exactly their value."""
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    return below + (above - below) * (position - F.floor(position))
+
+
 def logistic(log_odds: Column) -> Column:
     """The probability with these log-odds; within [0, 1] however extreme they are."""
     return 1 / (1 + F.exp(-log_odds))

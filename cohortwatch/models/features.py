@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -60,13 +60,20 @@ class FeatureSpace:
         scores = {term.feature: term.standardised() for term in self.numeric}
         return scores | {name: self.category_index(name) for name in self.categories}
 
-    def vector(self, inputs: Mapping[str, Column]) -> Column:
-        """The vector that Spark ML takes. A new category leaves all its indicators at zero."""
-        blocks = [F.array([inputs[term.feature] for term in self.numeric])]
+    def with_vector(self, df: DataFrame, inputs: Mapping[str, Column]) -> DataFrame:
+        """Add ``features``, the vector that Spark ML takes. A new category sets no indicator."""
+        numbers = {f"_score_{term.feature}": inputs[term.feature] for term in self.numeric}
+        indices, if_new = {}, {}
         for name, known in self.categories.items():
-            one_hot = F.array_insert(_zeros(len(known) - 1), inputs[name] + 1, F.lit(1.0))
-            blocks.append(F.coalesce(one_hot, _zeros(len(known))))
-        return array_to_vector(F.concat(*blocks))
+            # New categories come after the known ones, where the encoder drops them as the last.
+            if_new[f"_index_{name}"] = F.lit(len(known))
+            indices[f"_index_{name}"] = F.coalesce(inputs[name], F.lit(len(known)))
+        indicators = [f"_indicators_{name}" for name in self.categories]
+        encoder = OneHotEncoder(inputCols=list(indices), outputCols=indicators, dropLast=True)
+        greatest_indices = df.sparkSession.range(1, numPartitions=1).withColumns(if_new)
+        encoded = encoder.fit(greatest_indices).transform(df.withColumns(numbers | indices))
+        assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
+        return assembler.transform(encoded).drop(*numbers, *indices, *indicators)
 
     def entries(self, df: DataFrame, key: str) -> DataFrame:
         """The vectors of ``df`` as rows of ``key``, ``slot``, ``term`` and ``value``.
@@ -91,10 +98,6 @@ class FeatureSpace:
         )
 
 
-def _zeros(count: int) -> Column:
-    return F.array_repeat(F.lit(0.0), count)
-
-
 @dataclass(frozen=True)
 class TrainingProfile:
     """All that preprocessing learns from a training set."""
@@ -123,10 +126,10 @@ class TrainingProfile:
         dropouts = sum(group.n for group in groups) - retained
         return cls(FeatureSpace(terms), ClassSizes(dropouts, retained))
 
-    def example_columns(self) -> list[Column]:
+    def examples(self, train: DataFrame) -> DataFrame:
         """What Spark ML learns from: ``features``, the label and a balanced ``weight``."""
-        features = self.space.vector(self.space.inputs()).alias("features")
-        return [features, F.col(LABEL), self.classes.balanced_weight().alias("weight")]
+        weight = self.classes.require_both().balanced_weight().alias("weight")
+        return self.space.with_vector(train, self.space.inputs()).select("features", LABEL, weight)
 
 
 def _moments(name: str) -> Column:

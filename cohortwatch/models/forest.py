@@ -16,7 +16,7 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from cohortwatch.defaults import SEED
 from cohortwatch.models.base import RiskModel
 from cohortwatch.models.features import FeatureSpace, TrainingProfile
 from cohortwatch.runtime import checkpoint, run_together
-from cohortwatch.schema import FEATURES, LABEL
+from cohortwatch.schema import LABEL
 
 # How deep a tree without a depth of its own may grow. Truly unlimited trees would grow with the
 # training set, and every scoring task has to hold the whole forest.
@@ -91,8 +91,15 @@ class ForestModel(RiskModel):
     def with_risk(self, df: DataFrame, inputs: Mapping[str, Column]) -> DataFrame:
         votes = [grove.getRawPredictionCol() for grove in self.groves.stages]
         for_staying = sum(vector_to_array(F.col(name))[1] for name in votes)
-        voted = self.groves.transform(df.withColumn("features", self.space.vector(inputs)))
-        return voted.withColumn("risk", 1 - for_staying / self.n_trees).drop("features", *votes)
+        voted = self.groves.transform(_with_dense_vector(self.space.with_vector(df, inputs)))
+        # Leaves hold differences of summed weights, which can stray a hair outside [0, 1].
+        risk = F.greatest(F.least(1 - for_staying / self.n_trees, F.lit(1.0)), F.lit(0.0))
+        return voted.withColumn("risk", risk).drop("features", *votes)
+
+
+def _with_dense_vector(df: DataFrame) -> DataFrame:
+    """Trees look up one input per node, which in a sparse vector would be a search each time."""
+    return df.withColumn("features", array_to_vector(vector_to_array(F.col("features"))))
 
 
 @dataclass(frozen=True)
@@ -111,15 +118,9 @@ class ForestData:
         checkpointing them gives the same forest on any cluster and after any retry.
         """
         profile = TrainingProfile.of(train)
-        classes, space = profile.classes.require_both(), profile.space
-        tasks = math.ceil(classes.total / TASK_ROWS)
-        examples = (
-            train.select("student_id", *FEATURES, LABEL)
-            .repartition(tasks, "student_id")
-            .sortWithinPartitions("student_id")
-            .select(profile.example_columns())
-        )
-        return cls(space, checkpoint(examples), tasks)
+        tasks = math.ceil(profile.classes.require_both().total / TASK_ROWS)
+        laid_out = train.repartition(tasks, "student_id").sortWithinPartitions("student_id")
+        return cls(profile.space, checkpoint(_with_dense_vector(profile.examples(laid_out))), tasks)
 
     def grow(
         self, settings: ForestSettings = UNTUNED, seed: int = SEED, most_at_once: int = 8

@@ -78,15 +78,16 @@ def fit_logistic(train: DataFrame) -> LinearModel:
     intercept. Spark ML averages the loss instead, hence a penalty of one over the rows.
     """
     profile = TrainingProfile.of(train)
+    examples = profile.examples(train)
     estimator = LogisticRegression(
         labelCol=LABEL,
         weightCol="weight",
-        regParam=1 / profile.classes.require_both().total,
+        regParam=1 / profile.classes.total,
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    fitted = estimator.fit(train.select(profile.example_columns()))
+    fitted = estimator.fit(examples)
     weights = dict(zip(profile.space.terms, fitted.coefficients.toArray().tolist(), strict=True))
     return LinearModel(_centred({INTERCEPT: fitted.intercept, **weights}))
 

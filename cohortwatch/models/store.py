@@ -48,7 +48,8 @@ def load_model(spark: SparkSession, path: str) -> RiskModel:
     """Load a model saved by :func:`save_model`, or any table of weighted terms."""
     table = spark.read.parquet(path)
     linear = "slot" not in table.columns
-    require_columns(table, [*(field.name for field in fields(Term)), "weight" if linear else "slot"])
+    described_by = [field.name for field in fields(Term)]
+    require_columns(table, [*described_by, "weight" if linear else "slot"])
     rows = collect_at_most(table, 2 * MAX_TERMS, "model terms")
     if linear:
         return LinearModel({_term(row): row.weight for row in rows})

@@ -1,6 +1,6 @@
 """Transformations from DataFrames to DataFrames. They know nothing about where data is stored.
 
-Operators that judge a model take *scored* rows: ``student_id``, a non-null ``risk`` and, where
+Operators that assess a model take *scored* rows: ``student_id``, a non-null ``risk`` and, where
 outcomes matter, ``dropout`` (1 or 0). Their ``by`` columns name the groups to treat separately,
 such as one per model. Null is a group like any other, and one group may hold most of the rows.
 """

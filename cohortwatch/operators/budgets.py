@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwatch.defaults import BUDGETS, FLAG_QUANTILE, OUTREACH_SHARE, RATE_DECIMALS
-from cohortwatch.functions.numeric import at_least_one, exact_ratio, round_half_even
+from cohortwatch.functions.numeric import at_least_one, exact_ratio, interpolate, round_half_even
 from cohortwatch.functions.segments import tile_of_rank
 from cohortwatch.operators.lookup import attach, hash_salt
 from cohortwatch.operators.ordering import sort_rows
-from cohortwatch.operators.quantiles import quantiles
 from cohortwatch.runtime import checkpoint, collect_at_most
 
 # Comparing lists gives a row per pair of models, so their number has to be modest.
@@ -158,14 +157,16 @@ def list_overlap(ranked: DataFrame, share: float = OUTREACH_SHARE) -> DataFrame:
 
 
 def flag_from_quantile(
-    scored: DataFrame, by: Sequence[str], level: float = FLAG_QUANTILE
+    ranked: DataFrame, by: Sequence[str], level: float = FLAG_QUANTILE
 ) -> DataFrame:
     """Add the group's exact quantile of risk as ``threshold``, and ``flagged`` from there up."""
-    scored = checkpoint(scored)
-    thresholds = quantiles(scored, "risk", [level], by).select(
-        *by, F.col("value").alias("threshold")
-    )
-    with_threshold = attach(scored, thresholds, by, salt=hash_salt("student_id"))
+
+    def risk_at(index: Column) -> Column:
+        return F.max(F.when(F.col("n") - F.col("rank") == index, F.col("risk")))
+
+    quantile = interpolate(risk_at, float(level) * (F.col("n") - 1)).alias("threshold")
+    thresholds = ranked.groupBy(*by, "n").agg(quantile).drop("n")
+    with_threshold = attach(ranked, thresholds, by, salt=hash_salt("student_id"))
     return with_threshold.withColumn("flagged", F.col("risk") >= F.col("threshold"))
 
 

@@ -131,7 +131,7 @@ def _newton_sums(counts: DataFrame, searches: Mapping[str, _Search]) -> DataFram
         .agg(
             F.sum(rows * softplus - dropouts * z).alias("loss"),
             F.array(F.sum(miss), F.sum(miss * x)).alias("gradient"),
-            F.array(F.sum(variance), F.sum(variance * x), F.sum(variance * x * x)).alias("curvature"),
+            F.array([F.sum(variance * factor) for factor in (1, x, x * x)]).alias("curvature"),
             _brier(p).alias("brier"),
         )
     )

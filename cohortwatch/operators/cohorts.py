@@ -1,4 +1,4 @@
-"""Which students train a model, which judge it, and how much each of them counts."""
+"""Which students train a model, which test it, and how much each of them counts."""
 
 from dataclasses import dataclass
 

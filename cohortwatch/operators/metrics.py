@@ -1,7 +1,7 @@
 """How well risks separate dropouts from retained students: ROC and precision-recall.
 
 Spark ML's evaluator handles one model per run and joins precision-recall points with straight
-lines, which overstates that area. These operators judge any number of groups at once and use the
+lines, which overstates that area. These operators take any number of groups at once and use the
 step-wise area, also known as average precision.
 """
 

@@ -129,7 +129,7 @@ class _SlicedRows(OrderedRows):
 
     @property
     def _one_slice_per_task(self) -> DataFrame:
-        """Hashing the slice numbers, as a window would, gives some tasks several and others none."""
+        """A window would hash the slice numbers, giving some tasks several and others none."""
         return self.rows.repartitionById(self.slices, _SLICE)
 
     def _before_slice(self, subtotal: Column) -> Column:

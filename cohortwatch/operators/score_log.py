@@ -1,9 +1,9 @@
-"""Turning the log of model scores into rows that can be judged."""
+"""Turning the log of model scores into rows that can be evaluated."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The grouping under which each model is judged on its own rows.
+# The grouping under which each model is evaluated on its own rows.
 PER_MODEL = ("model_name",)
 
 

@@ -1,4 +1,4 @@
-"""Judging the models in the score log by what became of the holdout year's students."""
+"""Evaluating the models in the score log by what became of the holdout year's students."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,7 +66,9 @@ def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_sigmoids(holdout_scores(spark, data_dir))
 
 
-def summary_json_sink(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def summary_json_sink(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Publish winner, metrics, budget curve and fairness as one JSON document.
 
     Returns the document as read back, with a row per figure.

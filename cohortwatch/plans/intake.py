@@ -12,7 +12,9 @@ from cohortwatch.sources.synthetic import make_up_records
 from cohortwatch.sources.tables import read_table
 
 
-def csv_cohort_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_cohort_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Load the uploaded cohort files into one typed table with a row per student.
 
     Writes that table and a quarantine of rejected lines. Returns the students, each with the file
@@ -32,7 +34,9 @@ def roster_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cohort_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def cohort_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the cohort as headered CSV and return what a reader of those files gets."""
     students = read_table(spark, data_dir, "students")
     return read_cohort(spark, write_cohort(students, output_dir or new_folder(spark, "export")))

@@ -35,7 +35,7 @@ def stream_latest_student_risk(
 def stream_daily_risk_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Track daily volume, missing inputs and mean risk by first-gen code, to spot disparity early."""
+    """Track daily volume, missing inputs and mean risk by first-gen code, to spot disparity."""
     folder = output_dir or new_folder(spark, "risk-monitor")
     job = DailyRiskMonitor(spark, folder, saved_model(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "scoring_requests"))

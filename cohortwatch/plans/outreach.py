@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwatch.defaults import HOLDOUT_YEAR
+from cohortwatch.defaults import HOLDOUT_YEAR, OUTREACH_SHARE
 from cohortwatch.functions.numeric import at_least_one
 from cohortwatch.operators import budgets
 from cohortwatch.operators.score_log import PER_MODEL, scores_of, usable_scores
@@ -59,7 +59,7 @@ def top_fraction_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_threshold_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag every holdout student whose risk reaches the model's 80th percentile."""
-    flagged = budgets.flag_from_quantile(holdout_scores(spark, data_dir), PER_MODEL)
+    flagged = budgets.flag_from_quantile(_ranked_holdout(spark, data_dir), PER_MODEL)
     return flagged.select(*PER_MODEL, "student_id", "risk", "threshold", "flagged")
 
 
@@ -69,6 +69,13 @@ def approx_risk_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return budgets.sketched_thresholds(scores, PER_MODEL)
 
 
+def precision_recall_at_k(
+    spark: SparkSession, data_dir: str, share: float = OUTREACH_SHARE
+) -> DataFrame:
+    """Show what one budget achieves, by default the planned fifth of the cohort."""
+    return budgets.budget_curve(_ranked_holdout(spark, data_dir), PER_MODEL, [share])
+
+
 def intervention_budget_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many real dropouts advisors reach by contacting the riskiest 5 to 30 percent."""
     return budgets.budget_curve(_ranked_holdout(spark, data_dir), PER_MODEL)
@@ -92,7 +99,7 @@ def outreach_list_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fairness_recall_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the dropouts caught among first-generation and other students at one threshold."""
-    flagged = budgets.flag_from_quantile(holdout_scores(spark, data_dir, "first_gen"), PER_MODEL)
+    flagged = budgets.flag_from_quantile(_ranked_holdout(spark, data_dir, "first_gen"), PER_MODEL)
     return budgets.recall_parity(flagged, "first_gen", PER_MODEL).select(
         *PER_MODEL,
         "first_gen",

@@ -57,6 +57,8 @@ BUDGET_CURVE = f"""
     FROM per_budget GROUP BY model_name, k_frac
 """
 
+PLANNED_BUDGET = f"SELECT * FROM ({BUDGET_CURVE}) WHERE k_frac = 0.2"
+
 LISTS_FOR_RECALL_TARGETS = f"""
     WITH {HOLDOUT},
     running AS (

@@ -21,7 +21,7 @@ LOW_LOGINS, HIGH_LOGINS = 3, 9
 
 
 def cohort_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the headline figures, as numbers and as text: how many students, and what share stayed."""
+    """Give the headline figures, also as text: how many students, and what share stayed."""
     return read_table(spark, data_dir, "students").agg(
         F.count("*").alias("n_students"),
         F.count(LABEL).alias("n_labelled"),
@@ -54,6 +54,14 @@ def highest_dropout_majors(spark: SparkSession, data_dir: str) -> DataFrame:
     return five.select(F.row_number().over(among_five).alias("place"), "*")
 
 
+def ranked_segments(
+    spark: SparkSession, data_dir: str, segment: str = "major", best_first: bool = True
+) -> DataFrame:
+    """Place every major, or every value of another column, by its retention."""
+    students = read_table(spark, data_dir, "students")
+    return retention.league_table(students, segment, best_first).orderBy("place")
+
+
 def outcome_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare unmet financial need and first-term GPA between students who stayed and who left."""
     return retention.sql_report(read_table(spark, data_dir, "students"), retention.BY_OUTCOME)
@@ -124,6 +132,26 @@ def global_ntile(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.with_engagement_quartile(students)
 
 
+def panel_gpa_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give one dashboard series alone: retention by band of first-term GPA."""
+    return retention.dashboard(read_table(spark, data_dir, "students"), ["gpa_band"])
+
+
+def panel_first_gen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give one dashboard series alone: retention by first-generation status."""
+    return retention.dashboard(read_table(spark, data_dir, "students"), ["first_gen"])
+
+
+def panel_engagement_quartile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give one dashboard series alone: retention by quartile band of weekly logins."""
+    return retention.dashboard(read_table(spark, data_dir, "students"), ["engagement_quartile"])
+
+
+def panel_entry_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give one dashboard series alone: retention by entry year."""
+    return retention.dashboard(read_table(spark, data_dir, "students"), ["entry_cohort"])
+
+
 def retention_dashboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

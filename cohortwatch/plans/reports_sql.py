@@ -43,6 +43,11 @@ HIGHEST_DROPOUT_MAJORS = f"""
     WHERE n >= 100 QUALIFY place <= 5
 """
 
+MAJORS_BY_RETENTION = f"""
+    SELECT row_number() OVER (ORDER BY retention_pct DESC, major) AS place, *
+    FROM (SELECT major, count(*) AS n, {RETENTION_PCT} AS retention_pct FROM students GROUP BY 1)
+"""
+
 _GPA_MILLIONTHS = "sum(round(first_term_gpa * 1e6)::HUGEINT)"
 
 OUTCOME_PROFILE = f"""
@@ -93,6 +98,13 @@ DASHBOARD_SERIES = f"""
     GROUP BY panel, segment
 """
 
+_ONE_PANEL = f"SELECT * FROM ({DASHBOARD_SERIES}) WHERE panel ="
+
+GPA_BAND_SERIES = f"{_ONE_PANEL} 'gpa_band'"
+FIRST_GEN_SERIES = f"{_ONE_PANEL} 'first_gen'"
+ENGAGEMENT_SERIES = f"{_ONE_PANEL} 'engagement_quartile'"
+ENTRY_COHORT_SERIES = f"{_ONE_PANEL} 'entry_cohort'"
+
 _OVERVIEW = f"SELECT count(*) AS n, {RETENTION_PCT} AS retention_pct FROM students"
 
 _FIGURES = " UNION ALL ".join(

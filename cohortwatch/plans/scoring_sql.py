@@ -3,7 +3,8 @@
 from cohortwatch.plans.shared_sql import REQUESTS, WITH_DEFAULTS, scored_by_terms
 
 COMPLETED_REQUESTS = f"""
-    WITH {REQUESTS} SELECT request_id, {WITH_DEFAULTS}, n_defaulted::INT AS n_defaulted FROM requests
+    WITH {REQUESTS}
+    SELECT request_id, {WITH_DEFAULTS}, n_defaulted::INT AS n_defaulted FROM requests
 """
 
 REQUEST_RISKS = f"""

@@ -23,7 +23,7 @@ def cohort_table(
 
 
 def merge_backlog(table: KeyedTable, updates: DataFrame, batches: int = 3) -> None:
-    """Merge a backlog in order of arrival, in ``batches`` steps that each become visible at once."""
+    """Merge a backlog in order of arrival, in ``batches`` steps that are stored one by one."""
     update_id = F.col("update_id")
     first, last = updates.agg(F.min(update_id), F.max(update_id)).first()
     if first is None:

@@ -30,13 +30,15 @@ class VersionedTable:
         """The folder of one version."""
         return f"{self.path}/{version:010d}"
 
-    def latest(self, before: float = float("inf")) -> int | None:
-        """The greatest completely written version below ``before``, if there is one."""
+    def latest(self, before: int | None = None) -> int | None:
+        """The greatest completely written version, below ``before`` if that is given."""
+        if before is not None and self._is_complete(before - 1):
+            return before - 1
         numbers = [int(name) for name in Folder(self.spark, self.path).names() if name.isdigit()]
-        candidates = sorted((number for number in numbers if number < before), reverse=True)
-        return next(filter(self._is_complete, candidates), None)
+        candidates = [number for number in numbers if before is None or number < before]
+        return next(filter(self._is_complete, sorted(candidates, reverse=True)), None)
 
-    def read(self, before: float = float("inf")) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
         """The rows of the latest version below ``before``; none if nothing was written yet."""
         version = self.latest(before)
         paths = [] if version is None else [self.version_path(version)]

@@ -41,7 +41,8 @@ def test_importances_agree_with_shuffling_in_memory(spark, sample):
 
     found = {row.feature: row for row in scoring.permutation_importance(spark, sample).collect()}
     for feature, effect in effects.items():
-        areas = [pair_share(effect - staying - rng.permutation(effect), dropout) for _ in range(200)]
+        others = staying - effect
+        areas = [pair_share(-others - rng.permutation(effect), dropout) for _ in range(200)]
         row = found[feature]
         assert (row.n, row.baseline_auc) == (len(holdout), pytest.approx(baseline))
         assert row.importance == pytest.approx(baseline - np.mean(areas), abs=0.4 / row.n**0.5)
@@ -50,7 +51,10 @@ def test_importances_agree_with_shuffling_in_memory(spark, sample):
 
 @pytest.mark.parametrize(
     "fit",
-    [lambda _: LinearModel({Term("age"): -1e-12}), lambda rows: fit_forest(rows, ForestSettings(8))],
+    [
+        lambda train: LinearModel({Term("age"): -1e-12}),
+        lambda train: fit_forest(train, ForestSettings(n_trees=8)),
+    ],
     ids=["risks in a narrow range", "forest"],
 )
 def test_the_only_feature_that_matters_gets_all_the_importance(spark, fit):

@@ -61,7 +61,8 @@ def test_each_backtest_year_is_predicted_from_its_own_past(spark, sample):
     found = tuples(training.rolling_cohort_backtest(spark, sample), "entry_cohort")
     assert [row[0] for row in found] == [2021, 2022, 2023]
     for year, *figures in found:
-        past, present = complete[complete.entry_cohort < year], complete[complete.entry_cohort == year]
+        past = complete[complete.entry_cohort < year]
+        present = complete[complete.entry_cohort == year]
         risk = balanced_logistic(past)[1](present)
         area = pair_share(risk, 1 - present.retained_to_year2)
         assert figures == pytest.approx([len(past), len(present), risk.mean(), area], abs=1e-4)
@@ -85,8 +86,8 @@ def test_the_forests_risk_is_the_mean_over_all_its_distinct_trees(students, fitt
     forest = fitted[FOREST]
     trees = [tree for grove in forest.groves.stages for tree in grove.trees]
     assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == SMALL_FOREST.n_trees
-    vector = forest.space.vector(forest.inputs())
-    for features, risk in forest.score(holdout_set(students)).select(vector, "risk").head(5):
+    scored = forest.space.with_vector(forest.score(holdout_set(students)), forest.inputs())
+    for features, risk in scored.select("features", "risk").head(5):
         staying = np.mean([tree.predictProbability(features)[1] for tree in trees])
         assert risk == pytest.approx(1 - staying)
 
@@ -125,6 +126,16 @@ def test_the_search_reports_all_trials_and_saves_the_refitted_best(
     assert second.holdout_roc_auc == pytest.approx(pair_share(scored.risk, scored.dropout))
 
 
+def test_both_models_score_every_holdout_student(spark, sample):
+    complete = complete_students(sample)
+    holdout = complete.query("entry_cohort == 2023").set_index("student_id").sort_index()
+    log = training.risk_scores(spark, sample).toPandas()
+    found = log.pivot(index="student_id", columns="model_name", values="risk")
+    expected = balanced_logistic(complete.query("entry_cohort < 2023"))[1](holdout)
+    assert found[LOGISTIC].to_dict() == pytest.approx(expected.to_dict(), abs=1e-4)
+    assert pair_share(found[FOREST], 1 - holdout.retained_to_year2) > 0.6
+
+
 def test_the_forest_wins_a_tie():
     def winner(logistic, forest):
         return Contest({}, None, None, {LOGISTIC: logistic, FOREST: forest}).winner

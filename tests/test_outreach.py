@@ -24,8 +24,9 @@ def tied(spark, many_slices):
 
 
 def test_a_list_splits_equal_risks_but_a_threshold_does_not(tied):
-    listed = budgets.rank_by_risk(tied).where(budgets.on_list(0.2))
-    flagged = budgets.flag_from_quantile(tied, PER_MODEL, 0.8).where("flagged")
+    ranked = budgets.rank_by_risk(tied)
+    listed = ranked.where(budgets.on_list(0.2))
+    flagged = budgets.flag_from_quantile(ranked, PER_MODEL, 0.8).where("flagged")
     assert sorted(row.student_id for row in listed.collect()) == [1, 2]
     assert sorted(row.student_id for row in flagged.collect()) == [1, 2, 3, 4]
 
@@ -47,7 +48,7 @@ def test_an_impossible_budget_is_refused(share):
 
 
 def test_parity_has_a_row_per_known_code_and_zero_recall_without_dropouts(tied):
-    flagged = budgets.flag_from_quantile(tied, PER_MODEL)
+    flagged = budgets.flag_from_quantile(budgets.rank_by_risk(tied), PER_MODEL)
     parity = budgets.recall_parity(flagged, "first_gen", PER_MODEL).select("first_gen", "recall")
     assert tuples(parity, "first_gen") == [(0, 0.5), (1, 1.0), (9, 0.0)]
 
@@ -59,8 +60,8 @@ def test_the_summary_of_a_worked_ranking(spark, tmp_path):
     students = []
     for size, first, other in stretches:
         for place in range(size):
-            facts = {"first_gen": int(place < first), "retained_to_year2": int(place >= first + other)}
-            students.append(student(len(students), **facts))
+            first_gen, stayed = int(place < first), int(place >= first + other)
+            students.append(student(len(students), first_gen=first_gen, retained_to_year2=stayed))
     log = [
         {"student_id": number, "model_name": name, "risk": 1 - number / 1400, "scored_at": NEW_YEAR}
         for name, covered in (("b", 1400), ("c", 1400), ("a", 3))

@@ -1,7 +1,5 @@
 """The retention reports at their boundaries, and reports of the user's own."""
 
-import pytest
-
 from cohortwatch.operators import retention
 from cohortwatch.operators.retention import sql_report
 from cohortwatch.plans import reports
@@ -41,7 +39,7 @@ def test_grades_are_averaged_as_printed_and_huge_ones_do_not_stop_the_report(spa
 
 
 def test_reports_come_in_their_stated_order(spark, sample):
-    *years, last = (row.entry_cohort for row in reports.retention_by_cohort(spark, sample).collect())
+    *years, last = (row[0] for row in tuples(reports.retention_by_cohort(spark, sample)))
     assert (years, last) == (sorted(years), None)
     rates = [row.retention_pct for row in reports.retention_by_first_gen(spark, sample).collect()]
     assert rates == sorted(rates, reverse=True)

@@ -55,10 +55,14 @@ def test_a_cohort_file_without_a_column_is_refused(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "second_file",
-    [f"{HEADER}\nseven,{RECORD}", f"{HEADER.replace('age,first_gen', 'first_gen,age')}\n2,{RECORD}"],
+    [
+        f"{HEADER}\nseven,{RECORD}",
+        f"{HEADER.replace('age,first_gen', 'first_gen,age')}\n2,{RECORD}",
+    ],
     ids=["word in a number", "other column order"],
 )
 def test_a_cohort_file_is_never_misread_in_silence(spark, tmp_path, second_file):
+    # Both files are made up, and the second is deliberately corrupted.
     (tmp_path / "a.csv").write_text(f"{HEADER}\n1,{RECORD}")
     (tmp_path / "b.csv").write_text(second_file)
     with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
@@ -66,7 +70,8 @@ def test_a_cohort_file_is_never_misread_in_silence(spark, tmp_path, second_file)
 
 
 def test_validation_names_every_missing_column(spark, tmp_path):
-    pd.DataFrame([student(1)]).drop(columns=["age", LABEL]).to_parquet(tmp_path / "students.parquet")
+    incomplete = pd.DataFrame([student(1)]).drop(columns=["age", LABEL])
+    incomplete.to_parquet(tmp_path / "students.parquet")
     with pytest.raises(MissingColumnsError, match=f"age, {LABEL}"):
         intake.cohort_validation(spark, str(tmp_path))
 

@@ -32,11 +32,16 @@ STATEMENTS = {
     reports.retention_by_first_gen: reports_sql.RETENTION_BY_FIRST_GEN,
     reports.retention_by_engagement_ntile: reports_sql.RETENTION_BY_ENGAGEMENT,
     reports.highest_dropout_majors: reports_sql.HIGHEST_DROPOUT_MAJORS,
+    reports.ranked_segments: reports_sql.MAJORS_BY_RETENTION,
     reports.outcome_profile: reports_sql.OUTCOME_PROFILE,
     reports.engagement_contrast: reports_sql.ENGAGEMENT_CONTRAST,
     reports.retention_segment_cube: reports_sql.SEGMENT_CUBE,
     reports.student_segments: reports_sql.STUDENT_SEGMENTS,
     reports.global_ntile: reports_sql.ENGAGEMENT_TILES,
+    reports.panel_gpa_band: reports_sql.GPA_BAND_SERIES,
+    reports.panel_first_gen: reports_sql.FIRST_GEN_SERIES,
+    reports.panel_engagement_quartile: reports_sql.ENGAGEMENT_SERIES,
+    reports.panel_entry_cohort: reports_sql.ENTRY_COHORT_SERIES,
     reports.retention_dashboard: reports_sql.DASHBOARD_SERIES,
     reports.retention_report_run: reports_sql.REPORT_FIGURES,
     features.exact_quantiles: features_sql.FEATURE_QUANTILES,
@@ -56,6 +61,7 @@ STATEMENTS = {
     outreach.outreach_list_by_major: outreach_sql.LISTS_BY_MAJOR,
     outreach.top_fraction_flag: outreach_sql.TOP_FIFTH_FLAGS,
     outreach.risk_threshold_flag: outreach_sql.THRESHOLD_FLAGS,
+    outreach.precision_recall_at_k: outreach_sql.PLANNED_BUDGET,
     outreach.intervention_budget_curve: outreach_sql.BUDGET_CURVE,
     outreach.budget_for_recall_target: outreach_sql.LISTS_FOR_RECALL_TARGETS,
     outreach.risk_decile_gains: outreach_sql.DECILE_GAINS,

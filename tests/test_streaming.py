@@ -21,7 +21,11 @@ STREAMS = {
     RequestScorer: (live.stream_score_requests, REQUESTS, live_sql.RECORDED_SCORES),
     LatestRiskTable: (live.stream_latest_student_risk, REQUESTS, live_sql.LATEST_STUDENT_RISKS),
     DailyRiskMonitor: (live.stream_daily_risk_monitor, REQUESTS, live_sql.DAILY_RISKS),
-    LiveRetentionReport: (live.stream_retention_by_cohort, UPDATES, live_sql.RETENTION_AFTER_UPDATES),
+    LiveRetentionReport: (
+        live.stream_retention_by_cohort,
+        UPDATES,
+        live_sql.RETENTION_AFTER_UPDATES,
+    ),
     LiveShortLists: (live.stream_at_risk_list, SCORES, live_sql.SHORT_LISTS_BY_COHORT),
 }
 
