@@ -32,13 +32,17 @@ def _outcome_counts() -> list[Column]:
     return [F.count_if(dropout == 1).alias("dropouts"), F.count_if(dropout == 0).alias("retained")]
 
 
-def _from_the_top(counts: OrderedRows) -> DataFrame:
-    """Add running and overall totals of both outcomes to counts in order of falling risk."""
+def outcomes_from_the_top(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`outcomes_by_risk` with running totals from the highest risk down, and grand totals."""
+    return _with_totals(sort_rows(outcomes_by_risk(scored, by), [F.desc("risk")], by))
+
+
+def _with_totals(counts: OrderedRows) -> DataFrame:
     return counts.with_running_totals(dropouts="dropouts", retained="retained").frame()
 
 
 def _area_aggregates(decimals: int | None = None) -> list[Column]:
-    """Aggregates over the rows of :func:`_from_the_top` that give both areas."""
+    """Aggregates over the rows of :func:`outcomes_from_the_top` that give both areas."""
     dropouts, retained, caught = F.col("dropouts"), F.col("retained"), F.col("cum_dropouts")
     wide = f"decimal({_PAIR_DIGITS},0)"
     # Each retained student pairs with the dropouts above them, and by half with those beside them.
@@ -67,8 +71,7 @@ def areas(scored: DataFrame, by: Sequence[str] = (), decimals: int | None = None
     dropouts, of the precision of the list that ends at their risk; it is null without dropouts.
     With ``decimals`` both are rounded, halves to even.
     """
-    totals = _from_the_top(sort_rows(outcomes_by_risk(scored, by), [F.desc("risk")], by))
-    return totals.groupBy(*by).agg(*_area_aggregates(decimals))
+    return outcomes_from_the_top(scored, by).groupBy(*by).agg(*_area_aggregates(decimals))
 
 
 def estimated_areas(
@@ -88,7 +91,7 @@ def estimated_areas(
     bounds = _error_bounds()
     too_rough = F.array([bounds[area] > tolerance for area, tolerance in tolerances.items()])
     estimates = checkpoint(
-        _from_the_top(OrderedRows(histogram, [F.desc("bin")], by))
+        _with_totals(OrderedRows(histogram, [F.desc("bin")], by))
         .groupBy(*by)
         .agg(*_area_aggregates(), F.array_max(too_rough).eqNullSafe(True).alias("too_rough"))
     )

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortwatch.operators.lookup import join_groups
+
 # The grouping under which each model is evaluated on its own rows.
 PER_MODEL = ("model_name",)
 
@@ -18,3 +20,21 @@ def scores_of(log: DataFrame, students: DataFrame, *facts: str) -> DataFrame:
     Repeats are removed before the join, so a row that was logged very often is no hot key in it.
     """
     return usable_scores(log).join(students.select("student_id", *facts), "student_id")
+
+
+def coverage(log: DataFrame, students: DataFrame) -> DataFrame:
+    """Per model and entry year that it was run on: students scored, failed and never tried."""
+    attempts = log.select(*PER_MODEL, "student_id", F.col("risk").isNull().alias("failed"))
+    tried = (
+        attempts.distinct()
+        .join(students.select("student_id", "entry_cohort"), "student_id")
+        .groupBy(*PER_MODEL, "entry_cohort")
+        .agg(F.count_if(~F.col("failed")).alias("n_scored"), F.count_if("failed").alias("n_failed"))
+    )
+    sizes = students.groupBy("entry_cohort").agg(F.count("*").alias("cohort_size"))
+    untried = F.col("cohort_size") - F.col("n_scored") - F.col("n_failed")
+    return join_groups(tried, sizes, ["entry_cohort"]).select(
+        *tried.columns,
+        untried.alias("n_untried"),
+        (F.col("n_scored") / F.col("cohort_size")).alias("scored_share"),
+    )

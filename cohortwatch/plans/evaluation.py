@@ -6,17 +6,25 @@ from pyspark.sql import functions as F
 from cohortwatch.defaults import AREA_DECIMALS
 from cohortwatch.operators.bootstrap import auc_interval
 from cohortwatch.operators.calibration import fit_sigmoids
+from cohortwatch.operators.comparison import compare_with
 from cohortwatch.operators.metrics import areas, estimated_areas, roc_points
-from cohortwatch.operators.score_log import PER_MODEL
-from cohortwatch.operators.summary import best_first, flatten_summary, summarise
+from cohortwatch.operators.score_log import PER_MODEL, coverage
+from cohortwatch.operators.summary import flatten_summary, leading_model, summarise
 from cohortwatch.plans.inputs import holdout_scores
 from cohortwatch.runtime import checkpoint, new_folder
 from cohortwatch.sources.summary_json import read_summary, write_summary
+from cohortwatch.sources.tables import read_table
 
 # The errors that routine monitoring can live with.
 MONITORING_TOLERANCES = {"roc_auc": 0.002, "pr_auc_dropout": 0.01}
 
 
+def score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the students whom a model left without a risk, and so off all of its lists."""
+    log, students = (read_table(spark, data_dir, name) for name in ("model_scores", "students"))
+    return coverage(log, students)
+
+
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure exactly how well each model's risks separate dropouts from retained students."""
     return areas(holdout_scores(spark, data_dir), PER_MODEL, AREA_DECIMALS).drop("pr_auc_dropout")
@@ -61,6 +69,12 @@ def bootstrap_auc_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return auc_interval(holdout_scores(spark, data_dir), PER_MODEL)
 
 
+def paired_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the best model's lead over each other model, on the students that both have scored."""
+    scored = checkpoint(holdout_scores(spark, data_dir))
+    return compare_with(scored, leading_model(areas(scored, PER_MODEL, AREA_DECIMALS)))
+
+
 def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the sigmoid that turns each model's risks into probabilities, and report the gain."""
     return fit_sigmoids(holdout_scores(spark, data_dir))
@@ -76,6 +90,5 @@ def summary_json_sink(
     output_dir = output_dir or new_folder(spark, "summary")
     scored = checkpoint(holdout_scores(spark, data_dir, "first_gen"))
     metrics = checkpoint(areas(scored, PER_MODEL, AREA_DECIMALS))
-    leader = best_first(metrics).first()
-    write_summary(summarise(scored, metrics, leader.model_name if leader else None), output_dir)
+    write_summary(summarise(scored, metrics, leading_model(metrics)), output_dir)
     return flatten_summary(read_summary(spark, output_dir))

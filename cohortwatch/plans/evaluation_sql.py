@@ -19,6 +19,15 @@ def _areas(by: str) -> str:
     """
 
 
+SCORE_COVERAGE = """
+    SELECT model_name, entry_cohort, count(risk) AS n_scored, count(*) - n_scored AS n_failed,
+           cohort_size - count(*) AS n_untried, n_scored / cohort_size AS scored_share
+    FROM (SELECT DISTINCT * FROM model_scores)
+    JOIN (SELECT *, count(*) OVER (PARTITION BY entry_cohort) AS cohort_size FROM students)
+        USING (student_id)
+    GROUP BY model_name, entry_cohort, cohort_size
+"""
+
 ROC_AREAS = f"""
     SELECT model_name, n, n_dropouts, {half_even("half_pairs_won", "half_pairs", 4)} AS roc_auc
     FROM ({_areas("model_name")})

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cohortwatch.operators import bootstrap, metrics
 from cohortwatch.operators.bootstrap import auc_interval
 from cohortwatch.operators.calibration import fit_sigmoids
+from cohortwatch.operators.comparison import compare_with
 from cohortwatch.operators.metrics import areas, estimated_areas, roc_points
 from cohortwatch.operators.score_log import PER_MODEL
 from cohortwatch.plans import evaluation
@@ -121,6 +122,36 @@ def test_intervals_on_the_sample_hold_the_exact_area(spark, sample):
     assert all(0 <= row.ci_low < row.roc_auc < row.ci_high <= 1 for row in found)
 
 
+def assert_lead_follows_from_all_pairs(row, scored):
+    risks = scored.pivot(index=["student_id", "dropout"], columns="model_name", values="risk")
+    shared = risks[[row.model_name, row.leader]].dropna()
+    leavers, stayers = (shared.xs(outcome, level="dropout").to_numpy() for outcome in (1, 0))
+    won = (np.sign(leavers[:, None] - stayers) + 1) / 2
+    gap = won[..., 1] - won[..., 0]
+    error = sum(gap.mean(axis).var(ddof=1) / gap.shape[1 - axis] for axis in (0, 1)) ** 0.5
+    bounds = gap.mean() - 1.959964 * error, gap.mean() + 1.959964 * error
+    expected = len(shared), *won.mean(axis=(0, 1)), gap.mean(), error, *bounds
+    assert row[2:] == pytest.approx(expected, abs=1e-8)
+
+
+def test_the_best_models_lead_on_the_sample(spark, sample):
+    scored = holdout_scores(spark, sample).toPandas()
+    found = evaluation.paired_model_comparison(spark, sample).collect()
+    assert len(found) == scored.model_name.nunique() - 1
+    assert {row.leader for row in found} == {evaluation.best_model(spark, sample).first()[0]}
+    for row in found:
+        assert_lead_follows_from_all_pairs(row, scored)
+
+
+def test_a_lead_over_tied_and_barely_shared_models(spark, many_slices, nothing_is_small):
+    risk, dropout = noisy_model(300)
+    tied = risk[:200].round(), dropout[:200]
+    scored = scores(spark, best=(risk, dropout), tied=tied, lone=(risk[:1], dropout[:1]))
+    lone, against_tied = compare_with(scored, "best").orderBy("model_name").collect()
+    assert lone[2:] == (1, *[None] * 6)
+    assert_lead_follows_from_all_pairs(against_tied, scored.toPandas())
+
+
 def assert_most_likely(row, risk, dropout):
     risk, dropout = np.asarray(risk), np.asarray(dropout)
     intercept, slope = newton_logistic(risk, dropout, np.ones(len(risk)), penalty=0.0)

@@ -51,6 +51,7 @@ STATEMENTS = {
     features.one_hot_encode: features_sql.CATEGORY_SLOTS,
     features.feature_matrix: features_sql.MATRIX_ENTRIES,
     features.balanced_class_weights: features_sql.CLASS_WEIGHTS,
+    evaluation.score_coverage: evaluation_sql.SCORE_COVERAGE,
     evaluation.roc_auc: evaluation_sql.ROC_AREAS,
     evaluation.average_precision: evaluation_sql.PRECISION_RECALL_AREAS,
     evaluation.roc_curve: evaluation_sql.ROC_POINTS,
