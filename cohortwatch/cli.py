@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 from cohortwatch.defaults import FEATURE_DEFAULTS, HOLDOUT_YEAR, SEED
 from cohortwatch.operators.retention import STANDARD_REPORTS
 from cohortwatch.plans import catalog
-from cohortwatch.plans.early_alert import run_early_alert, run_risk_models
+from cohortwatch.plans.early_alert import run_all_stages, run_risk_models
 from cohortwatch.plans.reports import run_reports
 from cohortwatch.plans.scoring import score_students
 from cohortwatch.schema import FEATURE_FIELDS, FEATURES, STUDENTS
 from cohortwatch.session import start_session
-from cohortwatch.sources.csv_files import read_cohort, read_csv, write_cohort, write_csv
+from cohortwatch.sources.csv_files import read_csv, write_cohort, write_csv
+from cohortwatch.sources.folders import write_table
 from cohortwatch.sources.synthetic import generate_cohort
 
 
@@ -34,8 +35,9 @@ def _generate(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run everything on a cohort file: reports, models, outreach list and saved model."""
-    students = read_cohort(spark, arguments.cohort)
-    run_early_alert(students, arguments.output, arguments.tune, arguments.holdout_year).show()
+    run_all_stages(
+        spark, arguments.cohort, arguments.output, arguments.tune, arguments.holdout_year
+    ).show()
 
 
 def _reports(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -74,9 +76,8 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one job on the warehouse and store its result as Parquet under results/NAME."""
     name, output = arguments.name, arguments.output
     options = {"output_dir": f"{output}/{name}"} if catalog.writes_files(name) else {}
-    path = f"{output}/results/{name}"
-    catalog.JOBS[name](spark, arguments.warehouse, **options).write.parquet(path, mode="overwrite")
-    spark.read.parquet(path).show(truncate=40)
+    result = catalog.JOBS[name](spark, arguments.warehouse, **options)
+    spark.read.parquet(write_table(result, f"{output}/results", name)).show(truncate=40)
 
 
 _PATHS = {

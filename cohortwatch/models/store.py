@@ -16,6 +16,7 @@ from cohortwatch.models.forest import ForestModel
 from cohortwatch.models.linear import LinearModel
 from cohortwatch.runtime import collect_at_most, small_frame
 from cohortwatch.schema import require_columns
+from cohortwatch.sources.folders import write_table
 
 _TERM_COLUMNS = "term STRING, feature STRING, category STRING, center DOUBLE, spread DOUBLE"
 _TREES = "_trees"
@@ -37,8 +38,7 @@ def save_model(spark: SparkSession, model: RiskModel, folder: str) -> str:
 
     Returns the path to give to :func:`load_model`.
     """
-    path = f"{folder}/model"
-    terms_table(spark, model).coalesce(1).write.parquet(path, mode="overwrite")
+    path = write_table(terms_table(spark, model).coalesce(1), folder, "model")
     if isinstance(model, ForestModel):
         model.groves.save(f"{path}/{_TREES}")
     return path

@@ -1,8 +1,9 @@
-"""Looking at a folder on any file system that Spark can reach."""
+"""Looking at folders on any file system that Spark can reach, and choosing safe ones to write."""
 
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Usage(NamedTuple):
@@ -32,7 +33,41 @@ class Folder:
         entries = self._file_system.listStatus(self._path) if self.exists() else []
         return [entry.getPath().getName() for entry in entries]
 
+    def feeds(self, df: DataFrame) -> bool:
+        """Whether ``df`` reads any file in or below the folder."""
+        own = _location(self._file_system.makeQualified(self._path).toUri().toString())
+        return any(_location(file).startswith(f"{own}/") for file in df.inputFiles())
+
     def usage(self) -> Usage:
         """The files and bytes that the folder holds."""
         summary = self._file_system.getContentSummary(self._path)
         return Usage(summary.getFileCount(), summary.getLength())
+
+
+def _location(uri: str) -> str:
+    """One spelling for URIs that differ only in their slashes and escapes."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+
+
+def output_path(df: DataFrame, folder: str, name: str) -> str:
+    """``folder/name``, provided that overwriting it with ``df`` replaces only an earlier result.
+
+    Spark clears a path before it writes there. This raises ``FileExistsError`` if that would
+    destroy files that Spark did not write, or the very files that ``df`` is read from.
+    """
+    path = f"{folder}/{name}"
+    target = Folder(df.sparkSession, path)
+    entries = target.names()
+    if not all(entry.startswith(("part-", "_", ".part-", "._")) for entry in entries):
+        raise FileExistsError(f"will not replace {path}: it holds more than an earlier result")
+    if entries and target.feeds(df):
+        raise FileExistsError(f"will not replace {path}: it is this job's own input")
+    return path
+
+
+def write_table(df: DataFrame, folder: str, name: str) -> str:
+    """Replace ``folder/name`` with ``df`` as Parquet; return that path."""
+    path = output_path(df, folder, name)
+    df.write.parquet(path, mode="overwrite")
+    return path

@@ -15,6 +15,7 @@ from cohortwatch.operators.lookup import attach
 from cohortwatch.operators.ordering import latest_per_key
 from cohortwatch.runtime import run_together, stage
 from cohortwatch.schema import LABEL, STUDENTS
+from cohortwatch.sources.folders import write_table
 
 # If the headers are too many to broadcast, a long file meets its header in runs of this many lines.
 LINES_PER_RUN = 100_000
@@ -43,8 +44,7 @@ def load_rosters(lines: DataFrame, folder: str) -> RosterLoad:
     quarantine = checked.where(rejected).select(*_ORIGIN, "reason", "line_text")
 
     def store(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{folder}/{name}", mode="overwrite")
-        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(write_table(table, folder, name))
 
     writes = [lambda: store(students, "students"), lambda: store(quarantine, "quarantine")]
     return RosterLoad(*run_together(spark, writes))

@@ -40,6 +40,23 @@ def test_cohort_files_are_plain_csv_and_replace_earlier_ones(spark, tmp_path):
     assert all(list(row) == STUDENTS.names for row in written)
 
 
+def test_a_result_never_replaces_its_own_input(spark, tmp_path):
+    folder = str(tmp_path / "spring 100%")
+    path = write_cohort(students_frame(spark, [student(1)]), folder)
+    with pytest.raises(FileExistsError, match="own input"):
+        write_cohort(read_cohort(spark, path), folder)
+    assert read_cohort(spark, path).count() == 1
+
+
+def test_a_result_never_replaces_other_peoples_files(spark, tmp_path):
+    notes = tmp_path / "students" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError, match="more than an earlier result"):
+        write_cohort(students_frame(spark, [student(1)]), str(tmp_path))
+    assert notes.read_text() == "keep"
+
+
 def test_columns_bind_by_name_in_a_file_from_a_spreadsheet(spark, tmp_path):
     record = dict(reversed(student(7).items())) | {"note": "x"}
     lines = [",".join(record), ",".join(map(str, record.values())), ""]
