@@ -33,8 +33,12 @@ DEPTH_LIMIT = 12
 # A forest is split into at least this many groves, and into more if they would exceed this size.
 MIN_GROVES, MAX_GROVE_TREES = 4, 125
 
-# Rows per training task. Each task gathers statistics for every open node, so it needs many.
-TASK_ROWS = 60_000
+# Rows per training task. Each task sends statistics for every open node, which only pays with many
+# rows, but it also has to cache them. Within these bounds, tasks grow as fast in size as in number.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 60_000, 1_000_000
+
+# The process that steers the fits holds all their trees, which limits the fits at a time.
+MAX_GROVES_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -61,7 +65,10 @@ UNTUNED = ForestSettings()
 
 
 class _Grove(RandomForestClassificationModel):
-    """Wraps its trees in Python objects on demand. PySpark does so for each tree of each fit."""
+    """A fitted grove that wraps its trees in Python objects only when asked for them.
+
+    The stock class does so on creation, which takes a third of the time of a search on few rows.
+    """
 
     @property
     def trees(self) -> list:
@@ -69,6 +76,8 @@ class _Grove(RandomForestClassificationModel):
 
 
 class _GroveClassifier(RandomForestClassifier):
+    """The stock classifier, returning a :class:`_Grove`."""
+
     def _create_model(self, java_model: object) -> _Grove:
         return _Grove(java_model)
 
@@ -118,15 +127,21 @@ class ForestData:
         checkpointing them gives the same forest on any cluster and after any retry.
         """
         profile = TrainingProfile.of(train)
-        tasks = math.ceil(profile.classes.require_both().total / TASK_ROWS)
+        rows = profile.classes.require_both().total
+        tasks = math.ceil(max(math.sqrt(rows / MIN_TASK_ROWS), rows / MAX_TASK_ROWS))
         laid_out = train.repartition(tasks, "student_id").sortWithinPartitions("student_id")
         return cls(profile.space, checkpoint(_with_dense_vector(profile.examples(laid_out))), tasks)
 
+    @property
+    def room_for_groves(self) -> int:
+        """How many groves must grow at once to keep all cores busy; 1 for a large training set."""
+        cores = self.examples.sparkSession.sparkContext.defaultParallelism
+        return min(math.ceil(2 * cores / self.tasks), MAX_GROVES_AT_ONCE)
+
     def grow(
-        self, settings: ForestSettings = UNTUNED, seed: int = SEED, most_at_once: int = 8
+        self, settings: ForestSettings = UNTUNED, seed: int = SEED, at_once: int | None = None
     ) -> ForestModel:
-        """Grow Gini trees that each weigh the square root of the inputs at every split."""
-        spark = self.examples.sparkSession
+        """Grow Gini trees that each try the square root of the inputs at every split."""
         seeds = random.Random(seed)
         estimators = [
             _GroveClassifier(
@@ -147,9 +162,8 @@ class ForestData:
             )
             for grove, size in enumerate(settings.grove_sizes)
         ]
-        to_fill_cores = math.ceil(2 * spark.sparkContext.defaultParallelism / self.tasks)
         fits = [partial(estimator.fit, self.examples) for estimator in estimators]
-        groves = run_together(spark, fits, min(to_fill_cores, most_at_once))
+        groves = run_together(self.examples.sparkSession, fits, at_once or self.room_for_groves)
         votes_only = [grove.setProbabilityCol("").setPredictionCol("") for grove in groves]
         return ForestModel(self.space, PipelineModel(votes_only))
 

@@ -10,17 +10,18 @@ import pandas as pd
 from cohortwatch.schema import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 
 
-def pair_share(risk: pd.Series, dropout: pd.Series) -> float:
-    """The ROC area, by looking at every (dropout, retained) pair."""
+def pair_share(risk: pd.Series, dropout: pd.Series) -> float | None:
+    """The ROC area, by looking at every (dropout, retained) pair; None if there is none."""
     risk, dropout = np.asarray(risk), np.asarray(dropout)
     gaps = risk[dropout == 1][:, None] - risk[dropout == 0]
-    return float((np.sign(gaps).mean() + 1) / 2)
+    return float((np.sign(gaps).mean() + 1) / 2) if gaps.size else None
 
 
-def mean_precision(risk: pd.Series, dropout: pd.Series) -> float:
-    """The precision-recall area, by making a list for every dropout."""
+def mean_precision(risk: pd.Series, dropout: pd.Series) -> float | None:
+    """The precision-recall area, by making a list for every dropout; None if there is none."""
     risk, dropout = np.asarray(risk), np.asarray(dropout)
-    return float(np.mean([dropout[risk >= own].mean() for own in risk[dropout == 1]]))
+    precisions = [dropout[risk >= own].mean() for own in risk[dropout == 1]]
+    return float(np.mean(precisions)) if precisions else None
 
 
 def newton_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, penalty: float) -> np.ndarray:

@@ -116,7 +116,7 @@ def _awkward_student(rng: random.Random, student_id: int | None) -> dict:
     def mostly(usual: object, *odd: object) -> object:
         return usual if rng.random() < 0.9 else rng.choice([None, *odd])
 
-    odd_major = rng.choice(ODD_MAJORS)
+    odd_major, grade = rng.choice(ODD_MAJORS), rng.randrange(0, 401, 25) / 100
     return {
         "student_id": student_id,
         "entry_cohort": mostly(rng.choice([2021, 2022, 2023, 2023]), 2024, 0),
@@ -128,8 +128,8 @@ def _awkward_student(rng: random.Random, student_id: int | None) -> dict:
         "weekly_lms_logins": mostly(rng.randrange(12), INT_MIN, INT_MAX),
         "unmet_need_usd": mostly(rng.randrange(0, 20001, 500), -3900, 2_000_000_000),
         "distance_from_home_mi": mostly(rng.randrange(300), INT_MIN, -5),
-        "first_term_gpa": mostly(rng.randrange(0, 401, 25) / 100, -1.0, 4.33, 2.0005),
-        "retained_to_year2": mostly(int(rng.random() < 0.7), 2),
+        "first_term_gpa": mostly(grade, -1.0, 4.33, 2.0005),
+        "retained_to_year2": mostly(int(rng.random() < 0.3 + grade / 6), 2),
     }
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from cohortwatch.operators import lookup
 from cohortwatch.session import start_session
+from tests.builders import build_awkward_warehouse
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -30,6 +31,18 @@ def sample() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small made-up warehouse full of odd rows."""
+    return build_awkward_warehouse(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def warehouse(request: pytest.FixtureRequest) -> str:
+    """Each of the two warehouses in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def many_slices(spark: SparkSession) -> Iterator[None]:
     """Stops Spark from merging small partitions, so that even ten rows span several tasks."""

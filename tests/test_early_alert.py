@@ -18,9 +18,9 @@ def written_summary(folder):
     return json.loads(document.read_text())
 
 
-def test_the_model_stage_publishes_what_its_risks_imply(spark, sample, tmp_path):
-    scored = early_alert.risk_model_run(spark, sample, str(tmp_path)).toPandas()
-    holdout = complete_students(sample).query("entry_cohort == 2023 and major != ''")
+def test_the_model_stage_publishes_what_its_risks_imply(spark, warehouse, tmp_path):
+    scored = early_alert.risk_model_run(spark, warehouse, str(tmp_path)).toPandas()
+    holdout = complete_students(warehouse).query("entry_cohort == 2023 and major != ''")
     assert sorted(scored.student_id) == sorted(holdout.student_id)
 
     summary = written_summary(tmp_path)

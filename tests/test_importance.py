@@ -27,22 +27,26 @@ def test_each_copy_permutes_one_feature_across_the_whole_table(spark):
     assert len(permutations) == 6
 
 
-def test_importances_agree_with_shuffling_in_memory(spark, sample):
-    holdout = complete_students(sample).query("entry_cohort == 2023")
-    effects = dict.fromkeys(FEATURES, 0.0)
-    for term in pd.read_parquet(f"{sample}/model_terms.parquet").itertuples():
+def test_importances_agree_with_shuffling_in_memory(spark, warehouse):
+    holdout = complete_students(warehouse).query("entry_cohort == 2023")
+    effects = {name: np.zeros(len(holdout)) for name in FEATURES}
+    for term in pd.read_parquet(f"{warehouse}/model_terms.parquet").itertuples():
         if term.feature in effects:
             x = holdout[term.feature]
             x = x.astype(str) == term.category if term.feature in CATEGORICAL_FEATURES else x
             effects[term.feature] += (term.weight * (x - term.center) / term.spread).to_numpy()
-    staying, dropout = sum(effects.values()), 1 - holdout.retained_to_year2
-    baseline = pair_share(-staying, dropout)
+
+    def area(staying):
+        with np.errstate(over="ignore"):
+            return pair_share(1 / (1 + np.exp(staying)), 1 - holdout.retained_to_year2)
+
+    staying = sum(effects.values())
+    baseline = area(staying)
     rng = np.random.default_rng(0)
 
-    found = {row.feature: row for row in scoring.permutation_importance(spark, sample).collect()}
+    found = {row.feature: row for row in scoring.permutation_importance(spark, warehouse).collect()}
     for feature, effect in effects.items():
-        others = staying - effect
-        areas = [pair_share(-others - rng.permutation(effect), dropout) for _ in range(200)]
+        areas = [area(staying - effect + rng.permutation(effect)) for _ in range(200)]
         row = found[feature]
         assert (row.n, row.baseline_auc) == (len(holdout), pytest.approx(baseline))
         assert row.importance == pytest.approx(baseline - np.mean(areas), abs=0.4 / row.n**0.5)

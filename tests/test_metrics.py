@@ -77,9 +77,9 @@ def test_estimates_keep_their_tolerance_for_any_spread_of_risks(spark):
         assert row.pr_auc_dropout == pytest.approx(mean_precision(shape, dropout), abs=0.01)
 
 
-def test_monitoring_estimates_on_the_sample(spark, sample):
-    by_model = holdout_scores(spark, sample).toPandas().groupby("model_name")
-    found = evaluation.approx_model_metrics(spark, sample).collect()
+def test_monitoring_estimates_for_every_logged_model(spark, warehouse):
+    by_model = holdout_scores(spark, warehouse).toPandas().groupby("model_name")
+    found = evaluation.approx_model_metrics(spark, warehouse).collect()
     assert len(found) == len(by_model)
     for row in found:
         own = by_model.get_group(row.model_name)
@@ -115,11 +115,15 @@ def test_the_interval_agrees_with_resampling_row_by_row(spark, many_slices, monk
     assert auc_interval(scored.repartition(3), PER_MODEL).collect() == [row]
 
 
-def test_intervals_on_the_sample_hold_the_exact_area(spark, sample):
-    exact = {row.model_name: row.roc_auc for row in evaluation.roc_auc(spark, sample).collect()}
-    found = evaluation.bootstrap_auc_interval(spark, sample).collect()
+def test_every_model_with_an_area_gets_an_interval_around_it(spark, warehouse):
+    exact = dict(tuples(evaluation.roc_auc(spark, warehouse).dropna().drop("n", "n_dropouts")))
+    found = evaluation.bootstrap_auc_interval(spark, warehouse).collect()
     assert {row.model_name: round(row.roc_auc, 4) for row in found} == exact
-    assert all(0 <= row.ci_low < row.roc_auc < row.ci_high <= 1 for row in found)
+    for row in found:
+        if row.model_name == "flat":
+            assert (row.std_error, row.ci_low, row.ci_high) == (0, 0.5, 0.5)
+        else:
+            assert 0 <= row.ci_low < row.roc_auc < row.ci_high <= 1
 
 
 def assert_lead_follows_from_all_pairs(row, scored):

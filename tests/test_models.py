@@ -14,14 +14,7 @@ from cohortwatch.operators.quality import fill_features
 from cohortwatch.plans import scoring, training
 from cohortwatch.sources.tables import read_table
 from tests.brute_force import balanced_logistic, complete_students, pair_share
-from tests.builders import (
-    build_awkward_warehouse,
-    build_warehouse,
-    frame,
-    student,
-    students_frame,
-    tuples,
-)
+from tests.builders import build_warehouse, frame, student, students_frame, tuples
 
 SMALL_FOREST = ForestSettings(n_trees=10, max_depth=4)
 
@@ -41,9 +34,7 @@ def risks(model, students):
     return [row.risk for row in model.score(students).orderBy("student_id").collect()]
 
 
-@pytest.mark.parametrize("awkward", [False, True], ids=["sample", "awkward"])
-def test_logistic_weights_are_the_minimiser(spark, sample, tmp_path, awkward):
-    warehouse = build_awkward_warehouse(tmp_path) if awkward else sample
+def test_logistic_weights_are_the_minimiser(spark, warehouse):
     expected, _ = balanced_logistic(complete_students(warehouse).query("entry_cohort < 2023"))
     found = training.logistic_regression(spark, warehouse).collect()
     assert {row.term: row.weight for row in found} == pytest.approx(expected, abs=1e-3)
@@ -56,10 +47,10 @@ def test_training_needs_both_outcomes(spark, fit):
         fit(students_frame(spark, [student(1), student(2)]))
 
 
-def test_each_backtest_year_is_predicted_from_its_own_past(spark, sample):
-    complete = complete_students(sample)
-    found = tuples(training.rolling_cohort_backtest(spark, sample), "entry_cohort")
-    assert [row[0] for row in found] == [2021, 2022, 2023]
+def test_each_backtest_year_is_predicted_from_its_own_past(spark, warehouse):
+    complete = complete_students(warehouse)
+    found = tuples(training.rolling_cohort_backtest(spark, warehouse), "entry_cohort")
+    assert [row[0] for row in found] == sorted(complete.entry_cohort.unique())[1:]
     for year, *figures in found:
         past = complete[complete.entry_cohort < year]
         present = complete[complete.entry_cohort == year]
@@ -68,9 +59,9 @@ def test_each_backtest_year_is_predicted_from_its_own_past(spark, sample):
         assert figures == pytest.approx([len(past), len(present), risk.mean(), area], abs=1e-4)
 
 
-def test_the_untuned_forest_ranks_the_holdout(spark, sample):
-    scored = training.random_forest(spark, sample).toPandas()
-    holdout = complete_students(sample).query("entry_cohort == 2023")
+def test_the_untuned_forest_ranks_the_holdout(spark, warehouse):
+    scored = training.random_forest(spark, warehouse).toPandas()
+    holdout = complete_students(warehouse).query("entry_cohort == 2023")
     assert sorted(scored.student_id) == sorted(holdout.student_id)
     assert scored.risk.between(0, 1).all()
     assert pair_share(scored.risk, scored.dropout) > 0.6
@@ -165,9 +156,9 @@ def test_unseen_categories_score_alike_and_extremes_stay_in_range(spark, fitted,
     assert 0 <= extreme <= 1
 
 
-def test_a_released_model_scores_every_request_from_its_files(spark, sample):
-    requests = pd.read_parquet(f"{sample}/scoring_requests.parquet").drop_duplicates()
-    scored = training.model_save_load(spark, sample).toPandas()
+def test_a_released_model_scores_every_request_from_its_files(spark, warehouse):
+    requests = pd.read_parquet(f"{warehouse}/scoring_requests.parquet").drop_duplicates()
+    scored = training.model_save_load(spark, warehouse).toPandas()
     assert sorted(scored.request_id) == sorted(requests.request_id)
     assert scored.risk.equals(scored.risk_before_save)
     assert scored.best_model.nunique() == 1

@@ -85,9 +85,9 @@ def test_the_summary_of_a_worked_ranking(spark, tmp_path):
     assert summary["fairness_dropout_recall"] == {"continuing_gen": 0.392, "first_gen": 0.557}
 
 
-def test_estimated_thresholds_have_nearly_the_right_rank_and_exact_counts(spark, sample):
-    log = pd.read_parquet(f"{sample}/model_scores.parquet").dropna().drop_duplicates()
-    found = outreach.approx_risk_threshold(spark, sample).collect()
+def test_estimated_thresholds_have_nearly_the_right_rank_and_exact_counts(spark, warehouse):
+    log = pd.read_parquet(f"{warehouse}/model_scores.parquet").dropna().drop_duplicates()
+    found = outreach.approx_risk_threshold(spark, warehouse).collect()
     assert len(found) == 5 * log.model_name.nunique()
     for name, share, n, threshold, n_flagged in found:
         risks = log.risk[log.model_name == name]

@@ -45,6 +45,12 @@ def test_reports_come_in_their_stated_order(spark, sample):
     assert rates == sorted(rates, reverse=True)
 
 
+def test_a_single_report_leaves_the_users_view_alone(spark, sample):
+    spark.range(3).createOrReplaceTempView("students")
+    assert reports.retention_by_cohort(spark, sample).count() > 0
+    assert spark.table("students").columns == ["id"]
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark, sample):
     plan = physical_plan(reports.retention_by_cohort(spark, sample), "formatted")
     assert "ReadSchema: struct<entry_cohort:int,retained_to_year2:int>" in plan

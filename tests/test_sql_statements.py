@@ -1,5 +1,7 @@
 """Every job with an exact result returns what its SQL statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cohortwatch.plans import (
@@ -18,8 +20,8 @@ from cohortwatch.plans import (
     scoring,
     scoring_sql,
 )
-from tests.builders import build_awkward_warehouse, build_warehouse
-from tests.compare import assert_matches_sql
+from tests.builders import build_warehouse
+from tests.compare import assert_same_table, run_sql
 
 STATEMENTS = {
     intake.csv_cohort_ingest: intake_sql.ACCEPTED_ROSTER_STUDENTS,
@@ -81,29 +83,31 @@ STATEMENTS = {
     live.stream_at_risk_list: live_sql.SHORT_LISTS_BY_COHORT,
 }
 
-each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-
-
-@pytest.fixture(scope="module")
-def awkward(tmp_path_factory):
-    return build_awkward_warehouse(tmp_path_factory.mktemp("awkward"))
-
 
 @pytest.fixture(scope="module")
 def empty(tmp_path_factory):
     return build_warehouse(tmp_path_factory.mktemp("empty"))
 
 
-@each_job
-def test_on_the_sample(spark, sample, job):
-    assert_matches_sql(job(spark, sample), sample, STATEMENTS[job])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def runs(request, spark):
+    """A warehouse and every job's pending result on it. The jobs run side by side in one session.
+
+    The awkward rows are kept spread over many tasks, as those of a large table would be.
+    """
+    warehouse = request.getfixturevalue(request.param)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", request.param != "awkward")
+    pool = ThreadPoolExecutor(4)
 
+    def run(job):
+        return job(session, warehouse).toArrow()
 
-@each_job
-def test_on_awkward_rows_spread_over_many_tasks(spark, awkward, many_slices, job):
-    assert_matches_sql(job(spark, awkward), awkward, STATEMENTS[job])
+    yield warehouse, {job: pool.submit(run, job) for job in STATEMENTS}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_job
-def test_on_empty_tables(spark, empty, job):
-    assert_matches_sql(job(spark, empty), empty, STATEMENTS[job])
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_the_result_is_as_stated(runs, job):
+    warehouse, pending = runs
+    assert_same_table(pending[job].result(), run_sql(warehouse, STATEMENTS[job]))
