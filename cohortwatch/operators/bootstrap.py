@@ -85,9 +85,14 @@ def _resample_blocks(counts: DataFrame, by: Sequence[str], resamples: int, seed:
     def resample(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("rank")
         generator = np.random.default_rng(block["stream"].iloc[0])
+        outcomes = block[["dropouts", "retained"]].to_numpy()
+        # Neighbours with the same outcome win the same pairs, and a sum of Poisson counts is a
+        # Poisson count, so a whole run of them takes a single draw.
+        kind = np.sign(outcomes[:, 0]) - np.sign(outcomes[:, 1])
+        opens_run = (kind == 0) | (np.diff(kind, prepend=0) != 0)
+        runs = np.add.reduceat(outcomes, np.flatnonzero(opens_run))
         dropouts, retained = (
-            np.vstack([block[outcome], generator.poisson(block[outcome], (resamples, len(block)))])
-            for outcome in ("dropouts", "retained")
+            np.vstack([count, generator.poisson(count, (resamples, len(runs)))]) for count in runs.T
         )
         return pd.DataFrame(
             {

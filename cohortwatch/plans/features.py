@@ -21,10 +21,11 @@ def exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exact, interpolated quantiles of every numeric feature, for bin edges and cut-offs."""
     students = read_table(spark, data_dir, "students")
     values = students.unpivot([], list(NUMERIC_FEATURES), "feature", "number")
-    # A null per feature counts for nothing, but keeps the feature in the profile of an empty table.
-    names = [{"feature": name} for name in NUMERIC_FEATURES]
-    placeholders = small_frame(spark, names, "feature STRING, number DOUBLE")
-    return quantiles(values.union(placeholders), "number", PROFILE_LEVELS, by=["feature"])
+    found = quantiles(values, "number", PROFILE_LEVELS, by=["feature"])
+    # Even the profile of an empty table lists every feature and level.
+    wanted = [{"feature": name, "q": q} for name in NUMERIC_FEATURES for q in PROFILE_LEVELS]
+    profile = small_frame(spark, wanted, "feature STRING, q DOUBLE")
+    return profile.join(found, ["feature", "q"], "left").fillna({"n": 0})
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

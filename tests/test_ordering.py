@@ -12,7 +12,7 @@ from cohortwatch.operators.lookup import attach, hash_salt
 from cohortwatch.operators.ordering import first_rows, latest_per_key, sort_rows
 from cohortwatch.operators.quantiles import equal_tile, quantile_band, quantiles, sketched_quantiles
 from tests.builders import frame, tuples
-from tests.plans import physical_plan, task_sizes
+from tests.execution import physical_plan, task_sizes
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 

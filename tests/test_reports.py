@@ -6,7 +6,7 @@ from cohortwatch.plans import reports
 from cohortwatch.sources.csv_files import write_cohort
 from tests.brute_force import csv_rows
 from tests.builders import student, students_frame, tuples
-from tests.plans import physical_plan
+from tests.execution import physical_plan
 
 
 def test_a_major_needs_a_hundred_students_to_be_ranked(spark):
