@@ -45,7 +45,7 @@ def holdout_set(students: DataFrame, holdout_year: int = HOLDOUT_YEAR) -> DataFr
 
 @dataclass(frozen=True)
 class ClassSizes:
-    """How many students of a training set dropped out and how many stayed."""
+    """How many students of a set dropped out and how many stayed."""
 
     dropouts: int
     retained: int
@@ -61,11 +61,11 @@ class ClassSizes:
         """Students in either class."""
         return self.dropouts + self.retained
 
-    def require_both(self) -> "ClassSizes":
+    def require_both(self, role: str = "the training set") -> "ClassSizes":
         """Return these sizes, or raise ``ValueError`` if a class is absent."""
         if not (self.dropouts and self.retained):
             raise ValueError(
-                "training needs both outcomes, but has "
+                f"{role} needs both outcomes, but has "
                 f"{self.dropouts} dropouts and {self.retained} retained students"
             )
         return self

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from cohortwatch.models.contest import FOREST, LOGISTIC, Contest
+from cohortwatch.models.contest import FOREST, LOGISTIC, Contest, hold_contest
 from cohortwatch.models.forest import DEPTH_LIMIT, ForestData, ForestSettings, fit_forest
 from cohortwatch.models.linear import LinearModel, fit_logistic
 from cohortwatch.models.search import draw_settings, search_forest
@@ -47,6 +47,11 @@ def test_training_needs_both_outcomes(spark, fit):
         fit(students_frame(spark, [student(1), student(2)]))
 
 
+def test_a_holdout_year_without_outcomes_is_refused_before_any_training(students):
+    with pytest.raises(ValueError, match="holdout year 2024 needs both outcomes"):
+        hold_contest(students, holdout_year=2024)
+
+
 def test_each_backtest_year_is_predicted_from_its_own_past(spark, warehouse):
     complete = complete_students(warehouse)
     found = tuples(training.rolling_cohort_backtest(spark, warehouse), "entry_cohort")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cohortwatch.plans import intake, intake_sql
 from cohortwatch.sources import stored
-from cohortwatch.sources.stored import KeyedTable, VersionedTable
+from cohortwatch.sources.stored import KeyedTable, Ledger, VersionedTable
 from tests.builders import frame, tuples
 from tests.compare import assert_matches_sql
 
@@ -59,6 +59,19 @@ def test_a_small_batch_does_not_rewrite_a_large_table(spark, tmp_path):
     assert tuples(table.read().where("key = 7")) == [(7, 1, "new")]
 
 
+def test_a_ledger_takes_each_key_once_even_when_a_batch_is_replayed(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path / "ledger"), SCHEMA, "key")
+
+    def append(batch_id, *keys):
+        rows = frame(spark, [(key, batch_id, None) for key in keys], COLUMNS)
+        return sorted(row.key for row in ledger.append(batch_id, rows).collect())
+
+    assert append(0, 5, 5, 9) == append(0, 5, 5, 9) == [5, 9]
+    assert append(1) == []
+    assert append(2, 9, 1, 1) == append(2, 9, 1, 1) == [1]
+    assert tuples(ledger.read().drop("note"), "key") == [(1, 2), (5, 0), (9, 0)]
+
+
 def test_an_upsert_that_was_stopped_can_be_run_again(spark, sample, tmp_path, monkeypatch):
     merge = KeyedTable.merge
 

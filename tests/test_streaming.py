@@ -6,9 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cohortwatch.models.forest import ForestSettings, fit_forest
+from cohortwatch.operators.cohorts import training_set
+from cohortwatch.operators.quality import fill_features
 from cohortwatch.plans import live, live_sql
 from cohortwatch.plans.inputs import saved_model
-from cohortwatch.sources.tables import stream_table
+from cohortwatch.sources.tables import read_table, stream_table
 from cohortwatch.streaming.requests import DailyRiskMonitor, LatestRiskTable, RequestScorer
 from cohortwatch.streaming.retention import LiveRetentionReport
 from cohortwatch.streaming.short_lists import LiveShortLists
@@ -73,6 +76,15 @@ def test_a_running_job_takes_in_files_as_they_arrive(spark, tmp_path):
     assert tuples(job.result().select("request_id"), "request_id") == [(1,), (2,)]
 
 
+def test_a_forest_scores_a_stream_as_it_scores_a_table(spark, sample, tmp_path):
+    train = training_set(read_table(spark, sample, "students"))
+    forest = fit_forest(train, ForestSettings(n_trees=2, max_depth=3))
+    job = RequestScorer(spark, str(tmp_path), forest)
+    streamed = job.catch_up(stream_table(spark, sample, REQUESTS))
+    at_once = forest.score(fill_features(read_table(spark, sample, REQUESTS).distinct()))
+    assert tuples(streamed, "request_id") == tuples(at_once.select(streamed.columns), "request_id")
+
+
 def test_days_are_utc_days_in_any_session(spark, tmp_path):
     western = spark.newSession()
     western.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
