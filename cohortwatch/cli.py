@@ -1,6 +1,7 @@
 """Student retention reports and dropout early alerts."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -14,7 +15,7 @@ from cohortwatch.plans import catalog
 from cohortwatch.plans.early_alert import run_all_stages, run_risk_models
 from cohortwatch.plans.reports import run_reports
 from cohortwatch.plans.scoring import score_students
-from cohortwatch.schema import FEATURE_FIELDS, FEATURES, STUDENTS
+from cohortwatch.schema import FEATURE_FIELDS, FEATURES, STUDENTS, MissingColumnsError
 from cohortwatch.session import start_session
 from cohortwatch.sources.csv_files import read_csv, write_cohort, write_csv
 from cohortwatch.sources.folders import write_table
@@ -24,7 +25,12 @@ from cohortwatch.sources.synthetic import generate_cohort
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv`` names."""
     arguments = _parser().parse_args(argv)
-    arguments.command(start_session(), arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("cohortwatch").setLevel(logging.INFO)
+    try:
+        arguments.command(start_session(), arguments)
+    except (MissingColumnsError, FileExistsError) as refusal:
+        raise SystemExit(f"cohortwatch: {refusal}") from refusal
 
 
 def _generate(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -1,5 +1,6 @@
 """The logistic model: fitted with Spark ML, applied as a plain column expression."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from statistics import fmean
@@ -13,6 +14,8 @@ from cohortwatch.models.base import RiskModel
 from cohortwatch.models.features import Term, TrainingProfile
 from cohortwatch.schema import CATEGORICAL_FEATURES, FEATURES, LABEL
 
+log = logging.getLogger(__name__)
+
 INTERCEPT = Term("intercept")
 
 MAX_ITERATIONS = 2000
@@ -88,6 +91,8 @@ def fit_logistic(train: DataFrame) -> LinearModel:
         tol=TOLERANCE,
     )
     fitted = estimator.fit(examples)
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("the logistic model had not converged after %d iterations", MAX_ITERATIONS)
     weights = dict(zip(profile.space.terms, fitted.coefficients.toArray().tolist(), strict=True))
     return LinearModel(_centred({INTERCEPT: fitted.intercept, **weights}))
 

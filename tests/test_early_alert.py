@@ -95,3 +95,9 @@ def test_warehouse_jobs_run_by_name(spark, sample, tmp_path):
     assert len(pd.read_parquet(tmp_path / "results" / "cohort_overview")) == 1
     assert csv_rows(tmp_path / "at_risk_list" / "at_risk_students")
     assert all(catalog.purpose(name).endswith(".") for name in catalog.JOBS)
+
+
+def test_a_missing_column_is_named_without_a_traceback(spark, tmp_path):
+    (tmp_path / "cohort.csv").write_text("student_id\n1\n")
+    with pytest.raises(SystemExit, match="missing: entry_cohort, major"):
+        main(["train", "--cohort", str(tmp_path / "cohort.csv"), "--output", str(tmp_path)])

@@ -16,6 +16,7 @@ from cohortwatch.sources.synthetic import generate_cohort, make_up_records
 from cohortwatch.sources.tables import read_table
 from tests.brute_force import csv_rows
 from tests.builders import BOM, HEADER, build_warehouse, roster, student, students_frame, tuples
+from tests.execution import task_sizes
 
 RECORD = "2023,Business,19,0,3.2,15,6,5000,100,2.8,1"
 
@@ -64,6 +65,18 @@ def test_columns_bind_by_name_in_a_file_from_a_spreadsheet(spark, tmp_path):
     assert read_cohort(spark, str(tmp_path / "cohort.csv")).toArrow().to_pylist() == [student(7)]
 
 
+@pytest.mark.parametrize("major", ['Art, "new"', 'Art,\n"new"', "Art\rnew"])
+def test_a_large_file_is_shared_among_tasks_unless_a_field_spans_lines(spark, tmp_path, major):
+    students = [student(number, major=major if number == 400 else "Law") for number in range(500)]
+    path = write_cohort(students_frame(spark, students).coalesce(1), str(tmp_path))
+    small_tasks = spark.newSession()
+    small_tasks.conf.set("spark.sql.files.maxPartitionBytes", 4096)
+    cohort = read_cohort(small_tasks, path)
+    assert cohort.orderBy("student_id").toArrow().to_pylist() == students
+    assert (cohort.count(), tuples(cohort.select("age").distinct())) == (500, [(19,)])
+    assert (len(task_sizes(cohort)) > 1) == (len(major.splitlines()) == 1)
+
+
 def test_a_cohort_file_without_a_column_is_refused(spark, tmp_path):
     (tmp_path / "cohort.csv").write_text(HEADER.replace("hs_gpa", "gpa"))
     with pytest.raises(MissingColumnsError, match="hs_gpa"):
