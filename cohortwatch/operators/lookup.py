@@ -27,14 +27,23 @@ def attach(
     """Add the columns of ``lookup``, which has one row per key, to ``rows``. Null keys match.
 
     A small lookup is broadcast, so the rows stay where they are. A larger one is joined by
-    shuffle. There, ``salt`` splits the rows of a hot key over many tasks, and a lookup row is
-    copied only for the salt values that its key really has.
+    shuffle, as a :func:`salted_join` if there is a ``salt``.
     """
     small = _fetch_if_small(lookup)
     if small is not None:
         return join_groups(rows, F.broadcast(small), on, how)
     if salt is None:
         return join_groups(rows, lookup, on, how)
+    return salted_join(rows, lookup, on, salt, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], salt: Column, how: str = "inner"
+) -> DataFrame:
+    """Join by shuffle, with the rows of a hot key split over many tasks by ``salt``.
+
+    A lookup row is copied only for the salt values that its key really has. Null keys match.
+    """
     salted = rows.withColumn(_SALT, salt)
     copies = join_groups(salted.select(*on, _SALT).distinct(), lookup, on)
     return join_groups(salted, copies, [*on, _SALT], how).drop(_SALT)

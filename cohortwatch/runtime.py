@@ -4,10 +4,13 @@ Intermediate results go to the shared folder named by ``spark.checkpoint.dir``,
 any executor.
 """
 
-import tempfile
+import io
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -16,23 +19,45 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cohortwatch.sources.folders import write_file
+
 T = TypeVar("T")
 
+_SETUP = threading.RLock()
+_SHIPPED_TO: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it uses Spark's warehouse folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="cohortwatch-"))
+    with _SETUP:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get("spark.checkpoint.dir", None)
+            if not folder and context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            context.setCheckpointDir(folder or f"{warehouse}/_checkpoints")
     return context.getCheckpointDir()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let this application's Python tasks import cohortwatch, even where it is not installed."""
+    with _SETUP:
+        if spark.sparkContext.applicationId in _SHIPPED_TO:
+            return
+        package, archive = Path(__file__).parent, io.BytesIO()
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as sources:
+            for file in sorted(package.rglob("*.py")):
+                sources.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
+        path = f"{new_folder(spark, package.name)}.zip"
+        write_file(spark, path, archive.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _SHIPPED_TO.add(spark.sparkContext.applicationId)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"

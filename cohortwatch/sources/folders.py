@@ -50,6 +50,16 @@ def _location(uri: str) -> str:
     return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create one small file. It is an error if the path exists."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stream = target.getFileSystem(spark._jsc.hadoopConfiguration()).create(target, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def output_path(df: DataFrame, folder: str, name: str) -> str:
     """``folder/name``, provided that overwriting it with ``df`` replaces only an earlier result.
 
