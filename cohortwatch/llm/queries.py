@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortwatch.llm import chat
 from cohortwatch.llm.decontamination import find_contamination
+from cohortwatch.llm.html_extraction import extract_main_text
 from cohortwatch.llm.mixing import Mix, weights_in_turn
 from cohortwatch.llm.simhash import near_duplicate_groups
 from cohortwatch.llm.substring_dedup import remove_repeated_passages
@@ -18,6 +19,7 @@ from cohortwatch.llm.token_counts import count_tokens
 from cohortwatch.llm.token_files import read_token_files, write_token_files
 from cohortwatch.llm.tokenizer import load_tokenizer
 from cohortwatch.llm.top_k import top_k_search
+from cohortwatch.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from cohortwatch.runtime import new_folder, spread_over_cores
 from cohortwatch.sources.tables import table_path
 
@@ -74,6 +76,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    texts = extract_main_text(spread_over_cores(read(spark, data_dir, "pages")))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format plain-text conversations, and digest what can be read back from the result."""
     turns = conversations.select("conv_id", "turn", "role", chat.text_parts("text").alias("parts"))
@@ -110,7 +118,23 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def token_file_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, marking those whose labels the model has not seen."""
+    docs = spread_over_cores(read(spark, data_dir, "documents"))
+    scores = score_toxicity(docs, toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """Fit the toxicity model on the labelled documents outside the held-out quarter."""
+    labels = read(spark, data_dir, "labels").where(~_held_out())
+    return fit_toxicity(read(spark, data_dir, "documents"), labels)
+
+
+def token_file_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and list the documents that those files hold."""
     return export_tokens(read(spark, data_dir, "documents"), output_dir)
 
@@ -122,5 +146,9 @@ def export_tokens(docs: DataFrame, output_dir: str | None = None) -> DataFrame:
     return read_token_files(docs.sparkSession, folder, with_ids=False)
 
 
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
 def _sha256(text: Column | str) -> Column:
     return F.sha2(text, 256)
