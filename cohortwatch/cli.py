@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortwatch.defaults import FEATURE_DEFAULTS, HOLDOUT_YEAR, SEED
+from cohortwatch.defaults import FEATURE_DEFAULTS, HOLDOUT_YEAR
 from cohortwatch.operators.retention import STANDARD_REPORTS
 from cohortwatch.plans import catalog
 from cohortwatch.plans.early_alert import run_all_stages, run_risk_models
@@ -17,9 +17,8 @@ from cohortwatch.plans.reports import run_reports
 from cohortwatch.plans.scoring import score_students
 from cohortwatch.schema import FEATURE_FIELDS, FEATURES, STUDENTS, MissingColumnsError
 from cohortwatch.session import start_session
-from cohortwatch.sources.csv_files import read_csv, write_cohort, write_csv
+from cohortwatch.sources.csv_files import read_csv, write_csv
 from cohortwatch.sources.folders import write_table
-from cohortwatch.sources.synthetic import generate_cohort
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -33,12 +32,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit(f"cohortwatch: {refusal}") from refusal
 
 
-def _generate(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Write a made-up cohort file to try the other commands on."""
-    students = generate_cohort(spark, arguments.students, arguments.seed)
-    print(write_cohort(students, arguments.output))
-
-
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run everything on a cohort file: reports, models, outreach list and saved model."""
     run_all_stages(
@@ -82,6 +75,10 @@ def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one job on the warehouse and store its result as Parquet under results/NAME."""
     name, output = arguments.name, arguments.output
     options = {"output_dir": f"{output}/{name}"} if catalog.writes_files(name) else {}
+    if arguments.tune is not None:
+        if not catalog.can_tune(name):
+            raise SystemExit(f"cohortwatch: {name} has no tuning to switch")
+        options["tune"] = arguments.tune
     result = catalog.JOBS[name](spark, arguments.warehouse, **options)
     spark.read.parquet(write_table(result, f"{output}/results", name)).show(truncate=40)
 
@@ -105,10 +102,6 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(f"--{path}", required=True, help=_PATHS[path])
         return options
 
-    generate = add("generate", _generate, "output")
-    generate.add_argument("--students", type=int, default=4000)
-    generate.add_argument("--seed", type=int, default=SEED)
-
     for training in add("run", _run, "cohort", "output"), add("train", _train, "cohort", "output"):
         training.add_argument("--holdout-year", type=int, default=HOLDOUT_YEAR)
         training.add_argument(
@@ -126,6 +119,9 @@ def _parser() -> argparse.ArgumentParser:
 
     job = add("job", _job, "warehouse", "output")
     job.add_argument("name", choices=catalog.JOBS, metavar="NAME", help="one of the jobs below")
+    job.add_argument(
+        "--tune", action=argparse.BooleanOptionalAction, help="override whether the forest is tuned"
+    )
     job.formatter_class = argparse.RawDescriptionHelpFormatter
     job.epilog = "\n".join(f"{name}\n    {catalog.purpose(name)}" for name in catalog.JOBS)
     return parser

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.defaults import HOLDOUT_YEAR, SEED
-from cohortwatch.functions.draws import Draws
+from cohortwatch.functions.draws import random_bits
 from cohortwatch.operators.ordering import sort_rows
 from cohortwatch.schema import LABEL, STUDENTS, require_columns
 
@@ -82,7 +82,7 @@ def with_fold(students: DataFrame, folds: int = 4, seed: int = SEED) -> DataFram
     The folds of a class differ in size by one student at most. The shuffle depends only on ids
     and seed, so it is the same however the input is ordered or partitioned.
     """
-    shuffled = students.withColumn("_draw", Draws(F.col("student_id"), seed).bits("fold"))
+    shuffled = students.withColumn("_draw", random_bits("student_id", seed, "fold"))
     dealt = sort_rows(shuffled, ["_draw", "student_id"], by=[LABEL]).with_rank("_turn", "_n")
     fold = ((F.col("_turn") - 1) % folds).cast("int")
     return dealt.frame().select(*students.columns, fold.alias("fold"))

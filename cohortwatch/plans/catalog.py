@@ -37,3 +37,8 @@ def purpose(name: str) -> str:
 def writes_files(name: str) -> bool:
     """Whether a job takes an ``output_dir`` for files of its own."""
     return "output_dir" in inspect.signature(JOBS[name]).parameters
+
+
+def can_tune(name: str) -> bool:
+    """Whether a job takes the switch ``tune``."""
+    return "tune" in inspect.signature(JOBS[name]).parameters

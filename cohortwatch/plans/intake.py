@@ -8,7 +8,6 @@ from cohortwatch.runtime import new_folder
 from cohortwatch.sources.cohort_table import cohort_table, merge_backlog
 from cohortwatch.sources.csv_files import read_cohort, write_cohort
 from cohortwatch.sources.rosters import check_lines, load_rosters
-from cohortwatch.sources.synthetic import make_up_records
 from cohortwatch.sources.tables import read_table
 
 
@@ -63,8 +62,3 @@ def cohort_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     table.start_from(read_table(spark, data_dir, "students"))
     merge_backlog(table, read_table(spark, data_dir, "student_updates"))
     return table.read()
-
-
-def synthetic_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make a stand-in for the cohort: real ids, years and majors with made-up personal facts."""
-    return make_up_records(read_table(spark, data_dir, "students"))

@@ -8,9 +8,15 @@ import pytest
 from cohortwatch.cli import main
 from cohortwatch.models import contest
 from cohortwatch.models.forest import ForestSettings
-from cohortwatch.plans import catalog, early_alert
+from cohortwatch.plans import catalog, early_alert, intake
 from cohortwatch.schema import FEATURES
-from tests.brute_force import complete_students, csv_rows, mean_precision, pair_share
+from tests.brute_force import (
+    balanced_logistic,
+    complete_students,
+    csv_rows,
+    mean_precision,
+    pair_share,
+)
 
 
 def written_summary(folder):
@@ -19,7 +25,7 @@ def written_summary(folder):
 
 
 def test_the_model_stage_publishes_what_its_risks_imply(spark, warehouse, tmp_path):
-    scored = early_alert.risk_model_run(spark, warehouse, str(tmp_path)).toPandas()
+    scored = early_alert.risk_model_run(spark, warehouse, str(tmp_path), tune=False).toPandas()
     holdout = complete_students(warehouse).query("entry_cohort == 2023 and major != ''")
     assert sorted(scored.student_id) == sorted(holdout.student_id)
 
@@ -46,7 +52,7 @@ def test_the_model_stage_publishes_what_its_risks_imply(spark, warehouse, tmp_pa
 
 
 def test_the_whole_run_returns_its_written_summary(spark, sample, tmp_path):
-    found = early_alert.early_alert_run(spark, sample, str(tmp_path)).toPandas()
+    found = early_alert.early_alert_run(spark, sample, str(tmp_path), tune=False).toPandas()
     summary = written_summary(tmp_path)
     budgets = found[["k_frac", "n_contacted", "precision", "recall"]].to_dict("records")
     assert budgets == summary["intervention_budget"]
@@ -60,7 +66,19 @@ def test_the_whole_run_returns_its_written_summary(spark, sample, tmp_path):
     assert reports == {"overview", "Q1", "Q2", "Q3", "Q4", "Q5", "dashboard"}
 
 
-def test_from_a_made_up_cohort_to_scores_on_the_command_line(spark, tmp_path, capsys, monkeypatch):
+@pytest.mark.parametrize("name", ["early_alert_run", "risk_model_run"])
+@pytest.mark.parametrize(("flags", "tuned"), [([], True), (["--no-tune"], False)])
+def test_the_runs_tune_unless_told_not_to(spark, sample, tmp_path, monkeypatch, name, flags, tuned):
+    def report_switch(students, tune, holdout_year):
+        raise InterruptedError(f"tune={tune}")
+
+    monkeypatch.setattr(early_alert, "hold_contest", report_switch)
+    monkeypatch.setattr(early_alert, "publish_reports", lambda *_: None)
+    with pytest.raises(InterruptedError, match=f"tune={tuned}"):
+        main(["job", name, "--warehouse", sample, "--output", str(tmp_path), *flags])
+
+
+def test_from_a_cohort_to_scores_on_the_command_line(spark, sample, tmp_path, capsys, monkeypatch):
     searches = []
 
     def two_small_settings():
@@ -69,11 +87,15 @@ def test_from_a_made_up_cohort_to_scores_on_the_command_line(spark, tmp_path, ca
 
     monkeypatch.setattr(contest, "draw_settings", two_small_settings)
     cohort, output, model = (str(tmp_path / name) for name in ("students", "out", "out/model"))
-    main(["generate", "--output", str(tmp_path)])
+    n_students = intake.cohort_csv_export(spark, sample, str(tmp_path)).count()
     main(["run", "--cohort", cohort, "--output", output])
     assert searches == [True]
     summary = written_summary(tmp_path / "out")
-    assert summary["models"][contest.LOGISTIC]["roc_auc"] == pytest.approx(0.79, abs=0.04)
+    complete = complete_students(sample).query("major != ''")
+    holdout = complete.query("entry_cohort == 2023")
+    risk = balanced_logistic(complete.query("entry_cohort < 2023"))[1](holdout)
+    area = pair_share(risk, 1 - holdout.retained_to_year2)
+    assert summary["models"][contest.LOGISTIC]["roc_auc"] == pytest.approx(area, abs=1e-3)
     assert set(summary["fairness_dropout_recall"]) == {"first_gen", "continuing_gen"}
 
     (tmp_path / "new.csv").write_text("student_id,first_term_gpa\n1,\n2,1.8\n")
@@ -86,7 +108,7 @@ def test_from_a_made_up_cohort_to_scores_on_the_command_line(spark, tmp_path, ca
 
     (tmp_path / "size.sql").write_text("SELECT count(*) AS n FROM students;")
     main(["reports", "--cohort", cohort, "--output", output, "--sql", str(tmp_path / "size.sql")])
-    assert csv_rows(tmp_path / "out" / "reports" / "size") == [{"n": "4000"}]
+    assert csv_rows(tmp_path / "out" / "reports" / "size") == [{"n": str(n_students)}]
 
 
 def test_warehouse_jobs_run_by_name(spark, sample, tmp_path):

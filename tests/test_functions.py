@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, IntegerType
 
 from cohortwatch.functions.csv_text import split_record, strict_cast, strip_line
 from cohortwatch.functions.display import count_text, percent_text
-from cohortwatch.functions.draws import Draws
+from cohortwatch.functions.draws import random_bits
 from cohortwatch.functions.numeric import (
     clamp,
     exact_ratio,
@@ -127,16 +127,8 @@ def test_only_plain_digits_that_fit_are_numbers(spark, x):
     assert evaluate(spark, strict_cast(x, DoubleType()), doubles, "STRING") == doubles
 
 
-def test_draws_have_their_distributions_and_are_independent(spark):
-    draws = Draws(F.col("id"), seed=1)
-    sample = spark.range(100_000).select(
-        draws.normal("a", 3.0, 2.0).alias("normal"),
-        draws.poisson("b", F.lit(6.0)).alias("poisson"),
-        draws.bernoulli("c", 0.2).alias("bernoulli"),
-        draws.choice("d", [0, 10], [0.9, 0.1]).alias("weighted"),
-        draws.choice("e", [1, 3]).alias("even"),
-    )
-    values = sample.toArrow().to_pandas()
-    assert values.mean().tolist() == pytest.approx([3, 6, 0.2, 1, 2], rel=0.03)
-    assert values.var().tolist() == pytest.approx([4, 6, 0.16, 9, 1], rel=0.03)
+def test_draws_are_independent_across_names_and_seeds(spark):
+    draws = [random_bits("id", seed, name) / 2.0**63 for seed in (1, 2) for name in "ab"]
+    values = spark.range(100_000).select("id", *draws).toArrow().to_pandas()
+    assert values.mean().tolist()[1:] == pytest.approx([0] * 4, abs=0.01)
     assert ((values.corr().abs() > 0.02).sum() == 1).all()
