@@ -1,19 +1,15 @@
-"""Cohort files, uploaded rosters, warehouse tables and made-up cohorts."""
+"""Cohort files, uploaded rosters and warehouse tables."""
 
 import itertools
 
 import pandas as pd
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import functions as F
+from pyspark.errors import PySparkException
 
-from cohortwatch.operators.quality import count_violations
-from cohortwatch.plans import intake
+from cohortwatch.plans import intake, reports
 from cohortwatch.schema import LABEL, STUDENTS, MissingColumnsError
 from cohortwatch.sources import rosters
-from cohortwatch.sources.csv_files import read_cohort, write_cohort
-from cohortwatch.sources.synthetic import generate_cohort, make_up_records
-from cohortwatch.sources.tables import read_table
+from cohortwatch.sources.csv_files import read_cohort, read_csv, write_cohort
 from tests.brute_force import csv_rows
 from tests.builders import BOM, HEADER, build_warehouse, roster, student, students_frame, tuples
 from tests.execution import task_sizes
@@ -65,16 +61,47 @@ def test_columns_bind_by_name_in_a_file_from_a_spreadsheet(spark, tmp_path):
     assert read_cohort(spark, str(tmp_path / "cohort.csv")).toArrow().to_pylist() == [student(7)]
 
 
+def with_splits_of(spark, size):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size)
+    session.conf.set("spark.sql.files.openCostInBytes", 0)
+    return session
+
+
 @pytest.mark.parametrize("major", ['Art, "new"', 'Art,\n"new"', "Art\rnew"])
-def test_a_large_file_is_shared_among_tasks_unless_a_field_spans_lines(spark, tmp_path, major):
+def test_a_large_file_is_shared_among_tasks_whatever_its_fields_hold(spark, tmp_path, major):
     students = [student(number, major=major if number == 400 else "Law") for number in range(500)]
     path = write_cohort(students_frame(spark, students).coalesce(1), str(tmp_path))
-    small_tasks = spark.newSession()
-    small_tasks.conf.set("spark.sql.files.maxPartitionBytes", 4096)
-    cohort = read_cohort(small_tasks, path)
+    cohort = read_cohort(with_splits_of(spark, 4096), path)
     assert cohort.orderBy("student_id").toArrow().to_pylist() == students
     assert (cohort.count(), tuples(cohort.select("age").distinct())) == (500, [(19,)])
-    assert (len(task_sizes(cohort)) > 1) == (len(major.splitlines()) == 1)
+    assert max(task_sizes(cohort)) < 250
+
+
+@pytest.mark.parametrize("split_bytes", [1500, 2**27])
+@pytest.mark.parametrize(
+    ("line_ends", "odd_major"),
+    [
+        (["\n", "\r\n"], "Law"),
+        (["\r\n", "\n"], " Law "),
+        (["\n \n", "\r\n\r\n"], "Law"),
+        (["\n \n", "\r\n"], 'a\r\n \n\n""\nstudent_id,major\n' * 90 + "\r"),
+    ],
+    ids=["LF then CRLF", "CRLF then LF", "blank lines", "fields longer than a split"],
+)
+def test_joined_exports_read_alike_at_any_size(spark, tmp_path, split_bytes, line_ends, odd_major):
+    rows = [(number, odd_major if number % 45 == 7 else "Law") for number in range(400)]
+    for name, own in (("a.csv", rows[:200]), ("b.csv", rows[200:])):
+        text = ""
+        for half, end in zip((own[:100], own[100:]), line_ends):
+            text += f"{BOM}student_id,major{end}"
+            for number, major in half:
+                field = '"' + major.replace('"', '""') + '"' if "\n" in major else major
+                text += f"{number},{field}{end}"
+        (tmp_path / name).write_bytes(text.encode())
+    columns = STUDENTS[:1].add(STUDENTS["major"])
+    found = read_csv(with_splits_of(spark, split_bytes), str(tmp_path), columns)
+    assert sorted(tuples(found)) == rows
 
 
 def test_a_cohort_file_without_a_column_is_refused(spark, tmp_path):
@@ -84,18 +111,20 @@ def test_a_cohort_file_without_a_column_is_refused(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "second_file",
+    ("second_file", "complaint"),
     [
-        f"{HEADER}\nseven,{RECORD}",
-        f"{HEADER.replace('age,first_gen', 'first_gen,age')}\n2,{RECORD}",
+        (f"{HEADER}\nseven,{RECORD}", "expected bigint as student_id, got: seven"),
+        (f"{HEADER.replace('age,first_gen', 'first_gen,age')}\n2,{RECORD}", "the same header"),
+        (f"{HEADER}\n2,{RECORD},", "expected 12 well-quoted fields"),
+        (f'{HEADER}\n2,"{RECORD}', "b.csv ends inside quotes"),
     ],
-    ids=["word in a number", "other column order"],
+    ids=["word in a number", "other column order", "field too many", "open quote"],
 )
-def test_a_cohort_file_is_never_misread_in_silence(spark, tmp_path, second_file):
+def test_a_cohort_file_is_never_misread_in_silence(spark, tmp_path, second_file, complaint):
     # Both files are made up, and the second is deliberately corrupted.
     (tmp_path / "a.csv").write_text(f"{HEADER}\n1,{RECORD}")
     (tmp_path / "b.csv").write_text(second_file)
-    with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
+    with pytest.raises((ValueError, PySparkException), match=complaint):
         read_cohort(spark, str(tmp_path)).collect()
 
 
@@ -169,20 +198,9 @@ def test_senders_learn_how_many_lines_each_fault_cost(spark, uploads):
     assert rejections[-2:] == [(3, "header_mismatch", 2, 2), (4, "header_absent", 1, 2)]
 
 
-def test_a_made_up_cohort_is_valid_and_lifelike(spark):
-    cohort = generate_cohort(spark, 4000, seed=3)
-    assert all(row.passed and row.n_rows == 4000 for row in count_violations(cohort).collect())
-    students = cohort.toPandas()
-    stayed, logins = students[LABEL], students.weekly_lms_logins
-    assert students.student_id.is_unique
-    assert 0.68 < stayed.mean() < 0.84
-    assert stayed[logins >= 9].mean() > stayed[logins <= 3].mean() + 0.2
-
-
-def test_a_stand_in_keeps_the_enrolment_and_nothing_personal(spark, sample):
-    real = read_table(spark, sample, "students")
-    stand_in = tuples(intake.synthetic_cohort(spark, sample), "student_id")
-    assert [row[:3] for row in stand_in] == [row[:3] for row in tuples(real, "student_id")]
-    other_facts = real.withColumns({"hs_gpa": F.lit(2.0), LABEL: F.lit(0)}).repartition(5)
-    assert tuples(make_up_records(other_facts), "student_id") == stand_in
-    assert tuples(make_up_records(real, seed=1), "student_id") != stand_in
+def test_the_sample_has_a_lifelike_label_that_follows_engagement(spark, sample):
+    checks = {row.column_name: row for row in intake.cohort_validation(spark, sample).collect()}
+    assert sorted(checks) == sorted(STUDENTS.names)
+    assert checks[LABEL].n_invalid < 0.01 * checks[LABEL].n_rows
+    assert 0.68 < reports.cohort_overview(spark, sample).first().retention_rate < 0.84
+    assert reports.engagement_contrast(spark, sample).first().signal_present
