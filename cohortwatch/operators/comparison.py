@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortwatch.operators.lookup import attach, hash_salt
 from cohortwatch.operators.metrics import outcomes_from_the_top
 from cohortwatch.operators.score_log import PER_MODEL
-from cohortwatch.runtime import checkpoint
+from cohortwatch.runtime import checkpoint, stage
 
 
 def compare_with(scored: DataFrame, leader: str | None, confidence: float = 0.95) -> DataFrame:
@@ -27,7 +27,7 @@ def compare_with(scored: DataFrame, leader: str | None, confidence: float = 0.95
     shared = checkpoint(scored.where(~is_leader).join(by_leader, "student_id"))
     placed = shared
     for risk, placement in ("risk", "own"), ("leader_risk", "leaders"):
-        lookup = _placements(shared, risk, placement)
+        lookup = stage(_placements(shared, risk, placement))
         placed = attach(placed, lookup, [*PER_MODEL, risk], salt=hash_salt("student_id"))
 
     own, leaders = (F.get(placement, "dropout") for placement in ("own", "leaders"))

@@ -1,14 +1,20 @@
 """Joining a table of per-group facts back onto the rows of those groups."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
+
+from cohortwatch.runtime import small_frame
 
 # A lookup table is broadcast only if it is measured to be within both limits.
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+# Up to this many entries, searching a constant map beats a join.
+LITERAL_ENTRIES = 100
+
 _SALT = "_salt"
 
 
@@ -37,6 +43,19 @@ def attach(
     return salted_join(rows, lookup, on, salt, how)
 
 
+def look_up(
+    rows: DataFrame, name: str, key: Column, values: Mapping[str, float], default: float
+) -> DataFrame:
+    """Add the column ``name``: the number that ``values`` has for ``key``, or else ``default``."""
+    if len(values) <= LITERAL_ENTRIES:
+        constant = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+        return rows.withColumn(name, F.nvl(constant.cast("map<string,double>")[key], F.lit(default)))
+    entries = [{"_key": text, name: value} for text, value in values.items()]
+    table = small_frame(rows.sparkSession, entries, f"_key STRING, {name} DOUBLE")
+    found = attach(rows.withColumn("_key", key), table, ["_key"], "left")
+    return found.drop("_key").fillna({name: default})
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], salt: Column, how: str = "inner"
 ) -> DataFrame:
@@ -62,7 +81,20 @@ def join_groups(
 
 def _fetch_if_small(df: DataFrame) -> DataFrame | None:
     """All of ``df`` as a local table, so that measuring it does not compute it twice, or None."""
-    table = df.limit(BROADCAST_ROWS + 1).toArrow()
+    first_rows = df.limit(BROADCAST_ROWS + 1)
+    varying = [f.name for f in df.schema if not isinstance(f.dataType, NumericType | BooleanType)]
+    if varying:
+        # A row that is wider than its share of the bytes is only measured at first.
+        size = F.octet_length(F.to_json(F.struct(*varying)))
+        narrow = size <= BROADCAST_BYTES // (BROADCAST_ROWS + 1)
+        blanked = {name: F.when(narrow, F.col(name)) for name in varying}
+        table = first_rows.withColumns({**blanked, "_size": size, "_narrow": narrow}).toArrow()
+        if table.num_rows > BROADCAST_ROWS or table["_size"].to_numpy().sum() > BROADCAST_BYTES:
+            return None
+        complete = table["_narrow"].to_numpy().all()
+        table = table.select(df.columns) if complete else first_rows.toArrow()
+    else:
+        table = first_rows.toArrow()
     if table.num_rows > BROADCAST_ROWS or table.nbytes > BROADCAST_BYTES:
         return None
     return df.sparkSession.createDataFrame(table, df.schema)

@@ -5,15 +5,17 @@ lines, which overstates that area. These operators take any number of groups at
 step-wise area, also known as average precision.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.numeric import clamp, exact_ratio, round_half_even
 from cohortwatch.operators.lookup import attach, hash_salt
 from cohortwatch.operators.ordering import OrderedRows, sort_rows
-from cohortwatch.runtime import checkpoint
+from cohortwatch.runtime import checkpoint, ship_package
 
 # Counts of pairs grow with the square of the rows and outgrow 64 bits at a few billion students.
 _PAIR_DIGITS = 26
@@ -74,6 +76,40 @@ def areas(scored: DataFrame, by: Sequence[str] = (), decimals: int | None = None
     return outcomes_from_the_top(scored, by).groupBy(*by).agg(*_area_aggregates(decimals))
 
 
+def roc_areas(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Only ``n`` and the unrounded ``roc_auc`` of :func:`areas`, at a fraction of the cost.
+
+    Pairs within a sorted run of risks are counted where the run is, and the others follow from the
+    runs' totals, so the sorted rows are neither stored nor moved again. ``by`` holds no nulls.
+    """
+    ship_package(scored.sparkSession)
+    counts = outcomes_by_risk(scored, by)
+    ordered = counts.repartitionByRange(*by, "risk").sortWithinPartitions(*by, "risk")
+    runs = ordered.mapInArrow(_sum_runs, f"{counts.schema.toDDL()}, pairs_won DOUBLE")
+    dropouts, retained = F.col("dropouts").cast("double"), F.col("retained")
+    below = F.sum(retained).over(Window.partitionBy(*by).orderBy("risk")) - retained
+    won = runs.withColumn("pairs_won", F.col("pairs_won") + dropouts * below)
+    return won.groupBy(*by).agg(
+        F.sum(F.col("dropouts") + retained).alias("n"),
+        F.try_divide(F.sum("pairs_won"), F.sum(dropouts) * F.sum(retained)).alias("roc_auc"),
+    )
+
+
+def _sum_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce each group's part of each sorted batch to its first risk, its totals and its pairs."""
+    for batch in batches:
+        *keys, _, dropouts, retained = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+        opens = np.arange(len(batch)) == 0
+        for key in keys:
+            opens[1:] |= key[1:] != key[:-1]
+        starts = np.flatnonzero(opens)
+        below = np.cumsum(retained) - retained
+        won = dropouts * (below - below[starts][np.cumsum(opens) - 1] + retained / 2)
+        totals = [np.add.reduceat(column, starts) for column in (dropouts, retained, won)]
+        first_rows = batch.take(starts).columns[:-2]
+        yield pa.record_batch([*first_rows, *totals], names=[*batch.schema.names, "pairs_won"])
+
+
 def estimated_areas(
     scored: DataFrame, by: Sequence[str], tolerances: Mapping[str, float], bins: int = 4096
 ) -> DataFrame:

@@ -84,6 +84,7 @@ class _SlicedRows(OrderedRows):
     """Sorted rows whose groups may span several slices."""
 
     slices: int
+    in_place: bool = False
 
     def with_rank(self, rank: str = "rank", size: str = "n") -> OrderedRows:
         # Positions are consecutive within a slice, so ranks need no window and no shuffle.
@@ -92,7 +93,7 @@ class _SlicedRows(OrderedRows):
             rank: self._before_slice(count) - F.min(_POSITION) + 1,
             size: _overall(count, self._across_slices),
         }
-        return self._add(self.rows, carried, {rank: F.col(rank) + F.col(_POSITION)})
+        return self._add(self, carried, {rank: F.col(rank) + F.col(_POSITION)})
 
     def with_running_totals(self, **amounts: Column | str) -> OrderedRows:
         carried, completed = {}, {}
@@ -100,7 +101,7 @@ class _SlicedRows(OrderedRows):
             carried[f"cum_{name}"] = self._before_slice(F.sum(amount))
             carried[f"total_{name}"] = _overall(F.sum(amount), self._across_slices)
             completed[f"cum_{name}"] = F.col(f"cum_{name}") + _so_far(amount, self._window)
-        return self._add(self._one_slice_per_task, carried, completed)
+        return self._add(self._one_slice_per_task(), carried, completed)
 
     def with_next(self, *names: str) -> OrderedRows:
         carried, completed = {}, {}
@@ -108,15 +109,15 @@ class _SlicedRows(OrderedRows):
             following = f"next_{name}"
             carried[following] = F.lead(F.min_by(name, _POSITION)).over(self._across_slices)
             completed[following] = F.coalesce(F.lead(name).over(self._window), following)
-        return self._add(self._one_slice_per_task, carried, completed)
+        return self._add(self._one_slice_per_task(), carried, completed)
 
     def _add(
-        self, rows: DataFrame, carried: dict[str, Column], completed: dict[str, Column]
+        self, target: _SlicedRows, carried: dict[str, Column], completed: dict[str, Column]
     ) -> OrderedRows:
         """Hand each slice its ``carried`` aggregates and derive the ``completed`` columns."""
         keys = [_SLICE, *self.by]
         per_slice = self.rows.groupBy(keys).agg(*(c.alias(name) for name, c in carried.items()))
-        return replace(self, rows=attach(rows, per_slice, keys).withColumns(completed))
+        return replace(target, rows=attach(target.rows, per_slice, keys).withColumns(completed))
 
     @property
     def _window(self) -> WindowSpec:
@@ -127,10 +128,14 @@ class _SlicedRows(OrderedRows):
         """A window over the per-slice table, where a group has only one row per slice."""
         return Window.partitionBy(*self.by).orderBy(_SLICE)
 
-    @property
-    def _one_slice_per_task(self) -> DataFrame:
-        """A window would hash the slice numbers, giving some tasks several and others none."""
-        return self.rows.repartitionById(self.slices, _SLICE)
+    def _one_slice_per_task(self) -> _SlicedRows:
+        """A window would hash the slice numbers, giving some tasks several and others none.
+
+        This is the only exchange of the sorted rows: all later windows find them in place.
+        """
+        if self.in_place:
+            return self
+        return replace(self, rows=self.rows.repartitionById(self.slices, _SLICE), in_place=True)
 
     def _before_slice(self, subtotal: Column) -> Column:
         return _so_far(subtotal, self._across_slices) - subtotal
@@ -157,11 +162,12 @@ def first_rows(
     return numbered.where(F.col(rank) <= k)
 
 
-def latest_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | Sequence[str], version: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``version``, taken whole. Null versions are the oldest.
 
     This is an aggregate, so each task sends on one row per key however many it reads.
     """
-    rest = [name for name in df.columns if name != key]
-    newest = df.groupBy(key).agg(F.max_by(F.struct(*rest), F.struct(*version)).alias("_newest"))
-    return newest.select(key, "_newest.*").select(*df.columns)
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [name for name in df.columns if name not in keys]
+    newest = df.groupBy(keys).agg(F.max_by(F.struct(*rest), F.struct(*version)).alias("_newest"))
+    return newest.select(*keys, "_newest.*").select(*df.columns)
