@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from cohortwatch.models.linear import fit_logistic
 from cohortwatch.operators.cohorts import complete_students, holdout_set, training_set
 from cohortwatch.operators.metrics import areas
-from cohortwatch.runtime import collect_at_most, run_together, small_frame
-
-MAX_YEARS = 1000
+from cohortwatch.runtime import run_together, small_frame
 
 _RESULT = "entry_cohort INT, n_train BIGINT, n_test BIGINT, mean_risk DOUBLE, roc_auc DOUBLE"
 
@@ -40,7 +38,7 @@ def backtest(students: DataFrame) -> DataFrame:
         }
 
     replays, n_earlier, earlier_dropouts = [], 0, 0
-    for year, n, dropouts in sorted(collect_at_most(sizes, MAX_YEARS, "entry years")):
+    for year, n, dropouts in sorted(sizes.collect()):
         if 0 < earlier_dropouts < n_earlier:
             replays.append(partial(replay, year, n_earlier))
         n_earlier += n

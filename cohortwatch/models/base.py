@@ -1,26 +1,30 @@
 """What every risk model can do."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+
+from cohortwatch.schema import FEATURES
+
+# The column that holds, for each raw feature, the one number that a model needs to know about it.
+INPUTS = {name: f"_input_{name}" for name in FEATURES}
 
 
 class RiskModel(ABC):
     """A fitted model with its own preprocessing.
 
-    Scoring needs no labels and shuffles nothing, so it works on a table or a stream alike. It has
-    two steps, so that work on many variants of a row can do the first only once.
+    Scoring needs no labels, so it works on a table or a stream alike. It has two steps, so that
+    work on many variants of a row can do the first only once.
     """
 
     @abstractmethod
-    def inputs(self) -> dict[str, Column]:
-        """For each raw feature, the one number that the model needs to know about it."""
+    def encode(self, df: DataFrame) -> DataFrame:
+        """Add the ``INPUTS`` columns."""
 
     @abstractmethod
-    def with_risk(self, df: DataFrame, inputs: Mapping[str, Column]) -> DataFrame:
-        """Add ``risk``, one minus the probability of staying, as it follows from ``inputs``."""
+    def with_risk(self, encoded: DataFrame) -> DataFrame:
+        """Add ``risk``, one minus the probability of staying, as it follows from the inputs."""
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``risk`` to rows with the nine raw features, none of them null."""
-        return self.with_risk(df, self.inputs())
+        return self.with_risk(self.encode(df)).drop(*INPUTS.values())

@@ -1,21 +1,28 @@
-"""The models' inputs: standardised numbers followed by one indicator per known category."""
+"""The models' inputs: standardised numbers followed by one indicator per known category.
+
+Scales and categories are learned separately. The categories are a table of any length; only a
+model, which has a parameter for each of them anyway, fetches it.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cohortwatch.models.base import INPUTS
 from cohortwatch.operators.cohorts import ClassSizes
-from cohortwatch.runtime import collect_at_most
+from cohortwatch.operators.lookup import attach, hash_salt, look_up
+from cohortwatch.operators.ordering import sort_rows
+from cohortwatch.runtime import run_together, stage
 from cohortwatch.schema import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 
-# A model has a term per category and every task holds the model, so categories have to be few.
-MAX_TERMS = 20_000
+# Moments are also taken at this fraction of the values, for those whose squares would overflow.
+_SHRINK = 2.0**-600
 
 
 @dataclass(frozen=True)
@@ -38,6 +45,83 @@ class Term:
         return (F.col(self.feature).cast("double") - self.center) / self.spread
 
 
+def learn_scales(train: DataFrame) -> list[Term]:
+    """Each numeric feature's mean and population deviation, or 1 in its place if it is constant."""
+    moments = train.agg(*map(_moments, NUMERIC_FEATURES)).first()
+    return [_numeric_term(name, moments[name]) for name in NUMERIC_FEATURES]
+
+
+def _moments(name: str) -> Column:
+    value = F.col(name).cast("double")
+    plain, shrunk = (F.array(F.avg(own), F.stddev_pop(own)) for own in (value, value * _SHRINK))
+    fields = {"low": F.min(value), "high": F.max(value), "plain": plain, "shrunk": shrunk}
+    return F.struct([column.alias(field) for field, column in fields.items()]).alias(name)
+
+
+def _numeric_term(name: str, moments: Row) -> Term:
+    # The extremes decide whether it is constant, because rounding can leave a trace of variance.
+    if moments.low == moments.high:
+        return Term(name, center=moments.low)
+    overflowed = not all(map(math.isfinite, moments.plain))
+    center, spread = (value / _SHRINK for value in moments.shrunk) if overflowed else moments.plain
+    return Term(name, center=center, spread=spread or 1.0)
+
+
+def _categories(train: DataFrame) -> DataFrame:
+    """Each ``feature``'s values as text, in ``category``, with the ``code`` that orders numbers."""
+
+    def value(name: str) -> Column:
+        code = F.lit(0) if dict(train.dtypes)[name] == "string" else F.col(name)
+        category = F.col(name).cast("string").alias("category")
+        return F.struct(F.lit(name).alias("feature"), code.alias("code"), category)
+
+    return train.select(F.inline(F.array(*map(value, CATEGORICAL_FEATURES)))).distinct()
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """A ``table`` of each ``feature``'s known ``category`` and its ``slot``, and their numbers."""
+
+    table: DataFrame
+    widths: dict[str, int]
+
+    @classmethod
+    def of(cls, train: DataFrame) -> Vocabulary:
+        """Number the training set's categories from 0: texts by code point, codes by number."""
+        ranked = sort_rows(_categories(train), ["code", "category"], by=["feature"]).with_rank()
+        slot = (F.col("rank") - 1).cast("int").alias("slot")
+        table = stage(ranked.frame().select("feature", "category", slot))
+        widths = dict(table.groupBy("feature").count().collect())
+        return cls(table, {name: widths.get(name, 0) for name in CATEGORICAL_FEATURES})
+
+    def with_slots(self, df: DataFrame, key: str) -> DataFrame:
+        """Add ``FEATURE_slot`` for each categorical feature; null for a category that is new."""
+        for name in self.widths:
+            own = self.table.where(F.col("feature") == name)
+            slots = own.select("category", F.col("slot").alias(f"{name}_slot"))
+            rows = df.withColumn("category", F.col(name).cast("string"))
+            df = attach(rows, slots, ["category"], "left", hash_salt(key)).drop("category")
+        return df
+
+    def matrix_entries(self, df: DataFrame, key: str, scales: Sequence[Term]) -> DataFrame:
+        """The vectors of ``df`` as rows of ``key``, ``slot``, ``term`` and ``value``.
+
+        Indicators that are zero get no row.
+        """
+
+        def entry(slot: Column, term: Column, value: Column) -> Column:
+            return F.struct(slot.alias("slot"), term.alias("term"), value.alias("value"))
+
+        entries = [entry(F.lit(n), F.lit(t.name), t.standardised()) for n, t in enumerate(scales)]
+        first_slot = len(scales)
+        for name, width in self.widths.items():
+            term = F.concat(F.lit(f"{name}="), F.col(name).cast("string"))
+            entries.append(entry(first_slot + F.col(f"{name}_slot"), term, F.lit(1.0)))
+            first_slot += width
+        listed = self.with_slots(df, key).select(key, F.inline(F.array(*entries)))
+        return listed.where(F.col("slot").isNotNull())
+
+
 class FeatureSpace:
     """The terms learned from a training set, in the order of their slots in the feature vector."""
 
@@ -49,53 +133,22 @@ class FeatureSpace:
             for name in CATEGORICAL_FEATURES
         }
 
-    def category_index(self, feature: str) -> Column:
-        """The zero-based position of a row's category among the known ones; null if it is new."""
-        known = self.categories[feature]
-        index_of = F.map_from_arrays(F.lit(known), F.lit(list(range(len(known)))))
-        return index_of.cast("map<string,int>")[F.col(feature).cast("string")]
-
-    def inputs(self) -> dict[str, Column]:
-        """Each feature as one number: its standard score, or the index of its category."""
-        scores = {term.feature: term.standardised() for term in self.numeric}
-        return scores | {name: self.category_index(name) for name in self.categories}
+    def encode(self, df: DataFrame) -> DataFrame:
+        """Add each feature's standard score or its category's index. New categories come last."""
+        for name, known in self.categories.items():
+            indices = {category: index for index, category in enumerate(known)}
+            df = look_up(df, INPUTS[name], F.col(name).cast("string"), indices, len(known))
+        return df.withColumns({INPUTS[term.feature]: term.standardised() for term in self.numeric})
 
-    def with_vector(self, df: DataFrame, inputs: Mapping[str, Column]) -> DataFrame:
+    def with_vector(self, encoded: DataFrame) -> DataFrame:
         """Add ``features``, the vector that Spark ML takes. A new category sets no indicator."""
-        numbers = {f"_score_{term.feature}": inputs[term.feature] for term in self.numeric}
-        indices, if_new = {}, {}
-        for name, known in self.categories.items():
-            # New categories come after the known ones, where the encoder drops them as the last.
-            if_new[f"_index_{name}"] = F.lit(len(known))
-            indices[f"_index_{name}"] = F.coalesce(inputs[name], F.lit(len(known)))
+        numbers = [INPUTS[term.feature] for term in self.numeric]
+        if_new = {INPUTS[name]: F.lit(len(known)) for name, known in self.categories.items()}
         indicators = [f"_indicators_{name}" for name in self.categories]
-        encoder = OneHotEncoder(inputCols=list(indices), outputCols=indicators, dropLast=True)
-        greatest_indices = df.sparkSession.range(1, numPartitions=1).withColumns(if_new)
-        encoded = encoder.fit(greatest_indices).transform(df.withColumns(numbers | indices))
+        encoder = OneHotEncoder(inputCols=list(if_new), outputCols=indicators, dropLast=True)
+        fitted = encoder.fit(encoded.sparkSession.range(1, numPartitions=1).withColumns(if_new))
         assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol="features")
-        return assembler.transform(encoded).drop(*numbers, *indices, *indicators)
-
-    def entries(self, df: DataFrame, key: str) -> DataFrame:
-        """The vectors of ``df`` as rows of ``key``, ``slot``, ``term`` and ``value``.
-
-        Indicators that are zero get no row.
-        """
-        inputs = self.inputs()
-        occupied = [(F.lit(slot), F.col(term.feature)) for slot, term in enumerate(self.numeric)]
-        first_slot = len(self.numeric)
-        for name, known in self.categories.items():
-            occupied.append((first_slot + F.col(name), F.lit(1.0)))
-            first_slot += len(known)
-        slots, values = (F.array(*columns) for columns in zip(*occupied, strict=True))
-        names = F.lit([term.name for term in self.terms])
-        return (
-            df.withColumns(inputs)
-            .select(key, slots.alias("slots"), values.alias("values"))
-            .select(key, "values", F.posexplode("slots").alias("index", "slot"))
-            .where(F.col("slot").isNotNull())
-            .withColumns({"term": F.get(names, "slot"), "value": F.get("values", "index")})
-            .select(key, "slot", "term", "value")
-        )
+        return assembler.transform(fitted.transform(encoded)).drop(*indicators)
 
 
 @dataclass(frozen=True)
@@ -107,46 +160,24 @@ class TrainingProfile:
 
     @classmethod
     def of(cls, train: DataFrame) -> TrainingProfile:
-        """Learn scales, categories and class sizes from complete students, in a single pass.
-
-        Numbers are scaled by their population deviation, or by 1 if they are constant. Categories
-        are ordered by code point, and codes by number. Spark ML's own scaler and indexer differ on
-        each of these points, and would take a pass each.
-        """
-        per_combination = train.groupBy(*CATEGORICAL_FEATURES).agg(
-            F.count("*").alias("n"),
-            F.sum(LABEL).alias("retained"),
-            *map(_moments, NUMERIC_FEATURES),
+        """Learn scales, categories and class sizes side by side, each from its own columns."""
+        scales, categories, classes = run_together(
+            train.sparkSession,
+            [
+                lambda: learn_scales(train),
+                _categories(train).collect,
+                lambda: ClassSizes.count(train),
+            ],
         )
-        groups = collect_at_most(per_combination, MAX_TERMS, "combinations of categories")
-        terms = [_numeric_term(name, groups) for name in NUMERIC_FEATURES]
-        for name in CATEGORICAL_FEATURES:
-            terms += [Term(name, str(value)) for value in sorted({row[name] for row in groups})]
-        retained = sum(group.retained for group in groups)
-        dropouts = sum(group.n for group in groups) - retained
-        return cls(FeatureSpace(terms), ClassSizes(dropouts, retained))
+        categories.sort(key=lambda row: (CATEGORICAL_FEATURES.index(row.feature), row))
+        indicators = [Term(row.feature, row.category) for row in categories]
+        return cls(FeatureSpace([*scales, *indicators]), classes)
 
     def examples(self, train: DataFrame) -> DataFrame:
         """What Spark ML learns from: ``features``, the label and a balanced ``weight``."""
-        weight = self.classes.require_both().balanced_weight().alias("weight")
-        return self.space.with_vector(train, self.space.inputs()).select("features", LABEL, weight)
-
+        return self.examples_from(self.space.encode(train))
 
-def _moments(name: str) -> Column:
-    statistics = {"mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
-    return F.struct([of(name).alias(field) for field, of in statistics.items()]).alias(name)
-
-
-def _numeric_term(name: str, groups: Sequence[Row]) -> Term:
-    """Pool the groups' moments of one feature.
-
-    The extremes decide whether it is constant, because rounding can leave a trace of variance.
-    """
-    extremes = {value for group in groups for value in (group[name].low, group[name].high)}
-    if len(extremes) <= 1:
-        return Term(name, center=min(map(float, extremes), default=None))
-    n = sum(group.n for group in groups)
-    parts = [(group.n / n, group[name]) for group in groups]
-    mean = math.fsum(share * own.mean for share, own in parts)
-    variance = math.fsum(share * (own.variance + (own.mean - mean) ** 2) for share, own in parts)
-    return Term(name, center=mean, spread=math.sqrt(variance))
+    def examples_from(self, encoded: DataFrame) -> DataFrame:
+        """:meth:`examples` from rows that are encoded already, in their order."""
+        weight = self.classes.require_both().balanced_weight().alias("weight")
+        return self.space.with_vector(encoded).select("features", LABEL, weight)

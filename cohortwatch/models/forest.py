@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.defaults import SEED
@@ -94,13 +93,13 @@ class ForestModel(RiskModel):
         """The trees of all groves."""
         return sum(grove.getNumTrees for grove in self.groves.stages)
 
-    def inputs(self) -> dict[str, Column]:
-        return self.space.inputs()
+    def encode(self, df: DataFrame) -> DataFrame:
+        return self.space.encode(df)
 
-    def with_risk(self, df: DataFrame, inputs: Mapping[str, Column]) -> DataFrame:
+    def with_risk(self, encoded: DataFrame) -> DataFrame:
         votes = [grove.getRawPredictionCol() for grove in self.groves.stages]
         for_staying = sum(vector_to_array(F.col(name))[1] for name in votes)
-        voted = self.groves.transform(_with_dense_vector(self.space.with_vector(df, inputs)))
+        voted = self.groves.transform(_with_dense_vector(self.space.with_vector(encoded)))
         # Leaves hold differences of summed weights, which can stray a hair outside [0, 1].
         risk = F.greatest(F.least(1 - for_staying / self.n_trees, F.lit(1.0)), F.lit(0.0))
         return voted.withColumn("risk", risk).drop("features", *votes)
@@ -129,8 +128,9 @@ class ForestData:
         profile = TrainingProfile.of(train)
         rows = profile.classes.require_both().total
         tasks = math.ceil(max(math.sqrt(rows / MIN_TASK_ROWS), rows / MAX_TASK_ROWS))
-        laid_out = train.repartition(tasks, "student_id").sortWithinPartitions("student_id")
-        return cls(profile.space, checkpoint(_with_dense_vector(profile.examples(laid_out))), tasks)
+        dealt = profile.space.encode(train).repartition(tasks, "student_id")
+        examples = profile.examples_from(dealt.sortWithinPartitions("student_id"))
+        return cls(profile.space, checkpoint(_with_dense_vector(examples)), tasks)
 
     @property
     def room_for_groves(self) -> int:

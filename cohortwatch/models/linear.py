@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.numeric import logistic
-from cohortwatch.models.base import RiskModel
+from cohortwatch.models.base import INPUTS, RiskModel
 from cohortwatch.models.features import Term, TrainingProfile
+from cohortwatch.operators.lookup import look_up
 from cohortwatch.schema import CATEGORICAL_FEATURES, FEATURES, LABEL
 
 log = logging.getLogger(__name__)
@@ -32,12 +33,24 @@ class LinearModel(RiskModel):
 
     weights: Mapping[Term, float]
 
-    def inputs(self) -> dict[str, Column]:
-        return {name: self._effect(name, _HEADROOM) for name in FEATURES}
-
-    def with_risk(self, df: DataFrame, inputs: Mapping[str, Column]) -> DataFrame:
-        staying = sum(inputs.values(), self._effect(INTERCEPT.feature, _HEADROOM)) / _HEADROOM
-        return df.withColumn("risk", logistic(-staying))
+    def encode(self, df: DataFrame) -> DataFrame:
+        """Add what each feature adds to the log-odds of staying, times ``_HEADROOM``."""
+        effects = {}
+        for name in FEATURES:
+            own = self._weights_of(name)
+            if name in CATEGORICAL_FEATURES:
+                by_category = {term.category: weight for term, weight in own.items()}
+                df = look_up(df, INPUTS[name], F.col(name).cast("string"), by_category, 0.0)
+            else:
+                value = F.col(name).cast("double")
+                parts = (w * (value - term.center) / term.spread for term, w in own.items())
+                effects[INPUTS[name]] = sum(parts, F.lit(0.0))
+        return df.withColumns(effects)
+
+    def with_risk(self, encoded: DataFrame) -> DataFrame:
+        intercept = F.lit(float(sum(self._weights_of(INTERCEPT.feature).values())))
+        staying = sum(map(F.col, INPUTS.values()), intercept) / _HEADROOM
+        return encoded.withColumn("risk", logistic(-staying))
 
     def reasons(self, df: DataFrame, key: str, count: int) -> DataFrame:
         """Per ``key``, the ``count`` features that raise the risk most, by ``reason_rank``.
@@ -46,12 +59,13 @@ class LinearModel(RiskModel):
         that add nothing or lower the risk are left out, and equal ones come in name order.
         """
         effects = [
-            F.struct(self._effect(name).alias("effect"), F.lit(name).alias("feature"))
-            for name in FEATURES
+            F.struct((F.col(effect) / _HEADROOM).alias("effect"), F.lit(name).alias("feature"))
+            for name, effect in INPUTS.items()
         ]
         most_harmful = F.slice(F.sort_array(F.array(*effects)), 1, count)
         return (
-            df.select(key, F.posexplode(most_harmful).alias("index", "reason"))
+            self.encode(df)
+            .select(key, F.posexplode(most_harmful).alias("index", "reason"))
             .where(F.col("reason.effect") < 0)
             .select(
                 key,
@@ -61,26 +75,17 @@ class LinearModel(RiskModel):
             )
         )
 
-    def _effect(self, feature: str, scale: float = 1.0) -> Column:
-        """What one feature adds to the log-odds of staying, times ``scale``."""
-        own = {term: scale * self.weights[term] for term in self.weights if term.feature == feature}
-        if feature == INTERCEPT.feature or not own:
-            return F.lit(float(sum(own.values())))
-        if feature in CATEGORICAL_FEATURES:
-            categories = F.lit([term.category for term in own])
-            weight_of = F.map_from_arrays(categories, F.lit(list(own.values())))
-            return F.coalesce(weight_of[F.col(feature).cast("string")], F.lit(0.0))
-        value = F.col(feature).cast("double")
-        return sum(weight * (value - term.center) / term.spread for term, weight in own.items())
+    def _weights_of(self, feature: str) -> dict[Term, float]:
+        return {term: _HEADROOM * w for term, w in self.weights.items() if term.feature == feature}
 
 
-def fit_logistic(train: DataFrame) -> LinearModel:
+def fit_logistic(train: DataFrame, profile: TrainingProfile | None = None) -> LinearModel:
     """Fit the class-weighted logistic model of staying to complete students.
 
     It minimises the summed weighted log-loss plus half the sum of squared weights, leaving out the
     intercept. Spark ML averages the loss instead, hence a penalty of one over the rows.
     """
-    profile = TrainingProfile.of(train)
+    profile = profile or TrainingProfile.of(train)
     examples = profile.examples(train)
     estimator = LogisticRegression(
         labelCol=LABEL,

@@ -11,10 +11,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from cohortwatch.models.base import RiskModel
-from cohortwatch.models.features import MAX_TERMS, FeatureSpace, Term
+from cohortwatch.models.features import FeatureSpace, Term
 from cohortwatch.models.forest import ForestModel
 from cohortwatch.models.linear import LinearModel
-from cohortwatch.runtime import collect_at_most, small_frame
+from cohortwatch.runtime import small_frame
 from cohortwatch.schema import require_columns
 from cohortwatch.sources.folders import write_table
 
@@ -50,7 +50,7 @@ def load_model(spark: SparkSession, path: str) -> RiskModel:
     linear = "slot" not in table.columns
     described_by = [field.name for field in fields(Term)]
     require_columns(table, [*described_by, "weight" if linear else "slot"])
-    rows = collect_at_most(table, 2 * MAX_TERMS, "model terms")
+    rows = table.collect()
     if linear:
         return LinearModel({_term(row): row.weight for row in rows})
     space = FeatureSpace(_term(row) for row in sorted(rows, key=lambda row: row.slot))

@@ -6,7 +6,6 @@ so equal risks are treated alike and the share may be exceeded.
 """
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,10 +15,7 @@ from cohortwatch.functions.numeric import at_least_one, exact_ratio, interpolate
 from cohortwatch.functions.segments import tile_of_rank
 from cohortwatch.operators.lookup import attach, hash_salt
 from cohortwatch.operators.ordering import sort_rows
-from cohortwatch.runtime import checkpoint, collect_at_most
-
-# Comparing lists gives a row per pair of models, so their number has to be modest.
-MAX_COMPARED_MODELS = 200
+from cohortwatch.runtime import checkpoint
 
 # An estimated threshold is off by at most one in this many ranks.
 THRESHOLD_ACCURACY = 10_000
@@ -131,29 +127,36 @@ def shortest_lists(
 def list_overlap(ranked: DataFrame, share: float = OUTREACH_SHARE) -> DataFrame:
     """For each pair of models, the students and dropouts on both lists or on just one.
 
-    Students are first counted by the set of lists that they are on. Pairs of models are then read
-    off those few sets, so the work per student does not grow with the number of pairs.
+    Students are first counted by the set of lists that they are on, and each set adds to the pairs
+    of its own members. What is on one list only then follows from the lists' lengths.
     """
-    listed = ranked.where(on_list(share))
-    leaders = listed.where(F.col("rank") == 1).select("model_name")
-    models = sorted(name for (name,) in collect_at_most(leaders, MAX_COMPARED_MODELS, "models"))
-    pairs = F.lit([list(pair) for pair in combinations(models, 2)]).cast("array<array<string>>")
-    memberships = (
-        listed.groupBy("student_id", "dropout")
-        .agg(F.sort_array(F.collect_set("model_name")).alias("lists"))
-        .groupBy("lists")
+    sums = [F.sum(measure).alias(measure) for measure in ("n", "dropouts")]
+    memberships = checkpoint(
+        ranked.where(on_list(share))
+        .groupBy("student_id", "dropout")
+        .agg(F.sort_array(F.collect_set("model_name")).alias("members"))
+        .groupBy("members")
         .agg(F.count("*").alias("n"), F.sum("dropout").alias("dropouts"))
-        .withColumn("pair", F.explode(pairs))
-        .withColumns({"model_a": F.col("pair")[0], "model_b": F.col("pair")[1]})
     )
-    on_a, on_b = (F.array_contains("lists", F.col(side)) for side in ("model_a", "model_b"))
-    parts = {"both": on_a & on_b, "only_a": on_a & ~on_b, "only_b": on_b & ~on_a}
-    counts = [
-        F.sum(F.when(member, F.col(measure)).otherwise(0)).alias(f"{measure}_{part}")
-        for measure in ("n", "dropouts")
-        for part, member in parts.items()
-    ]
-    return memberships.groupBy("model_a", "model_b").agg(*counts)
+    shared = _pairs(memberships).groupBy(F.col("a").alias("model_a"), F.col("b").alias("model_b"))
+    lists = memberships.withColumn("name", F.explode("members")).groupBy("name").agg(*sums)
+    pairs = _pairs(lists.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("members")))
+    pairs = pairs.withColumns({"model_a": F.col("a.name"), "model_b": F.col("b.name")})
+
+    counts = []
+    for measure in ("n", "dropouts"):
+        both = F.coalesce(measure, F.lit(0))
+        counts.append(both.alias(f"{measure}_both"))
+        counts += [(F.col(side)[measure] - both).alias(f"{measure}_only_{side}") for side in "ab"]
+    names = ["model_a", "model_b"]
+    return pairs.join(shared.agg(*sums), names, "left").select(*names, *counts)
+
+
+def _pairs(sets: DataFrame) -> DataFrame:
+    """Each row once for every two of its sorted ``members``, as ``a`` and a later ``b``."""
+    firsts = sets.select("*", F.posexplode("members").alias("_index", "a"))
+    later = F.slice("members", F.col("_index") + 2, F.size("members"))
+    return firsts.withColumn("b", F.explode(later)).drop("members", "_index")
 
 
 def flag_from_quantile(

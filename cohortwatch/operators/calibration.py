@@ -1,7 +1,7 @@
 """Turning ranking scores into probabilities with a fitted sigmoid (Platt scaling).
 
 Class weights make a model's risks good for ranking but too high to read as probabilities. Spark
-ML would fit one sigmoid per run. With just two parameters, a Newton step needs only six sums, so
+ML would fit one sigmoid per run. With just two parameters, a Newton step needs only a few sums, so
 here one aggregation per step serves all models together.
 """
 
@@ -14,23 +14,27 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortwatch.functions.numeric import logistic
+from cohortwatch.operators.lookup import attach, hash_salt
 from cohortwatch.operators.metrics import outcomes_by_risk
 from cohortwatch.operators.score_log import PER_MODEL
-from cohortwatch.runtime import checkpoint, collect_at_most, small_frame
+from cohortwatch.runtime import checkpoint, small_frame
 
-MAX_MODELS = 1000
-MAX_STEPS = 200
-STEP_TOLERANCE = 1e-9
+# A search ends once the gradient is this small a part of the terms that it sums.
+TOLERANCE = 1e-10
 
 _RESULT = """
     model_name STRING, n BIGINT, intercept DOUBLE, slope DOUBLE,
     brier_before DOUBLE, brier_after DOUBLE
 """
+_TRIALS = "model_name STRING, center DOUBLE, spread DOUBLE, trial ARRAY<DOUBLE>"
 
 
 @dataclass
 class _Search:
-    """One model's search for (intercept, slope), over standardised risks for a stable solve."""
+    """One model's search for (intercept, slope), over shifted and scaled risks.
+
+    Neither its steps nor its end depend on the scale, so one extreme risk only makes it longer.
+    """
 
     center: float
     spread: float
@@ -45,13 +49,17 @@ class _Search:
 
     def advance(self, sums: Row) -> bool:
         """Take in the sums at the trial point and say whether the search has ended."""
-        if sums.loss > self.loss * (1 + STEP_TOLERANCE):
-            self.step = self.step / 2
-            return False
+        if not sums.loss <= self.loss * (1 + TOLERANCE):
+            self.step = self.step / 4
+            return self._is_stuck()
         self.accepted, self.loss, self.brier = self.trial, sums.loss, sums.brier
-        curvature = [sums.curvature[:2], sums.curvature[1:]]
-        self.step = -np.linalg.solve(curvature, sums.gradient)
-        return bool(np.all(np.abs(self.step) <= STEP_TOLERANCE * (1 + np.abs(self.accepted))))
+        # In units of the diagonal, only a truly flat direction is left out as singular.
+        curvature = np.array([sums.curvature[:2], sums.curvature[1:]])
+        unit = np.sqrt(curvature.diagonal(), where=curvature.diagonal() > 0, out=np.ones(2))
+        balanced = curvature / unit / unit[:, None]
+        self.step = -np.linalg.lstsq(balanced, sums.gradient / unit, rcond=None)[0] / unit
+        level = np.abs(sums.gradient) <= TOLERANCE * np.array(sums.magnitude)
+        return bool(level.all()) or self._is_stuck()
 
     def result(self) -> dict[str, float]:
         intercept, slope = self.trial / (1.0, self.spread)
@@ -61,6 +69,9 @@ class _Search:
             "brier_after": self.brier,
         }
 
+    def _is_stuck(self) -> bool:
+        return not np.any(np.abs(self.step) > 1e-13 * np.abs(self.accepted))
+
 
 def fit_sigmoids(scored: DataFrame) -> DataFrame:
     """Per model, the most likely ``intercept`` and ``slope`` and the Brier score before and after.
@@ -69,21 +80,17 @@ def fit_sigmoids(scored: DataFrame) -> DataFrame:
     where none exists, which is whenever a single cut-off separates the two outcomes.
     """
     counts = checkpoint(outcomes_by_risk(scored, PER_MODEL))
-    models = collect_at_most(_describe(counts), MAX_MODELS, "models")
+    models = _describe(counts).collect()
     searches = {
         model.model_name: _Search(model.center, model.spread, np.array([model.log_odds, 0.0]))
         for model in models
         if model.overlapping
     }
     pending = dict(searches)
-    for _ in range(MAX_STEPS):
-        if not pending:
-            break
+    while pending:
         for sums in _newton_sums(counts, pending).collect():
             if pending[sums.model_name].advance(sums):
                 del pending[sums.model_name]
-    if pending:
-        raise RuntimeError(f"calibration did not converge for {sorted(pending)}")
     fits = {name: search.result() for name, search in searches.items()}
     rows = [model.asDict() | fits.get(model.model_name, {}) for model in models]
     return small_frame(scored.sparkSession, rows, _RESULT)
@@ -91,46 +98,48 @@ def fit_sigmoids(scored: DataFrame) -> DataFrame:
 
 def _brier(probability: Column) -> Column:
     dropouts, retained = F.col("dropouts"), F.col("retained")
-    errors = dropouts * (1 - probability) ** 2 + retained * probability**2
+    errors = dropouts * (1 - probability) * (1 - probability) + retained * probability * probability
     return F.sum(errors) / F.sum(dropouts + retained)
 
 
 def _describe(counts: DataFrame) -> DataFrame:
     """Per model, what decides whether a fit exists and where its search starts."""
     risk, dropouts, retained = F.col("risk"), F.col("dropouts"), F.col("retained")
-    of_dropouts, of_retained = F.when(dropouts > 0, risk), F.when(retained > 0, risk)
-    overlapping = (F.min(of_dropouts) < F.max(of_retained)) & (
-        F.min(of_retained) < F.max(of_dropouts)
-    )
+    classes = F.when(dropouts > 0, risk), F.when(retained > 0, risk)
+    lows, highs = [F.min(own) for own in classes], [F.max(own) for own in classes]
+    # The median, kept to where both outcomes occur, stays put however far one risk strays.
+    center = F.least(F.greatest(F.percentile_approx(risk, 0.5, 100), *lows), *highs)
     return counts.groupBy(*PER_MODEL).agg(
         F.sum(dropouts + retained).alias("n"),
         _brier(risk).alias("brier_before"),
-        overlapping.alias("overlapping"),
-        F.avg(risk).alias("center"),
-        F.stddev_pop(risk).alias("spread"),
+        ((lows[0] < highs[1]) & (lows[1] < highs[0])).alias("overlapping"),
+        center.alias("center"),
+        # At this scale the squares of neither the greatest nor the usual risks leave the doubles.
+        F.sqrt(F.max(F.abs(risk))).alias("spread"),
         F.log(F.try_divide(F.sum(dropouts), F.sum(retained))).alias("log_odds"),
     )
 
 
 def _newton_sums(counts: DataFrame, searches: Mapping[str, _Search]) -> DataFrame:
     """Log-loss, its gradient and its curvature at the trial point of every search."""
-    settings = [[s.center, s.spread, *s.trial.tolist()] for s in searches.values()]
-    own = F.map_from_arrays(F.lit(list(searches)), F.lit(settings))[F.col("model_name")]
-    center, spread, intercept, slope = (F.col("own")[index] for index in range(4))
-    x, z, p = F.col("x"), F.col("z"), F.col("p")
-    dropouts, rows = F.col("dropouts"), F.col("dropouts") + F.col("retained")
-    softplus = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
-    miss, variance = rows * p - dropouts, rows * p * (1 - p)
+    points = [
+        {"model_name": name, "center": s.center, "spread": s.spread, "trial": s.trial.tolist()}
+        for name, s in searches.items()
+    ]
+    trials = small_frame(counts.sparkSession, points, _TRIALS)
+    x, z, p, q, dropouts, retained = map(F.col, ("x", "z", "p", "q", "dropouts", "retained"))
+    doubt = (dropouts + retained) * F.log1p(F.exp(-F.abs(z)))
+    too_high, too_low, variance = retained * p, dropouts * q, (dropouts + retained) * p * q
     return (
-        counts.where(F.col("model_name").isin(list(searches)))
-        .withColumn("own", own)
-        .withColumn("x", (F.col("risk") - center) / spread)
-        .withColumn("z", intercept + slope * x)
-        .withColumn("p", logistic(z))
+        attach(counts, trials, PER_MODEL, salt=hash_salt("risk"))
+        .withColumn("x", (F.col("risk") - F.col("center")) / F.col("spread"))
+        .withColumn("z", F.col("trial")[0] + F.col("trial")[1] * x)
+        .withColumns({"p": logistic(z), "q": logistic(-z)})
         .groupBy(*PER_MODEL)
         .agg(
-            F.sum(rows * softplus - dropouts * z).alias("loss"),
-            F.array(F.sum(miss), F.sum(miss * x)).alias("gradient"),
+            F.sum(doubt + F.greatest(retained * z, -dropouts * z)).alias("loss"),
+            F.array([F.sum((too_high - too_low) * factor) for factor in (1, x)]).alias("gradient"),
+            F.array([F.sum((too_high + too_low) * f) for f in (1, F.abs(x))]).alias("magnitude"),
             F.array([F.sum(variance * factor) for factor in (1, x, x * x)]).alias("curvature"),
             _brier(p).alias("brier"),
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwatch.models.features import TrainingProfile
+from cohortwatch.models.features import Vocabulary, learn_scales
 from cohortwatch.operators.cohorts import ClassSizes, training_set, with_fold, with_split
 from cohortwatch.operators.drift import drift
 from cohortwatch.operators.quantiles import quantiles, sketched_quantiles
@@ -49,7 +49,7 @@ def cohort_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise the numeric features of both sets with the moments of the training set."""
     students = read_table(spark, data_dir, "students")
-    terms = TrainingProfile.of(training_set(students)).space.numeric
+    terms = learn_scales(training_set(students))
     scaled = [term.standardised().alias(f"z_{term.name}") for term in terms]
     return with_split(students).select("student_id", "split", *scaled)
 
@@ -57,19 +57,20 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which indicator a student's major and first-gen code set; none if unseen in training."""
     students = read_table(spark, data_dir, "students")
-    space = TrainingProfile.of(training_set(students)).space
+    vocabulary = Vocabulary.of(training_set(students))
     encoded = []
-    for name, known in space.categories.items():
-        encoded.append(space.category_index(name).alias(f"{name}_slot"))
-        encoded.append(F.lit(len(known)).alias(f"{name}_width"))
-    return with_split(students).select("student_id", "split", *encoded)
+    for name, width in vocabulary.widths.items():
+        encoded += [f"{name}_slot", F.lit(width).alias(f"{name}_width")]
+    with_slots = vocabulary.with_slots(with_split(students), "student_id")
+    return with_slots.select("student_id", "split", *encoded)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the models' input matrix, with a row per student and occupied slot."""
     students = read_table(spark, data_dir, "students")
-    space = TrainingProfile.of(training_set(students)).space
-    return space.entries(with_split(students), "student_id")
+    train = training_set(students)
+    vocabulary, scales = Vocabulary.of(train), learn_scales(train)
+    return vocabulary.matrix_entries(with_split(students), "student_id", scales)
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

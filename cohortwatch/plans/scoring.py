@@ -69,10 +69,10 @@ def current_cohort_outreach(
     return listed
 
 
-def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def permutation_importance(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
     """Measure how much the saved model's holdout ROC area falls when a feature is shuffled."""
     holdout = holdout_set(read_table(spark, data_dir, "students"))
-    return shuffle_importance(holdout, saved_model(spark, data_dir))
+    return shuffle_importance(holdout, saved_model(spark, data_dir), exact=exact)
 
 
 def propensity_score(spark: SparkSession, data_dir: str) -> DataFrame:

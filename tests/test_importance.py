@@ -3,21 +3,25 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from cohortwatch.functions.draws import random_bits
+from cohortwatch.models import importance
 from cohortwatch.models.features import Term
 from cohortwatch.models.forest import ForestSettings, fit_forest
-from cohortwatch.models.importance import shuffle_importance, shuffled_copies
+from cohortwatch.models.importance import numbered, shuffle_importance, shuffled_copies
 from cohortwatch.models.linear import LinearModel
 from cohortwatch.operators.cohorts import holdout_set
 from cohortwatch.plans import scoring, training
 from cohortwatch.schema import CATEGORICAL_FEATURES, FEATURES
+from cohortwatch.sources.tables import read_table
 from tests.brute_force import complete_students, pair_share
 from tests.builders import student, students_frame
 
 
 def test_each_copy_permutes_one_feature_across_the_whole_table(spark):
     rows = spark.range(2000).selectExpr("id AS student_id", "id AS a", "id AS b")
-    copies = shuffled_copies(rows, ["a", "b"], repeats=3, rings=20).toPandas()
+    copies = shuffled_copies(numbered(rows), ["a", "b"], repeats=range(3)).toPandas()
     permutations = set()
     for (shuffled, _), copy in copies.sort_values("student_id").groupby(["shuffled", "repeat"]):
         feature, other = ("a", "b") if shuffled == 0 else ("b", "a")
@@ -27,6 +31,25 @@ def test_each_copy_permutes_one_feature_across_the_whole_table(spark):
     assert len(permutations) == 6
 
 
+def test_exact_importances_equal_the_same_shuffles_in_memory(spark, sample, many_slices, monkeypatch):
+    weights = {"first_term_gpa": 0.83, "weekly_lms_logins": 0.1271, "age": -0.013713}
+    holdout = holdout_set(read_table(spark, sample, "students"))
+    draws = {f"draw{n}": random_bits("student_id", 23, F.lit(n)) for n in range(15)}
+    rows = holdout.withColumns(draws).orderBy("student_id").toPandas()
+
+    def area(students):
+        staying = sum(weight * students[name] for name, weight in weights.items())
+        return pair_share(-staying, students.dropout)
+
+    monkeypatch.setattr(importance, "ROWS_AT_ONCE", 8 * 9 * len(rows))
+    model = LinearModel({Term(name): weight for name, weight in weights.items()})
+    orders = [rows[draw].to_numpy().argsort().argsort() for draw in draws]
+    for feature, _, baseline, found in shuffle_importance(holdout, model).collect():
+        areas = [area(rows.assign(**{feature: rows[feature].to_numpy()[o]})) for o in orders]
+        assert baseline == pytest.approx(area(rows), abs=1e-12, rel=0)
+        assert found == pytest.approx(baseline - np.mean(areas), abs=1e-12, rel=0)
+
+
 def test_importances_agree_with_shuffling_in_memory(spark, warehouse):
     holdout = complete_students(warehouse).query("entry_cohort == 2023")
     effects = {name: np.zeros(len(holdout)) for name in FEATURES}

@@ -16,6 +16,7 @@ from cohortwatch.plans import evaluation
 from cohortwatch.plans.inputs import holdout_scores
 from tests.brute_force import mean_precision, newton_logistic, pair_share
 from tests.builders import tuples
+from tests.execution import physical_plan
 
 TIED = ([0.9, 0.8, 0.8, 0.8, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1], [1, 1, 0, 1, 0, 1, 0, 0, 0, 0])
 
@@ -193,3 +194,35 @@ def test_calibration_of_hard_and_impossible_cases(spark):
     for name in impossible:
         assert (found[name].intercept, found[name].slope, found[name].brier_after) == (None,) * 3
     assert found["constant"].brier_before == 0.25
+
+
+def test_one_extreme_risk_does_not_stop_the_calibration(spark):
+    risk, dropout = noisy_model(200)
+    models = {
+        "plain": (risk, dropout),
+        "extreme_dropout": ([*risk, 1e12], [*dropout, 1]),
+        "extreme_stayer": ([*risk, 1e12], [*dropout, 0]),
+        "both_ends": ([*risk, 1e12, -1e9], [*dropout, 1, 1]),
+    }
+    found = {row.model_name: row for row in fit_sigmoids(scores(spark, **models)).collect()}
+    for name, (risk, dropout) in models.items():
+        z = found[name].intercept + found[name].slope * np.array(risk)
+        misses = np.where(dropout, -np.exp(-np.logaddexp(0, z)), np.exp(-np.logaddexp(0, -z)))
+        for terms in misses, misses * risk:
+            assert abs(terms.sum()) < 1e-11 * np.abs(terms).sum()
+    assert found["extreme_dropout"].slope == pytest.approx(found["plain"].slope)
+
+
+def test_roc_areas_alone_equal_brute_force_across_tasks_and_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    models = {"tied": TIED, "noisy": noisy_model(300), "one_class": ([0.1, 0.9], [1, 1])}
+    found = metrics.roc_areas(scores(session, **models), PER_MODEL).collect()
+    expected = {name: (len(own[0]), pair_share(*own)) for name, own in models.items()}
+    assert {name: pytest.approx((n, area), abs=1e-14) for name, n, area in found} == expected
+
+
+def test_the_curve_exchanges_its_sorted_rows_only_once(spark, many_slices):
+    plan = physical_plan(roc_points(scores(spark, noisy=noisy_model(300)), PER_MODEL))
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1

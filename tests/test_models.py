@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from cohortwatch.models.contest import FOREST, LOGISTIC, Contest, hold_contest
+from cohortwatch.models.features import Term
 from cohortwatch.models.forest import DEPTH_LIMIT, ForestData, ForestSettings, fit_forest
 from cohortwatch.models.linear import LinearModel, fit_logistic
 from cohortwatch.models.search import draw_settings, search_forest
@@ -82,7 +83,7 @@ def test_the_forests_risk_is_the_mean_over_all_its_distinct_trees(students, fitt
     forest = fitted[FOREST]
     trees = [tree for grove in forest.groves.stages for tree in grove.trees]
     assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == SMALL_FOREST.n_trees
-    scored = forest.space.with_vector(forest.score(holdout_set(students)), forest.inputs())
+    scored = forest.space.with_vector(forest.with_risk(forest.encode(holdout_set(students))))
     for features, risk in scored.select("features", "risk").head(5):
         staying = np.mean([tree.predictProbability(features)[1] for tree in trees])
         assert risk == pytest.approx(1 - staying)
@@ -149,6 +150,20 @@ def test_each_saved_model_replaces_the_last_and_scores_alike(spark, students, fi
     assert not any(entry.is_dir() for entry in (tmp_path / "model").iterdir())
 
 
+def test_a_model_of_fifty_thousand_terms_is_saved_loaded_and_applied(spark, tmp_path):
+    model = LinearModel({Term("major", str(number)): number / 50_000 for number in range(50_000)})
+    loaded = load_model(spark, save_model(spark, model, str(tmp_path)))
+    students = students_frame(spark, [student(1, major="25000"), student(2, major="new")])
+    assert risks(loaded, students) == pytest.approx([1 / (1 + np.exp(0.5)), 0.5])
+
+
+@pytest.mark.parametrize("name", [LOGISTIC, FOREST])
+def test_joined_categories_score_like_constant_ones(students, fitted, monkeypatch, name):
+    expected = risks(fitted[name], holdout_set(students))
+    monkeypatch.setattr("cohortwatch.operators.lookup.LITERAL_ENTRIES", 0)
+    assert risks(fitted[name], holdout_set(students)) == expected
+
+
 @pytest.mark.parametrize("name", [LOGISTIC, FOREST])
 def test_unseen_categories_score_alike_and_extremes_stay_in_range(spark, fitted, name):
     newcomers = [

@@ -1,10 +1,12 @@
-"""Where intermediate results go, and the limits on what is fetched."""
+"""Where intermediate results go, and how code reaches the tasks."""
 
+import zipfile
 from unittest.mock import Mock
 
 import pytest
+from pyspark import SparkFiles
 
-from cohortwatch.runtime import collect_at_most, new_folder, run_together, shared_folder
+from cohortwatch.runtime import new_folder, run_together, shared_folder, ship_package
 
 
 def session_without_folder(master, setting=None):
@@ -32,10 +34,11 @@ def test_new_folders_are_distinct_and_shared(spark):
     assert first.startswith(shared_folder(spark))
 
 
-def test_too_many_rows_are_an_error_rather_than_a_cut(spark):
-    assert len(collect_at_most(spark.range(3), 3, "things")) == 3
-    with pytest.raises(ValueError, match="at most 3 things"):
-        collect_at_most(spark.range(4), 3, "things")
+def test_tasks_can_import_the_shipped_package(spark):
+    ship_package(spark)
+    (archive,) = (file for file in spark.sparkContext.listFiles if file.endswith(".zip"))
+    with zipfile.ZipFile(SparkFiles.get(archive.rpartition("/")[2])) as sources:
+        assert "cohortwatch/runtime.py" in sources.namelist()
 
 
 def test_concurrent_steps_keep_their_order_and_their_errors(spark):
