@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from cohortwatch.defaults import HOLDOUT_YEAR, SEED
 from cohortwatch.functions.draws import random_bits
-from cohortwatch.operators.ordering import sort_rows
-from cohortwatch.schema import LABEL, STUDENTS, require_columns
+from cohortwatch.operators.ordering import latest_per_key, sort_rows
+from cohortwatch.schema import LABEL, STUDENTS, UPDATE_ORDER, require_columns
+
+
+def current_records(students: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each student's newest update, or their row of ``students`` if they have none."""
+    newest = latest_per_key(updates, "student_id", UPDATE_ORDER).select(students.columns)
+    changed = updates.select("student_id").distinct()
+    return students.join(changed, "student_id", "left_anti").unionByName(newest)
 
 
 def with_known_outcome(students: DataFrame) -> DataFrame:

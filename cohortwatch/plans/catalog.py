@@ -9,6 +9,7 @@ from cohortwatch.plans import (
     early_alert,
     evaluation,
     features,
+    follow_up,
     intake,
     live,
     outreach,
@@ -17,7 +18,18 @@ from cohortwatch.plans import (
     training,
 )
 
-_MODULES = (intake, reports, features, training, early_alert, evaluation, outreach, scoring, live)
+_MODULES = (
+    intake,
+    reports,
+    features,
+    training,
+    early_alert,
+    evaluation,
+    outreach,
+    scoring,
+    follow_up,
+    live,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

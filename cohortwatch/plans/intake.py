@@ -7,6 +7,7 @@ from cohortwatch.operators.quality import VALID_RANGES, bring_into_range, count_
 from cohortwatch.runtime import new_folder
 from cohortwatch.sources.cohort_table import cohort_table, merge_backlog
 from cohortwatch.sources.csv_files import read_cohort, write_cohort
+from cohortwatch.sources.record_history import RecordHistory
 from cohortwatch.sources.rosters import check_lines, load_rosters
 from cohortwatch.sources.tables import read_table
 
@@ -62,3 +63,17 @@ def cohort_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     table.start_from(read_table(spark, data_dir, "students"))
     merge_backlog(table, read_table(spark, data_dir, "student_updates"))
     return table.read()
+
+
+def student_record_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep every version of each student's record, so that any past date can be reported on.
+
+    The first run starts the history from ``students``. Running again, after a stop or with a longer
+    feed, is always safe. Returns the history as stored.
+    """
+    history = RecordHistory(spark, output_dir or new_folder(spark, "history"))
+    history.start_from(read_table(spark, data_dir, "students"))
+    merge_backlog(history, read_table(spark, data_dir, "student_updates"))
+    return history.read()

@@ -88,3 +88,20 @@ VALUES_IN_RANGE = """
 """
 
 COHORT_AFTER_UPDATES = CURRENT_RECORDS
+
+_RECORD = ", ".join(STUDENTS.names[1:])
+
+RECORD_VERSIONS = f"""
+    WITH records AS (
+        SELECT *, [struct_pack({_RECORD})] AS record
+        FROM (SELECT * FROM students UNION ALL BY NAME SELECT * FROM student_updates)
+        QUALIFY row_number() OVER (PARTITION BY student_id, updated_at ORDER BY update_id DESC) = 1
+    ),
+    changes AS (
+        SELECT * FROM records QUALIFY record IS DISTINCT FROM
+            lag(record) OVER (PARTITION BY student_id ORDER BY updated_at NULLS FIRST)
+    )
+    SELECT student_id, (row_number() OVER own)::INT AS version_no, {_RECORD},
+           update_id, updated_at AS valid_from, lead(updated_at) OVER own AS valid_to
+    FROM changes WINDOW own AS (PARTITION BY student_id ORDER BY updated_at NULLS FIRST)
+"""

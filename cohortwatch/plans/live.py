@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwatch.plans.inputs import saved_model
 from cohortwatch.runtime import new_folder
 from cohortwatch.sources.tables import read_table, stream_table
+from cohortwatch.streaming.alerts import RiskAlerts
 from cohortwatch.streaming.requests import DailyRiskMonitor, LatestRiskTable, RequestScorer
 from cohortwatch.streaming.retention import LiveRetentionReport
 from cohortwatch.streaming.short_lists import LiveShortLists
@@ -57,3 +58,13 @@ def stream_at_risk_list(
     folder = output_dir or new_folder(spark, "live-lists")
     job = LiveShortLists(spark, folder, read_table(spark, data_dir, "students"))
     return job.catch_up(stream_table(spark, data_dir, "model_scores"))
+
+
+def stream_risk_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Alert advisors when a registrar's change lifts an open case over the outreach threshold."""
+    folder = output_dir or new_folder(spark, "risk-alerts")
+    students = read_table(spark, data_dir, "students")
+    job = RiskAlerts(spark, folder, students, saved_model(spark, data_dir))
+    return job.catch_up(stream_table(spark, data_dir, "student_updates"))

@@ -45,3 +45,22 @@ SHORT_LISTS_BY_COHORT = f"""
            major, risk
     FROM scores QUALIFY list_rank <= 20
 """
+
+THRESHOLD_CROSSINGS = f"""
+    WITH records AS MATERIALIZED (
+        SELECT *, row_number() OVER (ORDER BY updated_at NULLS FIRST, update_id) AS place
+        FROM (SELECT * FROM students UNION BY NAME SELECT * FROM student_updates)
+    ),
+    {scored_by_terms("records", "place")},
+    compared AS (
+        SELECT *, lag(risk) OVER (PARTITION BY student_id ORDER BY place) AS previous_risk,
+               quantile_cont(risk, 0.8) FILTER (
+                   update_id IS NULL AND entry_cohort = 2023 AND retained_to_year2 IN (0, 1)
+               ) OVER () AS threshold
+        FROM records JOIN risks USING (place)
+    )
+    SELECT update_id, student_id, updated_at, major, previous_risk, risk, threshold
+    FROM compared
+    WHERE update_id IS NOT NULL AND retained_to_year2 IS NULL AND risk >= threshold
+      AND coalesce(previous_risk < threshold, true)
+"""

@@ -59,6 +59,9 @@ STUDENT_UPDATES = StructType(
     ]
 )
 
+# Of two updates of a student, the one that is greater in these columns is the newer.
+UPDATE_ORDER = ("updated_at", "update_id")
+
 SCORING_REQUESTS = StructType(
     [
         StructField("request_id", LongType()),

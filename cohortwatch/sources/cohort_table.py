@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortwatch.schema import STUDENT_UPDATES, STUDENTS
+from cohortwatch.schema import STUDENT_UPDATES, STUDENTS, UPDATE_ORDER
+from cohortwatch.sources.record_history import RecordHistory
 from cohortwatch.sources.stored import KeyedTable
 
 
@@ -19,10 +20,10 @@ def cohort_table(
     update and are null for a student who has none.
     """
     schema = StructType([STUDENT_UPDATES[name] for name in (*columns, "update_id", "updated_at")])
-    return KeyedTable(spark, f"{folder}/cohort", schema, "student_id", ["updated_at", "update_id"])
+    return KeyedTable(spark, f"{folder}/cohort", schema, "student_id", UPDATE_ORDER)
 
 
-def merge_backlog(table: KeyedTable, updates: DataFrame, batches: int = 3) -> None:
+def merge_backlog(table: KeyedTable | RecordHistory, updates: DataFrame, batches: int = 3) -> None:
     """Merge a backlog in order of arrival, in ``batches`` steps that are stored one by one."""
     update_id = F.col("update_id")
     first, last = updates.agg(F.min(update_id), F.max(update_id)).first()

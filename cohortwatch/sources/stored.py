@@ -102,47 +102,3 @@ class KeyedTable:
 
     def _changes_path(self, version: int) -> str:
         return f"{self.path}/changes/{version:010d}"
-
-
-class Ledger:
-    """An append-only table that takes each ``key`` once, however late it is offered again.
-
-    The table is its own record of the keys seen. Streaming state would be a second copy of them
-    that grows for ever on the executors and has to be rebuilt whenever one is lost.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str) -> None:
-        self.spark, self.path, self.schema, self.key = spark, path, schema, key
-
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store the rows whose keys no earlier batch had, and return them as stored."""
-        own_folder = f"{self.path}/batch={batch_id}"
-        offered = conform(rows, self.schema).dropDuplicates([self.key])
-        try:
-            is_first = not Folder(self.spark, self.path).exists()
-            fresh = offered if is_first else self._unseen(offered.persist(), batch_id)
-            fresh.write.parquet(own_folder, mode="overwrite")
-        finally:
-            offered.unpersist()
-        return self.spark.read.schema(self.schema).parquet(own_folder)
-
-    def read(self) -> DataFrame:
-        """All rows stored so far."""
-        return self._stored().drop("batch")
-
-    def _unseen(self, offered: DataFrame, batch_id: int) -> DataFrame:
-        """The offered rows whose keys are in no earlier batch, in files of a sensible size.
-
-        Only the batch's range of keys is read back. Where keys rise over time, Parquet's own
-        statistics thereby skip all but the recent past.
-        """
-        key = F.col(self.key)
-        low, high = offered.agg(F.min(key), F.max(key)).first()
-        earlier = self._stored().where((F.col("batch") < batch_id) & key.between(low, high))
-        # Spark can broadcast a small batch to find its repeats, but not in a direct anti join.
-        repeats = earlier.select(key).join(offered, self.key, "left_semi")
-        return offered.join(repeats, self.key, "left_anti").hint("rebalance")
-
-    def _stored(self) -> DataFrame:
-        paths = [self.path] if Folder(self.spark, self.path).exists() else []
-        return self.spark.read.schema(f"{self.schema.toDDL()}, batch BIGINT").parquet(*paths)

@@ -2,13 +2,15 @@
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortwatch.functions.dates import utc_day
 from cohortwatch.models.base import RiskModel
 from cohortwatch.operators.quality import fill_features
-from cohortwatch.sources.stored import KeyedTable, Ledger, VersionedTable
+from cohortwatch.sources.batch_log import Ledger
+from cohortwatch.sources.stored import KeyedTable, VersionedTable
 from cohortwatch.streaming.job import StreamJob
 
 _SCORES = "request_id BIGINT, student_id BIGINT, requested_at TIMESTAMP, risk DOUBLE"
@@ -75,7 +77,7 @@ class DailyRiskMonitor(_RequestJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
             self._scored(stream.dropna(subset=["requested_at"]))
-            .withColumn("request_day", _utc_day(F.col("requested_at")))
+            .withColumn("request_day", utc_day(F.col("requested_at")))
             .select(self._counted.schema.names)
         )
 
@@ -106,8 +108,3 @@ class DailyRiskMonitor(_RequestJob):
     @cached_property
     def _days(self) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/days", StructType.fromDDL(_DAILY))
-
-
-def _utc_day(instant: Column) -> Column:
-    """The date in UTC. A cast to date would follow the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))

@@ -1,45 +1,66 @@
 """The retention report, kept current from the registrar's change feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cohortwatch.operators.retention import BY_COHORT, sql_report
-from cohortwatch.schema import LABEL
-from cohortwatch.sources.cohort_table import cohort_table
+from cohortwatch.functions.numeric import exact_ratio, round_half_away
+from cohortwatch.operators.ordering import latest_per_key
+from cohortwatch.schema import LABEL, STUDENT_UPDATES, UPDATE_ORDER, conform
+from cohortwatch.sources.batch_log import BatchLog
 from cohortwatch.sources.stored import VersionedTable
 from cohortwatch.streaming.job import StreamJob
 
-_REPORT = "entry_cohort INT, cohort_size BIGINT, retention_pct DOUBLE"
+_FACTS = ("entry_cohort", LABEL)
+_RECORDS = StructType([STUDENT_UPDATES[name] for name in ("student_id", *_FACTS, *UPDATE_ORDER)])
+_SUMS = "entry_cohort INT, cohort_size BIGINT, n_labelled BIGINT, label_sum BIGINT"
 
 
 class LiveRetentionReport(StreamJob):
     """Holds size and retention per entry year, starting from ``students``.
 
-    An update may move a student to another year or change their outcome, so counting updates is
-    not enough. The job keeps those two facts per student and refreshes the report from them.
+    An update may move a student to another year or change their outcome. So each batch looks up
+    the students whom it concerns, takes their old records out of the yearly sums and puts their
+    new ones in. ``students`` is step 0, and batch n is step n + 1.
     """
 
     def __init__(self, spark: SparkSession, folder: str, students: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._students = students
-        self._records = cohort_table(spark, folder, ["student_id", "entry_cohort", LABEL])
-        self._report = VersionedTable(spark, f"{folder}/report", StructType.fromDDL(_REPORT))
+        self._students = conform(students, _RECORDS, optional=UPDATE_ORDER)
+        self._records = BatchLog(spark, f"{folder}/records", _RECORDS, "student_id")
+        self._sums = VersionedTable(spark, f"{folder}/sums", StructType.fromDDL(_SUMS))
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        self._records.start_from(self._students)
+        if self._sums.latest() is None:
+            stored = self._records.append(0, self._students.repartitionByRange("student_id"))
+            self._add(0, stored.withColumn("sign", F.lit(1)))
         return super().start(stream, every)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(self._records.schema.names)
+        return stream.select(_RECORDS.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._records.merge(batch)
-        self._report.write(batch_id, self._fresh_report())
+        step = batch_id + 1
+        changes = self._records.append(step, latest_per_key(batch, "student_id", UPDATE_ORDER))
+        earlier = self._records.matching(changes, step).withColumn("was", F.struct(*UPDATE_ORDER))
+        old, new = (
+            F.max_by(F.struct(*_FACTS, F.lit(sign).alias("sign")), order)
+            for sign, order in ((-1, F.col("was")), (1, F.struct(*UPDATE_ORDER)))
+        )
+        known = earlier.unionByName(changes, allowMissingColumns=True)
+        moves = known.groupBy("student_id").agg(F.array_compact(F.array(old, new)).alias("moves"))
+        self._add(step, moves.select(F.inline("moves")))
 
     def result(self) -> DataFrame:
-        no_updates_yet = self._report.latest() is None
-        return self._fresh_report() if no_updates_yet else self._report.read()
+        rate = round_half_away(100 * exact_ratio(F.col("label_sum"), F.col("n_labelled")), 1)
+        report = self._sums.read().select("entry_cohort", "cohort_size", rate.alias("retention_pct"))
+        return report.orderBy(F.asc_nulls_last("entry_cohort"))
 
-    def _fresh_report(self) -> DataFrame:
-        return sql_report(self._records.read(), BY_COHORT)
+    def _add(self, step: int, records: DataFrame) -> None:
+        sign, label = F.col("sign"), F.col(LABEL)
+        tallies = records.select("entry_cohort", sign, F.when(label.isNotNull(), sign), sign * label)
+        before = self._sums.read(before=step)
+        totals = [F.sum(name).alias(name) for name in before.columns[1:]]
+        after = before.union(tallies).groupBy("entry_cohort").agg(*totals)
+        self._sums.write(step, after.where(F.col("cohort_size") > 0))

@@ -9,6 +9,8 @@ from cohortwatch.plans import (
     evaluation_sql,
     features,
     features_sql,
+    follow_up,
+    follow_up_sql,
     intake,
     intake_sql,
     live,
@@ -29,6 +31,7 @@ STATEMENTS = {
     intake.cohort_validation: intake_sql.VIOLATIONS_PER_COLUMN,
     intake.bounded_values: intake_sql.VALUES_IN_RANGE,
     intake.cohort_upsert: intake_sql.COHORT_AFTER_UPDATES,
+    intake.student_record_history: intake_sql.RECORD_VERSIONS,
     reports.cohort_overview: reports_sql.HEADLINE_FIGURES,
     reports.retention_by_cohort: reports_sql.RETENTION_BY_COHORT,
     reports.retention_by_first_gen: reports_sql.RETENTION_BY_FIRST_GEN,
@@ -76,6 +79,8 @@ STATEMENTS = {
     scoring.risk_reasons: scoring_sql.RISK_REASONS,
     scoring.current_cohort_outreach: scoring_sql.OPEN_CASE_OUTREACH,
     scoring.propensity_score: scoring_sql.PROPENSITIES,
+    follow_up.early_warning_audit: follow_up_sql.WARNINGS_BY_MONTH,
+    live.stream_risk_alerts: live_sql.THRESHOLD_CROSSINGS,
     live.stream_score_requests: live_sql.RECORDED_SCORES,
     live.stream_latest_student_risk: live_sql.LATEST_STUDENT_RISKS,
     live.stream_daily_risk_monitor: live_sql.DAILY_RISKS,

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortwatch.plans import intake, intake_sql
-from cohortwatch.sources import stored
-from cohortwatch.sources.stored import KeyedTable, Ledger, VersionedTable
+from cohortwatch.sources import batch_log, stored
+from cohortwatch.sources.batch_log import BatchLog, Ledger
+from cohortwatch.sources.stored import KeyedTable, VersionedTable
 from tests.builders import frame, tuples
 from tests.compare import assert_matches_sql
+from tests.execution import physical_plan
 
 COLUMNS = "key INT, serial INT, note STRING"
 SCHEMA = StructType().add("key", "integer").add("serial", "integer").add("note", "string")
@@ -72,6 +74,29 @@ def test_a_ledger_takes_each_key_once_even_when_a_batch_is_replayed(spark, tmp_p
     assert tuples(ledger.read().drop("note"), "key") == [(1, 2), (5, 0), (9, 0)]
 
 
+def test_a_log_merges_its_runs_and_survives_a_stop_in_between(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_log, "FAN_IN", 2)
+    log = BatchLog(spark, str(tmp_path), SCHEMA, "key")
+    batches = [frame(spark, [(1000 * number, number, None)], COLUMNS) for number in range(5)]
+    for number in range(3):
+        log.append(number, batches[number])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(type(batches[3]), "repartitionByRange", None)
+        log.append(3, batches[3])
+    assert (log.next_batch_id(), log.read().count()) == (3, 3)
+
+    for number in (3, 4):
+        log.append(number, batches[number])
+    assert sorted(row.serial for row in log.read().collect()) == [0, 1, 2, 3, 4]
+    assert len({file.rpartition("/")[0] for file in log.read().inputFiles()}) == 2
+
+    found = log.matching(batches[0].union(batches[4]), before=5)
+    assert sorted(row.key for row in found.collect()) == [0, 4000]
+    assert "LessThanOrEqual(key,0)),And(GreaterThanOrEqual(key,4000)" in physical_plan(
+        found, "formatted"
+    )
+
+
 def test_an_upsert_that_was_stopped_can_be_run_again(spark, sample, tmp_path, monkeypatch):
     merge = KeyedTable.merge
 

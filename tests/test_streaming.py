@@ -12,6 +12,7 @@ from cohortwatch.operators.quality import fill_features
 from cohortwatch.plans import live, live_sql
 from cohortwatch.plans.inputs import saved_model
 from cohortwatch.sources.tables import read_table, stream_table
+from cohortwatch.streaming.alerts import RiskAlerts
 from cohortwatch.streaming.requests import DailyRiskMonitor, LatestRiskTable, RequestScorer
 from cohortwatch.streaming.retention import LiveRetentionReport
 from cohortwatch.streaming.short_lists import LiveShortLists
@@ -29,6 +30,7 @@ STREAMS = {
         UPDATES,
         live_sql.RETENTION_AFTER_UPDATES,
     ),
+    RiskAlerts: (live.stream_risk_alerts, UPDATES, live_sql.THRESHOLD_CROSSINGS),
     LiveShortLists: (live.stream_at_risk_list, SCORES, live_sql.SHORT_LISTS_BY_COHORT),
 }
 
