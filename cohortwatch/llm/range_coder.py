@@ -35,13 +35,14 @@ _FRAME = struct.Struct("<4sI")
 _HEADER = struct.Struct("<QII")
 
 _LANE_IDS = 500
-_WEIGHT_BITS = 9
+# Together these keep every mass within a 32-bit integer.
+_WEIGHT_BITS = 8
 _MAX_SHARE_BITS = 22
 _LEVELS = 16
-# The models learn from every step at first. Later they change slowly, and learn from every fourth.
-_EARLY_STEPS = 64
-_LEARN_EVERY = 4
-_REFRESH_EVERY = 32
+# The models learn from every step at first. Later they change slowly, and learn from every eighth.
+_EARLY_STEPS = 32
+_LEARN_EVERY = 8
+_REFRESH_EVERY = 64
 _WORD = 1 << 32
 
 
@@ -109,17 +110,17 @@ class _Successors:
         self._seen = np.full(1 << bits, 2, np.int32)
         self._best = np.zeros(1 << bits, np.int64)
         self._pairs = np.zeros(4 << bits, np.int32)
-        self._published = np.zeros(1 << bits, np.uint32)
+        self._published = np.zeros(1 << bits, np.int32)
 
     def predict(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The likeliest symbol, and a level of confidence that grows with its share so far."""
-        published = self._published.take(contexts).astype(np.int64)
+        published = self._published.take(contexts)
         return published >> 4, published & 15
 
     def refresh(self) -> None:
         """Let the predictions reflect what has been learned."""
         level = np.minimum((self._best >> 32) * _LEVELS // self._seen, _LEVELS - 1)
-        self._published = (self._best << 4 | level).astype(np.uint32)
+        self._published = (self._best << 4 | level).astype(np.int32)
 
     def learn(self, contexts: np.ndarray, symbols: np.ndarray) -> None:
         pairs = _hash_pair(contexts, symbols) & (len(self._pairs) - 1)
@@ -148,10 +149,11 @@ class _Mixture(NamedTuple):
     def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The mass of all smaller symbols, and each symbol's own."""
         start, size = self.weight * self.below.take(symbols), self.weight * self.share.take(symbols)
+        narrow = symbols.astype(np.int32)
         for guess, mass in ((self.guess1, self.mass1), (self.guess2, self.mass2)):
-            start += mass * (guess < symbols)
-            size += mass * (guess == symbols)
-        return start.view(np.uint64), size.view(np.uint64)
+            start += mass * (guess < narrow)
+            size += mass * (guess == narrow)
+        return start.astype(np.uint64), size.astype(np.uint64)
 
     def symbol_at(self, points: np.ndarray, owners: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold the points: without the guesses, order 0 is left."""
@@ -183,7 +185,7 @@ class _Model:
     def predict(self) -> _Mixture:
         guess1, level1 = self._order1.predict(self._context1)
         guess2, level2 = self._order2.predict(self._context2)
-        situation = (level1 * _LEVELS + level2) * 2 + (guess1 == guess2)
+        situation = ((level1 * _LEVELS + level2) * 2 + (guess1 == guess2)).astype(np.int64)
         weight, mass1, mass2 = (table.take(situation) for table in self._weights)
         return _Mixture(self._below, self._share, weight, guess1, mass1, guess2, mass2, situation)
 
@@ -213,9 +215,9 @@ class _Model:
     def _refresh(self) -> None:
         """Turn the counts into shares and mixing weights. No symbol's mass is ever zero."""
         total = 1 << self._share_bits
-        self._share = self._counts * (total - len(self._counts)) // self._counts.sum() + 1
-        self._share[self._share.argmax()] += total - self._share.sum()
-        self._below = bounds_of(self._share)
+        share = self._counts * (total - len(self._counts)) // self._counts.sum() + 1
+        share[share.argmax()] += total - share.sum()
+        self._share, self._below = share.astype(np.int32), bounds_of(share).astype(np.int32)
         self._owners = None
         self._order1.refresh()
         self._order2.refresh()
@@ -223,7 +225,7 @@ class _Model:
         neither, first, second, both = self._outcomes.reshape(-1, 4).T
         cases, whole = neither + first + second + both, 1 << _WEIGHT_BITS
         weight1, weight2 = first * (whole - 1) // cases, (second + both) * (whole - 1) // cases
-        self._weights = (whole - weight1 - weight2, weight1 * total, weight2 * total)
+        self._weights = np.int32([whole - weight1 - weight2, weight1 * total, weight2 * total])
 
 
 class _Encoder:
@@ -274,7 +276,7 @@ class _Decoder:
         self._next = starts + 2
 
     def peek(self, bits: int) -> np.ndarray:
-        return (self._code // (self._range >> bits)).view(np.int64)
+        return (self._code // (self._range >> bits)).astype(np.int32)
 
     def take(self, start: np.ndarray, size: np.ndarray, bits: int) -> None:
         unit = self._range >> bits

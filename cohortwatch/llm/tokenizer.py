@@ -9,7 +9,6 @@ import os
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -29,16 +28,15 @@ _WORDWISE_STEPS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "ByteLevel", "add_prefix_space": False},
 )
-_WORD_SPLITTERS = (
-    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-)
+_SPLIT_KEEPING_SPACE = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+_SPLIT_DROPPING_SPACE = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 _AT_ONCE = 256
+_END = -1
 
 
 class Tokens(NamedTuple):
@@ -114,8 +112,7 @@ class _JsonTokenizer(Tokenizer):
             and not (model.get("ignore_merges") or model.get("fuse_unk"))
         )
         self._wordwise = _is_wordwise(settings)
-        unconditional = (t for t in added if not (t["normalized"] or t["single_word"]))
-        self._divider = next((token["content"] for token in unconditional), None)
+        self._divider = _divider(settings)
 
     @cached_property
     def _library(self) -> tokenizers.Tokenizer:
@@ -149,34 +146,47 @@ class _JsonTokenizer(Tokenizer):
 
     def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words end to end, and how many each has."""
-        if self._divider is not None:
-            # The library encodes what lies between special strings separately, in a single call.
-            ended = [word + self._divider for word in words]
-            texts = ["".join(ended[at : at + _AT_ONCE]) for at in range(0, len(words), _AT_ONCE)]
-            ids = np.fromiter(chain.from_iterable(self._ids(texts)), np.uint32)
-            ends = np.flatnonzero(ids == self._library.token_to_id(self._divider))
-            if len(ends) == len(words):
-                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
-        each = list(self._ids(words))
-        counts = np.fromiter(map(len, each), np.int64)
-        return np.fromiter(chain.from_iterable(each), np.uint32), counts
+        groups = (words[at : at + _AT_ONCE] for at in range(0, len(words), _AT_ONCE))
+        ids = np.concatenate([np.zeros(0, np.int64), *map(self._ended_ids, groups)])
+        ends = np.flatnonzero(ids == _END)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
+    def _ended_ids(self, words: list[str]) -> np.ndarray:
+        """Each word's ids and then ``_END``, from one call unless a word holds the divider."""
+        if self._divider is not None:
+            found, divider = self._ids([self._divider.join([*words, ""]), self._divider])
+            ids = np.array(found, np.int64)
+            if len(divider) == 1 and np.count_nonzero(ids == divider) == len(words):
+                return np.where(ids == divider, _END, ids)
+        return np.array([one for ids in self._ids(words) for one in (*ids, _END)])
 
-def _is_wordwise(settings: dict) -> bool:
-    """Whether a text cut into the memo's words is sure to give the ids of the whole text."""
-
-    def among(step: dict, known: tuple[dict, ...]) -> bool:
-        return any(fields.items() <= step.items() for fields in known)
 
-    steps = []
+def _steps(settings: dict) -> Iterator[dict]:
     for stage, parts in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")):
         if settings[stage]:
-            steps += settings[stage].get(parts, [settings[stage]])
+            yield from settings[stage].get(parts, [settings[stage]])
+
+
+def _is_among(step: dict, *known: dict) -> bool:
+    return any(fields.items() <= step.items() for fields in known)
+
+
+def _is_wordwise(settings: dict) -> bool:
+    """Whether a text cut into the memo's words is sure to give the ids of the whole text."""
+    splitters = _SPLIT_KEEPING_SPACE, _SPLIT_DROPPING_SPACE
     return (
-        all(among(step, _WORDWISE_STEPS + _WORD_SPLITTERS) for step in steps)
-        and any(among(step, _WORD_SPLITTERS) for step in steps)
+        all(_is_among(step, *_WORDWISE_STEPS, *splitters) for step in _steps(settings))
+        and any(_is_among(step, *splitters) for step in _steps(settings))
         and not any(
             token["lstrip"] or token["rstrip"] or CUT_BEFORE.intersection(token["content"])
             for token in settings["added_tokens"]
         )
     )
+
+
+def _divider(settings: dict) -> str | None:
+    """A rare string, as short as may be, on both sides of which texts are encoded separately."""
+    if any(_is_among(step, _SPLIT_DROPPING_SPACE) for step in _steps(settings)):
+        return " \x7f "
+    special = (t for t in settings["added_tokens"] if not (t["normalized"] or t["single_word"]))
+    return next((token["content"] for token in special), None)
