@@ -1,9 +1,8 @@
 """The class-weighted random forest. Spark ML grows every tree on all training rows.
 
-The trees of a forest are independent, so it is grown as several *groves*, each one Spark ML fit.
 Spark ML caches a few numbers per row and tree while it fits, which for 500 trees at once would be
-a hundred times the size of the data; a grove bounds that. And when the rows are too few to occupy
-the cluster, growing several groves side by side does.
+a hundred times the size of the data. The trees of a forest are independent, so where memory calls
+for it they are grown as several *groves*, each one Spark ML fit.
 """
 
 from __future__ import annotations
@@ -16,25 +15,15 @@ from functools import partial
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwatch.defaults import SEED
-from cohortwatch.models.base import RiskModel
+from cohortwatch.functions.numeric import clamp
+from cohortwatch.models.base import INPUTS, RiskModel
 from cohortwatch.models.features import FeatureSpace, TrainingProfile
 from cohortwatch.runtime import checkpoint, run_together
-from cohortwatch.schema import LABEL
-
-# How deep a tree without a depth of its own may grow. Truly unlimited trees would grow with the
-# training set, and every scoring task has to hold the whole forest.
-DEPTH_LIMIT = 12
-
-# A forest is split into at least this many groves, and into more if they would exceed this size.
-MIN_GROVES, MAX_GROVE_TREES = 4, 125
-
-# Rows per training task. Each task sends statistics for every open node, which only pays with many
-# rows, but it also has to cache them. Within these bounds, tasks grow as fast in size as in number.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 60_000, 1_000_000
+from cohortwatch.schema import LABEL, NUMERIC_FEATURES
 
 # The process that steers the fits holds all their trees, which limits the fits at a time.
 MAX_GROVES_AT_ONCE = 16
@@ -42,25 +31,49 @@ MAX_GROVES_AT_ONCE = 16
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. A ``max_depth`` of None leaves only ``DEPTH_LIMIT``."""
+    """The size of a forest. A ``max_depth`` of None leaves only the depth limit."""
 
     n_trees: int = 100
     max_depth: int | None = None
     min_leaf: int = 1
 
-    @property
-    def depth(self) -> int:
-        """The depth at which trees really stop."""
-        return DEPTH_LIMIT if self.max_depth is None else self.max_depth
 
-    @property
-    def grove_sizes(self) -> list[int]:
-        """The trees, shared out evenly among the groves."""
-        groves = max(min(MIN_GROVES, self.n_trees), math.ceil(self.n_trees / MAX_GROVE_TREES))
-        return [len(range(grove, self.n_trees, groves)) for grove in range(groves)]
+@dataclass(frozen=True)
+class ForestLimits:
+    """What growing a forest may take. The forest depends on these, but not on the cluster.
+
+    Attributes:
+        depth: How deep a tree without a depth of its own grows. Truly unlimited trees would grow
+            with the training set, and every scoring task has to hold the whole forest.
+        bins: Into how many ranges a number's values are divided as candidates for a split.
+        task_rows: Rows per training task for up to eight tasks. Each task sends statistics for
+            every open node, so beyond that, tasks grow as fast in size as in number.
+        max_task_rows: The size at which they stop growing.
+        task_cells: Rows times trees that one task caches, at about 16 bytes each.
+        grove_trees: Trees that one fit grows at most.
+    """
+
+    depth: int = 12
+    bins: int = 32
+    task_rows: int = 16_000
+    max_task_rows: int = 250_000
+    task_cells: int = 12_500_000
+    grove_trees: int = 200
+
+    def tasks(self, rows: int) -> int:
+        """The number of tasks for a training set."""
+        even = rows / self.task_rows
+        return math.ceil(max(min(even, math.sqrt(8 * even)), rows / self.max_task_rows))
+
+    def grove_sizes(self, n_trees: int, rows: int) -> list[int]:
+        """The trees, shared out evenly among as few groves as memory allows."""
+        fitting = min(max(self.task_cells * self.tasks(rows) // rows, 1), self.grove_trees)
+        groves = math.ceil(n_trees / fitting)
+        return [len(range(grove, n_trees, groves)) for grove in range(groves)]
 
 
 UNTUNED = ForestSettings()
+LIMITS = ForestLimits()
 
 
 class _Grove(RandomForestClassificationModel):
@@ -110,33 +123,44 @@ def _with_dense_vector(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector(vector_to_array(F.col("features"))))
 
 
+def _similar_rows_together() -> list[Column]:
+    """An order by ever finer cells of the numeric inputs.
+
+    Consecutive rows then mostly reach the same nodes, which saves about a third of a fit's time.
+    """
+    scores = [clamp(F.col(INPUTS[name]), -1.49, 1.49) for name in NUMERIC_FEATURES]
+    return [F.floor(score / width) for width in (1.5, 0.75, 0.375) for score in scores]
+
+
 @dataclass(frozen=True)
 class ForestData:
     """Training rows made ready once, so that several forests can be grown on them."""
 
     space: FeatureSpace
     examples: DataFrame
-    tasks: int
+    rows: int
+    limits: ForestLimits
 
     @classmethod
-    def prepare(cls, train: DataFrame) -> ForestData:
+    def prepare(
+        cls, train: DataFrame, limits: ForestLimits = LIMITS, profile: TrainingProfile | None = None
+    ) -> ForestData:
         """Encode and weight complete students.
 
-        Spark ML draws each tree's sample by partition and position. Laying the rows out by id and
-        checkpointing them gives the same forest on any cluster and after any retry.
+        Spark ML draws each tree's sample by partition and position. Laying the rows out by their
+        values and checkpointing them gives the same forest on any cluster and after any retry.
         """
-        profile = TrainingProfile.of(train)
+        profile = profile or TrainingProfile.of(train)
         rows = profile.classes.require_both().total
-        tasks = math.ceil(max(math.sqrt(rows / MIN_TASK_ROWS), rows / MAX_TASK_ROWS))
-        dealt = profile.space.encode(train).repartition(tasks, "student_id")
-        examples = profile.examples_from(dealt.sortWithinPartitions("student_id"))
-        return cls(profile.space, checkpoint(_with_dense_vector(examples)), tasks)
+        dealt = profile.space.encode(train).repartition(limits.tasks(rows), "student_id")
+        laid_out = dealt.sortWithinPartitions(*_similar_rows_together(), "student_id")
+        return cls(profile.space, checkpoint(profile.examples_from(laid_out)), rows, limits)
 
     @property
     def room_for_groves(self) -> int:
         """How many groves must grow at once to keep all cores busy; 1 for a large training set."""
         cores = self.examples.sparkSession.sparkContext.defaultParallelism
-        return min(math.ceil(2 * cores / self.tasks), MAX_GROVES_AT_ONCE)
+        return min(math.ceil(1.25 * cores / self.limits.tasks(self.rows)), MAX_GROVES_AT_ONCE)
 
     def grow(
         self, settings: ForestSettings = UNTUNED, seed: int = SEED, at_once: int | None = None
@@ -151,7 +175,8 @@ class ForestData:
                 probabilityCol=f"_probability_{grove}",
                 predictionCol=f"_prediction_{grove}",
                 numTrees=size,
-                maxDepth=settings.depth,
+                maxDepth=self.limits.depth if settings.max_depth is None else settings.max_depth,
+                maxBins=self.limits.bins,
                 minInstancesPerNode=settings.min_leaf,
                 impurity="gini",
                 featureSubsetStrategy="sqrt",
@@ -160,7 +185,7 @@ class ForestData:
                 cacheNodeIds=True,
                 checkpointInterval=25,
             )
-            for grove, size in enumerate(settings.grove_sizes)
+            for grove, size in enumerate(self.limits.grove_sizes(settings.n_trees, self.rows))
         ]
         fits = [partial(estimator.fit, self.examples) for estimator in estimators]
         groves = run_together(self.examples.sparkSession, fits, at_once or self.room_for_groves)
@@ -169,7 +194,11 @@ class ForestData:
 
 
 def fit_forest(
-    train: DataFrame, settings: ForestSettings = UNTUNED, seed: int = SEED
+    train: DataFrame,
+    settings: ForestSettings = UNTUNED,
+    seed: int = SEED,
+    limits: ForestLimits = LIMITS,
+    profile: TrainingProfile | None = None,
 ) -> ForestModel:
     """Fit preprocessing, class weights and trees to complete students."""
-    return ForestData.prepare(train).grow(settings, seed)
+    return ForestData.prepare(train, limits, profile).grow(settings, seed)

@@ -6,7 +6,7 @@ import pytest
 
 from cohortwatch.models.contest import FOREST, LOGISTIC, Contest, hold_contest
 from cohortwatch.models.features import Term
-from cohortwatch.models.forest import DEPTH_LIMIT, ForestData, ForestSettings, fit_forest
+from cohortwatch.models.forest import LIMITS, ForestData, ForestLimits, ForestSettings, fit_forest
 from cohortwatch.models.linear import LinearModel, fit_logistic
 from cohortwatch.models.search import draw_settings, search_forest
 from cohortwatch.models.store import load_model, save_model
@@ -94,7 +94,24 @@ def test_the_search_draws_distinct_settings():
     assert len(set(drawn)) == 8
     assert drawn == draw_settings()
     assert len(set(draw_settings(36))) == 36
-    assert ForestSettings(max_depth=None).depth == DEPTH_LIMIT >= 12
+    assert LIMITS.depth >= 12
+
+
+def test_limits_set_the_depth_the_tasks_and_the_groves(students):
+    limits = ForestLimits(depth=2, task_rows=500, task_cells=2000)
+    data = ForestData.prepare(training_set(students), limits)
+    groves = data.grow(ForestSettings(n_trees=7)).groves.stages
+    assert data.examples.rdd.getNumPartitions() == 3
+    assert [[tree.depth for tree in grove.trees] for grove in groves] == [[2] * 4, [2] * 3]
+    assert LIMITS.tasks(10**10) == 40_000 and LIMITS.grove_sizes(100, 10**10) == [50, 50]
+
+
+def test_all_eight_drawn_settings_rank_better_than_chance(spark, sample):
+    trials = training.randomized_search(spark, sample).toPandas()
+    assert len(trials.drop_duplicates(["n_trees", "max_depth", "min_leaf"])) == 8
+    assert (trials.mean_roc_auc > 0.6).all()
+    assert trials.is_best.tolist() == (trials.mean_roc_auc == trials.mean_roc_auc.max()).tolist()
+    assert trials.holdout_roc_auc.dropna().item() > 0.6
 
 
 def test_a_fold_is_scored_by_a_forest_grown_on_the_others(students):
@@ -135,7 +152,7 @@ def test_both_models_score_every_holdout_student(spark, sample):
 
 def test_the_forest_wins_a_tie():
     def winner(logistic, forest):
-        return Contest({}, None, None, {LOGISTIC: logistic, FOREST: forest}).winner
+        return Contest({}, None, None, {LOGISTIC: logistic, FOREST: forest}, 0, 0).winner
 
     assert (winner(0.7501, 0.75), winner(0.75, 0.75)) == (LOGISTIC, FOREST)
 
