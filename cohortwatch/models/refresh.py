@@ -39,8 +39,9 @@ def challenge(saved: RiskModel, students: DataFrame) -> Challenge:
     Raises ``ValueError`` without such a year, or without both outcomes before it.
     """
     complete = stage(complete_students(students))
-    years = complete.groupBy("entry_cohort").agg((F.min("dropout") < F.max("dropout")).alias("both"))
-    year = years.where("both").agg(F.max("entry_cohort")).first()[0]
+    has_both = (F.min("dropout") < F.max("dropout")).alias("has_both")
+    years = complete.groupBy("entry_cohort").agg(has_both).where("has_both")
+    year = years.agg(F.max("entry_cohort")).first()[0]
     if year is None:
         raise ValueError("no entry year has both outcomes, so there is nothing to test on")
     train, holdout = training_set(complete, year), holdout_set(complete, year)

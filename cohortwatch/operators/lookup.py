@@ -49,7 +49,8 @@ def look_up(
     """Add the column ``name``: the number that ``values`` has for ``key``, or else ``default``."""
     if len(values) <= LITERAL_ENTRIES:
         constant = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
-        return rows.withColumn(name, F.nvl(constant.cast("map<string,double>")[key], F.lit(default)))
+        value = constant.cast("map<string,double>")[key]
+        return rows.withColumn(name, F.coalesce(value, F.lit(default)))
     entries = [{"_key": text, name: value} for text, value in values.items()]
     table = small_frame(rows.sparkSession, entries, f"_key STRING, {name} DOUBLE")
     found = attach(rows.withColumn("_key", key), table, ["_key"], "left")

@@ -7,7 +7,6 @@ are left in place for readers that are still at work on them.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortwatch.operators.ordering import latest_per_key

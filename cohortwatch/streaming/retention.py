@@ -54,12 +54,13 @@ class LiveRetentionReport(StreamJob):
 
     def result(self) -> DataFrame:
         rate = round_half_away(100 * exact_ratio(F.col("label_sum"), F.col("n_labelled")), 1)
-        report = self._sums.read().select("entry_cohort", "cohort_size", rate.alias("retention_pct"))
-        return report.orderBy(F.asc_nulls_last("entry_cohort"))
+        years = self._sums.read().orderBy(F.asc_nulls_last("entry_cohort"))
+        return years.select("entry_cohort", "cohort_size", rate.alias("retention_pct"))
 
     def _add(self, step: int, records: DataFrame) -> None:
         sign, label = F.col("sign"), F.col(LABEL)
-        tallies = records.select("entry_cohort", sign, F.when(label.isNotNull(), sign), sign * label)
+        labelled = F.when(label.isNotNull(), sign)
+        tallies = records.select("entry_cohort", sign, labelled, sign * label)
         before = self._sums.read(before=step)
         totals = [F.sum(name).alias(name) for name in before.columns[1:]]
         after = before.union(tallies).groupBy("entry_cohort").agg(*totals)

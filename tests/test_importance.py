@@ -31,7 +31,7 @@ def test_each_copy_permutes_one_feature_across_the_whole_table(spark):
     assert len(permutations) == 6
 
 
-def test_exact_importances_equal_the_same_shuffles_in_memory(spark, sample, many_slices, monkeypatch):
+def test_exact_importances_equal_the_same_shuffles(spark, sample, many_slices, monkeypatch):
     weights = {"first_term_gpa": 0.83, "weekly_lms_logins": 0.1271, "age": -0.013713}
     holdout = holdout_set(read_table(spark, sample, "students"))
     draws = {f"draw{n}": random_bits("student_id", 23, F.lit(n)) for n in range(15)}
