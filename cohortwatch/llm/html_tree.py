@@ -46,6 +46,9 @@ _FURNITURE_WORDS = frozenset(
     " promo related share sidebar sponsor sponsored subscribe".split()
 )
 
+# Names such as has-sidebar say what is beside an element, not what it is.
+_STATES = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+")
+
 # As in browsers, elements nested deeper than this join the block around them.
 _MAX_DEPTH = 100
 _MAX_TABLE = 10_000
@@ -53,7 +56,7 @@ _MAX_TABLE = 10_000
 
 @dataclass(eq=False, slots=True)
 class Node:
-    """A block element or a run of text. A leaf has ``text``; ``weight`` is its length less links."""
+    """A block element or a run of text. Only a leaf has ``text``, whose ``weight`` omits links."""
 
     tag: str
     label: str
@@ -99,7 +102,7 @@ class _Element(NamedTuple):
 def _element(tag: str, attributes: str) -> _Element:
     values = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
+    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _STATES.sub("", names))}
     unseen = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     declares = tag != "main" and tag not in _HEADINGS
     return _Element(
@@ -131,13 +134,18 @@ class _Builder:
             self.text(" ")
         if tag in ("br", "hr") or tag in _IGNORED or tag == "svg" and attributes.endswith("/"):
             return
-        element, inline = _element(tag, "" if self._hidden else attributes), tag in _INLINE
+        element, inline = _element(tag, attributes), tag in _INLINE
         if inline and element.suspect and not self._open_tags["pre"] + self._open_tags["code"]:
             element = element._replace(hidden=True)
+        if tag == "a":
+            self.end("a")
+        elif inline and tag != "code" and not (element.hidden or self._open_tags[tag]):
+            return
         if not inline and tag not in ("button", "select", "svg"):
-            while (current := self._blocks[-1].tag) == "p" or tag in _ENDED_BY.get(current, ()):
+            while (current := self._innermost()) == "p" or tag in _ENDED_BY.get(current, ()):
                 self.end(current)
-            self._flush()
+            if not self._hidden:
+                self._flush()
         is_block = not (inline or element.hidden or self._hidden) and len(self._blocks) < _MAX_DEPTH
         if is_block:
             self._blocks.append(Node(tag, element.label))
@@ -165,6 +173,9 @@ class _Builder:
         self._flush()
         return self._blocks[0]
 
+    def _innermost(self) -> str | None:
+        return next((tag for tag, _, _ in reversed(self._open) if tag not in _INLINE), None)
+
     def _flush(self) -> None:
         if self._pieces:
             text = " ".join("".join(self._pieces).split())

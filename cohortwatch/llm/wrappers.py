@@ -99,7 +99,8 @@ class Wrapper:
 
     def _aligned(self, page: Node) -> tuple[Node, dict[Node, int]]:
         skeleton = _skeleton(page, self._recurring)
-        return skeleton, {own: self._numbers[other] for own, other in align(skeleton, self.template)}
+        pairs = align(skeleton, self.template)
+        return skeleton, {own: self._numbers[other] for own, other in pairs}
 
 
 @lru_cache(maxsize=256)
@@ -136,7 +137,8 @@ def _skeleton(node: Node, recurring: Collection[str]) -> Node:
     def folded(label: str, run: list[Node]) -> Node:
         if run[0].children:
             return _skeleton(run[0], recurring)
-        return Node(run[0].tag, label, [], " ".join(n.text for n in run), sum(n.weight for n in run))
+        text = " ".join(leaf.text for leaf in run)
+        return Node(run[0].tag, label, [], text, sum(leaf.weight for leaf in run))
 
     return Node(node.tag, node.label, [folded(*run) for run in runs])
 
@@ -156,7 +158,7 @@ def _merge(template: Node, other: Node) -> None:
 
 
 def _content(root: Node, varying: Mapping[Node, int]) -> Node:
-    """The innermost container with most of the varying text whose siblings are not the article's."""
+    """The innermost container with most of the varying text and none of the article beside it."""
     total = {}
     for node in reversed(root.walk()):
         total[node] = varying[node] + sum(total[child] for child in node.children)

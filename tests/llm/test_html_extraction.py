@@ -43,9 +43,13 @@ def extracted(spark, rows, **options):
     [
         (None, ""),
         ("  plain\n\ttext ", "plain text"),
-        ("<P>a &amp; b&#33; &eacute;&lt;p&gt; 1 < 2<P>un<B>broken</B><br>x", "a & b! é<p> 1 < 2 unbroken x"),
+        ("a &amp; b&#33; &eacute;&lt;p&gt; 1 < 2", "a & b! é<p> 1 < 2"),
+        ("<P>un<B>broken</B><br>x<p>y<svg><g><text>logo</text></g></svg>z", "unbroken x yz"),
+        ("<p>a<select><option>b<option>c</select><p hidden>d<p>e", "a e"),
+        ("<p>a <span class=ad>b<span>c</span>d</span>e", "a e"),
+        ("<div class='with-sidebar'><p>kept</div>", "kept"),
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>c -->kept", "kept"),
-        ("<p title='a>b' hidden-not=x>one<li>two<li>three</i></span></p>four", "one two three four"),
+        ("<p title='a>b' hidden-not=x>one<li>2<li>3</i></span></p>4", "one 2 3 4"),
         ("<b><p>bold</b> still</p><table><tr><td>a<td>b<tr><td>c</table>", "bold still a b c"),
         ("<nav>menu</nav><footer>foot</footer>", ""),
         ("<form><h1>Title</h1><p>in a form</form><form><p>Sign in</form>", "Title in a form"),
