@@ -113,7 +113,8 @@ class _Pass:
         inputs = np.ascontiguousarray(vectors.take(windows, axis=0).transpose(0, 2, 1))
         self._weights = weights
         self._readers = [
-            _Reader(weights, side, inputs[order], remember) for side, order in enumerate(_DIRECTIONS)
+            _Reader(weights, side, inputs[order], remember)
+            for side, order in enumerate(_DIRECTIONS)
         ]
         both = [reader.states[1:][order] for reader, order in zip(self._readers, _DIRECTIONS)]
         self._states = np.concatenate(both, axis=1)

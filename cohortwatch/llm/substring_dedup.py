@@ -5,7 +5,7 @@ separates. Every word of a window whose word sequence also starts anywhere else
 copy of a repeated passage stays.
 
 The documents are dealt once into *blocks* of a few megabytes, and the windows are divided by hash
-into *shards*. Blocks and shards exchange packed arrays, in two rounds:
+into *shards*. Blocks and shards exchange packed arrays, in two passes:
 
 1. Each block sketches its windows. A shard merges its part of all blocks' sketches and answers
    with one bit per window: is it estimated to repeat? The sketch is never in one place, so it
@@ -48,6 +48,9 @@ def remove_repeated_passages(
     Returns a row per input row: the id, ``n_words``, ``n_removed`` and ``kept_text``, the other
     words joined by single spaces. A null text has no words, and a text of fewer than ``width``
     loses none. A repeated row repeats its passages like any copy. Ids may be null.
+
+    A task needs about twenty times ``block_bytes`` of memory. Raise it for a corpus of terabytes:
+    twice the size puts four times as many windows into each shuffled row.
     """
     if width < 1:
         raise ValueError("a window needs at least one word")

@@ -65,7 +65,8 @@ def test_the_sample_is_the_plan_however_rows_are_partitioned_or_joined(spark, mo
 def test_a_budget_beyond_all_caps_stops_at_them_and_unweighted_sources_stay_out(spark):
     rows = [(1, prose(1, 50_000), "a"), (2, "x y", None), (3, "z", "other")]
     mix = Mix(weights_by_name({"a": 0.7, None: 0.3}), budget=10, max_epochs=2)
-    assert [row.copies for row in sorted(mix.plan(table(spark, rows, COLUMNS)).collect())] == [2, 2, 0]
+    plan = sorted(mix.plan(table(spark, rows, COLUMNS)).collect())
+    assert [row.copies for row in plan] == [2, 2, 0]
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):

@@ -39,7 +39,12 @@ def brute_force(rows, width):
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"block_bytes": 9000}, {"block_bytes": 50_000, "counters_per_window": 0.001}, {"width": 2}],
+    [
+        {},
+        {"block_bytes": 9000},
+        {"block_bytes": 50_000, "counters_per_window": 0.001},
+        {"width": 2},
+    ],
     ids=["one block", "many blocks", "saturated sketch", "short windows"],
 )
 def test_the_result_equals_brute_force(spark, options):
