@@ -26,9 +26,17 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def sample() -> str:
+def samples() -> str:
+    """The folder of the sample warehouses."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample(samples: str) -> str:
     """The smallest sample warehouse."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return os.path.join(samples, "sf0.001")
 
 
 @pytest.fixture(scope="session")
