@@ -109,8 +109,8 @@ def test_held_out_labels_do_not_reach_the_scores(spark, sample, tmp_path):
     assert sorted(queries.toxicity_scores(spark, str(tmp_path)).collect()) == scores
 
 
-def test_held_out_accuracy_on_the_largest_sample(spark, sample):
-    largest = sample.replace("sf0.001", "sf0.1")
+def test_held_out_accuracy_on_the_largest_sample(spark, samples):
+    largest = f"{samples}/sf0.1"
     scores = queries.toxicity_scores(spark, largest).where("held_out")
     judged = scores.join(queries.read(spark, largest, "labels"), "doc_id").toPandas()
     hits = (judged.predicted & judged.toxic).sum()
