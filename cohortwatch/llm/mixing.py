@@ -3,7 +3,8 @@
 A document's size is its number of words. The sources share a budget of words by weight, but none
 may be repeated more than ``max_epochs`` times: a source above that is clamped, and its excess goes
 to the others by weight, until no source is above. Every document of a source is then taken for
-each whole epoch, and a seeded sample once more for the fraction of an epoch that is left.
+each whole epoch. For the fraction of an epoch that is left, documents are taken once more in a
+seeded order while they fit, and then the one or two that come closest to filling the rest.
 
 Neither the number of sources nor the size of one is limited, and only single figures are fetched.
 """
@@ -20,7 +21,9 @@ from cohortwatch.runtime import stage
 Weights = Callable[[DataFrame], DataFrame]
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_CROSSES = "0 <= missing AND missing < size"
 _STRATUM_BITS = 10
+_TOP_UPS = 2
 _BROADCAST_BYTES = 16 * 1024 * 1024
 _BYTES_PER_SOURCE = 128
 
@@ -102,16 +105,20 @@ class Mix:
         return stage(docs.select(F.col(self.id_col).alias("id"), *self._keys(), size.alias("size")))
 
     def _quotas(self, sizes: DataFrame) -> DataFrame:
-        """Per source: its size and target, its whole ``epochs`` and the ``last_draw`` it adds."""
-        by_stratum = sizes.groupBy("source", _stratum().alias("stratum"))
-        strata = stage(by_stratum.agg(F.sum("size").alias("size")))
-        sources = strata.groupBy("source").agg(F.sum("size").alias("source_size"))
+        """Per source: its size and target, its whole ``epochs`` and the draws that it adds."""
+        draws = stage(sizes.groupBy("source", "draw").agg(F.sum("size").alias("size")))
+        by_stratum = draws.groupBy("source", _stratum().alias("stratum"))
+        strata = by_stratum.agg(F.sum("size").alias("size"))
+        sources = draws.groupBy("source").agg(F.sum("size").alias("source_size"))
         targets = fill_to_caps(stage(self.weights(sources)), self.budget, self.max_epochs)
         epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-        quotas = targets.withColumn("epochs", epochs)
+        quotas = targets.withColumns({"epochs": epochs, "top_ups": F.array().cast("array<long>")})
         wanted = F.col("target") - F.col("epochs") * F.col("source_size")
-        cutoffs = _last_draws(sizes, strata, quotas.select("source", wanted.alias("wanted")))
-        return stage(join_groups(quotas, cutoffs, ["source"], "left"))
+        cutoffs = _cutoffs(draws, strata, quotas.select("source", wanted.alias("wanted")))
+        quotas = stage(join_groups(quotas, cutoffs, ["source"], "left"))
+        for _ in range(_TOP_UPS):
+            quotas = stage(_topped_up(quotas, draws))
+        return quotas
 
 
 def fill_to_caps(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
@@ -140,25 +147,33 @@ def _stratum() -> Column:
     return F.shiftright("draw", 64 - _STRATUM_BITS)
 
 
-def _last_draws(sizes: DataFrame, strata: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Per source, the draw up to which its documents' sizes come closest to what is ``wanted``.
+def _cutoffs(draws: DataFrame, strata: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Per source: the first draw that exceeds what is ``wanted``, and what is ``missing`` then.
 
     The sums per stratum show in which stratum that happens, and only that one is sorted.
     """
     before = F.sum("size").over(Window.partitionBy("source").orderBy("stratum")) - F.col("size")
     missing = F.col("wanted") - before
-    crossing = join_groups(strata, wanted, ["source"]).withColumn("missing", missing)
-    crossing = crossing.where("0 < missing AND missing <= size").drop("size", "wanted")
+    crossing = join_groups(strata, wanted.where("wanted > 0"), ["source"])
+    crossing = crossing.withColumn("missing", missing).where(_CROSSES).drop("size", "wanted")
 
     keys = ["source", "stratum"]
-    inside = join_groups(sizes.withColumn("stratum", _stratum()), crossing, keys)
-    draws = inside.groupBy(*keys, "missing", "draw").agg(F.sum("size").alias("size"))
-    middle = F.sum("size").over(Window.partitionBy(*keys).orderBy("draw")) - F.col("size") / 2
-    taken = F.when(middle <= F.col("missing"), F.col("draw"))
-    stratum_start = F.shiftleft("stratum", 64 - _STRATUM_BITS)
-    last = F.coalesce(taken, F.try_subtract(stratum_start, F.lit(1)))
-    candidates = draws.select("source", last.alias("last_draw"))
-    return candidates.groupBy("source").agg(F.max("last_draw").alias("last_draw"))
+    inside = join_groups(draws.withColumn("stratum", _stratum()), crossing, keys)
+    before = F.sum("size").over(Window.partitionBy(*keys).orderBy("draw")) - F.col("size")
+    first_beyond = inside.withColumn("missing", F.col("missing") - before).where(_CROSSES)
+    return first_beyond.select("source", F.col("draw").alias("cutoff"), "missing")
+
+
+def _topped_up(quotas: DataFrame, draws: DataFrame) -> DataFrame:
+    """Add to each source the document that comes closest to what is missing, if any helps."""
+    spare = _with_copies(draws, quotas).where("copies = epochs AND 0 < size AND size < 2 * missing")
+    closest = F.min(F.struct(F.abs(F.col("size") - F.col("missing")), "draw", "size"))
+    picks = spare.groupBy("source").agg(closest.alias("pick"))
+    changed = {
+        "top_ups": F.array_compact(F.array_append("top_ups", F.col("pick.draw"))),
+        "missing": F.col("missing") - F.coalesce("pick.size", F.lit(0)),
+    }
+    return join_groups(quotas, picks, ["source"], "left").withColumns(changed).drop("pick")
 
 
 def _with_copies(rows: DataFrame, quotas: DataFrame) -> DataFrame:
@@ -167,8 +182,8 @@ def _with_copies(rows: DataFrame, quotas: DataFrame) -> DataFrame:
         joined = join_groups(rows, F.broadcast(quotas), ["source"])
     else:
         joined = salted_join(rows, quotas, ["source"], _stratum())
-    once_more = F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
-    return joined.withColumn("copies", F.col("epochs") + once_more)
+    once_more = (F.col("draw") < F.col("cutoff")) | F.array_contains("top_ups", F.col("draw"))
+    return joined.withColumn("copies", F.col("epochs") + F.when(once_more, 1).otherwise(0))
 
 
 def _check_weights(weights: Sequence[float]) -> None:

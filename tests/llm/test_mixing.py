@@ -50,6 +50,12 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark):
         assert max(row.copies for row in own) <= min(3, min(row.copies for row in own) + 1)
 
 
+def test_small_documents_fill_what_a_huge_one_would_overshoot(spark):
+    rows = [(n, prose(n, size), "a") for n, size in enumerate([2000] * 20 + [70, 30])]
+    plan = Mix(weights_in_turn([1]), budget=101 / 40_100).plan(table(spark, rows, COLUMNS))
+    assert sum(row.size * row.copies for row in plan.collect()) == 100
+
+
 def test_the_sample_is_the_plan_however_rows_are_partitioned_or_joined(spark, monkeypatch):
     docs = table(spark, ROWS, COLUMNS)
     planned = Counter()
