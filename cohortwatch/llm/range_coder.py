@@ -17,7 +17,7 @@ A block, in little-endian numbers::
     u32      CRC-32 of the ids, as u32
     u32      number of distinct ids
     u32[]    the distinct ids; the coder works on their places in this list
-    u16[]    the number of code words of each lane
+    u8[]     the number of code words of each lane
     u32[]    the code words, lane by lane
 """
 
@@ -34,13 +34,13 @@ _MAGIC = b"TKR1"
 _FRAME = struct.Struct("<4sI")
 _HEADER = struct.Struct("<QII")
 
-_LANE_IDS = 500
+_LANE_IDS = 250
 # Together these keep every mass within a 32-bit integer.
 _WEIGHT_BITS = 8
 _MAX_SHARE_BITS = 22
 _LEVELS = 16
 # The models learn from every step at first. Later they change slowly, and learn from every eighth.
-_EARLY_STEPS = 32
+_EARLY_STEPS = 16
 _LEARN_EVERY = 8
 _REFRESH_EVERY = 64
 _WORD = 1 << 32
@@ -66,7 +66,7 @@ def encode_block(ids: np.ndarray) -> bytes:
             coder.put(*mixture.interval(step), model.bits)
             model.advance(mixture, step)
         sizes, words = coder.finish()
-        body += [sizes.astype("<u2"), words.astype("<u4")]
+        body += [sizes.astype("u1"), words.astype("<u4")]
     content = b"".join(body)
     return _FRAME.pack(_MAGIC, zlib.crc32(content)) + content
 
@@ -82,7 +82,7 @@ def decode_block(block: bytes) -> np.ndarray:
 
     lanes, steps = _layout(n_ids)
     alphabet = np.frombuffer(content, "<u4", n_distinct, _HEADER.size)
-    sizes = np.frombuffer(content, "<u2", lanes, _HEADER.size + alphabet.nbytes)
+    sizes = np.frombuffer(content, "u1", lanes, _HEADER.size + alphabet.nbytes)
     words = np.frombuffer(content, "<u4", offset=_HEADER.size + alphabet.nbytes + sizes.nbytes)
     model, coder = _Model(n_distinct, lanes), _Decoder(sizes, words)
     symbols = np.empty((steps, lanes), np.int32)
@@ -240,23 +240,27 @@ class _Encoder:
 
     def put(self, start: np.ndarray, size: np.ndarray, bits: int) -> None:
         unit = self._range >> bits
-        rise = unit * start
-        self._low += rise
-        carries = self._next[self._low < rise] - 1
-        while len(carries):
-            self._words[carries] += 1
-            carries = carries[self._words[carries] == 0] - 1
+        self._raise(unit * start)
         self._range = unit * size
         self._emit(np.flatnonzero(self._range < _WORD))
 
     def finish(self) -> tuple[np.ndarray, np.ndarray]:
         """The number of words of each lane, and all the words."""
-        lanes = np.arange(len(self._low))
-        self._emit(lanes)
+        # In a range this wide, one word fixes a point that stays inside whatever word follows it.
+        lanes, wide = np.arange(len(self._low)), self._range >= 2 * _WORD
+        self._raise(wide * np.uint64(_WORD - 1))
         self._emit(lanes)
+        self._emit(lanes[~wide])
         sizes = self._next - lanes * self._room
         return sizes, self._words.reshape(-1, self._room)[np.arange(self._room) < sizes[:, None]]
 
+    def _raise(self, rise: np.ndarray) -> None:
+        self._low += rise
+        carries = self._next[self._low < rise] - 1
+        while len(carries):
+            self._words[carries] += 1
+            carries = carries[self._words[carries] == 0] - 1
+
     def _emit(self, lanes: np.ndarray) -> None:
         low, place = self._low[lanes], self._next[lanes]
         self._words[place] = low >> 32
@@ -269,7 +273,7 @@ class _Decoder:
     """The encoder's mirror. It tracks how far each lane's code lies above its lower end."""
 
     def __init__(self, sizes: np.ndarray, words: np.ndarray) -> None:
-        self._words = words.astype(np.uint64)
+        self._words = np.pad(words, (0, 1)).astype(np.uint64)
         starts = bounds_of(sizes.astype(np.int64))[:-1]
         self._code = self._words[starts] << 32 | self._words[starts + 1]
         self._range = np.full(len(sizes), 2**64 - 1, np.uint64)

@@ -6,9 +6,11 @@ are handled as the library handles them by default.
 
 import json
 import os
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -35,7 +37,8 @@ _SPLIT_DROPPING_SPACE = {
     "behavior": "Removed",
     "invert": True,
 }
-_AT_ONCE = 256
+_PLAIN_WORD = re.compile(" ?[A-Za-z]+")
+_AT_ONCE = 512
 _END = -1
 
 
@@ -113,6 +116,9 @@ class _JsonTokenizer(Tokenizer):
         )
         self._wordwise = _is_wordwise(settings)
         self._divider = _divider(settings)
+        steps = list(_steps(settings))
+        self._lowers = {"type": "Lowercase"} in steps
+        self._space = "" if any(_is_among(step, _SPLIT_DROPPING_SPACE) for step in steps) else "Ġ"
 
     @cached_property
     def _library(self) -> tokenizers.Tokenizer:
@@ -147,18 +153,32 @@ class _JsonTokenizer(Tokenizer):
     def _word_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words end to end, and how many each has."""
         groups = (words[at : at + _AT_ONCE] for at in range(0, len(words), _AT_ONCE))
-        ids = np.concatenate([np.zeros(0, np.int64), *map(self._ended_ids, groups)])
+        ids = np.fromiter(chain.from_iterable(map(self._ended_ids, groups)), np.int64)
         ends = np.flatnonzero(ids == _END)
         return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
-    def _ended_ids(self, words: list[str]) -> np.ndarray:
+    def _ended_ids(self, words: list[str]) -> list[int]:
+        """Each word's ids and then ``_END``. Words of ASCII letters go straight to the model."""
+        plain = list(map(_PLAIN_WORD.fullmatch, words))
+        others = iter(self._divided_ids([w for w, is_plain in zip(words, plain) if not is_plain]))
+        ids, tokenize = [], self._library.model.tokenize
+        for word, is_plain in zip(words, plain):
+            if is_plain:
+                spelled = (word.lower() if self._lowers else word).replace(" ", self._space)
+                ids += [token.id for token in tokenize(spelled)]
+            else:
+                ids += iter(others.__next__, _END)
+            ids.append(_END)
+        return ids
+
+    def _divided_ids(self, words: list[str]) -> list[int]:
         """Each word's ids and then ``_END``, from one call unless a word holds the divider."""
         if self._divider is not None:
             found, divider = self._ids([self._divider.join([*words, ""]), self._divider])
             ids = np.array(found, np.int64)
             if len(divider) == 1 and np.count_nonzero(ids == divider) == len(words):
-                return np.where(ids == divider, _END, ids)
-        return np.array([one for ids in self._ids(words) for one in (*ids, _END)])
+                return np.where(ids == divider, _END, ids).tolist()
+        return [one for ids in self._ids(words) for one in (*ids, _END)]
 
 
 def _steps(settings: dict) -> Iterator[dict]:
@@ -173,14 +193,13 @@ def _is_among(step: dict, *known: dict) -> bool:
 
 def _is_wordwise(settings: dict) -> bool:
     """Whether a text cut into the memo's words is sure to give the ids of the whole text."""
-    splitters = _SPLIT_KEEPING_SPACE, _SPLIT_DROPPING_SPACE
+    splitters, added = (_SPLIT_KEEPING_SPACE, _SPLIT_DROPPING_SPACE), settings["added_tokens"]
     return (
         all(_is_among(step, *_WORDWISE_STEPS, *splitters) for step in _steps(settings))
         and any(_is_among(step, *splitters) for step in _steps(settings))
-        and not any(
-            token["lstrip"] or token["rstrip"] or CUT_BEFORE.intersection(token["content"])
-            for token in settings["added_tokens"]
-        )
+        and sum(step["type"] == "ByteLevel" for step in _steps(settings)) == 1
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and not any(t["content"].isalpha() or CUT_BEFORE.intersection(t["content"]) for t in added)
     )
 
 

@@ -30,7 +30,7 @@ def expected_index(rows):
         start += len(ids)
 
 
-@pytest.mark.parametrize("size", [0, 1, 2, 499, 500, 501, 70_001])
+@pytest.mark.parametrize("size", [0, 1, 2, 249, 250, 251, 499, 500, 501, 70_001])
 @pytest.mark.parametrize("limit", [1, 3, 50_000, 2**32])
 def test_any_ids_come_back(size, limit):
     ids = np.random.default_rng(size).integers(0, limit, size, dtype=np.uint32)
