@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortwatch.functions.numeric import whole_quotient
+
 PART = (
     "struct<type string, text string, uri string,"
     " width int, height int, seconds double, pages int>"
@@ -137,24 +139,25 @@ def format_conversations(
     No conversation has to fit one task: there is a row per ``conv_id`` and ``segment``, a range of
     ``segment_turns`` turn numbers, and the segments in order make up the conversation. A row has
 
-    * ``formatted``, the text;
+    * ``formatted``, the text, and ``is_whole``, true only if that is all of its conversation;
     * ``loss_spans``, the ``start`` and ``length`` of each of the assistant's text parts;
     * ``attachments``, the ``start``, ``length``, ``type``, ``uri`` and ``n_tokens`` of each
       placeholder, and ``attachment_tokens``, their sum where known.
 
     Places are code points of ``formatted``, from 0. Null texts, parts and roles count as empty.
-    Rows with the same turn number all stay, ordered by their content; rows without one come last.
+    Rows with the same turn number all stay, ordered by role and text; rows without one come last.
     The rows without a ``conv_id`` are one conversation.
     """
     if segment_turns < 1:
         raise ValueError("a segment needs at least one turn")
     opening, closing = _markers(F.col("role"))
     parts = F.coalesce(F.col("parts"), F.array().cast(turns.schema["parts"].dataType))
+    segment = whole_quotient(F.col("turn"), segment_turns)
     flat = turns.select(
         "conv_id",
-        F.expr(f"turn div {segment_turns}").alias("segment"),
+        segment.alias("segment"),
         "turn",
-        F.col("role").eqNullSafe(LEARNED_ROLE).alias("learned"),
+        F.coalesce("role", F.lit("")).alias("role"),
         opening.alias("opening"),
         closing.alias("closing"),
         F.transform(parts, flattener.visit).alias("pieces"),
@@ -162,7 +165,7 @@ def format_conversations(
     flat = flat.withColumn("pieces", _laid_out(F.col("pieces")))
 
     body = F.concat("opening", F.array_join("pieces.text", "\n"), "closing")
-    in_order = Window.partitionBy("conv_id", "segment").orderBy("turn", "opening", "pieces")
+    in_order = Window.partitionBy("conv_id", "segment").orderBy("turn", "role", "pieces")
     earlier = F.sum(F.length(body)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     origin = F.coalesce(earlier, F.lit(0)) + F.length("opening")
     placed = flat.withColumn("origin", origin).select(
@@ -173,10 +176,15 @@ def format_conversations(
     attachments = F.flatten("turns.attachments")
     known_tokens = F.array_compact(attachments["n_tokens"])
     segments = placed.groupBy("conv_id", "segment").agg(turn_list)
-    return segments.select(
+    # The segments are partitioned by these keys already, so this join moves no text.
+    continued = turns.where(~segment.eqNullSafe(0)).select("conv_id").distinct()
+    marks = continued.withColumns({"segment": F.lit(0).cast("long"), "continued": F.lit(True)})
+    is_first = F.col("conv_id").isNotNull() & F.col("segment").eqNullSafe(0)
+    return segments.join(marks, ["conv_id", "segment"], "left").select(
         "conv_id",
         "segment",
         F.array_join("turns.text", "").alias("formatted"),
+        (is_first & F.col("continued").isNull()).alias("is_whole"),
         F.flatten("turns.loss_spans").alias("loss_spans"),
         attachments.alias("attachments"),
         F.aggregate(known_tokens, F.lit(0).cast("long"), F.try_add).alias("attachment_tokens"),
@@ -250,12 +258,13 @@ def _records() -> list[Column]:
         start, length = F.col("origin") + piece["start"], F.length(piece["text"]).cast("long")
         return [start.alias("start"), length.alias("length")]
 
-    def reference(piece: Column) -> Column:
+    def attachment(piece: Column) -> Column:
         return F.struct(*span(piece), *(piece[f].alias(f) for f in ("type", "uri", "n_tokens")))
 
-    learned = F.filter("pieces", lambda piece: piece["placeholder"].isNull() & F.col("learned"))
+    is_learned = F.col("role") == LEARNED_ROLE
+    learned = F.filter("pieces", lambda piece: piece["placeholder"].isNull() & is_learned)
     attached = F.filter("pieces", lambda piece: piece["placeholder"].isNotNull())
     return [
         F.transform(learned, lambda piece: F.struct(*span(piece))).alias("loss_spans"),
-        F.transform(attached, reference).alias("attachments"),
+        F.transform(attached, attachment).alias("attachments"),
     ]

@@ -86,29 +86,27 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format plain-text conversations, and digest what can be read back from the result."""
     turns = conversations.select("conv_id", "turn", "role", chat.text_parts("text").alias("parts"))
     formatted = F.col("formatted")
-    segments = chat.format_conversations(turns).select(
-        "conv_id",
-        F.struct(F.col("segment").isNull(), "segment").alias("place"),
-        chat.read_turns(formatted).alias("turns"),
-        F.array_join(chat.read_spans(formatted, F.col("loss_spans")), "").alias("learned"),
-        F.length(formatted).alias("length"),
+    lines = F.transform("read", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    segments = (
+        chat.format_conversations(turns)
+        .withColumn("read", chat.read_turns(formatted))
+        .withColumn("turns", F.array_join(lines, ""))
+        .withColumn("loss", F.array_join(chat.read_spans(formatted, F.col("loss_spans")), ""))
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    # A digest needs its whole text at once, so only here does a conversation meet in one row.
-    texts = F.struct("place", F.array_join(lines, "").alias("turns"), "learned")
-    whole = segments.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(texts)).alias("texts"),
-        F.sum(F.length("learned")).alias("loss_chars"),
-        F.sum("length").alias("formatted_chars"),
-    )
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        _sha256(F.array_join("texts.turns", "")).alias("turns_sha256"),
-        "loss_chars",
-        _sha256(F.array_join("texts.learned", "")).alias("loss_sha256"),
-        "formatted_chars",
+
+    def digest(text: str) -> Column:
+        # A digest needs its text in one piece, so a conversation of several segments is rejoined.
+        place = F.col("segment").isNull(), "segment"
+        pieces = F.sort_array(F.collect_list(F.when(~F.col("is_whole"), F.struct(*place, text))))
+        at_once = F.max(F.when(F.col("is_whole"), _sha256(text)))
+        return F.coalesce(at_once, _sha256(F.array_join(pieces[text], ""))).alias(f"{text}_sha256")
+
+    return segments.groupBy("conv_id").agg(
+        F.sum(F.size("read")).alias("n_turns"),
+        digest("turns"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest("loss"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
     )
 
 
