@@ -24,7 +24,7 @@ _INLINE = frozenset(
 _IGNORED = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
 )
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY = {
     "li": {"li"},
     "dd": {"dd", "dt"},
@@ -32,7 +32,7 @@ _ENDED_BY = {
     "td": {"td", "th", "tr"},
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
-    **dict.fromkeys(_HEADINGS, _HEADINGS | {"p"}),
+    **dict.fromkeys(HEADINGS, HEADINGS | {"p"}),
 }
 
 # Elements, and words in class, id and role, by which a page declares a part not to be its article.
@@ -104,7 +104,7 @@ def _element(tag: str, attributes: str) -> _Element:
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", _STATES.sub("", names))}
     unseen = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    declares = tag != "main" and tag not in _HEADINGS
+    declares = tag != "main" and tag not in HEADINGS
     return _Element(
         label=" ".join([tag, *sorted(words)]),
         hidden=unseen or tag in _FURNITURE,

@@ -14,13 +14,15 @@ from functools import cached_property, lru_cache
 
 from xxhash import xxh3_64_hexdigest
 
-from cohortwatch.llm.html_tree import Node, align
+from cohortwatch.llm.html_tree import HEADINGS, Node, align
 
 # A text is template if this share of the pages that have its container have it there.
 CONSTANT_SHARE = 0.8
 
 # Elements that are part of an article's flow rather than of a page's layout.
-_FLOW = frozenset("blockquote dd dl dt figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+_FLOW = HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre ul".split())
+_TABLE = frozenset("table tbody td tfoot th thead tr".split())
+_BYLINE_CHARS = 40
 _MARK = "="
 
 
@@ -37,7 +39,7 @@ class Wrapper:
         """The merged skeletons of some pages, of which nothing is known to be constant yet."""
         seen = Counter(key for page in pages for key in {_key(n) for n in page.walk() if n.text})
         recurring = {key for key, count in seen.items() if count > 1}
-        template, *others = (_skeleton(page, recurring) for page in pages)
+        template, *others = (_skeleton(_without_threads(page), recurring) for page in pages)
         for other in others:
             _merge(template, other)
         return Wrapper(template)
@@ -74,7 +76,7 @@ class Wrapper:
         if slot in (None, skeleton) or 2 * len(numbers) < len(nodes):
             slot = _content(skeleton, {n: n.weight * (n not in constant) for n in nodes})
 
-        leaves = [node for node in slot.walk() if node.text]
+        leaves = [node for part in _article_parts(slot) for node in part.walk() if node.text]
         varying = [node for node in leaves if node not in constant]
         # If hardly anything of an article varies, the site's pages are copies of that article.
         copied = slot.tag == "article" and 4 * _length(varying) < _length(leaves)
@@ -98,7 +100,7 @@ class Wrapper:
         return {node.label for node in self._numbers if _MARK in node.label}
 
     def _aligned(self, page: Node) -> tuple[Node, dict[Node, int]]:
-        skeleton = _skeleton(page, self._recurring)
+        skeleton = _skeleton(_without_threads(page), self._recurring)
         pairs = align(skeleton, self.template)
         return skeleton, {own: self._numbers[other] for own, other in pairs}
 
@@ -124,6 +126,58 @@ def _length(leaves: Iterable[Node]) -> int:
     return sum(len(leaf.text) for leaf in leaves)
 
 
+def _without_threads(page: Node) -> Node:
+    """``page`` without the lists of signed posts that follow its first heading and paragraph."""
+    begun = read = False
+
+    def visit(node: Node) -> Node:
+        nonlocal begun, read
+        read |= begun and node.tag == "p"
+        begun |= node.tag in HEADINGS
+        if not node.children:
+            return node
+        kept = [visit(child) for child in node.children if not (read and _is_thread(child))]
+        return Node(node.tag, node.label, kept)
+
+    return visit(page)
+
+
+def _is_thread(node: Node) -> bool:
+    if not node.children or node.tag in _FLOW or node.tag in _TABLE:
+        return False
+    posts = [child for child in node.children if child.tag not in HEADINGS - {"h1"}]
+    if len(posts) == 1 and posts[0].tag in ("ol", "ul") and len(posts[0].children) > 1:
+        posts = posts[0].children
+    is_list = len(node.children) > 1 or len(posts) > 1
+    return is_list and len({post.label for post in posts}) == 1 and all(map(_is_post, posts))
+
+
+def _is_post(node: Node) -> bool:
+    """Whether a block is a short byline, of a kind of its own, and then some text."""
+    if len(node.children) < 2 or node.tag in _TABLE:
+        return False
+    byline, *body = node.children
+    is_short = 0 < len(byline.text) <= _BYLINE_CHARS and byline.label != body[-1].label
+    return is_short and not any(inner.tag in HEADINGS for inner in node.walk())
+
+
+def _article_parts(slot: Node) -> list[Node]:
+    """The slot's children, less boxes before its title and from a closing box of links on."""
+    parts = slot.children or [slot]
+    if slot.tag == "article":
+        return parts
+    in_flow = [place for place, part in enumerate(parts) if part.tag in _FLOW or not part.tag]
+    if not in_flow:
+        return parts
+    first = in_flow[0] if parts[in_flow[0]].tag == "h1" and len(in_flow) > 1 else 0
+    if parts[in_flow[-1]].tag not in HEADINGS:
+        for place in range(in_flow[-1] + 1, len(parts)):
+            leaves = (node for node in parts[place].walk() if node.text and node.tag not in _TABLE)
+            if parts[place].tag != "section" and any(not leaf.weight for leaf in leaves):
+                return parts[first:place]
+    return parts[first:]
+
+
 def _skeleton(node: Node, recurring: Collection[str]) -> Node:
     runs: list[tuple[str, list[Node]]] = []
     open_slot = None
@@ -135,7 +189,7 @@ def _skeleton(node: Node, recurring: Collection[str]) -> Node:
         open_slot = child.label if is_slot else None
 
     def folded(label: str, run: list[Node]) -> Node:
-        if run[0].children:
+        if not run[0].text:
             return _skeleton(run[0], recurring)
         text = " ".join(leaf.text for leaf in run)
         return Node(run[0].tag, label, [], text, sum(leaf.weight for leaf in run))

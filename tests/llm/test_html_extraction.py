@@ -74,6 +74,17 @@ def test_declared_furniture_goes_even_if_it_outweighs_the_article():
     assert alone(page) == "Title One a b Two links"
 
 
+def test_unmarked_comments_and_link_boxes_go_but_sections_and_tables_stay():
+    posts = "".join(f"<div><b>reader{n}</b><p>{prose(n, 90)}</p></div>" for n in range(3))
+    page = (
+        "<div><p>Closed today</p></div><h1>Title</h1><p>Lead</p>"
+        "<div><div><h2>A</h2><p>one</p></div><div><h2>B</h2><p>two</p></div></div>"
+        "<table><tr><th>x<td>1<tr><th>y<td>2</table>"
+        f"<div><h3>Replies</h3>{posts}</div><div><p><a href=/>Next</a></div><div><p>Imprint</div>"
+    )
+    assert alone(page) == "Title Lead A one B two x 1 y 2"
+
+
 def test_matching_keeps_order_and_ancestry():
     first = parse("<h1>x</h1><ul><li>1<li>2<li>3</ul><p>y</p>")
     second = parse("<p>y</p><ul><li>1<li>2</ul><div><h1>x</h1><p>y</p></div>")
