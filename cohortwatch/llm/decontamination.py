@@ -10,6 +10,7 @@ parts, with one scan of the corpus for each.
 """
 
 from collections import defaultdict
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -146,7 +147,7 @@ class _WindowSet:
         return place >> 3, np.uint8(1) << (place & 7).astype(np.uint8)
 
 
-def _scanner(index: Broadcast):
+def _scanner(index: Broadcast) -> Callable[[str, str], Column]:
     @F.arrow_udf(_FINDINGS)
     def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         parts = [_findings(index.value, texts[part], earlier[part]) for part in slices(texts)]
@@ -184,8 +185,12 @@ def _findings(index: _WindowSet, texts: pa.Array, earlier: pa.StructArray) -> pa
 
 def _without_spans(text: Column, spans: Column) -> Column:
     """The bytes before, between and after the spans."""
-    data = text.cast("binary")
     starts = F.concat(F.array(F.lit(0).cast("long")), spans["end"])
     ends = F.concat(spans["start"], F.array(F.octet_length(text).cast("long")))
-    kept = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
+
+    def pieces(data: Column) -> Column:
+        return F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
+
+    # Passed through a list of one, the bytes are computed once rather than for every span.
+    kept = F.transform(F.array(text.cast("binary")), pieces)[0]
     return F.when(F.size(spans) > 0, F.array_join(kept, "")).otherwise(text)
