@@ -160,7 +160,7 @@ class ForestData:
     def room_for_groves(self) -> int:
         """How many groves must grow at once to keep all cores busy; 1 for a large training set."""
         cores = self.examples.sparkSession.sparkContext.defaultParallelism
-        return min(math.ceil(1.25 * cores / self.limits.tasks(self.rows)), MAX_GROVES_AT_ONCE)
+        return min(math.ceil(2 * cores / self.limits.tasks(self.rows)), cores, MAX_GROVES_AT_ONCE)
 
     def grow(
         self, settings: ForestSettings = UNTUNED, seed: int = SEED, at_once: int | None = None
