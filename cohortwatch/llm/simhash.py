@@ -70,13 +70,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group: that with the smallest id, where a null id comes last."""
     key = free_name(docs, "key")
-    identity = F.struct(
-        F.col(id_col).isNull().alias("unnamed"),
-        F.col(id_col).alias("id"),
-        F.xxhash64(text_col).alias("text"),
-    )
-    members = docs.select(identity.alias("id"), _fingerprint(docs, text_col, shingle))
-    keepers = _classes(members, radius).groupBy("component").agg(F.min("id").alias(key))
+    identity = F.concat_ws(":", F.xxhash64(text_col), id_col)
+    precedence = F.struct(F.col(id_col).isNull(), F.col(id_col).alias("id"), identity.alias("row"))
+    members = docs.select(precedence.alias("id"), _fingerprint(docs, text_col, shingle))
+    keepers = _classes(members, radius).groupBy("component").agg(F.min("id")["row"].alias(key))
+    # The join leaves equal rows together, so removing repeats does not move the texts again.
     kept = docs.withColumn(key, identity).join(stage(keepers.select(key)), key, "left_semi")
     return kept.dropDuplicates([key]).drop(key)
 

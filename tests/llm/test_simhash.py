@@ -8,6 +8,7 @@ from xxhash import xxh64_intdigest
 
 from cohortwatch.llm.components import LINKS, stars, with_components
 from cohortwatch.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
+from tests.execution import physical_plan
 from tests.llm.corpus import (
     ASCII_LOWER,
     ODD_TEXTS,
@@ -104,6 +105,11 @@ def test_stars_connect_what_the_links_connect():
     assert partition(nodes, zip(*stars(a, b))) == partition(nodes, zip(a, b))
 
 
+def test_dropping_rows_moves_the_texts_once(spark, nothing_is_small):
+    docs = spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")
+    assert physical_plan(drop_near_duplicates(docs)).count("Exchange") == 2
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
     assert drop_near_duplicates(documents(spark, [])).collect() == []
