@@ -123,11 +123,11 @@ def fit_toxicity(
     """Fit the network on a seeded sample of whole labelled texts that ``training`` bounds.
 
     ``docs`` has ``doc_id`` and ``text``, and ``labels`` has ``doc_id`` and ``toxic``. Labels other
-    than 0 and 1 are ignored, 1 wins among repeated labels, and equal texts count once. Without
+    than 0 and 1 are ignored, 1 wins among repeated labels, and near copies count once. Without
     examples of both classes nothing can be learned, and every text scores 0.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
-    known = known.agg(F.max("toxic").alias("toxic"))
+    known = known.agg(F.max("toxic").alias("toxic")).join(docs.select("doc_id"), "doc_id", "semi")
     order = [F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id"]
     clean, toxic = (
         known.where(F.col("toxic") == label).orderBy(*order).limit(training.max_documents)
@@ -183,7 +183,7 @@ def train(clean: pa.Array, toxic: pa.Array, training: Training = Training()) ->
             _, gradients = gru.loss_and_gradients(model.weights, spellings, places, labels)
             optimiser.step(gradients, pace=1 - (phase + step / training.steps) / training.phases)
     summaries = [own.summary(model) for own in examples]
-    ceiling = max(np.quantile(summaries[0][:, 1], 0.999) + _CEILING_MARGIN, 0)
+    ceiling = max(np.quantile(summaries[0][:, 1], 0.999), _CEILING_MARGIN) + _CEILING_MARGIN
     return replace(model, pooling=_fit_pooling(*summaries), clean_ceiling=ceiling)
 
 

@@ -91,7 +91,7 @@ def test_without_toxic_examples_nothing_is_toxic(spark):
 def test_the_training_sample_keeps_to_its_bounds(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "train", lambda clean, toxic, _: (clean, toxic))
     docs = documents(spark, [(n, f"{n:03}" * (30 if n % 2 else 1)) for n in range(200)])
-    labels = table(spark, [(n, n % 2) for n in range(200)], LABELS)
+    labels = table(spark, [(n, n % 2) for n in range(5000)], LABELS)
     clean, toxic = fit_toxicity(docs, labels, Training(max_documents=20, max_bytes=500))
     assert (len(clean), len(toxic)) == (20, 5)
 
