@@ -10,7 +10,9 @@ scores, and a candidate's score is the sum of its entries in all lists (Cao and
    short of the bar even if all their other entries lie just below the cutoff.
 3. The missing entries of the remaining candidates are resolved, and the exact totals are ranked.
 
-The vectors are never shuffled. Queries are broadcast in blocks of a bounded size.
+The vectors are never shuffled, and a task sends on only ``k`` scores per query. Queries are
+broadcast in blocks of a bounded size. The bar comes with the id that holds it, so the many copies
+of a vector that merely tie with it are dropped early.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -27,11 +29,13 @@ from cohortwatch.llm.tasks import bounded_parts
 from cohortwatch.operators.ordering import first_rows
 from cohortwatch.runtime import new_folder, ship_package
 
-_SCORES = "query int, vec_id long, score long"
+_SCORES = "query_id long, query int, vec_id long, score long"
 _RESULT = "query_id long, rank int, vec_id long, score long"
 _TILE_QUERIES = 256
 _TILE_VECTORS = 4096
 _NO_BAR = -(2**62)
+# A floor is raised once it lets this many times the wanted entries pass.
+_SLACK = 2
 
 
 def top_k_search(
@@ -60,10 +64,12 @@ def top_k_search(
     asked = _usable(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector"))
 
     folder = new_folder(spark, "top-k")
-    for block in bounded_parts(asked, 8 * F.size("vector") + 16, max_query_bytes):
+    # A task holds each query's components, id, bar and floors, and its best candidates so far.
+    query_bytes = 8 * (F.size("vector") + 3 + lists + 3 * k)
+    for block in bounded_parts(asked, query_bytes, max_query_bytes):
         ids, matrix = block["id"].to_numpy(), _quantised(block["vector"].combine_chunks(), scale)
         search = _Search(spark.sparkContext.broadcast((ids, matrix)), k, scale, lists)
-        search.run(candidates).write.parquet(folder, mode="append")
+        search.append_to(folder, candidates)
     return spark.read.schema(_RESULT).parquet(folder)
 
 
@@ -84,16 +90,18 @@ def _quantised(vectors: pa.ListArray, scale: float) -> np.ndarray:
 
 
 class _Found(NamedTuple):
-    """Exact scores, each of a query (by its place in the block) and a candidate."""
+    """Exact scores, each of a query (by its place in its tile) and a candidate."""
 
-    query: np.ndarray
-    vec_id: np.ndarray
-    score: np.ndarray
+    query: np.ndarray = np.zeros(0, np.int64)
+    vec_id: np.ndarray = np.zeros(0, np.int64)
+    score: np.ndarray = np.zeros(0, np.int64)
 
-    def best(self, k: int) -> "_Found":
-        order = np.lexsort((self.vec_id, -self.score, self.query))
-        _, place = spread(np.bincount(self.query))
-        return _Found(*(column[order[place < k]] for column in self))
+    def best_with(self, other: "_Found", k: int) -> "_Found":
+        """Each query's ``k`` best of both."""
+        both = _Found(*map(np.concatenate, zip(self, other)))
+        order = np.lexsort((both.vec_id, -both.score, both.query))
+        _, place = spread(np.bincount(both.query))
+        return _Found(*(column[order[place < k]] for column in both))
 
 
 class _Tile:
@@ -102,39 +110,66 @@ class _Tile:
     def __init__(
         self, queries: tuple[np.ndarray, np.ndarray], vectors: tuple[np.ndarray, ...], lists: int
     ) -> None:
-        (query_ids, left), (self._ids, right) = queries, vectors
+        (self._query_ids, left), (self._ids, right) = queries, vectors
         width = min(left.shape[1], right.shape[1])
         left, right = left[:, :width], right[:, :width]
-        largest = np.abs(left).sum(axis=1).max() * np.abs(right).max(initial=0)
-        if not largest < -_NO_BAR:
-            raise OverflowError("the components are too large for 64-bit scores")
-        if largest >= 2**52:
-            left, right = left.astype(np.int64), right.astype(np.int64)
-        groups = zip(np.array_split(left, lists, axis=1), np.array_split(right, lists, axis=1))
-        self._entries = np.stack([(a @ b.T).astype(np.int64) for a, b in groups])
-        self._eligible = query_ids[:, None] != self._ids
-
-    def leaders(self, k: int) -> _Found:
-        """Phase 1: the candidates at the head of any list, with one spare for the query itself."""
-        size = min(k + 1, len(self._ids))
-        chosen = np.zeros_like(self._eligible)
-        for entries in self._entries:
-            np.put_along_axis(chosen, entries.argpartition(-size)[:, -size:], True, axis=1)
-        return self._resolve(*np.nonzero(chosen & self._eligible))
-
-    def reaching(self, bars: np.ndarray) -> _Found:
-        """Phases 2 and 3: all candidates whose score reaches their query's bar."""
+        exact = _exact_type(np.abs(left).sum(axis=1).max(initial=1) * np.abs(right).max(initial=1))
+        self._entries = np.empty((lists, len(left), len(right)), exact)
+        groups = (np.array_split(side.astype(exact), lists, axis=1) for side in (left, right))
+        for entries, a, b in zip(self._entries, *groups):
+            np.matmul(a, b.T, out=entries)
+
+    def leaders(self, k: int, floors: np.ndarray) -> _Found:
+        """Phase 1: the candidates that may head a list, with one spare for the query itself.
+
+        ``floors[list, query]`` is an entry that enough of the task's earlier candidates reach. It
+        is raised in place whenever it lets too many entries pass.
+        """
+        size = k + 1
+        chosen = self._entries > floors[..., None].astype(self._entries.dtype)
+        if np.count_nonzero(chosen) > _SLACK * size * floors.size:
+            heads = self._entries.argpartition(-size)[..., -size:]
+            least = np.take_along_axis(self._entries, heads, axis=2).min(axis=2)
+            np.maximum(floors, least.astype(np.int64), out=floors)
+            chosen[:] = False
+            np.put_along_axis(chosen, heads, True, axis=2)
+        return self._resolve(*self._pairs(chosen))
+
+    def reaching(self, bars: np.ndarray, holders: np.ndarray) -> _Found:
+        """Phases 2 and 3: all candidates that rank no lower than the holder of their bar."""
         cutoffs = -(-bars // len(self._entries))
-        collected = self._entries >= cutoffs[:, None]
-        query, vector = np.nonzero(collected.any(axis=0) & self._eligible)
-        known = collected[:, query, vector]
-        at_best = np.where(known, self._entries[:, query, vector], cutoffs[query] - 1).sum(axis=0)
-        possible = at_best >= bars[query]
+        query, vector = self._pairs(self._entries >= cutoffs[:, None].astype(self._entries.dtype))
+        # An entry that was not collected lies below the cutoff, and a tie goes to the smaller id.
+        at_best = np.maximum(self._entries_of(query, vector), cutoffs[query] - 1).sum(axis=0)
+        needed = bars[query] + (self._ids[vector] > holders[query])
+        possible = at_best >= needed
         found = self._resolve(query[possible], vector[possible])
-        return _Found(*(column[found.score >= bars[found.query]] for column in found))
+        return _Found(*(column[found.score >= needed[possible]] for column in found))
+
+    def _pairs(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The queries and their candidates that are marked in any list."""
+        query, vector = np.divmod(np.flatnonzero(marked.any(axis=0)), len(self._ids))
+        eligible = self._query_ids[query] != self._ids[vector]
+        return query[eligible], vector[eligible]
+
+    def _entries_of(self, query: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        by_list = self._entries.reshape(len(self._entries), -1)
+        return by_list.take(query * len(self._ids) + vector, axis=1).astype(np.int64)
 
     def _resolve(self, query: np.ndarray, vector: np.ndarray) -> _Found:
-        return _Found(query, self._ids[vector], self._entries[:, query, vector].sum(axis=0))
+        return _Found(query, self._ids[vector], self._entries_of(query, vector).sum(axis=0))
+
+
+def _exact_type(largest: float) -> type:
+    """The fastest number type in which whole sums of up to this size are exact."""
+    for number_type, limit in ((np.float32, 2**24), (np.float64, 2**52), (np.int64, -_NO_BAR)):
+        if largest < limit:
+            return number_type
+    raise OverflowError("the components are too large for 64-bit scores")
+
+
+# A phase is given a tile, the places of its queries in the block, and their floors in this task.
+_Phase = Callable[[_Tile, slice, np.ndarray], _Found]
 
 
 class _Search(NamedTuple):
@@ -145,34 +180,38 @@ class _Search(NamedTuple):
     scale: float
     lists: int
 
-    def run(self, candidates: DataFrame) -> DataFrame:
-        leaders = self._ranked(candidates, lambda tile, _: tile.leaders(self.k))
-        kth = leaders.where(F.col("rank") == self.k).select("query", "score").toArrow()
-        bars = np.full(len(self.block.value[0]), _NO_BAR)
-        bars[kth["query"].to_numpy()] = kth["score"].to_numpy()
+    def append_to(self, folder: str, candidates: DataFrame) -> None:
+        leaders = self._ranked(candidates, lambda tile, _, floors: tile.leaders(self.k, floors))
+        kth = leaders.where(F.col("rank") == self.k).select("query", "score", "vec_id").toArrow()
+        bars = np.full((2, len(self.block.value[0])), _NO_BAR)
+        bars[:, kth["query"].to_numpy()] = kth["score"].to_numpy(), kth["vec_id"].to_numpy()
 
         shared = candidates.sparkSession.sparkContext.broadcast(bars)
-        best = self._ranked(candidates, lambda tile, queries: tile.reaching(shared.value[queries]))
-        return best.select("query_id", "rank", "vec_id", "score")
-
-    def _ranked(self, candidates: DataFrame, phase: Callable[[_Tile, slice], _Found]) -> DataFrame:
-        """Each query's ``k`` best of all that ``phase`` finds in any tile."""
-
-        def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, len(batch), _TILE_VECTORS):
-                    yield from self._tiles(batch.slice(start, _TILE_VECTORS), phase)
-
-        found = candidates.mapInArrow(scan, f"query_id long, {_SCORES}")
+        best = self._ranked(candidates, lambda tile, some, _: tile.reaching(*shared.value[:, some]))
+        best.select("query_id", "rank", "vec_id", "score").write.parquet(folder, mode="append")
+        for used in (shared, self.block):
+            used.destroy()
+
+    def _ranked(self, candidates: DataFrame, phase: _Phase) -> DataFrame:
+        """Each query's ``k`` best of all that ``phase`` finds in any task."""
+        found = candidates.mapInArrow(lambda batches: self._scan(batches, phase), _SCORES)
         return first_rows(found, self.k, [F.desc("score"), "vec_id"], by=["query"])
 
-    def _tiles(
-        self, rows: pa.RecordBatch, phase: Callable[[_Tile, slice], _Found]
-    ) -> Iterator[pa.RecordBatch]:
+    def _scan(self, batches: Iterable[pa.RecordBatch], phase: _Phase) -> Iterator[pa.RecordBatch]:
+        """One task's work. However many vectors it reads, it returns ``k`` rows per query."""
         ids, matrix = self.block.value
-        vectors = rows["id"].to_numpy(), _quantised(rows["vector"], self.scale)
-        for start in range(0, len(ids), _TILE_QUERIES):
-            some = slice(start, start + _TILE_QUERIES)
-            found = phase(_Tile((ids[some], matrix[some]), vectors, self.lists), some).best(self.k)
-            query = (found.query + start).astype(np.int32)
+        groups = [slice(at, at + _TILE_QUERIES) for at in range(0, len(ids), _TILE_QUERIES)]
+        kept, floors = [_Found()] * len(groups), np.full((self.lists, len(ids)), _NO_BAR)
+        for vectors in self._vectors(batches):
+            for number, some in enumerate(groups):
+                tile = _Tile((ids[some], matrix[some]), vectors, self.lists)
+                kept[number] = kept[number].best_with(phase(tile, some, floors[:, some]), self.k)
+        for some, found in zip(groups, kept):
+            query = (found.query + some.start).astype(np.int32)
             yield pa.record_batch({"query_id": ids[query], **found._asdict(), "query": query})
+
+    def _vectors(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            for start in range(0, len(batch), _TILE_VECTORS):
+                rows = batch.slice(start, _TILE_VECTORS)
+                yield rows["id"].to_numpy(), _quantised(rows["vector"], self.scale)
