@@ -14,6 +14,8 @@ into *shards*. Blocks and shards exchange packed arrays, in two passes:
    answers which of them do repeat.
 
 A block sends a window twice at most, so a passage in a third of all documents makes no hot shard.
+A row that is repeated so often that it would overfill its block is represented there by two
+*stand-ins*, while its repeats are rewritten where they lie.
 """
 
 from collections.abc import Callable
@@ -25,13 +27,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwatch.llm.arrays import bounds_of, covered, pack, run_sums, unpack
+from cohortwatch.llm.arrays import bounds_of, covered, pack, records, run_sums, unpack
 from cohortwatch.llm.count_min import KEY, CountMin
+from cohortwatch.llm.tasks import text_function
 from cohortwatch.llm.words import AS_WRITTEN, Words
-from cohortwatch.runtime import ship_package
+from cohortwatch.operators.lookup import attach
+from cohortwatch.operators.ordering import first_rows
+from cohortwatch.runtime import ship_package, stage
 
 _DIGEST = np.dtype("V16")
 _MESSAGES = "block long, shard long, content binary"
+_OUTCOME = "n_words long, n_removed long, kept_text string"
+_IDENTITY = ["id", "text_hash"]
 _BYTES_PER_ROW = 64
 
 
@@ -56,9 +63,43 @@ def remove_repeated_passages(
         raise ValueError("a window needs at least one word")
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    size = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _BYTES_PER_ROW)
+    keyed = rows.withColumn("text_hash", F.xxhash64("text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _BYTES_PER_ROW
+    overfills = F.sum(size) - 2 * F.max(size) > block_bytes
+    dealt = F.when(overfills, 2 * F.max(size)).otherwise(F.sum(size))
+    sizes = keyed.groupBy(_IDENTITY).agg(overfills.alias("overfills"), dealt.alias("dealt"))
+    total, any_overfills = sizes.agg(F.sum("dealt"), F.bool_or("overfills")).first()
     # There are as many shards as blocks, so a shard gets as many windows as a block has.
-    parts = (rows.agg(size).first()[0] or 0) // block_bytes + 1
+    in_blocks = partial(_in_blocks, (total or 0) // block_bytes + 1, width, counters_per_window)
+    if not any_overfills:
+        return in_blocks(rows.withColumn("stand_in", F.lit(False))).withColumnRenamed("id", id_col)
+
+    marked = attach(keyed, stage(sizes.where("overfills").drop("dealt")), _IDENTITY, "left")
+    crowded, others = marked.where("overfills"), marked.where("overfills IS NULL")
+    stand_ins = first_rows(crowded, 2, ["text_hash"], by=_IDENTITY).drop("rank")
+    stand_in = F.col("overfills").isNotNull().alias("stand_in")
+    judged = in_blocks(others.unionByName(stand_ins).select("id", "text", stand_in))
+    rewrite = text_function(docs.sparkSession, partial(_wholly_repeated, width), _OUTCOME)
+    repeats = crowded.select("id", rewrite("text").alias("outcome")).select("id", "outcome.*")
+    return judged.unionByName(repeats).withColumnRenamed("id", id_col)
+
+
+def _wholly_repeated(width: int, texts: pa.Array) -> pa.StructArray:
+    """The outcome for texts that all have a copy: only those without a window keep their words."""
+    words = Words(texts, AS_WRITTEN)
+    return records(**_outcome(words, np.repeat(words.counts >= width, words.counts)))
+
+
+def _outcome(words: Words, removed: np.ndarray) -> dict[str, pa.Array | np.ndarray]:
+    return {
+        "n_words": words.counts,
+        "n_removed": run_sums(removed, words.first),
+        "kept_text": words.joined(~removed),
+    }
+
+
+def _in_blocks(parts: int, width: int, counters_per_window: float, rows: DataFrame) -> DataFrame:
+    """Both passes over ``parts`` blocks. A ``stand_in`` is counted but gets no row."""
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(parts)))
 
     def at_shards(messages: DataFrame, answer: Callable, key_type: np.dtype) -> DataFrame:
@@ -84,9 +125,7 @@ def remove_repeated_passages(
     suspects = _with_replies(blocks, estimates).applyInArrow(nominate, _MESSAGES)
     verdicts = at_shards(suspects, _exact_repeats, _DIGEST)
     id_type = rows.schema["id"].dataType.simpleString()
-    columns = f"id {id_type}, n_words long, n_removed long, kept_text string"
-    result = _with_replies(blocks, verdicts).applyInArrow(rewrite, columns)
-    return result.withColumnRenamed("id", id_col)
+    return _with_replies(blocks, verdicts).applyInArrow(rewrite, f"id {id_type}, {_OUTCOME}")
 
 
 def _with_replies(blocks: DataFrame, replies: DataFrame):
@@ -164,7 +203,7 @@ class _Block:
 
     def __init__(self, rows: pa.Table, width: int, shards: int) -> None:
         rows = rows.sort_by([("id", "ascending"), ("text", "ascending")])
-        self._ids = rows["id"]
+        self._ids, self._stand_ins = rows["id"], rows["stand_in"].to_numpy()
         self._words = Words(rows["text"].combine_chunks(), AS_WRITTEN)
         self._width, self._shards = width, np.uint64(shards)
 
@@ -193,11 +232,4 @@ class _Block:
         suspected = np.unpackbits(note, count=len(starts)).view(bool)
         repeated = starts[suspected][self.digests(suspected).answers(verdicts[1:])]
         removed = covered(len(words), repeated, repeated + self._width)
-        return pa.table(
-            {
-                "id": self._ids,
-                "n_words": words.counts,
-                "n_removed": run_sums(removed, words.first),
-                "kept_text": words.joined(~removed),
-            }
-        )
+        return pa.table({"id": self._ids, **_outcome(words, removed)}).filter(~self._stand_ins)

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from cohortwatch.llm import substring_dedup
 from cohortwatch.llm.count_min import KEY, CountMin
 from cohortwatch.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, documents, plain_words, prose, unordered
@@ -52,6 +53,24 @@ def test_the_result_equals_brute_force(spark, options):
     assert unordered(found) == unordered(brute_force(ROWS, options.get("width", 35)))
 
 
+@pytest.mark.parametrize("joins", ["many_slices", "nothing_is_small"])
+def test_a_row_repeated_without_end_enters_its_block_only_twice(spark, monkeypatch, request, joins):
+    request.getfixturevalue(joins)
+    dealt, in_blocks = [], substring_dedup._in_blocks
+
+    def watched(*arguments):
+        dealt.append(arguments[-1].count())
+        return in_blocks(*arguments)
+
+    monkeypatch.setattr(substring_dedup, "_in_blocks", watched)
+    crowded = [(1, PASSAGE), (None, ALMOST), (2, None)]
+    others = [(1, prose(7, 50)), (3, f"before {PASSAGE} after"), (None, f"x {ALMOST} y")]
+    rows = crowded * 200 + others
+    found = remove_repeated_passages(documents(spark, rows), block_bytes=2000).collect()
+    assert unordered(found) == unordered(brute_force(rows, 35))
+    assert dealt == [2 * len(crowded) + len(others)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, prose(1, 100))]])
 def test_tables_without_repeats_stay_whole(spark, rows):
     found = remove_repeated_passages(documents(spark, rows)).collect()
