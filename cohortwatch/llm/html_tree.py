@@ -1,10 +1,11 @@
 """Web pages as trees of blocks, and the alignment of such trees by simple tree matching."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 _MARKUP = re.compile(
@@ -15,6 +16,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Eight digits are beyond every code point already, and Python refuses to read thousands of them.
+_DECIMAL_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # HTML elements, by how they affect the flow of text.
 _INLINE = frozenset(
@@ -113,20 +116,30 @@ def _element(tag: str, attributes: str) -> _Element:
     )
 
 
+class _Open(NamedTuple):
+    """An open element. ``container`` is its tag or, if it is inline, that of the one around it."""
+
+    tag: str
+    element: _Element
+    is_block: bool
+    container: str | None
+
+
 class _Builder:
-    """Builds the tree from tags and texts, closing what a page leaves open."""
+    """Builds the tree from tags and texts in linear time, closing what a page leaves open."""
 
     def __init__(self) -> None:
         self._blocks = [Node("body", "body")]
-        self._open: list[tuple[str, _Element, bool]] = []
-        self._open_tags: Counter[str] = Counter()
+        self._open: list[_Open] = []
+        self._places: defaultdict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._linked = self._hidden = 0
 
     def text(self, text: str) -> None:
         if not self._hidden:
-            self._pieces.append(unescape(text))
-            if self._open_tags["a"]:
+            decoded = unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+            self._pieces.append(decoded)
+            if self._places["a"]:
                 self._linked += len(text)
 
     def start(self, tag: str, attributes: str) -> None:
@@ -135,11 +148,11 @@ class _Builder:
         if tag in ("br", "hr") or tag in _IGNORED or tag == "svg" and attributes.endswith("/"):
             return
         element, inline = _element(tag, attributes), tag in _INLINE
-        if inline and element.suspect and not self._open_tags["pre"] + self._open_tags["code"]:
+        if inline and element.suspect and not (self._places["pre"] or self._places["code"]):
             element = element._replace(hidden=True)
         if tag == "a":
             self.end("a")
-        elif inline and tag != "code" and not (element.hidden or self._open_tags[tag]):
+        elif inline and tag != "code" and not (element.hidden or self._places[tag]):
             return
         if not inline and tag not in ("button", "select", "svg"):
             while (current := self._innermost()) == "p" or tag in _ENDED_BY.get(current, ()):
@@ -149,20 +162,19 @@ class _Builder:
         is_block = not (inline or element.hidden or self._hidden) and len(self._blocks) < _MAX_DEPTH
         if is_block:
             self._blocks.append(Node(tag, element.label))
-        self._open.append((tag, element, is_block))
-        self._open_tags[tag] += 1
+        self._places[tag].append(len(self._open))
+        self._open.append(_Open(tag, element, is_block, self._innermost() if inline else tag))
         self._hidden += element.hidden
 
     def end(self, tag: str) -> None:
         if tag not in _INLINE and tag not in _IGNORED and not self._hidden:
             self._flush()
-        if not self._open_tags[tag]:
+        if not self._places[tag]:
             return
-        place = next(at for at in reversed(range(len(self._open))) if self._open[at][0] == tag)
-        if tag in _INLINE and not self._open[place][1].hidden:
+        place = self._places[tag][-1]
+        if tag in _INLINE and not self._open[place].element.hidden:
             # An inline element does not close the blocks that began inside it.
-            del self._open[place]
-            self._open_tags[tag] -= 1
+            self._places[tag].pop()
             return
         while len(self._open) > place:
             self._close()
@@ -174,7 +186,7 @@ class _Builder:
         return self._blocks[0]
 
     def _innermost(self) -> str | None:
-        return next((tag for tag, _, _ in reversed(self._open) if tag not in _INLINE), None)
+        return self._open[-1].container if self._open else None
 
     def _flush(self) -> None:
         if self._pieces:
@@ -185,14 +197,16 @@ class _Builder:
             self._pieces, self._linked = [], 0
 
     def _close(self) -> None:
-        tag, element, is_block = self._open.pop()
-        self._open_tags[tag] -= 1
+        tag, element, is_block, _ = self._open.pop()
+        # An inline element that has ended has given up its place already.
+        if self._places[tag][-1:] == [len(self._open)]:
+            self._places[tag].pop()
         self._hidden -= element.hidden
         if not is_block:
             return
         self._flush()
         node = self._blocks.pop()
-        if element.masthead and not self._open_tags["article"] + self._open_tags["main"]:
+        if element.masthead and not (self._places["article"] or self._places["main"]):
             return
         if element.suspect and not any(inner.tag in ("h1", "main") for inner in node.walk()):
             return
@@ -210,7 +224,17 @@ def align(first: Node, second: Node) -> list[tuple[Node, Node]]:
     """
     if first.label != second.label:
         return []
-    return [(first, second), *_align_lists(first.children, second.children)]
+    if not (first.children and second.children):
+        return [(first, second)]
+    # Equal leaves at the start of both lists have no better partner than each other.
+    alike = list(takewhile(_equal_leaves, zip(first.children, second.children)))
+    rest = _align_lists(first.children[len(alike) :], second.children[len(alike) :])
+    return [(first, second), *alike, *rest]
+
+
+def _equal_leaves(pair: tuple[Node, Node]) -> bool:
+    first, second = pair
+    return first.label == second.label and not (first.children or second.children)
 
 
 def _align_lists(left: list[Node], right: list[Node]) -> list[tuple[Node, Node]]:

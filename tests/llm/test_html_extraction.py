@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pytest
 
@@ -137,3 +138,19 @@ def test_the_samples_texts_are_its_article_elements(spark, sample):
     pages = queries.read(spark, sample, "pages").collect()
     expected = [(p.page_id, p.url, inside(p.html), len(inside(p.html))) for p in pages]
     assert unordered(queries.page_texts(spark, sample).collect()) == unordered(expected)
+
+
+def test_character_references_of_thousands_of_digits_are_decoded():
+    # Deliberately malformed references, made up for the test.
+    page = parse(f"<p>&#{'0' * 9000}65; &#{'9' * 9000}; &#{'0' * 9000}; &#128512;</p>")
+    assert [leaf.text for leaf in page.children] == ["A � � \U0001f600"]
+
+
+def test_deeply_nested_tags_do_not_take_quadratic_time():
+    # Deliberately malformed pages, made up for the test. Searching the open tags takes minutes.
+    unclosed = "<code>" * 60_000 + "<p>x</p>" * 60_000
+    interleaved = "<code><div>" * 60_000 + "</code>" * 60_000 + "y"
+    started = time.process_time()
+    assert [leaf.text for leaf in parse(unclosed).children] == ["x"] * 60_000
+    assert [node.text for node in parse(interleaved).walk() if node.text] == ["y"]
+    assert time.process_time() - started < 60
