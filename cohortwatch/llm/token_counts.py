@@ -100,6 +100,8 @@ def encode_in_chunks(tokenizer: Tokenizer, text: str, chunking: Chunking) -> Spl
         joint = _stable_joint(tokenizer, done, chunk, begin, end) if begin else (0, 0)
         if joint is None:
             n_widened, overlap = n_widened + 1, 2 * overlap
+            while overlap < end and not _is_wide_enough(tokenizer, text, done, end - overlap, end):
+                n_widened, overlap = n_widened + 1, 2 * overlap
         else:
             done.splice(chunk, *joint)
             n_chunks, end, overlap = n_chunks + 1, ahead, chunking.overlap
@@ -119,6 +121,12 @@ class _Chunk:
         self.starts[own_place:] = other.starts[other_place:]
 
 
+def _is_wide_enough(tokenizer: Tokenizer, text: str, done: _Chunk, begin: int, end: int) -> bool:
+    """Try an overlap alone, which costs far less than the chunk that would begin with it."""
+    overlap = _Chunk(tokenizer, text, begin, end)
+    return _stable_joint(tokenizer, done, overlap, begin, end) is not None
+
+
 def _stable_joint(
     tokenizer: Tokenizer, left: _Chunk, right: _Chunk, begin: int, end: int
 ) -> tuple[int, int] | None:

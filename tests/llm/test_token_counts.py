@@ -103,3 +103,18 @@ def test_the_sample_is_counted_like_the_library_counts_it(spark, sample):
     assert {row.doc_id: row.n_tokens for row in found} == expected
     assert all(row.over_limit == (row.n_tokens > 1024) for row in found)
     assert any(row.n_chunks > 1 for row in found)
+
+
+def test_widening_does_not_encode_the_whole_chunk_for_every_try(monkeypatch):
+    file, text = "word_bpe_49k.json", f"{prose(1, 1500)} {'x' * 9000} {prose(2, 2500)}"
+    tokenizer, encoded = tokenizer_of(file), []
+    encode = tokenizer.encode_with_offsets
+
+    def watched(part):
+        encoded.append(len(part))
+        return encode(part)
+
+    monkeypatch.setattr(tokenizer, "encode_with_offsets", watched)
+    found = encode_in_chunks(tokenizer, text, Chunking(size=16_384, overlap=8))
+    assert found.ids.tolist() == library(file)(text)
+    assert found.n_widened >= 9 and sum(encoded) < 4 * len(text)
