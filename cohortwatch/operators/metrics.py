@@ -19,6 +19,7 @@ from cohortwatch.runtime import checkpoint, ship_package
 
 # Counts of pairs grow with the square of the rows and outgrow 64 bits at a few billion students.
 _PAIR_DIGITS = 26
+_PAIRS = f"decimal({_PAIR_DIGITS},0)"
 
 # Decimals of a summed double that do not depend on the order of summation.
 _STABLE_DECIMALS = 12
@@ -46,22 +47,27 @@ def _with_totals(counts: OrderedRows) -> DataFrame:
 def _area_aggregates(decimals: int | None = None) -> list[Column]:
     """Aggregates over the rows of :func:`outcomes_from_the_top` that give both areas."""
     dropouts, retained, caught = F.col("dropouts"), F.col("retained"), F.col("cum_dropouts")
-    wide = f"decimal({_PAIR_DIGITS},0)"
     # Each retained student pairs with the dropouts above them, and by half with those beside them.
-    half_pairs_won = F.sum(retained.cast(wide) * (2 * caught - dropouts))
-    half_pairs = 2 * F.sum(dropouts).cast(wide) * F.sum(retained)
+    half_pairs_won = F.sum(retained.cast(_PAIRS) * (2 * caught - dropouts))
     precision = caught / (caught + F.col("cum_retained"))
     pr_auc = F.try_divide(F.sum(dropouts * precision), F.sum(dropouts))
+    if decimals is not None:
+        pr_auc = round_half_even(F.round(pr_auc, _STABLE_DECIMALS), decimals)
+    return [*_roc_aggregates(half_pairs_won, decimals), pr_auc.alias("pr_auc_dropout")]
+
+
+def _roc_aggregates(half_pairs_won: Column, decimals: int | None) -> list[Column]:
+    """``n``, ``n_dropouts`` and ``roc_auc`` over rows that count ``dropouts`` and ``retained``."""
+    dropouts, retained = F.col("dropouts"), F.col("retained")
+    half_pairs = 2 * F.sum(dropouts).cast(_PAIRS) * F.sum(retained)
     if decimals is None:
         roc_auc = F.try_divide(half_pairs_won.cast("double"), half_pairs.cast("double"))
     else:
         roc_auc = round_half_even(exact_ratio(half_pairs_won, half_pairs, _PAIR_DIGITS), decimals)
-        pr_auc = round_half_even(F.round(pr_auc, _STABLE_DECIMALS), decimals)
     return [
         F.sum(dropouts + retained).alias("n"),
         F.sum(dropouts).alias("n_dropouts"),
         roc_auc.alias("roc_auc"),
-        pr_auc.alias("pr_auc_dropout"),
     ]
 
 
@@ -76,8 +82,8 @@ def areas(scored: DataFrame, by: Sequence[str] = (), decimals: int | None = None
     return outcomes_from_the_top(scored, by).groupBy(*by).agg(*_area_aggregates(decimals))
 
 
-def roc_areas(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Only ``n`` and the unrounded ``roc_auc`` of :func:`areas`, at a fraction of the cost.
+def roc_areas(scored: DataFrame, by: Sequence[str] = (), decimals: int | None = None) -> DataFrame:
+    """:func:`areas` without ``pr_auc_dropout``, just as exact and at a lower cost.
 
     Pairs within a sorted run of risks are counted where the run is, and the others follow from the
     runs' totals, so the sorted rows are neither stored nor moved again. ``by`` holds no nulls.
@@ -85,18 +91,14 @@ def roc_areas(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ship_package(scored.sparkSession)
     counts = outcomes_by_risk(scored, by)
     ordered = counts.repartitionByRange(*by, "risk").sortWithinPartitions(*by, "risk")
-    runs = ordered.mapInArrow(_sum_runs, f"{counts.schema.toDDL()}, pairs_won DOUBLE")
-    dropouts, retained = F.col("dropouts").cast("double"), F.col("retained")
-    below = F.sum(retained).over(Window.partitionBy(*by).orderBy("risk")) - retained
-    won = runs.withColumn("pairs_won", F.col("pairs_won") + dropouts * below)
-    return won.groupBy(*by).agg(
-        F.sum(F.col("dropouts") + retained).alias("n"),
-        F.try_divide(F.sum("pairs_won"), F.sum(dropouts) * F.sum(retained)).alias("roc_auc"),
-    )
+    runs = ordered.mapInArrow(_sum_runs, f"{counts.schema.toDDL()}, within {_PAIRS}")
+    below = F.sum("retained").over(Window.partitionBy(*by).orderBy("risk")) - F.col("retained")
+    won = runs.withColumn("won", F.col("within") + F.col("dropouts").cast(_PAIRS) * (2 * below))
+    return won.groupBy(*by).agg(*_roc_aggregates(F.sum("won"), decimals))
 
 
 def _sum_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce each group's part of each sorted batch to its first risk, its totals and its pairs."""
+    """Reduce each group's part of each sorted batch to its first risk, totals and half pairs."""
     for batch in batches:
         *keys, _, dropouts, retained = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
         opens = np.arange(len(batch)) == 0
@@ -104,10 +106,13 @@ def _sum_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             opens[1:] |= key[1:] != key[:-1]
         starts = np.flatnonzero(opens)
         below = np.cumsum(retained) - retained
-        won = dropouts * (below - below[starts][np.cumsum(opens) - 1] + retained / 2)
-        totals = [np.add.reduceat(column, starts) for column in (dropouts, retained, won)]
+        beaten = 2 * (below - below[starts][np.cumsum(opens) - 1]) + retained
+        fits = int(dropouts.sum()) * int(retained.sum()) < 2**62
+        won = np.add.reduceat(dropouts.astype(np.int64 if fits else object) * beaten, starts)
+        totals = [np.add.reduceat(column, starts) for column in (dropouts, retained)]
+        totals.append(pa.array(won.tolist(), pa.decimal128(_PAIR_DIGITS)))
         first_rows = batch.take(starts).columns[:-2]
-        yield pa.record_batch([*first_rows, *totals], names=[*batch.schema.names, "pairs_won"])
+        yield pa.record_batch([*first_rows, *totals], names=[*batch.schema.names, "within"])
 
 
 def estimated_areas(

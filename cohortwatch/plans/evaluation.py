@@ -7,7 +7,7 @@ from cohortwatch.defaults import AREA_DECIMALS
 from cohortwatch.operators.bootstrap import auc_interval
 from cohortwatch.operators.calibration import fit_sigmoids
 from cohortwatch.operators.comparison import compare_with
-from cohortwatch.operators.metrics import areas, estimated_areas, roc_points
+from cohortwatch.operators.metrics import areas, estimated_areas, roc_areas, roc_points
 from cohortwatch.operators.score_log import PER_MODEL, coverage
 from cohortwatch.operators.summary import flatten_summary, leading_model, summarise
 from cohortwatch.plans.inputs import holdout_scores
@@ -27,7 +27,7 @@ def score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure exactly how well each model's risks separate dropouts from retained students."""
-    return areas(holdout_scores(spark, data_dir), PER_MODEL, AREA_DECIMALS).drop("pr_auc_dropout")
+    return roc_areas(holdout_scores(spark, data_dir), PER_MODEL, AREA_DECIMALS)
 
 
 def average_precision(spark: SparkSession, data_dir: str) -> DataFrame:

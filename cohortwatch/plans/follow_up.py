@@ -77,7 +77,6 @@ def early_warning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lead = (F.unix_micros("outcome_at") - F.unix_micros("requested_at")) / _MICROSECONDS_PER_DAY
     months = counted.groupBy("request_month").agg(
-        F.sum("dropout").alias("n_dropouts"),
         F.avg("risk").alias("mean_risk"),
         F.avg(F.when(F.col("dropout") == 1, lead)).alias("mean_lead_days"),
     )

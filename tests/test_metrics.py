@@ -219,8 +219,22 @@ def test_roc_areas_alone_equal_brute_force_across_tasks_and_batches(spark):
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     models = {"tied": TIED, "noisy": noisy_model(300), "one_class": ([0.1, 0.9], [1, 1])}
     found = metrics.roc_areas(scores(session, **models), PER_MODEL).collect()
-    expected = {name: (len(own[0]), pair_share(*own)) for name, own in models.items()}
-    assert {name: pytest.approx((n, area), abs=1e-14) for name, n, area in found} == expected
+    expected = {name: [len(own[0]), sum(own[1]), pair_share(*own)] for name, own in models.items()}
+    assert {name: pytest.approx(figures, abs=1e-14) for name, *figures in found} == expected
+
+
+def test_roc_areas_alone_round_exact_halves_to_even(spark, many_slices):
+    # One dropout lies above 1 or 3 of 160 retained students: the areas are 0.00625 and 0.01875.
+    models = {f"above_{n}": ([*range(160), n - 0.5], [0] * 160 + [1]) for n in (1, 3)}
+    found = metrics.roc_areas(scores(spark, **models), PER_MODEL, decimals=4)
+    assert tuples(found, "model_name") == [("above_1", 161, 1, 0.0062), ("above_3", 161, 1, 0.0188)]
+
+
+def test_pairs_within_a_run_stay_exact_beyond_64_bits():
+    many = 10**10 + 1
+    counts = pa.record_batch({"risk": [0.1, 0.2], "dropouts": [1, many], "retained": [many, 1]})
+    (run,) = metrics._sum_runs([counts])
+    assert run["within"].to_pylist() == [many + many * (2 * many + 1)]
 
 
 def test_the_curve_exchanges_its_sorted_rows_only_once(spark, many_slices):
