@@ -1,26 +1,42 @@
-"""Extracting the main text of web pages with a wrapper that is induced for each host.
+"""Extracting the main text of web pages with a wrapper that is induced for each layout of a host.
 
-Pages stay where they are read. Only a few per host meet in one task, to outline its template.
-Every page is then aligned with that template and only sums are shuffled, so what counts as
-constant and which slot holds the content is decided on all pages, even of a huge host.
+Pages stay where they are read; induction works on their trees with digests for texts. The texts of
+all pages are counted, and each one that can be constant brings a page that shows it into its
+layout's template. Every page is then aligned with its template and only sums are shuffled, so what
+recurs, what is constant and which slot holds the content is decided on all pages of a host.
 """
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortwatch.llm.html_tree import parse
-from cohortwatch.llm.wrappers import Wrapper, load_wrapper
+from cohortwatch.llm.html_tree import Node, parse
+from cohortwatch.llm.wrappers import (
+    CONSTANT_SHARE,
+    Wrapper,
+    digested,
+    load_wrapper,
+    marks_of,
+    shape_of,
+)
 from cohortwatch.operators.lookup import attach, hash_salt
-from cohortwatch.operators.ordering import first_rows
 from cohortwatch.runtime import ship_package, stage
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
-_LARGE_PAGE = 500_000
-_TALLIES = "host string, node long, pages long, weight long"
+_DIGESTS = (
+    "host string, salt long, shape string, tree string,"
+    " marks array<struct<path string, key string, framing boolean>>"
+)
+_MARKS = pa.list_(pa.struct({"path": pa.string(), "key": pa.string(), "framing": pa.bool_()}))
+_TALLIES = "host string, layout string, node long, pages long, weight long"
+_SHAPE, _LAYOUT = ["host", "shape"], ["host", "layout"]
+
+# Fewer different pages of a shape may be versions of one article, so they learn with related ones.
+_OWN_LAYOUT_PAGES = 5
 
 
 def extract_main_text(
@@ -35,24 +51,36 @@ def extract_main_text(
     """
     ship_package(pages.sparkSession)
 
+    @F.arrow_udf("shape string, tree string")
+    def read(html: pa.Array) -> pa.Array:
+        shapes, trees = [], []
+        for page in (parse(own.as_py()) for own in html):
+            shapes.append(shape_of(digested(page)))
+            trees.append(_dump(page))
+        columns = [pa.array(column, pa.string()) for column in (shapes, trees)]
+        return pa.StructArray.from_arrays(columns, ["shape", "tree"])
+
     @F.arrow_udf("string")
-    def extract(html: pa.Array, wrapper: pa.Array) -> pa.Array:
-        texts = (load_wrapper(w.as_py()).extract(parse(h.as_py())) for h, w in zip(html, wrapper))
+    def extract(tree: pa.Array, wrapper: pa.Array) -> pa.Array:
+        texts = (load_wrapper(w.as_py()).extract(_load(t.as_py())) for t, w in zip(tree, wrapper))
         return pa.array(texts, pa.string())
 
     known = stage(induce_wrappers(pages, id_col=id_col)) if wrappers is None else wrappers
-    rows = attach(_with_hosts(pages, id_col), known, ["host"], "left", hash_salt("id"))
-    return rows.select(F.col("id").alias(id_col), "url", extract("html", "wrapper").alias("text"))
+    usual = known.where("shape IS NULL").select("host", F.col("wrapper").alias("usual"))
+    rows = _with_hosts(pages, id_col).withColumn("page", read("html"))
+    rows = rows.select("id", "url", "host", "page.*")
+    rows = attach(rows, known.where("shape IS NOT NULL"), _SHAPE, "left", hash_salt("id"))
+    rows = attach(rows, usual, ["host"], "left", hash_salt("id"))
+    text = extract("tree", F.coalesce("wrapper", "usual"))
+    return rows.select(F.col("id").alias(id_col), "url", text.alias("text"))
 
 
-def induce_wrappers(pages: DataFrame, outline_pages: int = 8, id_col: str = "page_id") -> DataFrame:
-    """A ``wrapper`` for each ``host``. What none of its ``outline_pages`` has counts as varying."""
-    ship_package(pages.sparkSession)
+def induce_wrappers(pages: DataFrame, *, id_col: str = "page_id") -> DataFrame:
+    """A ``wrapper`` for each ``host`` of several pages and each ``shape`` of page.
 
-    @F.arrow_udf("string")
-    def outline(examples: pa.Array) -> pa.Array:
-        found = (Wrapper.outline([*map(parse, own.as_py())]).to_json() for own in examples)
-        return pa.array(found, pa.string())
+    The host's largest layout has a null shape, and serves every shape without a row of its own.
+    """
+    ship_package(pages.sparkSession)
 
     @F.arrow_udf("string")
     def induce(outlines: pa.Array, tallies: pa.Array) -> pa.Array:
@@ -60,18 +88,89 @@ def induce_wrappers(pages: DataFrame, outline_pages: int = 8, id_col: str = "pag
         return pa.array(found, pa.string())
 
     rows = _with_hosts(pages, id_col).where("host <> '' AND html <> ''")
-    order = [F.octet_length("html") > _LARGE_PAGE, F.xxhash64("id", "url", "html")]
-    examples = F.sort_array(F.collect_list(F.struct("rank", "html")))["html"]
-    chosen = first_rows(rows, outline_pages, order, by=["host"]).groupBy("host")
-    chosen = chosen.agg(examples.alias("examples"))
-    outlines = stage(chosen.select("host", outline("examples").alias("outline")))
-
-    aligned = attach(rows, outlines, ["host"], salt=hash_salt("id"))
-    tallies = aligned.select("host", "html", "outline").mapInArrow(_tally, _TALLIES)
-    sums = tallies.groupBy("host", "node").agg(*(F.sum(n).alias(n) for n in ("pages", "weight")))
+    rows = rows.select("host", hash_salt("id").alias("salt"), "html")
+    digests = stage(rows.mapInArrow(_digest, _DIGESTS).withColumn("page", F.xxhash64("tree")))
+    sizes = F.count("*").alias("size"), F.count_distinct("page").alias("different")
+    shapes = stage(digests.groupBy(_SHAPE).agg(*sizes))
+    recurring = stage(_recurring(digests, shapes))
+    layouts = stage(_layouts(shapes, recurring))
+    outlines = stage(_outlines(digests, recurring.join(layouts, _SHAPE)))
+
+    placed = attach(digests, layouts.select(*_SHAPE, "layout"), _SHAPE, salt=F.col("salt"))
+    aligned = attach(placed, outlines, _LAYOUT, salt=F.col("salt"))
+    tallies = aligned.select(*_LAYOUT, "tree", "outline").mapInArrow(_tally, _TALLIES)
+    sums = tallies.groupBy(*_LAYOUT, "node").agg(*(F.sum(n).alias(n) for n in ("pages", "weight")))
     nodes = F.collect_list(F.struct("node", "pages", "weight")).alias("nodes")
-    hosts = sums.groupBy("host").agg(nodes).join(outlines, "host")
-    return hosts.select("host", induce("outline", "nodes").alias("wrapper"))
+    found = sums.groupBy(_LAYOUT).agg(nodes).join(outlines, _LAYOUT)
+    found = found.select(*_LAYOUT, induce("outline", "nodes").alias("wrapper"))
+
+    sized = layouts.withColumn("pages", F.sum("size").over(Window.partitionBy(_LAYOUT)))
+    largest = F.max(F.struct("pages", "layout")).over(Window.partitionBy("host"))["layout"]
+    shape = F.when(F.col("layout") != largest, F.col("shape")).alias("shape")
+    return sized.select(*_LAYOUT, shape).distinct().join(found, _LAYOUT).drop("layout")
+
+
+def _recurring(digests: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Each shape's paths and texts that recur on its host, with a ``page`` that shows them.
+
+    A text that has the constant share of the pages with its container has it in one of their
+    shapes, so the texts that have it in none need no place in a template.
+    """
+    marks = digests.select(*_SHAPE, "page", F.inline("marks"))
+    counts = marks.groupBy(*_SHAPE, "path", "key", "framing").agg(
+        F.count("*").alias("pages"), F.min("page").alias("page")
+    )
+    on_host = F.sum("pages").over(Window.partitionBy("host", "path", "key"))
+    repeated = counts.withColumn("on_host", on_host).where("on_host > 1")
+    sized = attach(repeated, shapes.drop("different"), _SHAPE, salt=hash_salt("key"))
+    common = F.col("pages") >= CONSTANT_SHARE * F.col("size")
+    return sized.where(F.col("key").isNull() | common).drop("pages", "size")
+
+
+def _layouts(shapes: DataFrame, recurring: DataFrame) -> DataFrame:
+    """The ``layout`` of each shape, named after the largest shape in it.
+
+    A rare shape joins those with the same most widespread texts or, if that leaves its page alone,
+    those with the same single most widespread one.
+    """
+
+    def largest(alike: str, least: int) -> Column:
+        related = Window.partitionBy("host", alike)
+        leader = F.max(F.struct("different", "shape")).over(related)["shape"]
+        return F.when(F.sum("different").over(related) >= least, leader)
+
+    most = F.max("on_host").over(Window.partitionBy(_SHAPE))
+    texts = recurring.where("framing").withColumn("most", most)
+    widespread = texts.where(F.col("on_host") >= CONSTANT_SHARE * F.col("most"))
+    text = F.xxhash64("path", "key")
+    frames = widespread.groupBy(_SHAPE).agg(
+        F.bit_xor(text).alias("frame"), F.max_by(text, F.struct("on_host", text)).alias("top")
+    )
+    layout = F.coalesce(
+        F.when(F.col("different") >= _OWN_LAYOUT_PAGES, F.col("shape")),
+        largest("frame", least=2),
+        largest("top", least=1),
+    )
+    return shapes.join(frames, _SHAPE, "left").select(*_SHAPE, "size", layout.alias("layout"))
+
+
+def _outlines(digests: DataFrame, recurring: DataFrame) -> DataFrame:
+    """The ``outline`` of each layout, which holds all its recurring paths and texts."""
+
+    @F.arrow_udf("string")
+    def outline(trees: pa.Array, keys: pa.Array) -> pa.Array:
+        found = (Wrapper.outline(map(_load, t.as_py()), {*k.as_py()}) for t, k in zip(trees, keys))
+        return pa.array((wrapper.to_json() for wrapper in found), pa.string())
+
+    wanted = recurring.groupBy(*_LAYOUT, "page").agg(F.collect_set("key").alias("keys"))
+    shown = attach(digests, wanted.select("host", "page"), ["host", "page"], salt=F.col("salt"))
+    examples = shown.select(*_SHAPE, "page", "tree").distinct().join(wanted, ["host", "page"])
+    example = F.struct(F.col("shape") != F.col("layout"), "page", "tree")
+    merged = examples.groupBy(_LAYOUT).agg(
+        F.sort_array(F.collect_list(example))["tree"].alias("trees"),
+        F.flatten(F.collect_list("keys")).alias("keys"),
+    )
+    return merged.select(*_LAYOUT, outline("trees", "keys").alias("outline"))
 
 
 def _with_hosts(pages: DataFrame, id_col: str) -> DataFrame:
@@ -79,16 +178,43 @@ def _with_hosts(pages: DataFrame, id_col: str) -> DataFrame:
     return pages.select(F.col(id_col).alias("id"), "url", "html", host)
 
 
+def _dump(page: Node) -> str:
+    def plain(node: Node) -> list:
+        return [node.tag, node.label, [*map(plain, node.children)], node.text, node.weight]
+
+    return json.dumps(plain(page), ensure_ascii=False, separators=(",", ":"))
+
+
+def _load(tree: str) -> Node:
+    def node(plain: list) -> Node:
+        return Node(*plain[:2], [*map(node, plain[2])], *plain[3:])
+
+    return node(json.loads(tree))
+
+
+def _digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        shapes, trees, marks = [], [], []
+        for page in (digested(parse(html.as_py())) for html in batch["html"]):
+            shapes.append(shape_of(page))
+            trees.append(_dump(page))
+            marks.append([*marks_of(page)])
+        if trees:
+            columns = [batch["host"], batch["salt"], shapes, trees, pa.array(marks, _MARKS)]
+            yield pa.record_batch(columns, names=["host", "salt", "shape", "tree", "marks"])
+
+
 def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pages, weights = Counter(), Counter()
-        for host, html, outline in zip(batch["host"].to_pylist(), batch["html"], batch["outline"]):
-            for node, weight in load_wrapper(outline.as_py()).tally(parse(html.as_py())):
-                pages[host, node] += 1
-                weights[host, node] += weight
+        for row in zip(*batch.columns):
+            host, layout, tree, outline = (value.as_py() for value in row)
+            for node, weight in load_wrapper(outline).tally(_load(tree)):
+                pages[host, layout, node] += 1
+                weights[host, layout, node] += weight
         if pages:
             columns = [*zip(*pages), [*pages.values()], [*weights.values()]]
-            yield pa.record_batch(columns, names=["host", "node", "pages", "weight"])
+            yield pa.record_batch(columns, names=[*_LAYOUT, "node", "pages", "weight"])
 
 
 def _induced(outline: str, tallies: list[dict]) -> str:

@@ -1,9 +1,10 @@
 """Inducing a site's wrapper from its pages: which nodes are template, and which slot is content.
 
+A page's *shape* is the nesting of its blocks, without texts and without an article's own elements.
 A *skeleton* is a page's tree in which a text that recurs on the site is part of its node's label,
-and each run of equally labelled leaves with other texts is one slot. The skeletons of a few pages
-are merged into the site's *template*. Aligning a page with it shows which nodes the page has, and
-how much text in each.
+and each run of equally labelled leaves with other texts is one slot. Skeletons that between them
+show every recurring text are merged into a layout's *template*. Aligning a page with it shows which
+nodes the page has, and how much text in each.
 """
 
 import json
@@ -24,6 +25,7 @@ _FLOW = HEADINGS | frozenset("blockquote dd dl dt figure li ol p pre ul".split()
 _TABLE = frozenset("table tbody td tfoot th thead tr".split())
 _BYLINE_CHARS = 40
 _MARK = "="
+_DIGEST_CHARS = 16
 
 
 @dataclass(frozen=True)
@@ -35,24 +37,22 @@ class Wrapper:
     slot: int | None = None
 
     @staticmethod
-    def outline(pages: list[Node]) -> "Wrapper":
-        """The merged skeletons of some pages, of which nothing is known to be constant yet."""
-        seen = Counter(key for page in pages for key in {_key(n) for n in page.walk() if n.text})
-        recurring = {key for key, count in seen.items() if count > 1}
-        template, *others = (_skeleton(_without_threads(page), recurring) for page in pages)
+    def outline(pages: Iterable[Node], recurring: Collection[str]) -> "Wrapper":
+        """The merged skeletons of digested pages, of which nothing is known to be constant yet."""
+        template, *others = (_skeleton(page, recurring) for page in pages)
         for other in others:
             _merge(template, other)
         return Wrapper(template)
 
     def tally(self, page: Node) -> Iterator[tuple[int, int]]:
-        """Each template node that ``page`` has, with its text outside the other such nodes."""
+        """Each template node that a digested page has, with its text outside the other such."""
         _, numbers = self._aligned(page)
         for node, number in numbers.items():
             unmatched = (n for child in node.children if child not in numbers for n in child.walk())
             yield number, node.weight + sum(inner.weight for inner in unmatched)
 
     def induced(self, pages: Mapping[int, int], weights: Mapping[int, int]) -> "Wrapper":
-        """The wrapper, given the sums of :meth:`tally` over all pages of the site."""
+        """The wrapper, given the sums of :meth:`tally` over all pages of the layout."""
         numbers, constant = self._numbers, []
 
         def visit(node: Node, container_pages: int) -> None:
@@ -69,7 +69,7 @@ class Wrapper:
 
     def extract(self, page: Node) -> str:
         """What varies in the content slot. A page of another layout gets a slot of its own."""
-        skeleton, numbers = self._aligned(page)
+        skeleton, numbers = self._aligned(_without_threads(page))
         nodes = skeleton.walk()
         constant = {node for node, number in numbers.items() if number in self.constant}
         slot = next((node for node, number in numbers.items() if number == self.slot), None)
@@ -100,7 +100,7 @@ class Wrapper:
         return {node.label for node in self._numbers if _MARK in node.label}
 
     def _aligned(self, page: Node) -> tuple[Node, dict[Node, int]]:
-        skeleton = _skeleton(_without_threads(page), self._recurring)
+        skeleton = _skeleton(page, self._recurring)
         pairs = align(skeleton, self.template)
         return skeleton, {own: self._numbers[other] for own, other in pairs}
 
@@ -118,8 +118,53 @@ def load_wrapper(text: str | None) -> Wrapper:
     return Wrapper(node(template), frozenset(constant), slot)
 
 
+def digested(page: Node) -> Node:
+    """What induction needs of a page: its tree without threads, and a digest for each text."""
+
+    def visit(node: Node) -> Node:
+        children = [*map(visit, node.children)]
+        return Node(node.tag, node.label, children, _digest(node.text), node.weight)
+
+    return visit(_without_threads(page))
+
+
+def shape_of(page: Node) -> str:
+    """A digest of a digested page's shape. Pages of one shape have the same containers."""
+
+    def blocks(node: Node) -> list:
+        inner = [block for child in node.children for block in blocks(child)]
+        return inner if node.tag in _FLOW or not node.tag else [[node.label, *inner]]
+
+    return xxh3_64_hexdigest(json.dumps(blocks(_skeleton(page, ()))).encode())
+
+
+def marks_of(page: Node) -> set[tuple[str, str | None, bool]]:
+    """Each path in a digested page, alone and with each of its texts' keys.
+
+    The third value tells the texts that may frame an article: those not declared to be part of one.
+    """
+    marks = set()
+
+    def visit(node: Node, above: str, framing: bool) -> None:
+        path = xxh3_64_hexdigest(f"{above}/{node.label}".encode())
+        framing &= node.tag not in ("article", "main")
+        marks.add((path, None, False))
+        if node.text:
+            marks.add((path, _key(node), framing))
+        for child in node.children:
+            visit(child, path, framing)
+
+    visit(page, "", True)
+    return marks
+
+
+def _digest(text: str) -> str:
+    """A short text stands for itself, so a leaf has the same key before and after digesting."""
+    return text if len(text) <= _DIGEST_CHARS else xxh3_64_hexdigest(text.encode())
+
+
 def _key(leaf: Node) -> str:
-    return leaf.label + _MARK + xxh3_64_hexdigest(leaf.text.encode())
+    return leaf.label + _MARK + _digest(leaf.text)
 
 
 def _length(leaves: Iterable[Node]) -> int:

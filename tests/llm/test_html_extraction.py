@@ -35,6 +35,21 @@ def unmarked_page(seed):
     )
 
 
+def tabular_page(seed):
+    return (
+        f"<table><tr><td><p>Start<p>Archive<td><p>{'<p>'.join(article(seed))}<p>Back to the top"
+        f"<tr><td><p>{prose(7000, 300)}<p>Imprint</table>"
+    )
+
+
+def boxed_page(seed):
+    """Another layout, though its menu and its containers are found in the unmarked one too."""
+    return (
+        "<div><div>Home</div><div>About</div></div>"
+        f"<div><p>{'<p>'.join(article(seed))}<p>Write to us</div><div><p>{prose(7001, 300)}</div>"
+    )
+
+
 def extracted(spark, rows, **options):
     return unordered(extract_main_text(table(spark, rows, COLUMNS), **options).collect())
 
@@ -102,6 +117,27 @@ def test_the_wrapper_alone_finds_the_article(spark, request, joined_by_shuffle):
     assert extracted(spark, rows) == unordered((n, u, " ".join(article(n))) for n, u, _ in rows)
 
 
+def test_rare_layouts_of_a_host_lose_their_own_templates(spark):
+    layouts = [unmarked_page] * 178 + [tabular_page] * 2 + [boxed_page] * 10
+    layouts += [lambda seed: f"<center>{tabular_page(seed)}"] * 10
+    rows = [(n, "//a.example", page(n)) for n, page in enumerate(layouts, 1)]
+    expected = unordered((n, url, " ".join(article(n))) for n, url, _ in rows)
+    found = extracted(spark, rows)
+    assert found == expected, f"{len(set(found) - set(expected))} wrong texts"
+
+
+def test_pages_of_rare_shapes_learn_with_the_others_of_their_layout(spark):
+    def nested(page, seed, depth):
+        inset = f"{'<div>' * depth}inset {seed}{'</div>' * depth}<p>end {seed}"
+        return page(seed).replace(article(seed)[-1], article(seed)[-1] + inset)
+
+    pages = [(n, unmarked_page(n), "") for n in range(1, 60)]
+    pages += [(60, nested(unmarked_page, 60, 1), " inset 60 end 60")] * 2
+    pages += [(n, nested(tabular_page, n, n - 60), f" inset {n} end {n}") for n in (61, 62, 63)]
+    found = extracted(spark, [(n, "//a.example", page) for n, page, _ in pages])
+    assert found == unordered((n, "//a.example", " ".join(article(n)) + end) for n, _, end in pages)
+
+
 def test_a_stored_wrapper_serves_new_pages_and_other_layouts(spark):
     known = [(n, "//a.example", unmarked_page(n)) for n in range(1, 6)]
     wrappers = induce_wrappers(table(spark, known, COLUMNS))
