@@ -2,12 +2,15 @@
 
 import re
 from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 from itertools import takewhile
 from typing import NamedTuple
 
+import numpy as np
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
       | <(script|style|title|textarea|noscript|iframe|noframes)(?=[\s/>]).*?(?:</\1\s*>|\Z)
@@ -220,7 +223,8 @@ class _Builder:
 def align(first: Node, second: Node) -> list[tuple[Node, Node]]:
     """The most pairs of equally labelled nodes that keep ancestry and order (Yang, 1991).
 
-    Pairs come in page order. Very long lists of children are matched half with half.
+    Pairs come in page order. Long lists of children are split where no pair is lost by it
+    (Hirschberg, 1975), so that they need no table of all pairs.
     """
     if first.label != second.label:
         return []
@@ -241,7 +245,7 @@ def _align_lists(left: list[Node], right: list[Node]) -> list[tuple[Node, Node]]
     if not (left and right):
         return []
     if len(left) * len(right) > _MAX_TABLE and min(len(left), len(right)) > 32:
-        a, b = len(left) // 2, len(right) // 2
+        a, b = _best_split([*map(_form, left)], [*map(_form, right)])
         return _align_lists(left[:a], right[:b]) + _align_lists(left[a:], right[b:])
 
     # best[i][j] is the most pairs that left[i:] and right[j:] can form.
@@ -262,3 +266,38 @@ def _align_lists(left: list[Node], right: list[Node]) -> list[tuple[Node, Node]]
         else:
             j += 1
     return pairs
+
+
+def _form(node: Node) -> tuple:
+    """All that matching sees of a tree: its label, followed by the forms of its children."""
+    return node.label, *map(_form, node.children)
+
+
+def _best_split(left: list[tuple], right: list[tuple]) -> tuple[int, int]:
+    """The middle of ``left``, and the place in ``right`` at which a best matching passes it."""
+    middle = len(left) // 2
+    before = _most_pairs(left[:middle], right)
+    total = before + _most_pairs(left[middle:][::-1], right[::-1])[::-1]
+    ties = np.flatnonzero(total == total.max())
+    return middle, int(ties[before[ties].argmax()])
+
+
+def _most_pairs(left: Sequence[tuple], right: Sequence[tuple]) -> np.ndarray:
+    """For each j, the most pairs that the forms ``left`` and ``right[:j]`` can make."""
+    kinds, by_label = {}, defaultdict(list)
+    columns = np.array([kinds.setdefault(form, len(kinds)) for form in right])
+    for form, kind in kinds.items():
+        by_label[form[0]].append((kind, form[1:]))
+
+    @lru_cache(maxsize=64)
+    def gains(form: tuple) -> np.ndarray:
+        found, own = np.zeros(len(kinds), np.int32), form[1:]
+        for kind, theirs in by_label[form[0]]:
+            found[kind] = 1 + (_most_pairs(own, theirs)[-1] if own and theirs else 0)
+        return found[columns]
+
+    best = np.zeros(len(right) + 1, np.int32)
+    for form in left:
+        if form[0] in by_label:
+            best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + gains(form)))
+    return best

@@ -1,12 +1,13 @@
 """Parsing, tree matching and wrapper induction. All pages are made up for the tests."""
 
 import html
+import random
 import re
 import time
 
 import pytest
 
-from cohortwatch.llm import queries
+from cohortwatch.llm import html_tree, queries
 from cohortwatch.llm.html_extraction import extract_main_text, induce_wrappers
 from cohortwatch.llm.html_tree import align, parse
 from cohortwatch.llm.wrappers import load_wrapper
@@ -107,6 +108,21 @@ def test_matching_keeps_order_and_ancestry():
     assert [own.tag for own, _ in align(first, second)] == ["body", "ul", "li", "li"]
 
 
+def test_siblings_in_opposite_halves_of_long_lists_are_matched():
+    shared = "<div><p>x</div>" * 60
+    assert len(align(parse("<h2>x</h2>" * 60 + shared), parse(shared + "<h3>x</h3>" * 60))) == 121
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_long_lists_make_as_many_pairs_as_with_a_table_of_all_pairs(seed, monkeypatch):
+    chance = random.Random(seed)
+    blocks = ["<p>x", "<h2>x</h2>", "<div><p>x</div>", "<div><h2>x</h2><p>x<p>x</div>"]
+    first, second = (parse("".join(chance.choices(blocks, k=size))) for size in (260, 190))
+    found = align(first, second)
+    monkeypatch.setattr(html_tree, "_MAX_TABLE", 10**9)
+    assert len(found) == len(align(first, second))
+
+
 @pytest.mark.parametrize("joined_by_shuffle", [False, True])
 def test_the_wrapper_alone_finds_the_article(spark, request, joined_by_shuffle):
     if joined_by_shuffle:
