@@ -31,6 +31,7 @@ _IGNORED = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
 )
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_TITLES = ("h1", "main")
 _ENDED_BY = {
     "li": {"li"},
     "dd": {"dd", "dt"},
@@ -55,7 +56,7 @@ _FURNITURE_WORDS = frozenset(
 # Names such as has-sidebar say what is beside an element, not what it is.
 _STATES = re.compile(r"(?<!\S)(?:has|no|with|without)[-_]\S+")
 
-# As in browsers, elements nested deeper than this join the block around them.
+# As in browsers, what is kept of elements nested deeper than this joins the block around them.
 _MAX_DEPTH = 100
 _MAX_TABLE = 10_000
 
@@ -136,7 +137,10 @@ class _Builder:
         self._open: list[_Open] = []
         self._places: defaultdict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
-        self._linked = self._hidden = 0
+        # For each open block beyond the depth limit: the leaves and titles that came before it.
+        self._flattened: list[tuple[int, int]] = []
+        self._titled: set[Node] = set()
+        self._linked = self._hidden = self._titles = 0
 
     def text(self, text: str) -> None:
         if not self._hidden:
@@ -162,9 +166,11 @@ class _Builder:
                 self.end(current)
             if not self._hidden:
                 self._flush()
-        is_block = not (inline or element.hidden or self._hidden) and len(self._blocks) < _MAX_DEPTH
-        if is_block:
+        is_block = not (inline or element.hidden or self._hidden)
+        if is_block and len(self._blocks) < _MAX_DEPTH:
             self._blocks.append(Node(tag, element.label))
+        elif is_block:
+            self._flattened.append((len(self._blocks[-1].children), self._titles))
         self._places[tag].append(len(self._open))
         self._open.append(_Open(tag, element, is_block, self._innermost() if inline else tag))
         self._hidden += element.hidden
@@ -191,6 +197,10 @@ class _Builder:
     def _innermost(self) -> str | None:
         return self._open[-1].container if self._open else None
 
+    def _is_title(self, node: Node) -> bool:
+        """Whether a block announces the article, by its own tag or by one flattened into it."""
+        return node.tag in _TITLES or node in self._titled
+
     def _flush(self) -> None:
         if self._pieces:
             text = " ".join("".join(self._pieces).split())
@@ -208,10 +218,19 @@ class _Builder:
         if not is_block:
             return
         self._flush()
-        node = self._blocks.pop()
-        if element.masthead and not (self._places["article"] or self._places["main"]):
+        masthead = element.masthead and not (self._places["article"] or self._places["main"])
+        if self._flattened:
+            leaves, (first, titles) = self._blocks[-1].children, self._flattened.pop()
+            self._titles += tag in _TITLES and len(leaves) > first
+            if masthead or element.suspect and self._titles == titles:
+                del leaves[first:]
+                self._titles = titles
             return
-        if element.suspect and not any(inner.tag in ("h1", "main") for inner in node.walk()):
+        node = self._blocks.pop()
+        if self._titles:
+            self._titled.add(node)
+            self._titles = 0
+        if masthead or element.suspect and not any(map(self._is_title, node.walk())):
             return
         if len(node.children) == 1 and not node.children[0].tag:
             only = node.children.pop()

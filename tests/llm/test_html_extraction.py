@@ -91,6 +91,18 @@ def test_declared_furniture_goes_even_if_it_outweighs_the_article():
     assert alone(page) == "Title One a b Two links"
 
 
+@pytest.mark.parametrize("depth", [0, 97, 98, 99, 100, 500])
+def test_furniture_goes_at_any_depth(depth):
+    # A deliberately malformed page, made up for the test.
+    page = "<div>" * depth + (
+        "<header><h1>Site</h1></header><form><p>Sign in</form>"
+        "<div class=ad><header><h1>Shop</h1></header><h1></h1>Buy</div>"
+        "<form><article><header><h1>Title</h1></header><p>Story</article></form>"
+        "End<div class=comments><p>First!"
+    )
+    assert [node.text for node in parse(page).walk() if node.text] == ["Title", "Story", "End"]
+
+
 def test_unmarked_comments_and_link_boxes_go_but_sections_and_tables_stay():
     posts = "".join(f"<div><b>reader{n}</b><p>{prose(n, 90)}</p></div>" for n in range(3))
     page = (
