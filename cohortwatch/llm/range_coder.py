@@ -11,7 +11,7 @@ share the models, so one NumPy operation advances thousands of lanes by an id.
 
 A block, in little-endian numbers::
 
-    4 bytes  "TKR1"
+    4 bytes  "TKR2"
     u32      CRC-32 of all that follows
     u64      number of ids
     u32      CRC-32 of the ids, as u32
@@ -30,7 +30,9 @@ import pyarrow as pa
 
 from cohortwatch.llm.arrays import bounds_of
 
-_MAGIC = b"TKR1"
+_MAGIC = b"TKR2"
+# The models of stored "TKR1" blocks learned from some steps only, and must do so to decode them.
+_STRIDED_MAGIC = b"TKR1"
 _FRAME = struct.Struct("<4sI")
 _HEADER = struct.Struct("<QII")
 
@@ -39,9 +41,6 @@ _LANE_IDS = 250
 _WEIGHT_BITS = 8
 _MAX_SHARE_BITS = 22
 _LEVELS = 16
-# The models learn from every step at first. Later they change slowly, and learn from every eighth.
-_EARLY_STEPS = 16
-_LEARN_EVERY = 8
 _REFRESH_EVERY = 64
 _WORD = 1 << 32
 
@@ -74,7 +73,8 @@ def encode_block(ids: np.ndarray) -> bytes:
 def decode_block(block: bytes) -> np.ndarray:
     """The ids of a block. Raises :class:`CorruptBlockError` unless both checksums hold."""
     content = memoryview(block)[_FRAME.size :]
-    if len(content) < _HEADER.size or _FRAME.unpack_from(block) != (_MAGIC, zlib.crc32(content)):
+    magic = _STRIDED_MAGIC if block[:4] == _STRIDED_MAGIC else _MAGIC
+    if len(content) < _HEADER.size or _FRAME.unpack_from(block) != (magic, zlib.crc32(content)):
         raise CorruptBlockError("the block's bytes do not match its checksum")
     n_ids, checksum, n_distinct = _HEADER.unpack_from(content)
     if not n_ids:
@@ -84,7 +84,7 @@ def decode_block(block: bytes) -> np.ndarray:
     alphabet = np.frombuffer(content, "<u4", n_distinct, _HEADER.size)
     sizes = np.frombuffer(content, "u1", lanes, _HEADER.size + alphabet.nbytes)
     words = np.frombuffer(content, "<u4", offset=_HEADER.size + alphabet.nbytes + sizes.nbytes)
-    model, coder = _Model(n_distinct, lanes), _Decoder(sizes, words)
+    model, coder = _Model(n_distinct, lanes, magic == _STRIDED_MAGIC), _Decoder(sizes, words)
     symbols = np.empty((steps, lanes), np.int32)
     for row in symbols:
         mixture = model.predict()
@@ -168,7 +168,7 @@ class _Mixture(NamedTuple):
 class _Model:
     """What encoder and decoder both know after the same steps. Masses sum to ``2 ** bits``."""
 
-    def __init__(self, n_symbols: int, lanes: int) -> None:
+    def __init__(self, n_symbols: int, lanes: int, strided: bool = False) -> None:
         if n_symbols > 1 << (_MAX_SHARE_BITS - 1):
             raise ValueError(f"a block cannot hold {n_symbols:,} distinct ids")
         self._share_bits = min(max(n_symbols.bit_length() + 4, 12), _MAX_SHARE_BITS)
@@ -179,7 +179,7 @@ class _Model:
         self._counts = np.ones(n_symbols, np.int64)
         # Per situation: how often neither guess, only the first, only the second or both held.
         self._outcomes = np.tile(np.array([4, 1, 1, 0], np.int64), 2 * _LEVELS**2)
-        self._steps = 0
+        self._steps, self._strided = 0, strided
         self._refresh()
 
     def predict(self) -> _Mixture:
@@ -198,7 +198,7 @@ class _Model:
     def advance(self, mixture: _Mixture, symbols: np.ndarray) -> None:
         """Move every lane past its symbol."""
         self._steps += 1
-        if self._steps <= _EARLY_STEPS or self._steps % _LEARN_EVERY == 0:
+        if not self._strided or self._steps <= 16 or self._steps % 8 == 0:
             self._learn(mixture, symbols)
         if self._steps.bit_count() == 1 or self._steps % _REFRESH_EVERY == 0:
             self._refresh()

@@ -54,6 +54,20 @@ def test_each_order_of_context_shortens_what_only_it_can_predict():
     assert bits_per_id(np.array(ids)) < 1
 
 
+def test_the_models_learn_from_every_place_in_a_lane():
+    # Every lane of 250 ids is the same, so each id can be learned at one step of eight only.
+    lane = np.concatenate([np.zeros(16, int), 1 + np.arange(234) % 8])
+    assert bits_per_id(np.tile(lane, 400)) < 2
+
+
+def test_a_stored_block_of_the_first_format_comes_back():
+    block = bytes.fromhex(
+        "544b5231e4049bae64000000000000000482ea3c0300000000000000010000000200000003201b23"
+        "74ea4adcc01750bd33"
+    )
+    assert np.array_equal(decode_block(block), np.arange(100) % 3)
+
+
 def test_every_damaged_byte_is_noticed():
     block = encode_block(np.arange(40) % 7)
     # Deliberately corrupted blocks, made up for the test.
