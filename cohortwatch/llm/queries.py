@@ -6,8 +6,14 @@ The tables are ``documents`` (doc_id, text, source), ``benchmark`` (item_id, tex
 runs cheap to compare.
 """
 
+from collections.abc import Iterable, Iterator
+from hashlib import sha256
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortwatch.llm import chat
 from cohortwatch.llm.decontamination import find_contamination
@@ -20,7 +26,8 @@ from cohortwatch.llm.token_files import read_token_files, write_token_files
 from cohortwatch.llm.tokenizer import load_tokenizer
 from cohortwatch.llm.top_k import top_k_search
 from cohortwatch.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
-from cohortwatch.runtime import new_folder, spread_over_cores
+from cohortwatch.operators.lookup import attach, hash_salt
+from cohortwatch.runtime import new_folder, ship_package, spread_over_cores, stage
 from cohortwatch.sources.tables import table_path
 
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
@@ -29,6 +36,10 @@ TRAINING_VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 QUERY_EVERY = 100
 MIX = Mix(weights_in_turn([1, 2, 3]), budget=1.0, max_epochs=3)
+REJOIN_BYTES = 8 * 1024 * 1024
+
+# What even an empty turn may take in memory.
+_TURN_BYTES = 64
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -82,20 +93,38 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def chat_digests(conversations: DataFrame) -> DataFrame:
-    """Format plain-text conversations, and digest what can be read back from the result."""
+def chat_digests(conversations: DataFrame, rejoin_bytes: int = REJOIN_BYTES) -> DataFrame:
+    """Format plain-text conversations, and digest what can be read back from the result.
+
+    Spark's SHA-256 needs its text in one piece, so it serves conversations measured to be within
+    ``rejoin_bytes``. Larger ones get the same digest from Python, a segment at a time.
+    """
+    turns = conversations.select("conv_id", "turn", "role", "text")
+    size = F.sum(F.octet_length(F.concat_ws("", "role", "text")) + _TURN_BYTES).alias("size")
+    large = stage(turns.groupBy("conv_id").agg(size).where(F.col("size") > rejoin_bytes))
+    if large.isEmpty():
+        return _rejoined_digests(_read_segments(turns))
+
+    sized = attach(turns, large, ["conv_id"], "left", hash_salt("turn"))
+    rejoined = _rejoined_digests(_read_segments(sized.where("size IS NULL")))
+    streamed = _streamed_digests(_read_segments(sized.where("size IS NOT NULL")), rejoined.schema)
+    return rejoined.unionByName(streamed)
+
+
+def _read_segments(conversations: DataFrame) -> DataFrame:
     turns = conversations.select("conv_id", "turn", "role", chat.text_parts("text").alias("parts"))
     formatted = F.col("formatted")
     lines = F.transform("read", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    segments = (
+    return (
         chat.format_conversations(turns)
         .withColumn("read", chat.read_turns(formatted))
         .withColumn("turns", F.array_join(lines, ""))
         .withColumn("loss", F.array_join(chat.read_spans(formatted, F.col("loss_spans")), ""))
     )
 
+
+def _rejoined_digests(segments: DataFrame) -> DataFrame:
     def digest(text: str) -> Column:
-        # A digest needs its text in one piece, so a conversation of several segments is rejoined.
         place = F.col("segment").isNull(), "segment"
         pieces = F.sort_array(F.collect_list(F.when(~F.col("is_whole"), F.struct(*place, text))))
         at_once = F.max(F.when(F.col("is_whole"), _sha256(text)))
@@ -106,10 +135,31 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         digest("turns"),
         F.sum(F.length("loss")).alias("loss_chars"),
         digest("loss"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
     )
 
 
+def _streamed_digests(segments: DataFrame, schema: StructType) -> DataFrame:
+    ship_package(segments.sparkSession)
+
+    def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        for conv_id, own in groupby(rows, key=lambda row: row[0]):
+            turns, loss, sums = sha256(), sha256(), [0, 0, 0]
+            for _, turn_text, loss_text, *counts in own:
+                turns.update(turn_text.as_buffer())
+                loss.update(loss_text.as_buffer())
+                sums = [total + count.as_py() for total, count in zip(sums, counts)]
+            n_turns, loss_chars, formatted_chars = sums
+            values = n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+            yield pa.record_batch([pa.repeat(conv_id, 1), *([v] for v in values)], schema.names)
+
+    counts = F.size("read"), F.length("loss"), F.length("formatted")
+    texts = segments.select("conv_id", "segment", "turns", "loss", *counts).repartition("conv_id")
+    in_order = texts.sortWithinPartitions("conv_id", F.col("segment").asc_nulls_last())
+    return in_order.drop("segment").mapInArrow(digest, schema)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id among its near copies."""
     groups = near_duplicate_groups(spread_over_cores(read(spark, data_dir, "documents")))
