@@ -106,3 +106,11 @@ def test_first_term_grades_are_a_leading_factor_of_the_winner(spark, sample):
     assert factors.importance.is_monotonic_decreasing
     assert "first_term_gpa" in factors.feature[:3].tolist()
     assert (factors.baseline_auc > 0.6).all()
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_the_baseline_is_the_holdouts_size_and_roc_area(spark, exact):
+    students = [student(n, age=n, retained_to_year2=int(n not in (2, 4))) for n in range(5)]
+    holdout = holdout_set(students_frame(spark, students))
+    found = shuffle_importance(holdout, LinearModel({Term("age"): -1.0}), repeats=1, exact=exact)
+    assert {(row.n, row.baseline_auc) for row in found.collect()} == {(5, 5 / 6)}
