@@ -20,6 +20,9 @@ FAN_IN = 8
 # A batch's keys are covered by at most this many ranges, which Parquet's statistics can act on.
 KEY_RANGES = 32
 
+# For a batch of more rows than this, the table first passes a sieve of at most so many words.
+SIEVE_ROWS, SIEVE_WORDS = 100_000, 2**20
+
 
 class BatchLog:
     """Rows with an integer ``key``, in *runs* of consecutive batches that are sorted by it.
@@ -91,13 +94,31 @@ class Ledger(BatchLog):
 
 def rows_with_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` whose key occurs in ``batch``, reading only the ranges it touches."""
-    return table.where(_touched(batch, key)).join(batch.select(key), key, "left_semi")
+    low, high, size = batch.agg(F.min(key), F.max(key), F.count(key)).first()
+    nearby = table.where(_touched(batch, key, low, high))
+    if size > SIEVE_ROWS:
+        nearby = _sifted(nearby, batch, key, min(size // 4 + 1, SIEVE_WORDS))
+    return nearby.join(batch.select(key), key, "left_semi")
+
+
+def _sifted(table: DataFrame, batch: DataFrame, key: str, words: int) -> DataFrame:
+    """The rows of ``table`` whose key occurs in ``batch`` and a few others, by a Bloom filter.
+
+    Joining a batch that is too large to broadcast would otherwise shuffle the whole table.
+    """
+    hashed = F.xxhash64(F.col(key).cast("long"))
+    word = F.shiftrightunsigned(hashed, 18) % words
+    places = (F.shiftrightunsigned(hashed, shift).bitwiseAND(63) for shift in (0, 6, 12))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    sieve = batch.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return table.join(F.broadcast(sieve), passes, "left_semi")
 
 
-def _touched(batch: DataFrame, name: str) -> Column:
+def _touched(batch: DataFrame, name: str, low: int | None, high: int | None) -> Column:
     """A test that all of the batch's keys pass, and the widest gaps between them do not."""
     key = F.col(name)
-    low, high = batch.agg(F.min(key), F.max(key)).first()
     if low is None:
         return F.lit(False)
     cell = F.shiftright(key, max((high - low).bit_length() - 12, 0))

@@ -1,6 +1,6 @@
 """Every version of every student's record, with the period in which it was valid."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType, TimestampType
 
@@ -9,8 +9,12 @@ from cohortwatch.runtime import stage
 from cohortwatch.schema import STUDENT_UPDATES, STUDENTS, conform
 from cohortwatch.sources.batch_log import BatchLog
 
+# A student with more records than this has them sorted by several tasks.
+RECORDS_PER_TASK = 100_000
+
 _VALUES = STUDENTS.names[1:]
 _MOMENT = ["student_id", "updated_at"]
+_PERIOD = ["version_no", "valid_to"]
 _STORED = (
     StructType(list(STUDENT_UPDATES))
     .add("version_no", IntegerType())
@@ -41,23 +45,53 @@ class RecordHistory:
         batch_id = self._log.next_batch_id()
         stored = self._log.matching(updates, batch_id)
         known = stored.unionByName(conform(updates, STUDENT_UPDATES), allowMissingColumns=True)
-        records = latest_per_key(known, _MOMENT, ["update_id", "batch"])
-        period = F.struct("version_no", "valid_to")
-        placed = _with_versions(records.withColumn("as_stored", period))
-        revised = placed.where(F.col("batch").isNull() | (period != F.col("as_stored")))
+        is_revised = F.col("batch").isNull() | (F.struct(*_PERIOD) != F.col("as_stored"))
+        revised = _place(known).where(is_revised)
         self._log.append(batch_id, revised.withColumn("batch", F.lit(batch_id)))
 
     def read(self) -> DataFrame:
         """A row per student and ``version_no``, valid from ``valid_from`` until ``valid_to``."""
-        records = latest_per_key(self._log.read(), _MOMENT, ["batch"])
+        # Few rows are superseded, so sorting whole files before the shuffle would only spill.
+        records = latest_per_key(self._log.read().repartition(*_MOMENT), _MOMENT, ["batch"])
         valid_from = F.col("updated_at").alias("valid_from")
         return records.where(F.col("version_no").isNotNull()).select(
             "student_id", "version_no", *_VALUES, "update_id", valid_from, "valid_to"
         )
 
 
+def _place(known: DataFrame) -> DataFrame:
+    """Each moment's newest record with its period, and the period that it had ``as_stored``."""
+
+    def newest(rows: DataFrame) -> DataFrame:
+        records = latest_per_key(rows, _MOMENT, ["update_id", "batch"])
+        return records.withColumn("as_stored", F.struct(*_PERIOD))
+
+    student = F.col("student_id")
+    sizes = known.groupBy(student).count()
+    unusual = sizes.where((F.col("count") > RECORDS_PER_TASK) | student.isNull()).collect()
+    ids = [row.student_id for row in unusual if row.student_id is not None]
+    is_long = student.isNull() | student.isin(ids)
+    placed = _with_versions(newest(known.where(~is_long).repartition(student)))
+    if not unusual:
+        return placed
+    return placed.unionByName(_with_versions_in_slices(newest(known.where(is_long))))
+
+
 def _with_versions(records: DataFrame) -> DataFrame:
     """Set ``version_no`` and ``valid_to`` on the records that start a version, and else null."""
+    record, starts = F.struct(*_VALUES), F.col("starts")
+    newest_first = Window.partitionBy("student_id").orderBy(F.desc_nulls_last("updated_at"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    ever = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    number = F.count_if(starts).over(ever) - F.count_if(starts).over(later)
+    end = F.min(F.when(starts, F.col("updated_at"))).over(later)
+    period = {"version_no": F.when(starts, number).cast("int"), "valid_to": F.when(starts, end)}
+    marked = records.withColumn("starts", ~record.eqNullSafe(F.lead(record).over(newest_first)))
+    return marked.withColumns(period).drop("starts")
+
+
+def _with_versions_in_slices(records: DataFrame) -> DataFrame:
+    """:func:`_with_versions` for histories of any length, at several more shuffles."""
     whole = records.drop("version_no", "valid_to").withColumn("record", F.struct(*_VALUES))
     newest_first = sort_rows(whole, [F.desc_nulls_last("updated_at")], by=["student_id"])
     starts = ~F.col("record").eqNullSafe(F.col("next_record"))
