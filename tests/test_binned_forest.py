@@ -7,6 +7,7 @@ from cohortwatch.models import splits
 from cohortwatch.models.binned_forest import BinnedForest
 from cohortwatch.models.forest import ForestLimits, ForestSettings, fit_forest
 from cohortwatch.models.splits import Bins, Block, Frontier, level_of
+from cohortwatch.models.store import load_model, save_model
 from cohortwatch.operators.cohorts import complete_students
 from tests.builders import student, students_frame, tuples
 
@@ -87,3 +88,11 @@ def test_a_binned_forest_does_not_depend_on_the_layout_of_its_input(train, fores
     relaid = fit_forest(train.repartition(3).sortWithinPartitions("age"), SETTINGS, limits=SHARDED)
     assert np.array_equal(relaid.questions, forest.questions)
     assert np.array_equal(relaid.staying, forest.staying)
+
+
+def test_a_saved_binned_forest_scores_alike(spark, train, forest, tmp_path):
+    loaded = load_model(spark, save_model(spark, forest, str(tmp_path)))
+    assert risks(loaded, train).tolist() == risks(forest, train).tolist()
+    unseen = [student(1, major="C"), student(2, major="a"), student(3, hs_gpa=-1.7e308)]
+    first, second, extreme = risks(loaded, students_frame(spark, unseen))
+    assert 0 <= first == second < extreme <= 1
