@@ -6,9 +6,11 @@ import pytest
 from cohortwatch.models import splits
 from cohortwatch.models.binned_forest import BinnedForest
 from cohortwatch.models.forest import ForestLimits, ForestSettings, fit_forest
+from cohortwatch.models.search import search_forest
 from cohortwatch.models.splits import Bins, Block, Frontier, level_of
 from cohortwatch.models.store import load_model, save_model
-from cohortwatch.operators.cohorts import complete_students
+from cohortwatch.operators.cohorts import complete_students, with_fold
+from tests.brute_force import pair_share
 from tests.builders import student, students_frame, tuples
 
 SHARDED = ForestLimits(cached_rows=0, shard_rows=250)
@@ -96,3 +98,14 @@ def test_a_saved_binned_forest_scores_alike(spark, train, forest, tmp_path):
     unseen = [student(1, major="C"), student(2, major="a"), student(3, hs_gpa=-1.7e308)]
     first, second, extreme = risks(loaded, students_frame(spark, unseen))
     assert 0 <= first == second < extreme <= 1
+
+
+def test_candidates_grown_together_score_as_if_grown_alone(train):
+    small = ForestSettings(n_trees=5, max_depth=2, min_leaf=120)
+    candidates = [small, ForestSettings(7, 3, 120), ForestSettings(6, 2, 1)]
+    search = search_forest(train, candidates, folds=2, limits=SHARDED)
+    dealt = with_fold(train, 2)
+    alone = fit_forest(dealt.where("fold = 0"), small, limits=SHARDED)
+    scored = alone.score(dealt.where("fold = 1")).toPandas()
+    assert search.trials[0].fold_areas[1] == pytest.approx(pair_share(scored.risk, scored.dropout))
+    assert search.model.n_trees == search.best.settings.n_trees
