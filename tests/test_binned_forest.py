@@ -5,6 +5,7 @@ import pytest
 
 from cohortwatch.models import splits
 from cohortwatch.models.binned_forest import BinnedForest
+from cohortwatch.models.contest import FOREST, hold_contest
 from cohortwatch.models.forest import ForestLimits, ForestSettings, fit_forest
 from cohortwatch.models.search import search_forest
 from cohortwatch.models.splits import Bins, Block, Frontier, level_of
@@ -109,3 +110,14 @@ def test_candidates_grown_together_score_as_if_grown_alone(train):
     scored = alone.score(dealt.where("fold = 1")).toPandas()
     assert search.trials[0].fold_areas[1] == pytest.approx(pair_share(scored.risk, scored.dropout))
     assert search.model.n_trees == search.best.settings.n_trees
+
+
+def test_a_binned_forest_takes_part_in_the_contest(spark):
+    students = [
+        student(n, age=n, entry_cohort=2022 + n % 2, retained_to_year2=int(n < 150))
+        for n in range(200)
+    ]
+    limits = ForestLimits(depth=1, cached_rows=0)
+    contest = hold_contest(students_frame(spark, students), tune=False, limits=limits)
+    assert isinstance(contest.models[FOREST], BinnedForest)
+    assert contest.roc_auc[FOREST] > 0.95
