@@ -11,6 +11,7 @@ from cohortwatch.models.features import Term
 from cohortwatch.models.forest import ForestSettings, fit_forest
 from cohortwatch.models.importance import numbered, shuffle_importance, shuffled_copies
 from cohortwatch.models.linear import LinearModel
+from cohortwatch.operators import metrics
 from cohortwatch.operators.cohorts import holdout_set
 from cohortwatch.plans import scoring, training
 from cohortwatch.schema import CATEGORICAL_FEATURES, FEATURES
@@ -114,3 +115,12 @@ def test_the_baseline_is_the_holdouts_size_and_roc_area(spark, exact):
     holdout = holdout_set(students_frame(spark, students))
     found = shuffle_importance(holdout, LinearModel({Term("age"): -1.0}), repeats=1, exact=exact)
     assert {(row.n, row.baseline_auc) for row in found.collect()} == {(5, 5 / 6)}
+
+
+def test_importances_do_not_depend_on_the_ranges_of_risk(spark, monkeypatch):
+    students = [student(n, age=n % 17, retained_to_year2=int(n % 17 < n % 23)) for n in range(90)]
+    holdout = holdout_set(students_frame(spark, students))
+    model = LinearModel({Term("age"): -0.1})
+    in_one_range = shuffle_importance(holdout, model, repeats=2).collect()
+    monkeypatch.setattr(metrics, "RANGE_ROWS", 20)
+    assert shuffle_importance(holdout, model, repeats=2).collect() == in_one_range

@@ -240,3 +240,24 @@ def test_pairs_within_a_run_stay_exact_beyond_64_bits():
 def test_the_curve_exchanges_its_sorted_rows_only_once(spark, many_slices):
     plan = physical_plan(roc_points(scores(spark, noisy=noisy_model(300)), PER_MODEL))
     assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1
+
+
+@pytest.mark.parametrize("cuts", [[], [0.9, 0.0, 0.5, 0.5, 7.0]])
+def test_packed_roc_areas_equal_sorted_ones_whatever_the_cuts(spark, monkeypatch, cuts):
+    monkeypatch.setattr(metrics, "PACK_ROWS", 20)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    odd = [None, -0.0, 0.0, 0.5, 0.5, float("inf"), float("nan")]
+    rows = [("odd", odd[n % 7], [0, 1, 1, 0, None][n % 5]) for n in range(101)]
+    rows += [("spread", n * 37 % 101 / 100, int(n % 3 == 0)) for n in range(300)]
+    rows += [("one_class", 0.1, 1), ("one_class", 0.9, 1)]
+    scored = session.createDataFrame(rows, "model_name STRING, risk DOUBLE, dropout INT")
+    packed = metrics.roc_areas(scored, PER_MODEL, cuts=cuts)
+    assert sorted(packed.collect()) == sorted(metrics.roc_areas(scored, PER_MODEL).collect())
+
+
+def test_range_cuts_share_out_crowded_risks_evenly(spark, monkeypatch):
+    monkeypatch.setattr(metrics, "RANGE_ROWS", 1000)
+    rows = spark.range(4000)
+    cuts = metrics.range_cuts(rows, 4000, lambda some: some.selectExpr("id * 1e-15 AS risk"))
+    assert [cut * 1e15 for cut in cuts] == pytest.approx([1000, 2000, 3000], abs=350)
