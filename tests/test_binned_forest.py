@@ -4,15 +4,16 @@ import numpy as np
 import pytest
 
 from cohortwatch.models import splits
-from cohortwatch.models.binned_forest import BinnedForest
+from cohortwatch.models.binned_forest import BinnedForest, score_together
 from cohortwatch.models.contest import FOREST, hold_contest
-from cohortwatch.models.forest import ForestLimits, ForestSettings, fit_forest
+from cohortwatch.models.forest import ForestLimits, ForestSettings, fit_binned_forests, fit_forest
 from cohortwatch.models.search import search_forest
 from cohortwatch.models.splits import Bins, Block, Frontier, level_of
 from cohortwatch.models.store import load_model, save_model
 from cohortwatch.operators.cohorts import complete_students, with_fold
 from tests.brute_force import pair_share
 from tests.builders import student, students_frame, tuples
+from tests.execution import physical_plan
 
 SHARDED = ForestLimits(cached_rows=0, shard_rows=250)
 SETTINGS = ForestSettings(n_trees=12, max_depth=2)
@@ -121,3 +122,39 @@ def test_a_binned_forest_takes_part_in_the_contest(spark):
     contest = hold_contest(students_frame(spark, students), tune=False, limits=limits)
     assert isinstance(contest.models[FOREST], BinnedForest)
     assert contest.roc_auc[FOREST] > 0.95
+
+
+@pytest.mark.parametrize("crossed_cells", [0, 2**30])
+def test_deep_levels_are_counted_as_row_by_row(monkeypatch, crossed_cells):
+    monkeypatch.setattr(splits, "_CROSSED_CELLS", crossed_cells)
+    rng, bins = np.random.default_rng(2), Bins([np.arange(1, 9) / 9] * 5, [6, 3])
+    codes = bins.codes([*rng.random((5, 999)), *(rng.integers(n, size=999) for n in (6, 3, 2))])
+    asked = [(own, code) for own, size in enumerate(bins.sizes) for code in range(size)]
+    yes = [codes[own] <= code if own < 5 else codes[own] == code for own, code in asked]
+    answers, inputs = np.array([np.zeros(999, bool), *yes]), [*np.arange(45) // 9, *range(5, 14)]
+    block, tree, node = Block(bins, codes), np.zeros(4095, bins.dtype), np.zeros(999, int)
+    classes = np.eye(2, dtype=int)[codes[-1]] * block.sample(np.random.SFC64(3))[:, None]
+    for level in range(12):
+        frontier = Frontier(bins, tree, level, [level])
+        draws = np.random.default_rng([level]).random((len(frontier.open), 14)).argsort()[:, :4]
+        members = frontier.open[:, None] == node
+        tries = [members[(draws == own).any(axis=1)] & rows for own, rows in zip(inputs, yes)]
+        counts = frontier.count([block], np.random.SFC64(3))
+        assert np.array_equal(counts, np.concatenate([members, *tries]) @ classes)
+        tree[level_of(level)] = questions = frontier.choose(counts, np.ones(2), 1)[0]
+        node += 2**level * answers[questions[node], np.arange(999)]
+    assert node.max() >= 2**11 and block.nodes(tree, 12).tolist() == node.tolist()
+
+
+def test_forests_scored_together_give_each_its_own_risks(train):
+    forests = fit_binned_forests(train, [ForestSettings(3, 1), SETTINGS], limits=SHARDED, cores=1)
+    scored = score_together(forests, train)
+    assert physical_plan(scored).count("ArrowEvalPython") == 1
+    found = np.array(tuples(scored.select("forest", "student_id", "risk"), "forest", "student_id"))
+    assert found[:, 2].tolist() == [risk for own in forests for risk in risks(own, train)]
+
+
+def test_a_binned_forest_does_not_depend_on_its_cores(train, forest):
+    (on_one,) = fit_binned_forests(train, [SETTINGS], limits=SHARDED, cores=1)
+    assert np.array_equal(on_one.questions, forest.questions)
+    assert np.array_equal(on_one.staying, forest.staying)
