@@ -1,13 +1,15 @@
 """The whole run, from the command line and from the warehouse."""
 
 import json
+from functools import partial
+from unittest.mock import Mock
 
 import pandas as pd
 import pytest
 
 from cohortwatch.cli import main
-from cohortwatch.models import contest
-from cohortwatch.models.forest import ForestSettings
+from cohortwatch.models import contest, search
+from cohortwatch.models.forest import ForestLimits, ForestSettings
 from cohortwatch.plans import catalog, early_alert, intake
 from cohortwatch.schema import FEATURES
 from tests.brute_force import (
@@ -17,6 +19,7 @@ from tests.brute_force import (
     mean_precision,
     pair_share,
 )
+from tests.builders import student, students_frame
 
 
 def written_summary(folder):
@@ -123,3 +126,23 @@ def test_a_missing_column_is_named_without_a_traceback(spark, tmp_path):
     (tmp_path / "cohort.csv").write_text("student_id\n1\n")
     with pytest.raises(SystemExit, match="missing: entry_cohort, major"):
         main(["train", "--cohort", str(tmp_path / "cohort.csv"), "--output", str(tmp_path)])
+
+
+def test_a_tuned_run_on_binned_shards_scores_each_fold_in_one_pass(spark, tmp_path, monkeypatch):
+    # Only the middle age drops out, which no linear model can tell.
+    students = [
+        student(n, age=18 + n % 3, entry_cohort=2022 + n % 2, retained_to_year2=int(n % 3 != 1))
+        for n in range(240)
+    ]
+    # A later year gives the dashboard the varied logins that its quartiles need.
+    students += [student(n, entry_cohort=2024, weekly_lms_logins=n) for n in range(240, 1200)]
+    binned = partial(contest.hold_contest, limits=ForestLimits(cached_rows=0))
+    settings = [ForestSettings(12, 1), ForestSettings(20, 2)]
+    monkeypatch.setattr(early_alert, "hold_contest", binned)
+    monkeypatch.setattr(contest, "draw_settings", lambda: settings)
+    monkeypatch.setattr(search, "score_together", passes := Mock(wraps=search.score_together))
+    found = early_alert.run_early_alert(students_frame(spark, students), str(tmp_path)).first()
+    assert passes.call_count == 4
+    assert (found.best_model, found.forest_roc_auc) == (contest.FOREST, 1)
+    factors = csv_rows(tmp_path / "risk_factors")
+    assert [row["feature"] for row in factors if float(row["importance"])] == ["age"]
