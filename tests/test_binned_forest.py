@@ -1,9 +1,11 @@
 """Forests for large training sets, tried on a few made-up students."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
-from cohortwatch.models import splits
+from cohortwatch.models import binned_forest, splits
 from cohortwatch.models.binned_forest import BinnedForest, score_together
 from cohortwatch.models.contest import FOREST, hold_contest
 from cohortwatch.models.forest import ForestLimits, ForestSettings, fit_binned_forests, fit_forest
@@ -158,3 +160,53 @@ def test_a_binned_forest_does_not_depend_on_its_cores(train, forest):
     (on_one,) = fit_binned_forests(train, [SETTINGS], limits=SHARDED, cores=1)
     assert np.array_equal(on_one.questions, forest.questions)
     assert np.array_equal(on_one.staying, forest.staying)
+
+
+def random_block(rng, size, categories=(6, 3)):
+    bins = Bins([np.arange(1, 9) / 9] * 3, categories)
+    others = [rng.integers(n, size=size) for n in (*categories, 2)]
+    return Block(bins, bins.codes([*rng.random((3, size)), *others]))
+
+
+@pytest.mark.parametrize("size", [1, 64, 777])
+def test_rows_reach_the_nodes_of_a_walk_row_by_row(size):
+    rng = np.random.default_rng(4)
+    block = random_block(rng, size)
+    asked = [(own, code) for own, width in enumerate(block.bins.sizes) for code in range(width)]
+    yes = [block.codes[own] <= code if own < 3 else block.codes[own] == code for own, code in asked]
+    answers = np.array([np.zeros(size, bool), *yes])
+    tree, node = rng.integers(1, len(answers), size=2**14 - 1), np.zeros(size, int)
+    for level in range(14):
+        node += 2**level * answers[tree[level_of(level)][node], np.arange(size)]
+        assert block.nodes(tree, level + 1).tolist() == node.tolist()
+
+
+@pytest.mark.parametrize("categories", [(1, 1), (6, 3), (64, 2), (300, 3)])
+def test_counts_do_not_depend_on_how_the_rows_are_tallied(monkeypatch, categories):
+    block = random_block(np.random.default_rng(5), 999, categories)
+    tree = np.zeros(31, block.bins.dtype)
+    for level in range(5):
+        frontier, found = Frontier(block.bins, tree, level, [level]), []
+        for at_once, few_nodes in (999, 0), (999, 32), (2, 32), (100, 0):
+            monkeypatch.setattr(splits, "_TALLY_ROWS", at_once)
+            monkeypatch.setattr(splits, "_FEW_NODES", few_nodes)
+            found.append(frontier.count([block], np.random.SFC64(3)))
+        assert all(np.array_equal(counts, found[0]) for counts in found)
+        tree[level_of(level)] = frontier.choose(found[0], np.ones(2), 1)[0]
+
+
+def test_a_tree_that_forests_share_is_walked_once():
+    rng = np.random.default_rng(6)
+    block = random_block(rng, 300)
+    shared, other = rng.integers(1, 37, size=(2, 4, 2**9 - 1))
+    forests = [
+        BinnedForest(None, [], trees, rng.random((len(trees), trees.shape[1] + 1), np.float32))
+        for trees in (shared[:, :7], shared[:3], other[:2, :7], shared[:2, :255])
+    ]
+    expected = []
+    for forest in forests:
+        leaves = np.array([block.nodes(tree, forest.depth) for tree in forest.questions])
+        expected.append(1 - np.take_along_axis(forest.staying, leaves, 1).mean(0, dtype=float))
+    block.nodes = Mock(wraps=block.nodes)
+    assert np.array_equal(binned_forest._risks_in(block, forests).T, expected)
+    assert block.nodes.call_count == 6

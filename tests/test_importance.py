@@ -1,5 +1,7 @@
 """Permutation importance shuffles properly and agrees with doing it in memory."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -124,3 +126,26 @@ def test_importances_do_not_depend_on_the_ranges_of_risk(spark, monkeypatch):
     in_one_range = shuffle_importance(holdout, model, repeats=2).collect()
     monkeypatch.setattr(metrics, "RANGE_ROWS", 20)
     assert shuffle_importance(holdout, model, repeats=2).collect() == in_one_range
+
+
+def test_a_formula_gets_the_same_importances_from_a_row_per_shuffle(spark, monkeypatch):
+    students = [
+        student(n, age=n % 17, hs_gpa=n % 23 / 6, retained_to_year2=int(n % 17 < n % 23))
+        for n in range(90)
+    ]
+    holdout = holdout_set(students_frame(spark, students))
+    model = LinearModel({Term("age"): -0.1, Term("hs_gpa"): 0.7})
+    monkeypatch.setattr(importance, "roc_areas", measured := Mock(wraps=metrics.roc_areas))
+    side_by_side = shuffle_importance(holdout, model, repeats=2).collect()
+    assert measured.call_args.args[0].count() == 2 * 90
+    monkeypatch.setattr(LinearModel, "is_formula", False)
+    assert shuffle_importance(holdout, model, repeats=2).collect() == side_by_side
+    assert measured.call_args.args[0].count() == 2 * 90 * len(FEATURES)
+
+
+def test_shuffles_follow_their_draws_without_being_stored(spark, many_slices, monkeypatch):
+    rows = numbered(spark.range(9000).selectExpr("id AS student_id", "id AS a"))
+    monkeypatch.setattr(type(rows), "checkpoint", Mock(side_effect=AssertionError("stored")))
+    copies = shuffled_copies(rows, ["a"], repeats=[3, 4])
+    found = copies.withColumn("draw", random_bits("student_id", 23, F.col("repeat"))).toPandas()
+    assert found.sort_values(["repeat", "draw"]).a.tolist() == 2 * list(range(9000))
